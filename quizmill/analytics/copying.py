@@ -18,7 +18,7 @@ from quizmill.schemas import OPTIONS
 from quizmill.sources.tables import read_quiz
 
 _MISTAKE = ["question_id", "alternativa_escolhida", "datahora"]
-_STUDENTS_PER_BLOCK = 500
+STUDENTS_PER_BLOCK = 500
 
 
 def _shared_mistakes(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -31,57 +31,64 @@ def _shared_mistakes(questions: DataFrame, answers: DataFrame) -> DataFrame:
     return lookup(mistakes, crowds, _MISTAKE, "inner")
 
 
-def _proposing_mistakes(mistakes: DataFrame, min_shared: int) -> DataFrame:
-    """The mistakes that can be the rarest shared one of a pair, with their student's ``load``."""
+def _with_cutoffs(mistakes: DataFrame, min_shared: int) -> DataFrame:
+    """Add each student's ``cutoff``, and whether the mistake ``proposes`` pairs: is not above it.
+
+    Students with mistakes on too few questions have no cutoff and drop out.
+    """
     commonness = F.struct("crowd", *_MISTAKE)
     per_question = mistakes.groupBy("usuario", "question_id").agg(F.max(commonness).alias("cutoff"))
     # Spark applies a limit on `row_number` in every task before the shuffle by student.
     place = F.row_number().over(Window.partitionBy("usuario").orderBy(F.desc("cutoff")))
     cutoffs = per_question.withColumn("place", place).where(F.col("place") == min_shared)
-    loads = mistakes.groupBy("usuario").agg(F.count("*").alias("load"))
-    students = cutoffs.select("usuario", "cutoff").join(loads, "usuario")
-    proposing = lookup(mistakes, students, ["usuario"], "inner").where(commonness <= F.col("cutoff"))
-    return proposing.drop("cutoff")
+    marked = lookup(mistakes, cutoffs.select("usuario", "cutoff"), ["usuario"], "inner")
+    return marked.withColumn("proposes", commonness <= F.col("cutoff"))
 
 
-def _candidate_pairs(proposing: DataFrame) -> DataFrame:
-    """Distinct pairs ``(usuario, partner)``, where ``usuario`` has no more mistakes than the other.
+def _proposals(proposing: DataFrame) -> DataFrame:
+    """``(usuario, partner)`` and a mistake that both propose; ``usuario`` has the lower cutoff.
 
-    The students of a crowded mistake are split into blocks, so that no task pairs them all.
+    The proposers of one mistake are split into blocks, so that no task has to pair many of them.
     """
-    blocks = F.ceil(F.col("crowd") / _STUDENTS_PER_BLOCK)
-    student = F.struct("load", "usuario")
+    sizes = proposing.groupBy(*_MISTAKE).count().where("count > 1")
+    sized = lookup(proposing, sizes, _MISTAKE, "inner")
+    blocks = F.ceil(F.col("count") / STUDENTS_PER_BLOCK)
     one_block = F.pmod(F.xxhash64("usuario"), blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    lighter = proposing.select(*_MISTAKE, student.alias("lighter"), one_block)
-    heavier = proposing.select(*_MISTAKE, student.alias("heavier"), every_block)
+    student = F.struct("cutoff", "usuario")
+    lower = sized.select(*_MISTAKE, student.alias("lower"), one_block)
+    higher = sized.select(*_MISTAKE, student.alias("higher"), every_block)
     return (
-        lighter.join(heavier.hint("merge"), [*_MISTAKE, "block"])
-        .where("lighter < heavier")
-        .selectExpr("lighter.usuario", "heavier.usuario AS partner")
-        .distinct()
+        lower.join(higher.hint("merge"), [*_MISTAKE, "block"])
+        .where("lower < higher")
+        .selectExpr("lower.usuario", "higher.usuario AS partner", *_MISTAKE)
     )
 
 
 def shared_wrong_answer_pairs(
     questions: DataFrame, answers: DataFrame, min_shared: int = 3
 ) -> DataFrame:
-    """The pairs of students with the same wrong option at the same time on ``min_shared`` questions.
+    """The pairs of students who share a mistake on at least ``min_shared`` questions.
 
-    Only questions and choices that are exactly one of the four options count.
+    A shared mistake is the same wrong option at the same time. Only choices and correct options
+    that are exactly one of the four options count.
     """
     mistakes = materialize(_shared_mistakes(questions, answers))
-    candidates = _candidate_pairs(materialize(_proposing_mistakes(mistakes, min_shared)))
-    # Checking the lighter student's mistakes keeps a pair with a shared account cheap.
-    shared = candidates.join(mistakes, "usuario").join(
-        mistakes.withColumnRenamed("usuario", "partner"), ["partner", *_MISTAKE], "left_semi"
+    marked = materialize(_with_cutoffs(mistakes, min_shared))
+    proposals = _proposals(marked.where("proposes"))
+    # Whatever else a pair shares lies above the lower cutoff, so on very few questions.
+    looked_up = (
+        proposals.select("usuario", "partner")
+        .distinct()
+        .join(marked.where("NOT proposes").select("usuario", *_MISTAKE), "usuario")
+        .join(marked.withColumnRenamed("usuario", "partner"), ["partner", *_MISTAKE], "left_semi")
     )
-    pair = [
-        F.least("usuario", "partner").alias("usuario_a"),
-        F.greatest("usuario", "partner").alias("usuario_b"),
-    ]
     return (
-        shared.groupBy(*pair)
+        proposals.unionByName(looked_up)
+        .groupBy(
+            F.least("usuario", "partner").alias("usuario_a"),
+            F.greatest("usuario", "partner").alias("usuario_b"),
+        )
         .agg(
             F.count_distinct("question_id").alias("shared_questions"),
             F.min("datahora").alias("first_seen"),

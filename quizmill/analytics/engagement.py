@@ -14,7 +14,7 @@ from quizmill.sources.tables import read_quiz, read_table
 def study_sessions(questions: DataFrame, answers: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """One row per study session. A pause of more than ``pause_minutes`` starts a new one.
 
-    ``session_window`` would send all answers of a shared account to one task; a sliced scan does not.
+    Unlike ``session_window``, this does not send all answers of a shared account to one task.
     """
     dated = answers.dropna(subset=["usuario", "datahora"])
     timelines = OrderedGroups(answers, ["usuario"], ["datahora", "id"])

@@ -103,13 +103,13 @@ def approx_frequent_questions(answers: DataFrame, min_share: float = 0.0015) ->
             F.count("*").alias("total_answers"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, where a global merge of sketches fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_QUESTIONS}) AS sketch"),
         F.sum("total_answers").alias("total_answers"),
     )
     return (
-        merged.where("total_answers > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_QUESTIONS}))", "total_answers")
+        merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_TRACKED_QUESTIONS}))")
         .where(F.col("count") >= F.col("total_answers") * min_share)
         .selectExpr("item AS question_id", "count AS estimated_answers", "total_answers")
     )

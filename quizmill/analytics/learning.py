@@ -71,7 +71,8 @@ def choice_transitions(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """
     runs = attempt_runs(answers)
     chosen = F.col("alternativa_escolhida")
-    choices = answers.withColumn("to_choice", F.when(chosen.isin(*OPTIONS), chosen).otherwise("other"))
+    option = F.when(chosen.isin(*OPTIONS), chosen).otherwise("other")
+    choices = answers.withColumn("to_choice", option)
     moves = (
         runs.scan(distinct_attempts(choices, runs), from_choice=previous(F.col("to_choice")))
         .where("from_choice IS NOT NULL")
@@ -87,8 +88,8 @@ def question_discrimination(questions: DataFrame, answers: DataFrame) -> DataFra
     """The item-rest correlation of each question, from first attempts.
 
     ``discrimination`` correlates success on the question with the student's mean success on their
-    other questions. Values near or below 0 point to an ambiguous question or a wrong key. It is null
-    if either side is constant. Students with only one question are left out.
+    other questions. Values near or below 0 point to an ambiguous question or a wrong key. It is
+    null if either side is constant. Students with only one question are left out.
     """
     scores = materialize(
         first_attempts(questions, answers).selectExpr(*RUN_KEY, "CAST(correct AS DOUBLE) AS score")
@@ -112,8 +113,9 @@ def question_discrimination(questions: DataFrame, answers: DataFrame) -> DataFra
         F.when(F.col("is_constant"), None)
         .when(F.abs("correlation") < _NEGLIGIBLE_CORRELATION, 0.0)
         .otherwise(F.col("correlation"))
+        .alias("discrimination")
     )
-    return items.select("question_id", "students", "facility", discrimination.alias("discrimination"))
+    return items.select("question_id", "students", "facility", discrimination)
 
 
 def run_attempt_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ SELECT * FROM ({SCORED_ANSWERS}) WHERE usuario IS NOT NULL AND nro_tentativa IS
 QUALIFY id = min(id) OVER (PARTITION BY {KEY})
 """
 _RUN = "(PARTITION BY usuario, question_id ORDER BY nro_tentativa)"
+_TIMELINE = "(PARTITION BY usuario ORDER BY datahora)"
 
 MOST_VOTED_OPTIONS = f"""
 WITH votes AS (
@@ -59,7 +60,8 @@ WITH runs AS (
     FROM ({SCORED_ANSWERS}) WHERE usuario IS NOT NULL GROUP BY ALL
 ), cards AS (
     SELECT usuario, assunto, count(*) AS total_questoes,
-        {count_where("outcomes[1]")} AS first_correct, {count_where("outcomes[-1]")} AS last_correct,
+        {count_where("outcomes[1]")} AS first_correct,
+        {count_where("outcomes[-1]")} AS last_correct,
         {percent("last_correct", "total_questoes")} AS score
     FROM runs GROUP BY usuario, assunto
 )
@@ -116,14 +118,13 @@ FROM scores GROUP BY question_id
 STUDY_SESSIONS = f"""
 WITH marked AS (
     SELECT usuario, datahora, question_id, {CORRECT} AS correct, coalesce(
-        datahora > lag(datahora) OVER (PARTITION BY usuario ORDER BY datahora) + INTERVAL 30 MINUTES,
-        true) AS opens
+        datahora > lag(datahora) OVER {_TIMELINE} + INTERVAL 30 MINUTES, true) AS opens
     FROM answers LEFT JOIN questions USING (question_id)
     WHERE usuario IS NOT NULL AND datahora IS NOT NULL
 )
 SELECT usuario, min(datahora) AS started, max(datahora) AS ended, count(*) AS total_respostas,
     count(DISTINCT question_id) AS total_questoes, {count_where("correct")} AS acertos
-FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY usuario ORDER BY datahora) AS sitting FROM marked)
+FROM (SELECT *, sum(opens::INT) OVER {_TIMELINE} AS sitting FROM marked)
 GROUP BY usuario, sitting
 """
 

@@ -37,9 +37,8 @@ def subject_difficulty_rollup(questions: DataFrame, answers: DataFrame) -> DataF
             F.count("question_id").alias("total_questoes"),
             F.count_distinct("usuario").alias("students"),
         )
-        .select(
-            "grain", *_LABELS, "total_respostas", "acertos", "total_questoes", "students", accuracy()
-        )
+        .select("grain", *_LABELS, "total_respostas", "acertos", "total_questoes", "students")
+        .select("*", accuracy())
     )
 
 

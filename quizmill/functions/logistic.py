@@ -9,9 +9,9 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def smoothed_log_odds(successes: Column, trials: Column) -> Column:
-    """The log-odds of success after adding two successes and two failures, so always finite."""
-    return F.log((successes + 2) / (trials - successes + 2))
+def smoothed_log_odds(successes: str, trials: str) -> Column:
+    """The log-odds from two count columns, with two successes and two failures added."""
+    return F.log((F.col(successes) + 2) / (F.col(trials) - F.col(successes) + 2))
 
 
 def clamp(value: Column, limit: float) -> Column:

@@ -1,7 +1,7 @@
 """Exact division of whole numbers.
 
-Floating-point division rounds 23/160 to 14.37 % instead of 14.38 %, and decimal division rounds
-once before the final rounding. Everything here therefore uses integer arithmetic.
+Floating-point division turns 23/160 into 14.37 % instead of 14.38 %, and decimal division adds a
+rounding step before the final one. Everything here therefore uses integer arithmetic.
 """
 
 from decimal import Decimal

@@ -8,7 +8,7 @@ Inside, a question has an *easiness*, its negated difficulty, so that the two si
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.functions.logistic import clamp, sigmoid, smoothed_log_odds
@@ -31,9 +31,14 @@ class _Side(NamedTuple):
         return _Side(self.key, self.table.withColumn("value", F.col("value") + amount))
 
 
+def _counts() -> list[Column]:
+    return [F.count("*").alias("attempts"), F.sum("score").alias("acertos")]
+
+
 def _starting_point(attempts: DataFrame, key: str) -> _Side:
-    value = smoothed_log_odds(F.sum("score"), F.count("*")).alias("value")
-    return _Side(key, materialize(attempts.groupBy(key).agg(value)))
+    totals = attempts.groupBy(key).agg(*_counts())
+    value = smoothed_log_odds("acertos", "attempts")
+    return _Side(key, materialize(totals.withColumn("value", value)))
 
 
 def _newton_step(attempts: DataFrame, moving: _Side, fixed: _Side) -> _Side:
@@ -44,8 +49,7 @@ def _newton_step(attempts: DataFrame, moving: _Side, fixed: _Side) -> _Side:
         .withColumn("chance", sigmoid(F.expr("value + other_value")))
         .groupBy(moving.key)
         .agg(
-            F.expr("count(*) AS attempts"),
-            F.expr("sum(score) AS acertos"),
+            *_counts(),
             F.expr("max(value) AS value"),
             F.expr("sum(score - chance) - max(value) AS slope"),
             F.expr("sum(chance * (1 - chance)) + 1 AS curvature"),
@@ -62,7 +66,7 @@ def fit_rasch(
     """Fit ``(usuario, question_id, score)`` rows; return the abilities and the easinesses.
 
     Each row of the loss's Hessian exceeds its off-diagonal entries by 1, so no parameter is further
-    from the optimum than the largest slope is from 0. The fit ends when that is below ``tolerance``.
+    from the optimum than the largest slope is from 0. The fit brings that below ``tolerance``.
 
     Raises:
         RuntimeError: If it has not ended after ``max_iterations``.
@@ -91,9 +95,9 @@ def ability_and_difficulty(questions: DataFrame, answers: DataFrame) -> DataFram
     attempts = first_attempts(questions, answers).selectExpr(*RUN_KEY, "CAST(correct AS INT) score")
     abilities, easinesses = fit_rasch(materialize(attempts))
     counts = ["attempts", "acertos"]
-    return abilities.selectExpr(
-        "'student' AS kind", "usuario AS entity", *counts, "exp(value) AS odds"
-    ).union(easinesses.selectExpr("'question'", "CAST(question_id AS STRING)", *counts, "exp(-value)"))
+    students = abilities.selectExpr("'student' kind", "usuario entity", *counts, "exp(value) odds")
+    items = easinesses.selectExpr("'question'", "string(question_id)", *counts, "exp(-value)")
+    return students.union(items)
 
 
 def run_ability_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:

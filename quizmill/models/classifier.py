@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def classify(rows: DataFrame, is_training: Column, features: Sequence[Column], classes: int) -> DataFrame:
+def classify(
+    rows: DataFrame, is_training: Column, features: Sequence[Column], classes: int
+) -> DataFrame:
     """Learn the column ``label``, from 0 to ``classes - 1``, on the training rows; score all rows.
 
     Adds the array ``chances`` and the likeliest class, ``best``. Without training rows all classes

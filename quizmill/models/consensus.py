@@ -30,8 +30,8 @@ def consensus_answer_key(
     All students start out equal. A student's weight then becomes the mean support of the options
     they chose, and support is computed again. The stored key only fills the column ``is_key``.
     """
-    is_vote = F.col("alternativa_escolhida").isin(*OPTIONS)
-    votes = materialize(first_attempts(questions, answers).where(is_vote).select("usuario", *_OPTION))
+    choices = first_attempts(questions, answers).select("usuario", *_OPTION)
+    votes = materialize(choices.where(F.col("alternativa_escolhida").isin(*OPTIONS)))
     support = _support(votes.withColumn("weight", F.lit(1.0)))
     for _ in range(iterations - 1):
         supported = lookup(votes, materialize(support), _OPTION, "inner")

@@ -63,7 +63,7 @@ def predict_student_dropout(
     features = [
         F.col("idle_days"),
         *map(F.log1p, ["recent_answers", "recent_days", "past_answers", "past_days"]),
-        smoothed_log_odds(F.col("past_acertos"), F.col("past_answers")),
+        smoothed_log_odds("past_acertos", "past_answers"),
     ]
     labelled = situations.withColumn("label", F.col("dropped_out").cast("int"))
     return (

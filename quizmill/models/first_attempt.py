@@ -29,13 +29,15 @@ def predict_first_attempt(
     attempts = materialize(
         first_attempts(questions, answers, "dificuldade")
         .where("datahora IS NOT NULL")
-        .select("id", *_EFFECTS, "correct", (F.col("datahora") < wall_clock(cutoff)).alias("is_past"))
+        .withColumn("is_past", F.col("datahora") < wall_clock(cutoff))
+        .select("id", *_EFFECTS, "correct", "is_past")
     ).withColumn("log_odds", F.lit(0.0))
 
     chance = sigmoid(F.col("log_odds"))
     step = F.sum(F.col("correct").cast("double") - chance) / (F.sum(chance * (1 - chance)) + 1)
+    effect = clamp(step, _MAX_EFFECT).alias("effect")
     for key in _EFFECTS:
-        effects = attempts.where("is_past").groupBy(key).agg(clamp(step, _MAX_EFFECT).alias("effect"))
+        effects = attempts.where("is_past").groupBy(key).agg(effect)
         attempts = (
             lookup(attempts, materialize(effects), [key])
             .withColumn("log_odds", F.expr("log_odds + coalesce(effect, 0)"))

@@ -1,75 +1,106 @@
-"""Predicting the difficulty and subject of questions, to fill in missing labels and check others."""
+"""Predicting the difficulty and subject of questions, to fill in labels and to check them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.functions.logistic import smoothed_log_odds
 from quizmill.models.classifier import classify
 from quizmill.models.holdout import question_subset
-from quizmill.operators.attempts import first_attempts
+from quizmill.operators.attempts import RUN_KEY, first_attempts
 from quizmill.plans.joins import first_per_key, lookup
 from quizmill.plans.scratch import materialize
-from quizmill.schemas import OPTION_TEXTS
+from quizmill.schemas import OPTION_TEXTS, OPTIONS
 from quizmill.sources.tables import read_quiz, read_table
 
 DIFFICULTIES = ["baixa", "média", "alta"]
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_WORD = r"[\p{L}\p{M}]+"
+# Options say less about the subject than the question does, and repeating a word soon adds nothing.
+_OPTION_WORD_WEIGHT = 0.25
+_MAX_WORD_WEIGHT = 3.0
 # Each subject's word counts are smoothed with this many words of average text.
-_SMOOTHING_WORDS = 2000.0
+_SMOOTHING_WORDS = 4000.0
 
 
-def predict_question_difficulty(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Predict every question's difficulty label from how first attempts at it went."""
-    results = (
-        first_attempts(questions, answers)
+def _first_attempt_results(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per question its ``students``, their ``acertos``, and the number ``expected`` of them."""
+    attempts = materialize(first_attempts(questions, answers).select(*RUN_KEY, "correct"))
+    strength = F.expr("(count_if(correct) + 2) / (count(*) + 4) AS strength")
+    return (
+        lookup(attempts, attempts.groupBy("usuario").agg(strength), ["usuario"])
         .groupBy("question_id")
-        .agg(F.count("*").alias("students"), F.count_if("correct").alias("acertos"))
+        .agg(
+            F.count("*").alias("students"),
+            F.count_if("correct").alias("acertos"),
+            F.sum("strength").alias("expected"),
+        )
     )
+
+
+def predict_question_difficulty(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Predict every question's difficulty label from how much better than usual its students did.
+
+    Failures on a question whose key is not one of the options say nothing and are ignored.
+    """
+    surplus = smoothed_log_odds("acertos", "students") - smoothed_log_odds("expected", "students")
+    easiness = F.when(F.col("alternativa_correta").isin(*OPTIONS), surplus).otherwise(0.0)
     label = F.array_position(F.lit(DIFFICULTIES), F.col("dificuldade")) - 1
     described = materialize(
-        questions.select("question_id", "dificuldade")
-        .join(results, "question_id", "left")
-        .fillna(0, ["students", "acertos"])
-        .withColumns({"label": label, "subset": question_subset(label >= 0)})
+        questions.select("question_id", "dificuldade", "alternativa_correta")
+        .join(_first_attempt_results(questions, answers), "question_id", "left")
+        .fillna(0, ["students", "acertos", "expected"])
+        .withColumns({"easiness": easiness, "label": label, "subset": question_subset(label >= 0)})
     )
-    easiness = smoothed_log_odds(F.col("acertos"), F.col("students"))
-    # The magnitude lets the middle label win in the middle, and the count says how sure that is.
-    features = [easiness, F.abs(easiness), 1 / F.sqrt(F.col("students") + 1)]
-    scored = classify(described, F.col("subset") == "train", features, len(DIFFICULTIES))
+    scored = classify(described, F.col("subset") == "train", [F.col("easiness")], len(DIFFICULTIES))
     predicted = F.get(F.lit(DIFFICULTIES), F.col("best")).alias("predicted")
     return scored.select("question_id", "dificuldade", "students", "subset", predicted)
 
 
-def _subject_scores(texts: DataFrame) -> DataFrame:
-    """The naive Bayes ``score`` of every question for each subject that it shares a word with.
+def _word_weights(questions: DataFrame) -> DataFrame:
+    """One row per question and distinct ``word``, with its ``weight`` in that question."""
+
+    def words_of(text: Column, weight: float) -> DataFrame:
+        word = F.explode(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)).alias("word")
+        return questions.select("question_id", "taught", word, F.lit(weight).alias("weight"))
+
+    return (
+        words_of(F.col("question_text"), 1.0)
+        .unionByName(words_of(F.concat_ws(" ", *OPTION_TEXTS), _OPTION_WORD_WEIGHT))
+        .groupBy("question_id", "taught", "word")
+        .agg(F.least(F.sum("weight"), F.lit(_MAX_WORD_WEIGHT)).alias("weight"))
+    )
+
+
+def _subject_scores(words: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The naive Bayes ``score`` of every question for each ``subject`` it shares a word with.
 
     Smoothing towards the overall word frequencies lets the sum run over only the pairs of word and
-    subject that occur in training, and keeps a misspelt label with one question from attracting more.
+    subject that occur in training. It also keeps a rare, misspelt label from attracting questions.
     """
-    words = texts.select("question_id", "assunto", "subset", F.explode("words").alias("word"))
-    training = texts.where("subset = 'train'")
-    counts = materialize(words.where("subset = 'train'").groupBy("word", "assunto").count())
-
-    all_words = counts.agg(F.sum("count")).scalar()
-    expected = counts.groupBy("word").agg(F.sum("count").alias("uses"))
-    lift = F.log1p(F.col("count") * all_words / (F.col("uses") * _SMOOTHING_WORDS))
-    lifts = materialize(lookup(counts, expected, ["word"]).select("word", "assunto", lift.alias("lift")))
-    subjects = training.groupBy("assunto").agg(
-        F.log(F.count("*")).alias("log_prior"),
-        F.log1p(F.sum(F.size("words")) / _SMOOTHING_WORDS).alias("cost_per_word"),
+    counts = materialize(
+        words.where("taught IS NOT NULL")
+        .groupBy("word", F.col("taught").alias("subject"))
+        .agg(F.sum("weight").alias("uses"))
+    )
+    vocabulary = counts.groupBy("word").agg(F.sum("uses").alias("all_uses"))
+    frequency = F.col("all_uses") / counts.agg(F.sum("uses")).scalar()
+    lift = F.log1p(F.col("uses") / (frequency * _SMOOTHING_WORDS)).alias("lift")
+    lifts = materialize(lookup(counts, vocabulary, ["word"]).select("word", "subject", lift))
+    cost_per_word = F.log1p(F.sum("uses") / _SMOOTHING_WORDS).alias("cost_per_word")
+    costs = counts.groupBy("subject").agg(cost_per_word).join(subjects, "subject")
+
+    lengths = (
+        lookup(words, vocabulary, ["word"], "left_semi")
+        .groupBy("question_id")
+        .agg(F.sum("weight").alias("length"))
     )
-
-    known_words = lookup(words.select("question_id", "word"), expected, ["word"], "left_semi")
-    lengths = known_words.groupBy("question_id").agg(F.count("*").alias("length"))
     evidence = (
-        words.select("question_id", "word")
-        .join(lifts, "word")
-        .groupBy("question_id", "assunto")
-        .agg(F.sum("lift").alias("lift"))
+        words.join(lifts, "word")
+        .groupBy("question_id", "subject")
+        .agg(F.expr("sum(weight * lift) AS lift"))
     )
-    return lookup(evidence.join(lengths, "question_id"), subjects, ["assunto"]).selectExpr(
-        "question_id", "assunto", "log_prior + lift - length * cost_per_word AS score"
+    return lookup(evidence.join(lengths, "question_id"), costs, ["subject"]).selectExpr(
+        "question_id", "subject", "ln(examples) + lift - length * cost_per_word AS score"
     )
 
 
@@ -79,21 +110,19 @@ def classify_question_subject(questions: DataFrame) -> DataFrame:
     The model is a table, so the vocabulary may be of any size. A question without any word seen in
     training gets the commonest subject.
     """
-    wording = F.lower(F.concat_ws(" ", "question_text", *OPTION_TEXTS))
-    texts = materialize(
-        questions.select(
-            "question_id",
-            "assunto",
-            question_subset(F.col("assunto") != "").alias("subset"),
-            F.array_distinct(F.regexp_extract_all(wording, F.lit(_WORD), 0)).alias("words"),
-        )
+    split = questions.withColumn("subset", question_subset(F.col("assunto") != "")).withColumn(
+        "taught", F.expr("IF(subset = 'train', assunto, NULL)")
+    )
+    subjects = (
+        split.where("taught IS NOT NULL")
+        .groupBy(F.col("taught").alias("subject"))
+        .agg(F.count("*").alias("examples"))
     )
-    scores = _subject_scores(texts).withColumnRenamed("assunto", "likeliest")
-    best = first_per_key(scores, ["question_id"], [-F.col("score"), "likeliest"])
-    subjects = texts.where("subset = 'train'").groupBy("assunto").count()
-    commonest = subjects.agg(F.max(F.struct("count", "assunto"))["assunto"]).scalar()
-    return texts.join(best, "question_id", "left").select(
-        "question_id", "assunto", "subset", F.coalesce("likeliest", commonest).alias("predicted")
+    scores = _subject_scores(materialize(_word_weights(split)), subjects)
+    best = first_per_key(scores, ["question_id"], [-F.col("score"), "subject"])
+    commonest = subjects.agg(F.max(F.struct("examples", "subject"))["subject"]).scalar()
+    return split.join(best, "question_id", "left").select(
+        "question_id", "assunto", "subset", F.coalesce("subject", commonest).alias("predicted")
     )
 
 

@@ -75,7 +75,7 @@ def rates_table(folder: OutputFolder) -> StoredTable:
 def outcome_blocks(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Per student, subject and ``block``, the ``outcomes`` of dated first attempts in time order.
 
-    A block covers at most ``BLOCK_SIZE`` of a student's attempts, so most students have only block 0.
+    A block covers at most ``BLOCK_SIZE`` of a student's attempts, and most students have only one.
     """
     attempts = first_attempts(questions, answers, "assunto").dropna(subset=["datahora", "assunto"])
     timelines = OrderedGroups(answers, ["usuario"], ["datahora", "id"])
@@ -94,7 +94,7 @@ def _merge_blocks(blocks: DataFrame, parent: str) -> DataFrame:
         blocks.withColumn("parent", F.expr(parent))
         .groupBy("usuario", "assunto", "prior", "parent")
         .agg(F.sum("attempts").alias("attempts"), in_order["m"].alias("steps"))
-        .selectExpr("usuario", "assunto", "prior", "parent AS block", "attempts", f"{_PRODUCT} AS m")
+        .withColumns({"block": F.col("parent"), "m": F.expr(_PRODUCT)})
     )
 
 
@@ -108,13 +108,12 @@ def subject_mastery(
 
     A subject uses its row of ``fitted``, a result of ``fit_mastery_model``, or else ``rates``.
     """
+    outcomes = outcome_blocks(questions, answers)
     if fitted is None:
-        rated = outcome_blocks(questions, answers).withColumns(
-            {name: F.lit(float(rate)) for name, rate in asdict(rates).items()}
-        )
+        rated = outcomes.withColumns({name: F.lit(rate) for name, rate in asdict(rates).items()})
     else:
         own_rates = fitted.select("assunto", *RATE_NAMES)
-        rated = lookup(outcome_blocks(questions, answers), own_rates, ["assunto"]).fillna(asdict(rates))
+        rated = lookup(outcomes, own_rates, ["assunto"]).fillna(asdict(rates))
     blocks = rated.withColumn("steps", F.expr(_STEPS)).withColumns(
         {"m": F.expr(_PRODUCT), "attempts": F.size("outcomes")}
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quizmill.models.mastery import DEFAULT_RATES, RATE_NAMES, outcome_blocks, rates_table
 from quizmill.plans.joins import lookup
 from quizmill.plans.scratch import materialize
+from quizmill.session import shuffle_partitions
 from quizmill.sources.store import OutputFolder
 from quizmill.sources.tables import read_quiz
 
@@ -62,7 +63,7 @@ def _surprises(parameter_sets: np.ndarray, columns: list[np.ndarray]) -> np.ndar
 
 
 def _fit_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    """Maximise the posterior by Newton steps, with the squared scores standing in for the Hessian."""
+    """Maximise the posterior by Newton steps that take the squared scores for the Hessian."""
     columns = _by_position(list(shard["outcomes"]))
     unit = np.eye(len(_PRIOR_MEAN))
     parameters = _PRIOR_MEAN
@@ -72,7 +73,8 @@ def _fit_shard(shard: pd.DataFrame) -> pd.DataFrame:
         slope = scores.sum(axis=1) + parameters - _PRIOR_MEAN
         step = -np.linalg.solve(scores @ scores.T + unit, slope)
         trials = np.vstack([parameters, parameters + np.outer(_STEP_SIZES, step)])
-        losses = _surprises(trials, columns).sum(axis=1) + ((trials - _PRIOR_MEAN) ** 2).sum(axis=1) / 2
+        penalties = ((trials - _PRIOR_MEAN) ** 2).sum(axis=1) / 2
+        losses = _surprises(trials, columns).sum(axis=1) + penalties
         parameters = trials[np.nanargmin(losses)]
         if losses[0] - np.nanmin(losses) < _MIN_GAIN:
             break
@@ -98,7 +100,7 @@ def fit_mastery_model(
         lookup(blocks, blocks.groupBy("assunto").agg(shard_count), ["assunto"])
         .select("assunto", F.expr("pmod(xxhash64(usuario, block), shards) AS shard"), "outcomes")
         # A shard is few bytes but much work, so the partitions must not be merged by their size.
-        .repartition(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "assunto", "shard")
+        .repartition(shuffle_partitions(blocks.sparkSession), "assunto", "shard")
         .groupBy("assunto", "shard")
         .applyInPandas(_fit_shard, f"assunto string, attempts bigint, {estimates}")
     )

@@ -1,9 +1,9 @@
 """Recommending questions that are popular in the subjects a student works on.
 
 The model: a student picks a *shelf* and then a question from it in proportion to its popularity.
-There is a shelf per subject, picked as often as the student has used it, and one with all questions,
-which has a fixed weight. A student's best candidates are the first unanswered ones on each of their
-shelves, so only those are scored and the work is linear in the size of the history.
+There is a shelf per subject, picked as often as the student has used it, and a general one with a
+fixed weight. A student's best candidates are the first unanswered ones on each of their shelves, so
+only those are scored and the work is linear in the size of the history.
 """
 
 from datetime import datetime
@@ -80,8 +80,8 @@ def recommend_questions(
         .join(history, ["usuario", "question_id"], "left_anti")
     )
     best_first = Window.partitionBy("usuario").orderBy(F.desc("score"), "question_id")
-    placed = unanswered.select("usuario", F.row_number().over(best_first).alias("place"), "question_id")
-    return placed.where(F.col("place") <= size)
+    place = F.row_number().over(best_first).alias("place")
+    return unanswered.select("usuario", place, "question_id").where(F.col("place") <= size)
 
 
 def run_recommend_questions(

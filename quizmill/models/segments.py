@@ -13,7 +13,7 @@ FEATURES = ("accuracy", "retry_share", "pace")
 
 
 def student_features(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """The shares of each student's answers that are correct, are retries, and have their own time."""
+    """The shares of each student's answers that are correct, are retries, and have a new time."""
     return (
         score_answers(questions, answers.where("usuario IS NOT NULL"))
         .groupBy("usuario")
@@ -38,7 +38,7 @@ def _standardised(students: DataFrame) -> list[Column]:
 
 
 def cluster_students(questions: DataFrame, answers: DataFrame, segments: int = 5) -> DataFrame:
-    """:func:`student_features` with a ``segment``, found by k-means on the standardised features."""
+    """:func:`student_features` with a ``segment``, from k-means on the standardised features."""
     students = materialize(student_features(questions, answers))
     scaled = _standardised(students)
     if not scaled:

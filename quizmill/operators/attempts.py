@@ -36,13 +36,14 @@ def attempt_gaps(answers: DataFrame, runs: OrderedGroups | None = None) -> DataF
     The gap is null for the first row of a run and next to a missing time; it may be zero or
     negative. If ``answers`` is costly to compute, pass the ``runs`` of the table it comes from.
     """
-    scanned = (runs or attempt_runs(answers)).scan(answers, tempo_inicio=previous(F.col("datahora")))
+    runs = runs or attempt_runs(answers)
+    scanned = runs.scan(answers, tempo_inicio=previous(F.col("datahora")))
     gap = seconds_between(F.col("tempo_inicio"), F.col("datahora"))
     return scanned.select(*answers.columns, "tempo_inicio", gap.alias("segundos_resposta"))
 
 
 def distinct_attempts(answers: DataFrame, runs: OrderedGroups) -> DataFrame:
-    """The first copy of each complete answer key, still partitioned for another scan of ``runs``."""
+    """The first copy of each complete answer key, partitioned for another scan of ``runs``."""
     keyed = answers.dropna(subset=ANSWER_KEY)
     scanned = runs.scan(keyed, number_before=previous(F.col("nro_tentativa")))
     return scanned.where("number_before IS DISTINCT FROM nro_tentativa").drop("number_before")

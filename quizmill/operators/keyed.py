@@ -21,7 +21,7 @@ from quizmill.schemas import TABLES, RecordKind
 
 
 class Edit(NamedTuple):
-    """The ``rows`` to store after a batch of calls, and ``outcomes`` with the status of each call."""
+    """The ``rows`` to store after a batch of calls, and the ``outcomes`` of the calls."""
 
     rows: DataFrame
     outcomes: DataFrame

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quizmill.functions.keys import path_key
 from quizmill.operators.keyed import has_valid_payload
 from quizmill.plans.joins import latest_per_key
-from quizmill.plans.ordered import OrderedGroups, count_before, count_below, last_known
+from quizmill.plans.ordered import OrderedGroups, count_before, last_known, with_count_below
 from quizmill.plans.scratch import materialize
 from quizmill.schemas import ANSWER, QUESTION, RecordKind
 from quizmill.sources.store import OutputFolder
@@ -65,8 +65,8 @@ def _with_epochs(calls: DataFrame) -> tuple[DataFrame, int]:
     resets = calls.where(is_reset).select("seq")
     seqs = sorted(row.seq for row in resets.take(MAX_INLINED_RESETS + 1))
     if len(seqs) <= MAX_INLINED_RESETS:
-        epoch = count_below(F.lit(seqs).cast("array<bigint>"), len(seqs), F.col("seq"))
-        return calls.withColumn("epoch", epoch), len(seqs)
+        inlined = F.lit(seqs).cast("array<bigint>")
+        return with_count_below(calls, "epoch", inlined, len(seqs), F.col("seq")), len(seqs)
     log = calls.withColumn("log", F.lit(0))
     numbered = OrderedGroups(log, ["log"], ["seq"]).scan(log, epoch=count_before(is_reset))
     return materialize(numbered.select(*calls.columns, "epoch")), resets.count()

@@ -4,7 +4,6 @@ from pyspark.sql.types import StringType, StructField
 
 from quizmill.functions.sql import (
     CORRECT,
-    count_where,
     parse_answer_time,
     parse_integer,
     path_key,
@@ -90,7 +89,8 @@ def _elements(kind: RecordKind) -> str:
 
 
 def _valid_elements(kind: RecordKind) -> str:
-    return f"{_elements(kind)} SELECT seq, pos, {', '.join(kind.fields)} FROM elements WHERE is_valid"
+    fields = ", ".join(kind.fields)
+    return f"{_elements(kind)} SELECT seq, pos, {fields} FROM elements WHERE is_valid"
 
 
 def _faults(kind: RecordKind) -> str:
@@ -230,7 +230,8 @@ WHERE starts_with(record_key, 'question:')
 def _reset_store(*kinds: RecordKind) -> str:
     is_reset = f"kind IN ({', '.join(repr(kind.name) for kind in kinds)})"
     return f"""
-    SELECT kind, IF({is_reset}, count(seq), 0) AS deleted, IF({is_reset}, 0, count(seq)) AS remaining
+    SELECT kind, IF({is_reset}, count(seq), 0) AS deleted,
+        IF({is_reset}, 0, count(seq)) AS remaining
     FROM (VALUES ('question'), ('answer'), ('other')) kinds(kind)
     LEFT JOIN ({_CURRENT_RECORDS}) ON kind = coalesce(
         nullif(regexp_extract(record_key, '^(question|answer):', 1), ''), 'other')

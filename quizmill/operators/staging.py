@@ -1,6 +1,6 @@
 """The staging store: records as a text key and a map of text fields, waiting to be loaded."""
 
-from collections.abc import Iterable
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from quizmill.functions.keys import record_key
 from quizmill.functions.parsing import parse_answer_time, parse_integer
 from quizmill.operators.keyed import has_valid_payload
 from quizmill.plans.joins import latest_per_key
+from quizmill.plans.projection import compute_once
 from quizmill.schemas import ANSWER, ANSWER_FIELDS, QUESTION, QUESTION_ATTRIBUTES, RecordKind
 from quizmill.sources.store import OutputFolder
 from quizmill.sources.tables import read_table
@@ -32,15 +33,22 @@ def encode_records(records: DataFrame, kind: RecordKind) -> DataFrame:
     return records.withColumns(staged).drop(*kind.fields)
 
 
-def _any_null(values: Iterable[Column]) -> Column:
-    return reduce(lambda found, value: found | value.isNull(), values, F.lit(False))
-
-
 def _decode(
-    staged: DataFrame, kind: RecordKind, typed: dict[str, Column], reason: Column
+    staged: DataFrame,
+    kind: RecordKind,
+    texts: dict[str, Column],
+    parsed: dict[str, Column],
+    parse_failure: str,
 ) -> DataFrame:
     records = scan_keyspace(staged, kind.prefix).where("size(record_fields) > 0")
-    return records.withColumns(typed).withColumns({"kind": F.lit(kind.name), "reason": reason})
+    is_complete = reduce(operator.and_, (text.isNotNull() for text in texts.values()))
+    reason = F.when(is_complete, F.expr(parse_failure)).otherwise("missing_field")
+    unparsed = {name: text for name, text in texts.items() if name not in parsed}
+    return (
+        compute_once(records, parsed)
+        .withColumns({**unparsed, "kind": F.lit(kind.name), "reason": reason})
+        .select(*staged.drop("kind", "reason").columns, *kind.fields, "kind", "reason")
+    )
 
 
 def decode_answers(staged: DataFrame, *, repair: bool = False) -> DataFrame:
@@ -55,27 +63,24 @@ def decode_answers(staged: DataFrame, *, repair: bool = False) -> DataFrame:
         segments = F.split("record_key", ":")
         id_in_key = F.when(F.size(segments) >= 4, F.try_element_at(segments, F.lit(-2)))
         texts["question_id"] = F.coalesce(texts["question_id"], id_in_key)
-    typed = texts | {
+    parsed = {
         "question_id": parse_integer(F.trim(texts["question_id"]), "bigint"),
         "nro_tentativa": parse_integer(F.trim(texts["nro_tentativa"]), "int"),
         "datahora": parse_answer_time(texts["datahora"]),
     }
-    reason = (
-        F.when(_any_null(texts.values()), "missing_field")
-        .when(F.expr("question_id IS NULL OR nro_tentativa IS NULL"), "bad_integer")
-        .when(F.expr("datahora IS NULL"), "bad_date")
-    )
-    return _decode(staged, ANSWER, typed, reason)
+    parse_failure = """CASE
+        WHEN question_id IS NULL OR nro_tentativa IS NULL THEN 'bad_integer'
+        WHEN datahora IS NULL THEN 'bad_date'
+    END"""
+    return _decode(staged, ANSWER, texts, parsed, parse_failure)
 
 
 def decode_questions(staged: DataFrame) -> DataFrame:
     """Like :func:`decode_answers` for questions, whose id is the second segment of the key."""
     texts = {name: field(name) for name in QUESTION_ATTRIBUTES}
     question_id = parse_integer(F.expr("trim(split_part(record_key, ':', 2))"), "bigint")
-    reason = F.when(_any_null(texts.values()), "missing_field").when(
-        F.expr("question_id IS NULL"), "bad_integer"
-    )
-    return _decode(staged, QUESTION, {"question_id": question_id, **texts}, reason)
+    parse_failure = "IF(question_id IS NULL, 'bad_integer', NULL)"
+    return _decode(staged, QUESTION, texts, {"question_id": question_id}, parse_failure)
 
 
 def loadable(decoded: DataFrame) -> DataFrame:

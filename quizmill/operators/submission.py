@@ -20,10 +20,28 @@ ELEMENT_KEY = ("seq", "pos")
 
 
 class Submission(NamedTuple):
-    """The result of :func:`submit`: the staged records, and what became of each element."""
+    """The ``elements`` of accepted requests, the records ``staged`` from them, and ``faults``."""
 
+    elements: DataFrame
     staged: DataFrame
-    outcomes: DataFrame
+    faults: DataFrame
+
+
+def stage_uploads(posts: DataFrame, kind: RecordKind, output: OutputFolder) -> Submission:
+    """Apply uploads in arrival order to an empty staging area.
+
+    For answers this writes ``staged_answers``, and the faults as ``refused_answer_posts``. The
+    tables for questions are named alike.
+    """
+    parsed = materialize(parse_uploads(posts, kind))
+    elements = accepted_elements(parsed)
+    created = encode_records(first_per_key(elements, kind.key, ELEMENT_KEY), kind)
+    staged, faults = run_concurrently(
+        output.spark,
+        lambda: output.save(f"staged_{kind.name}s", created),
+        lambda: output.save(f"refused_{kind.name}_posts", list_faults(parsed)),
+    )
+    return Submission(elements, staged, faults)
 
 
 def request_replies(accepted: DataFrame, outcomes: DataFrame, kind: RecordKind) -> DataFrame:
@@ -43,31 +61,20 @@ def request_replies(accepted: DataFrame, outcomes: DataFrame, kind: RecordKind)
     )
 
 
-def submit(posts: DataFrame, kind: RecordKind, output: OutputFolder) -> Submission:
-    """Apply uploads in arrival order to an empty staging area.
+def submit(posts: DataFrame, kind: RecordKind, output: OutputFolder) -> DataFrame:
+    """Run :func:`stage_uploads`, write the replies and return the ``status`` of every element.
 
     An element is ``created`` if it is the first of its key and ``already_exists`` otherwise. A
-    request with any fault stages nothing and has the single outcome ``invalid`` at ``pos`` 0.
-
-    For answers this writes ``staged_answers``, ``refused_answer_posts`` with the faults, and
-    ``answer_replies``; the tables for questions are named alike.
+    request with any fault has the single outcome ``invalid`` at ``pos`` 0.
     """
-    parsed = materialize(parse_uploads(posts, kind))
-    elements = accepted_elements(parsed)
-    created = encode_records(first_per_key(elements, kind.key, ELEMENT_KEY), kind)
-    staged, faults = run_concurrently(
-        output.spark,
-        lambda: output.save(f"staged_{kind.name}s", created),
-        lambda: output.save(f"refused_{kind.name}_posts", list_faults(parsed)),
-    )
-
+    elements, staged, faults = stage_uploads(posts, kind, output)
     winners = staged.select(*ELEMENT_KEY, F.lit("created").alias("status"))
     outcomes = _with_status(elements.select(*ELEMENT_KEY, *kind.key), winners)
     accepted = posts.select("seq").join(faults, "seq", "left_anti")
     output.save(f"{kind.name}_replies", request_replies(accepted, outcomes, kind))
 
     refusals = faults.selectExpr("seq", "0 AS pos", "'invalid' AS status").distinct()
-    return Submission(staged, outcomes.unionByName(refusals, allowMissingColumns=True))
+    return outcomes.unionByName(refusals, allowMissingColumns=True)
 
 
 def _with_status(elements: DataFrame, winners: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def stage_answers_per_poll(elements: DataFrame) -> DataFrame:
     """The answers that get staged when the staging area is drained after every poll.
 
     Within a poll the first element of a key wins. Its ``status`` is ``loaded`` if its time parses,
-    and the drain then frees the key. Otherwise it is ``held`` and blocks the key in all later polls.
+    and the drain then frees the key. Otherwise it is ``held`` and blocks the key for good.
     """
     winners = first_per_key(elements, [*ANSWER_KEY, "poll_no"], ELEMENT_KEY).withColumn(
         "status", F.when(parse_answer_time(F.col("datahora")).isNull(), "held").otherwise("loaded")
@@ -99,7 +106,7 @@ def run_submit_questions(
 ) -> DataFrame:
     """Stage each uploaded question once and report what became of every element."""
     posts = read_table(spark, data_dir, "question_posts")
-    return submit(posts, QUESTION, OutputFolder(spark, output_dir)).outcomes
+    return submit(posts, QUESTION, OutputFolder(spark, output_dir))
 
 
 def run_submit_answers(
@@ -107,7 +114,7 @@ def run_submit_answers(
 ) -> DataFrame:
     """Stage each uploaded attempt once and report what became of every element."""
     posts = read_table(spark, data_dir, "answer_posts")
-    return submit(posts, ANSWER, OutputFolder(spark, output_dir)).outcomes
+    return submit(posts, ANSWER, OutputFolder(spark, output_dir))
 
 
 def run_submit_and_grade_answers(
@@ -117,8 +124,8 @@ def run_submit_and_grade_answers(
     output = OutputFolder(spark, output_dir)
     questions, answers = run_concurrently(
         spark,
-        lambda: submit(read_table(spark, data_dir, "question_posts"), QUESTION, output),
-        lambda: submit(read_table(spark, data_dir, "answer_posts"), ANSWER, output),
+        lambda: stage_uploads(read_table(spark, data_dir, "question_posts"), QUESTION, output),
+        lambda: stage_uploads(read_table(spark, data_dir, "answer_posts"), ANSWER, output),
     )
     graded = grade_answers(decode_questions(questions.staged), decode_answers(answers.staged))
     time_as_sent = field("datahora").alias("datahora")

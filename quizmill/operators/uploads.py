@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.functions.parsing import json_value, parse_json_array
+from quizmill.plans.projection import compute_once
 from quizmill.schemas import ANSWER, QUESTION, RecordKind
 from quizmill.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def parse_uploads(posts: DataFrame, kind: RecordKind) -> DataFrame:
         .withColumn("sent", F.col("element").try_cast(f"struct<{untyped}>"))
     )
     typed = {c.name: json_value(F.col(f"sent.{c.name}"), c.dataType) for c in kind.schema}
-    return elements.withColumns(typed).select(
+    return compute_once(elements, typed).select(
         "seq",
         "poll_no",
         F.expr("coalesce(index + 1, 0) AS pos"),
@@ -67,9 +68,7 @@ def valid_elements(parsed: DataFrame) -> DataFrame:
 
 def list_faults(parsed: DataFrame) -> DataFrame:
     """One row per fault: ``seq``, ``pos``, ``field_name`` and ``problem``."""
-    # A plain `inline` would make Spark add a filter on `faults` that types every element twice.
-    faults = parsed.select("seq", "pos", F.inline_outer("faults"))
-    return faults.where("problem IS NOT NULL")
+    return parsed.select("seq", "pos", F.inline("faults"))
 
 
 def accepted_elements(parsed: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark does not split a join that shares its partitioning with an aggregate or a window next to
     it. Null-safe equality prevents that sharing, because it partitions by expressions of the keys
-    and not by the key columns themselves.
+    and not by the key columns themselves. Two lookups in a row on the same keys would share it
+    again, so join their tables to each other first.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.plans.scratch import checkpoint
+from quizmill.session import shuffle_partitions
 
 # `monotonically_increasing_id` holds the position within a partition in its lower 33 bits.
 _POSITION_BITS = 33
@@ -40,4 +41,5 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     block = F.col("_block")
     blocks = rows.withColumn("_block", F.explode(F.sequence(first, last, F.lit(_RANGE_BLOCK))))
     members = F.sequence(block, F.least(block + (_RANGE_BLOCK - 1), last))
-    return blocks.repartition(*blocks.columns).withColumn(name, F.explode(members)).drop("_block")
+    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    return spread.withColumn(name, F.explode(members)).drop("_block")

@@ -11,11 +11,13 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quizmill.plans.joins import lookup
+from quizmill.plans.projection import compute_once
+from quizmill.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.quizmill.minSliceRows"
 
@@ -85,14 +87,43 @@ def count_before(condition: Column) -> Scan:
     )
 
 
-def count_below(sorted_values: Column, size: int, value: Column) -> Column:
-    """By binary search, how many of the ``size`` elements of an array are less than ``value``."""
+def with_count_below(
+    rows: DataFrame, name: str, sorted_values: Column, size: int, value: Column
+) -> DataFrame:
+    """Add how many of the ``size`` elements of a constant array are less than ``value``.
+
+    A null value gives 0. The binary search is unrolled, so that it runs as generated code.
+    """
+    found = F.col(name)
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(size.bit_length()))):
+        is_beyond = F.col("_sought") > F.get(sorted_values, found + (step - 1))
+        rows = compute_once(rows, {name: F.when(is_beyond, found + step).otherwise(found)})
+    return rows.drop("_sought")
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, found + step - 1) < value, found + step).otherwise(found)
 
-    steps = [1 << bit for bit in reversed(range(max(size, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _choose_cuts(positions: DataFrame) -> list[Row]:
+    """Evenly spaced positions within each group that is larger than a slice.
+
+    The sizes of the sample and of the result follow from the number of shuffle partitions. They do
+    not grow with the table.
+    """
+    spark = positions.sparkSession
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
+    total = positions.count()
+    if total <= fewest_rows:
+        return []
+    slice_rows = max(fewest_rows, math.ceil(total / most_slices))
+    samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    in_order = Window.partitionBy("position.group").orderBy("position.place")
+    return (
+        positions.sample(samples_per_slice / slice_rows, seed=0)
+        .withColumn("rank", F.row_number().over(in_order))
+        .where(F.col("rank") % samples_per_slice == 0)
+        .select("position.group", F.to_json("position").alias("json"))
+        .collect()
+    )
 
 
 class OrderedGroups:
@@ -110,54 +141,30 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._is_hot: Column | None = None
-        self._slice = F.lit(0)
-
-        settings = rows.sparkSession.conf
-        most_slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        fewest_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
-        total = rows.count()
-        if total > fewest_rows:
-            self._cut_hot_groups(rows, max(fewest_rows, math.ceil(total / most_slices)))
+        group = F.xxhash64(*keys)
+        self._position = F.struct(group.alias("group"), F.struct(*order).alias("place"))
 
-    def _cut_hot_groups(self, rows: DataFrame, slice_rows: int) -> None:
-        """Choose a cut point about every ``slice_rows`` rows of each group.
-
-        The sizes of the sample and of the list of cuts follow from the number of shuffle
-        partitions. They do not grow with the table.
-        """
-        group = F.xxhash64(*self._keys)
-        position = F.struct(group.alias("group"), F.struct(*self._order).alias("place"))
-        samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.sample(samples_per_slice / slice_rows, seed=0).select(position.alias("cut"))
-        rank = F.row_number().over(Window.partitionBy("cut.group").orderBy("cut.place"))
-        hot_groups, cut_count, cuts_json = (
-            sample.withColumn("rank", rank)
-            .where(F.col("rank") % samples_per_slice == 0)
-            .agg(
-                F.collect_set("cut.group"),
-                F.count("*"),
-                F.to_json(F.sort_array(F.collect_list("cut"))),
-            )
-            .first()
-        )
-        if hot_groups:
-            cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["cut"].dataType))
-            self._is_hot = group.isin(hot_groups)
-            self._slice = F.when(self._is_hot, count_below(cuts, cut_count, position)).otherwise(0)
+        positions = rows.select(self._position.alias("position"))
+        cuts = _choose_cuts(positions)
+        self._cut_count = len(cuts)
+        self._is_hot = group.isin({cut.group for cut in cuts})
+        # JSON is the one way to pass an array of structs as a single literal.
+        as_json = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
+        self._cuts = F.sort_array(F.from_json(as_json, ArrayType(positions.schema[0].dataType)))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan.
 
         The result may also hold a helper column, which lets another scan of it reuse the shuffle.
         """
-        if self._is_hot is None:
+        if not self._cut_count:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             columns = {name: scan.over(scan.value, window) for name, scan in scans.items()}
             return rows.withColumns(columns)
 
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice)
+            position = F.when(self._is_hot, self._position)
+            rows = with_count_below(rows, _SLICE, self._cuts, self._cut_count, position)
         slice_key = [*self._keys, _SLICE]
         window = Window.partitionBy(*slice_key).orderBy(*self._order)
         columns = {
@@ -171,11 +178,8 @@ class OrderedGroups:
     def _carried_into_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a hot group, so at most two per cut point."""
         position = F.struct(*self._order)
-        summaries = (
-            rows.where(self._is_hot)
-            .groupBy(*self._keys, _SLICE)
-            .agg(*(scan.summarise(scan.value, position).alias(name) for name, scan in scans.items()))
-        )
+        totals = [scan.summarise(scan.value, position).alias(name) for name, scan in scans.items()]
+        summaries = rows.where(self._is_hot).groupBy(*self._keys, _SLICE).agg(*totals)
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         carried = [scan.over(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return summaries.select(*self._keys, _SLICE, F.struct(*carried).alias("_carried"))

@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
     return spark.read.schema(rows.schema).parquet(path)
 
 

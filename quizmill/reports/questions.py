@@ -22,7 +22,7 @@ def distribution_of_votes(questions: DataFrame, votes: DataFrame) -> DataFrame:
     """:func:`vote_distribution` from the result of ``count_votes``."""
     # Choices are free text, so one question can have too many of them for a window.
     totals = votes.groupBy("question_id").agg(F.sum("total_votos").alias("question_votes"))
-    known = lookup(totals, questions.select("question_id", "question_text"), ["question_id"], "inner")
+    known = totals.join(questions.select("question_id", "question_text"), "question_id")
     return (
         lookup(votes, known, ["question_id"], "inner")
         .select(

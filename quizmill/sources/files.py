@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,7 +14,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if len(paths) == 0:
+        return []
+    # Fetching all paths as the text "{a,b}" takes one call into the JVM instead of three per entry.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")
+    return sorted(names)
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

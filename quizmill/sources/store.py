@@ -26,6 +26,8 @@ from quizmill.plans.joins import latest_per_key, lookup
 from quizmill.plans.scratch import new_folder
 from quizmill.sources.files import create_empty_file, list_names
 
+MAX_APPENDS = 100
+
 
 class _Part(NamedTuple):
     number: str
@@ -50,6 +52,8 @@ class StoredTable:
         schema: Its columns. A write stores exactly these.
         key: If given, an appended row supersedes the earlier row with the same key, which makes
             :meth:`append` an upsert. The rows of one write must then have distinct keys.
+        keep_compact: Whether to :meth:`compact` the table after every ``MAX_APPENDS`` appends. That
+            pays off for a table that is read as a whole before each write.
         file_format: The format of the data files.
         write_options: Spark's options for writing that format.
         read_options: Spark's options for reading it.
@@ -59,6 +63,7 @@ class StoredTable:
     path: str
     schema: StructType
     key: Sequence[str] = ()
+    keep_compact: bool = False
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
@@ -67,7 +72,7 @@ class StoredTable:
         """Whether anything was ever written, even no rows."""
         return bool(self._parts())
 
-    def has_load(self, load_id: str) -> bool:
+    def has_load(self, load_id: str | None) -> bool:
         """Whether a write with this ``load_id`` was completed."""
         return any(part.load_id == load_id for part in self._parts())
 
@@ -78,6 +83,10 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
+        is_due = self.keep_compact and len(self._live_parts()) > MAX_APPENDS
+        # The latest load is never folded in, so that it can still be told apart if it is repeated.
+        if is_due and not self.has_load(load_id):
+            self.compact()
         return self._scan([self._write(rows, "append", load_id)])
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -163,11 +172,18 @@ class OutputFolder:
         self.spark = spark
         self.path = path or new_folder(spark)
 
-    def table(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self,
+        name: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        *,
+        keep_compact: bool = False,
+    ) -> StoredTable:
         """The table ``name`` in this folder, whether or not it exists yet."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        return StoredTable(self.spark, f"{self.path}/{name}", schema, key)
+        return StoredTable(self.spark, f"{self.path}/{name}", schema, key, keep_compact)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table ``name`` and return them as stored."""

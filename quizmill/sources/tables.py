@@ -12,7 +12,7 @@ _UPSERT_KEYS = {"questions": QUESTION.key}
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of :data:`quizmill.schemas.TABLES` with its declared schema.
 
-    The table is either the Parquet file or folder ``<name>.parquet``, or the stored table ``<name>``
+    The table is the Parquet file or folder ``<name>.parquet``, or the stored table ``<name>``
     that another job left there. So the output folder of a load is a data folder for the reports.
     """
     stored = StoredTable(spark, f"{data_dir}/{name}", TABLES[name], _UPSERT_KEYS.get(name, ()))
@@ -29,7 +29,7 @@ def read_quiz(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = _DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream: one file, or a folder in which new files keep landing."""
+    """Read ``<name>.parquet`` as a stream: one file, or a folder where new files land."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts the path of a single file only in the form of a glob pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -5,18 +5,34 @@ just totals. A shared account's history would not fit one entry of the state sto
 table instead, and each batch recomputes only the results that it touches.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.functions.times import start_of_minute
 from quizmill.operators.attempts import RUN_KEY, attempt_gaps, attempt_runs, distinct_attempts
 from quizmill.plans.joins import first_per_key, lookup
+from quizmill.plans.scratch import cached
 from quizmill.schemas import ANSWER_KEY
 from quizmill.sources.tables import read_stream
 from quizmill.streaming.job import StreamJob
 
+_MAX_LISTED_DAYS = 1000
+
+
+def _summarise_runs(attempts: DataFrame) -> DataFrame:
+    runs = attempt_runs(attempts)
+    return (
+        attempt_gaps(distinct_attempts(attempts, runs), runs)
+        .groupBy(*RUN_KEY)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max("nro_tentativa").alias("last_attempt"),
+            F.max_by("alternativa_escolhida", "nro_tentativa").alias("last_choice"),
+            F.min("segundos_resposta").alias("shortest_gap"),
+            F.max("segundos_resposta").alias("longest_gap"),
+        )
+    )
+
 
 class AttemptProgress(StreamJob):
     """Track each student's distinct attempts at each question and the gaps between them.
@@ -28,12 +44,12 @@ class AttemptProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._attempts = self.output.table(
+        self._attempts = self.open_table(
             "seen_attempts",
             "usuario string, question_id bigint, nro_tentativa int, id bigint, "
             "alternativa_escolhida string, datahora timestamp_ntz",
         )
-        self._progress = self.output.table(
+        self._progress = self.open_table(
             self.name,
             "usuario string, question_id bigint, attempts bigint, last_attempt int, "
             "last_choice string, shortest_gap bigint, longest_gap bigint",
@@ -47,25 +63,17 @@ class AttemptProgress(StreamJob):
         earlier = self._attempts.read(without=load_id)
         new = self._attempts.append(first_per_key(batch, ANSWER_KEY, ["id"]), load_id)
         touched = lookup(earlier, new.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
-        attempts = new.unionByName(touched)
-        runs = attempt_runs(attempts)
-        progress = (
-            attempt_gaps(distinct_attempts(attempts, runs), runs)
-            .groupBy(*RUN_KEY)
-            .agg(
-                F.count("*").alias("attempts"),
-                F.max("nro_tentativa").alias("last_attempt"),
-                F.max_by("alternativa_escolhida", "nro_tentativa").alias("last_choice"),
-                F.min("segundos_resposta").alias("shortest_gap"),
-                F.max("segundos_resposta").alias("longest_gap"),
-            )
-        )
-        self._progress.append(progress, load_id)
+        with cached(touched):
+            self._progress.append(_summarise_runs(new.unionByName(touched)), load_id)
 
     def result(self) -> DataFrame:
         return self._progress.read()
 
 
+def _day_number(time: str) -> Column:
+    return F.unix_date(F.col(time).cast("date")).alias("day")
+
+
 def _minutes_around(before: int, after: int) -> Column:
     return F.explode(
         F.expr(
@@ -97,11 +105,10 @@ class AnswerBursts(StreamJob):
         super().__init__(spark, output_dir)
         self._window_minutes = window_minutes
         self._min_questions = min_questions
-        self._activity = self.output.table(
-            "minute_activity",
-            "usuario string, minute timestamp_ntz, question_id bigint, answers bigint",
+        self._activity = self.open_table(
+            "minute_activity", "usuario string, day int, minute timestamp_ntz, question_id bigint"
         )
-        self._alerts = self.output.table(
+        self._alerts = self.open_table(
             self.name,
             "usuario string, window_start timestamp_ntz, total_questoes bigint, "
             "total_respostas bigint",
@@ -110,34 +117,55 @@ class AnswerBursts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         minute = start_of_minute(F.col("datahora")).alias("minute")
-        return stream.select("usuario", minute, "question_id").dropna()
+        return stream.select("usuario", _day_number("datahora"), minute, "question_id").dropna()
 
     def store(self, batch: DataFrame, load_id: str) -> None:
         earlier = self._activity.read(without=load_id)
-        counts = batch.groupBy(*batch.columns).agg(F.count("*").alias("answers"))
-        new = self._activity.append(counts, load_id)
-        activity = new.withColumn("is_new", F.lit(True)).unionByName(
-            self._sharing_a_window(earlier, new).withColumn("is_new", F.lit(False))
-        )
+        new = self._activity.append(batch, load_id)
+        activity = new.withColumn("is_new", F.lit(True))
+        if not earlier.isEmpty():
+            neighbours = self._sharing_a_window(self._on_days_near(earlier, new), new)
+            activity = activity.unionByName(neighbours.withColumn("is_new", F.lit(False)))
         self._alerts.append(self._changed_alerts(activity), load_id)
 
-    def _sharing_a_window(self, activity: DataFrame, moments: DataFrame) -> DataFrame:
-        """The rows of ``activity`` that lie in a window with one of a student's ``moments``."""
+    def _nearby(self, moments: DataFrame) -> DataFrame:
+        """Each student's minutes that lie in a window with one of their ``moments``."""
         reach = self._window_minutes - 1
-        nearby = moments.select("usuario", _minutes_around(reach, reach).alias("minute"))
-        return lookup(activity, nearby.distinct(), ["usuario", "minute"], "left_semi")
+        return moments.select("usuario", _minutes_around(reach, reach).alias("minute"))
+
+    def _on_days_near(self, activity: DataFrame, moments: DataFrame) -> DataFrame:
+        """Let the Parquet scan skip the files of other days, unless there are too many to list."""
+        days = self._nearby(moments).select(_day_number("minute")).distinct()
+        listed = [row.day for row in days.take(_MAX_LISTED_DAYS + 1)]
+        if len(listed) > _MAX_LISTED_DAYS:
+            return activity
+        return activity.where(F.col("day").isin(listed))
+
+    def _sharing_a_window(self, activity: DataFrame, moments: DataFrame) -> DataFrame:
+        nearby = self._nearby(moments).distinct()
+        return lookup(activity, nearby, ["usuario", "minute"], "left_semi")
+
+    def _busy_minutes(self, activity: DataFrame) -> DataFrame:
+        """The minutes from which a student gave enough answers, distinct or not, for an alert.
+
+        Every burst starts with such a minute, so this cheap test rules out nearly all activity. The
+        window holds at most one row per minute of the calendar, even for a shared account.
+        """
+        span = F.expr(
+            "sum(count) OVER (PARTITION BY usuario ORDER BY minute RANGE BETWEEN CURRENT ROW"
+            f" AND INTERVAL {self._window_minutes - 1} MINUTES FOLLOWING)"
+        )
+        totals = activity.groupBy("usuario", "minute").count().withColumn("in_span", span)
+        return totals.where(F.col("in_span") >= self._min_questions)
 
     def _changed_alerts(self, activity: DataFrame) -> DataFrame:
-        # A burst has a minute with at least its share of the questions, which rules out most rows.
-        share = math.ceil(self._min_questions / self._window_minutes)
-        busy = activity.groupBy("usuario", "minute").count().where(F.col("count") >= share)
         return (
-            self._sharing_a_window(activity, busy)
+            self._sharing_a_window(activity, self._busy_minutes(activity))
             .withColumn("window_start", _minutes_around(self._window_minutes - 1, 0))
             .groupBy("usuario", "window_start")
             .agg(
                 F.count_distinct("question_id").alias("total_questoes"),
-                F.sum("answers").alias("total_respostas"),
+                F.count("*").alias("total_respostas"),
                 F.max("is_new").alias("changed"),
             )
             .where(F.col("changed") & (F.col("total_questoes") >= self._min_questions))

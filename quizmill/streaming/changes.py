@@ -114,6 +114,14 @@ def run_stream_key_changes(
     return KeyChangeList(spark, output_dir, prefix).run(stream, continuous=continuous)
 
 
+def run_stream_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, continuous: bool = False
+) -> DataFrame:
+    """Load every change to a person's key into the history table, with its load time."""
+    stream = read_stream(spark, data_dir, "key_changes")
+    return ChangeHistory(spark, output_dir).run(stream, continuous=continuous)
+
+
 def run_change_history(
     spark: SparkSession,
     data_dir: str,
@@ -121,7 +129,7 @@ def run_change_history(
     *,
     clear_after_poll: int = POLLS_PER_DAY,
 ) -> DataFrame:
-    """Load the history up to a poll, read and clear it, then load the rest; return both readings."""
+    """Load the history up to a poll, read and clear it, load the rest, and return both readings."""
     changes = read_table(spark, data_dir, "key_changes")
     history = ChangeHistory(spark, output_dir)
     landing = f"{history.output.path}/landing"

@@ -65,7 +65,8 @@ class DrainJob(StreamJob):
             for name, table in tables.items()
         )
         counts = (F.count_if(F.col("source") == name).alias(name) for name in tables)
-        return answers.union(questions).union(quarantine).groupBy("poll_no").agg(*counts)
+        polled = answers.union(questions).union(quarantine).where("poll_no IS NOT NULL")
+        return polled.groupBy("poll_no").agg(*counts)
 
 
 class _InterruptedDrain(DrainJob):
@@ -97,7 +98,8 @@ def restart_drill(staged: DataFrame, output_dir: str | None = None) -> DataFrame
         if not interrupted.stopped_as_planned:
             raise
     deliver(staged.where(F.col("seq") > middle), landing, "staged_records")
-    return DrainJob(spark, interrupted.output.path).run(read_stream(spark, landing, "staged_records"))
+    restarted = DrainJob(spark, interrupted.output.path)
+    return restarted.run(read_stream(spark, landing, "staged_records"))
 
 
 def run_stream_answers(
@@ -105,24 +107,25 @@ def run_stream_answers(
 ) -> DataFrame:
     """Append staged answers to the warehouse as they arrive, and return the answers table."""
     job = DrainJob(spark, output_dir, [ANSWER])
-    job.start(read_stream(spark, data_dir, "staged_records"), continuous=continuous).awaitTermination()
+    job.run(read_stream(spark, data_dir, "staged_records"), continuous=continuous)
     return job.warehouse.answers.read().select("seq", *TABLES["answers"].names)
 
 
 def run_stream_questions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
-    """Upsert staged questions into a copy of ``questions`` as they arrive, and return that table."""
+    """Upsert staged questions into a copy of ``questions`` as they arrive, and return it."""
     job = DrainJob(spark, output_dir, [QUESTION])
     job.warehouse.create_questions(read_table(spark, data_dir, "questions"))
-    job.start(read_stream(spark, data_dir, "staged_records"), continuous=continuous).awaitTermination()
-    return job.warehouse.questions.read().selectExpr(*TABLES["questions"].names, "seq AS source_seq")
+    job.run(read_stream(spark, data_dir, "staged_records"), continuous=continuous)
+    questions = job.warehouse.questions.read()
+    return questions.selectExpr(*TABLES["questions"].names, "seq AS source_seq")
 
 
 def run_stream_drain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
-    """Load staged answers and questions as they arrive, and account for the stored rows per poll."""
+    """Load staged answers and questions as they arrive, and count the stored rows per poll."""
     stream = read_stream(spark, data_dir, "staged_records")
     return DrainJob(spark, output_dir).run(stream, continuous=continuous)
 

@@ -4,6 +4,7 @@ No job sets a watermark. Answers can arrive weeks late or with a wrong clock and
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +39,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = OutputFolder(spark, output_dir)
 
+    def open_table(self, name: str, columns: str, key: Sequence[str] = ()) -> StoredTable:
+        """A table of this job that stays quick to read however many batches are written to it."""
+        return self.output.table(name, columns, key, keep_compact=True)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose output arrives in :meth:`store`."""
         return stream
@@ -51,7 +56,7 @@ class StreamJob(ABC):
         """What has been stored so far. It can be read while the job is running."""
 
     def start(self, stream: DataFrame, *, continuous: bool = False) -> StreamingQuery:
-        """Start the job. It polls for ever if ``continuous``, else ends when the input is used up."""
+        """Start polling for ever if ``continuous``, or else until the input is used up."""
         trigger = {"processingTime": POLL_INTERVAL} if continuous else {"availableNow": True}
         writer = (
             self.prepare(stream)
@@ -80,7 +85,7 @@ class AggregatingJob(StreamJob):
     @property
     def table(self) -> StoredTable:
         """The table of the groups that :meth:`prepare` emits."""
-        return self.output.table(self.name, self.columns, self.key)
+        return self.open_table(self.name, self.columns, self.key)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
         if self.table.has_load(load_id):

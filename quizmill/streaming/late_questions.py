@@ -14,7 +14,7 @@ from quizmill.streaming.job import StreamJob
 class LateQuestionGrader(StreamJob):
     """Hold staged answers to unknown questions, and mark them once the question is staged too.
 
-    The question's version with the lowest ``seq`` counts. If an even earlier version turns up later,
+    The question's version with the lowest ``seq`` counts. If an even earlier one turns up later,
     its answers are marked again. Answers wait in a table, without a time limit.
     """
 
@@ -23,13 +23,13 @@ class LateQuestionGrader(StreamJob):
     def __init__(self, questions: DataFrame, output_dir: str | None = None):
         super().__init__(questions.sparkSession, output_dir)
         self._known = questions.select("question_id")
-        self._answers = self.output.table(
+        self._answers = self.open_table(
             "early_answers", "seq bigint, question_id bigint, alternativa_escolhida string"
         )
-        self._arrivals = self.output.table(
+        self._arrivals = self.open_table(
             "late_questions", "question_id bigint, question_seq bigint, alternativa_correta string"
         )
-        self._grades = self.output.table(
+        self._grades = self.open_table(
             self.name, "seq bigint, question_seq bigint, is_correct boolean", key=["seq"]
         )
 

@@ -104,5 +104,6 @@ WITH arrivals AS (
 )
 SELECT seq, question_id, IF(question_seq IS NULL, 'waiting', 'graded') AS status, question_seq,
     IF(question_seq IS NULL, NULL, {MARK}) AS is_correct
-FROM ({DECODE_ANSWERS}) ANTI JOIN questions USING (question_id) LEFT JOIN arrivals USING (question_id)
+FROM ({DECODE_ANSWERS}) ANTI JOIN questions USING (question_id)
+LEFT JOIN arrivals USING (question_id)
 """

@@ -36,7 +36,7 @@ class VoteTally(AggregatingJob):
 
 
 class Leaderboard(AggregatingJob):
-    """Count every student's answers and distinct solved questions, and publish the best ``size``."""
+    """Count every student's answers and solved questions, and publish the best ``size``."""
 
     name = "student_totals"
     columns = "usuario string, solved bigint, total_respostas bigint"

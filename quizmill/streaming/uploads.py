@@ -25,8 +25,8 @@ class AnswerDeduplication(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         element = "seq bigint, pos int, usuario string, question_id bigint, nro_tentativa int"
-        self._firsts = self.output.table("first_in_poll", f"{element}, poll_no int, datahora string")
-        self._outcomes = self.output.table(self.name, f"{element}, status string", key=ELEMENT_KEY)
+        self._firsts = self.open_table("first_in_poll", f"{element}, poll_no int, datahora string")
+        self._outcomes = self.open_table(self.name, f"{element}, status string", key=ELEMENT_KEY)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
         earlier = self._firsts.read(without=load_id)

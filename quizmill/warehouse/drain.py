@@ -1,7 +1,9 @@
 """Moving staged records into the warehouse, and holding back those that cannot be loaded.
 
-The warehouse keeps the ``seq`` of every record it has taken. A drain skips those, so it can be run
-again after a failure, also if more records have been staged since.
+The staged input is never changed. Instead a drain ends by noting the ``seq`` of its records in the
+table ``drained_records``, and later drains skip those. If it stops before that, the next drain
+finds the rows it did store by their ``seq``. So a drain can be run again at any time, also after
+more records were staged or loaded rows were deleted.
 """
 
 from collections.abc import Sequence
@@ -10,9 +12,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.operators.staging import decode_answers, decode_questions, held, loadable
+from quizmill.operators.staging import (
+    decode_answers,
+    decode_questions,
+    held,
+    loadable,
+    scan_keyspace,
+)
 from quizmill.plans.concurrent import run_concurrently
-from quizmill.schemas import ANSWER_FIELDS
+from quizmill.schemas import ANSWER, ANSWER_FIELDS, QUESTION
 from quizmill.sources.store import StoredTable
 from quizmill.sources.tables import read_table
 from quizmill.warehouse.tables import Warehouse
@@ -22,11 +30,18 @@ DEFAULT_LOAD_TIME = datetime(2025, 7, 8)
 
 
 def not_yet_in(table: StoredTable, records: DataFrame, staged: DataFrame) -> DataFrame:
-    """The ``records`` whose ``seq`` the table lacks. Files from before ``staged`` are skipped."""
+    """The ``records``, a part of ``staged``, whose ``seq`` the table lacks.
+
+    The lower bound reaches the Parquet scan, which then skips the files of older loads.
+    """
     overlap = table.read().where(F.col("seq") >= staged.agg(F.min("seq")).scalar())
     return records.join(overlap.select("seq"), "seq", "left_anti")
 
 
+def _pending(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return not_yet_in(warehouse.drained_records, staged, staged)
+
+
 def drain_answers(
     staged: DataFrame,
     warehouse: Warehouse,
@@ -34,48 +49,52 @@ def drain_answers(
     order: Sequence[str] = ("seq",),
 ) -> None:
     """Append the loadable staged answers with ids in ``order``, and quarantine the others."""
-    decoded = decode_answers(staged)
-    new_answers = not_yet_in(warehouse.answers, loadable(decoded), staged)
-    # A record that a retry has repaired is among the answers and must not be held again.
-    failures = not_yet_in(warehouse.answers, held(decoded), staged)
+    warehouse.answers.create()
+    pending = _pending(scan_keyspace(staged, ANSWER.prefix), warehouse)
+    decoded = decode_answers(pending)
+    answers = not_yet_in(warehouse.answers, loadable(decoded), staged)
+    failures = not_yet_in(warehouse.quarantine, held(decoded), staged)
     run_concurrently(
         warehouse.spark,
-        lambda: warehouse.append_answers(new_answers, load_time, order=order),
-        lambda: _hold(failures, staged, warehouse),
+        lambda: warehouse.append_answers(answers, load_time, order=order),
+        lambda: warehouse.quarantine.append(failures),
     )
+    warehouse.drained_records.append(pending)
 
 
 def drain_questions(
     staged: DataFrame, warehouse: Warehouse, load_time: datetime | None = None
 ) -> None:
     """Upsert the loadable staged questions and quarantine the others."""
-    decoded = decode_questions(staged)
+    warehouse.questions.create()
+    pending = _pending(scan_keyspace(staged, QUESTION.prefix), warehouse)
+    decoded = decode_questions(pending)
+    failures = not_yet_in(warehouse.quarantine, held(decoded), staged)
     run_concurrently(
         warehouse.spark,
         lambda: warehouse.upsert_questions(loadable(decoded), load_time),
-        lambda: _hold(held(decoded), staged, warehouse),
+        lambda: warehouse.quarantine.append(failures),
     )
+    warehouse.drained_records.append(pending)
 
 
 def failing_records(staged: DataFrame) -> DataFrame:
-    """The staged answers and questions that cannot be loaded, with their ``kind`` and ``reason``."""
+    """The staged answers and questions that cannot be loaded, with ``kind`` and ``reason``."""
     return held(decode_answers(staged)).unionByName(held(decode_questions(staged)))
 
 
 def quarantine_records(staged: DataFrame, warehouse: Warehouse) -> None:
-    """Put the :func:`failing_records` in the quarantine without loading anything."""
-    _hold(not_yet_in(warehouse.answers, failing_records(staged), staged), staged, warehouse)
-
-
-def _hold(failures: DataFrame, staged: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.quarantine.append(not_yet_in(warehouse.quarantine, failures, staged))
+    """Drain only the :func:`failing_records`, into the quarantine."""
+    failures = failing_records(_pending(staged, warehouse))
+    stored = warehouse.quarantine.append(not_yet_in(warehouse.quarantine, failures, staged))
+    warehouse.drained_records.append(stored)
 
 
 def retry_quarantined(warehouse: Warehouse, load_time: datetime | None = None) -> DataFrame:
     """Load the held answers that pass once a missing question id is taken from their key.
 
-    Returns one row per retried record: ``loaded`` with the typed answer, or ``held`` with the reason
-    that remains. Answers are appended before they leave the quarantine, so a stop loses none.
+    Returns one row per retried record: ``loaded`` with the typed answer, or ``held`` with the
+    remaining reason. Answers are appended before they leave the quarantine, so a stop loses none.
     """
     waiting = warehouse.quarantine.read()
     repaired = decode_answers(waiting, repair=True)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quizmill.operators.keyed import delete_records, get_records, insert_records, update_records
 from quizmill.plans.concurrent import run_concurrently
 from quizmill.plans.joins import lookup
-from quizmill.schemas import ANSWER, QUESTION, QUESTION_ATTRIBUTES, TABLES, RecordKind
+from quizmill.schemas import ANSWER, QUESTION, QUESTION_ATTRIBUTES, RecordKind
+from quizmill.sources.store import OutputFolder
 from quizmill.sources.tables import read_table
 from quizmill.warehouse.tables import Warehouse, stamp_rows, without_origin
 
@@ -55,7 +56,7 @@ def run_insert_answers(
     """Save the answers of the create calls whose key is new, so that no attempt is loaded twice."""
     answers = read_table(spark, data_dir, "answers")
     created, outcomes = insert_records(answers, ANSWER, _read_calls(spark, data_dir, ANSWER))
-    Warehouse(spark, output_dir).folder.save("created_answers", created)
+    OutputFolder(spark, output_dir).save("created_answers", created)
     return outcomes
 
 
@@ -65,10 +66,10 @@ def _update(warehouse: Warehouse, data_dir: str, kind: RecordKind) -> DataFrame:
     rows, outcomes = update_records(warehouse.rows_to_rewrite(name, data_dir), kind, calls)
     stored, _ = run_concurrently(
         warehouse.spark,
-        lambda: warehouse.folder.save(name, rows),
+        lambda: warehouse.rewrite(name, rows),
         lambda: warehouse.folder.save(f"{kind.name}_update_outcomes", outcomes),
     )
-    return stored.select(*TABLES[name].names, "updates")
+    return stored
 
 
 def run_update_question_text(
@@ -89,7 +90,7 @@ def _delete(warehouse: Warehouse, data_dir: str, kind: RecordKind) -> DataFrame:
     name = f"{kind.name}s"
     calls = _read_calls(warehouse.spark, data_dir, kind)
     rows, outcomes = delete_records(warehouse.rows_to_rewrite(name, data_dir), kind, calls)
-    warehouse.folder.save(name, rows)
+    warehouse.rewrite(name, rows)
     return outcomes
 
 

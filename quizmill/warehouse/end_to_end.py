@@ -32,7 +32,8 @@ def load_question_posts(
     Within a poll the first version of a question wins, and a later poll overwrites an earlier one.
     """
     elements = _accept(posts, QUESTION, warehouse)
-    final_versions = first_per_key(elements, QUESTION.key, [-F.col("poll_no"), *ELEMENT_KEY])
+    latest_poll_first = -F.col("poll_no").cast("bigint")
+    final_versions = first_per_key(elements, QUESTION.key, [latest_poll_first, *ELEMENT_KEY])
     warehouse.upsert_questions(final_versions, load_time)
 
 

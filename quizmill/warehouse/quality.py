@@ -7,7 +7,7 @@ from quizmill.functions.keys import all_present
 from quizmill.operators.staging import decode_answers, decode_questions, loadable
 from quizmill.plans.joins import lookup
 from quizmill.plans.scratch import materialize
-from quizmill.schemas import ANSWER_FIELDS, ANSWER_KEY, OPTIONS, TABLES
+from quizmill.schemas import ANSWER_FIELDS, ANSWER_KEY, OPTIONS
 from quizmill.sources.tables import read_quiz, read_table
 from quizmill.warehouse.tables import Warehouse
 
@@ -73,7 +73,7 @@ def answer_quality_audit(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def orphan_answers(questions: DataFrame, answers: DataFrame, staged: DataFrame) -> DataFrame:
-    """Summarise the answers to each unknown question; ``pending`` if the next drain would add it."""
+    """Summarise the answers to each unknown question; ``pending`` if a drain would add it."""
     orphans = lookup(
         answers.where("question_id IS NOT NULL"),
         questions.select("question_id"),
@@ -119,8 +119,7 @@ def run_compact_answers(
     """Rewrite the answers table with one row per attempt."""
     warehouse = Warehouse(spark, output_dir)
     compacted = compact_answers(warehouse.rows_to_rewrite("answers", data_dir))
-    stored = warehouse.folder.save("answers", compacted)
-    return stored.select(*TABLES["answers"].names, "copies", "conflicting")
+    return warehouse.rewrite("answers", compacted)
 
 
 def run_answer_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

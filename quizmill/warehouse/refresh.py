@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quizmill.operators.staging import decode_answers, decode_questions, loadable
+from quizmill.plans.concurrent import run_concurrently
 from quizmill.reports.measures import count_votes
 from quizmill.reports.questions import accuracy_of_votes
+from quizmill.schemas import QUESTION
 from quizmill.sources.store import OutputFolder
 from quizmill.sources.tables import read_quiz, read_table
 from quizmill.warehouse.drain import not_yet_in
@@ -24,6 +27,9 @@ class AccuracyTotals:
         vote = "question_id bigint, alternativa_escolhida string"
         self._totals = self._folder.table("vote_totals", f"{vote}, total_votos bigint")
         self._counted = self._folder.table("counted_records", f"seq bigint, {vote}")
+        self._edits = self._folder.table(
+            "question_edits", StructType([StructField("seq", LongType()), *QUESTION.schema])
+        )
 
     def build(self, answers: DataFrame) -> None:
         """Count the existing answers, unless that was done before."""
@@ -32,24 +38,26 @@ class AccuracyTotals:
     def refresh(self, questions: DataFrame, staged: DataFrame) -> DataFrame:
         """Count the staged answers that are not counted yet, then save and return the report.
 
-        The report uses ``questions`` with the staged edits applied. ``added`` is the number of
+        The report uses ``questions`` with the edits of all loads so far. ``added`` is the number of
         answers that this load contributed, and repeating a load gives the same report again.
         """
         size, fingerprint = staged.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("seq")))).first()
         load_id = f"{size}-{fingerprint}"
-        new_answers = not_yet_in(self._counted, loadable(decode_answers(staged)), staged)
-        new_votes = count_votes(self._counted.append(new_answers, load_id))
-        added = (
-            self._totals.append(new_votes, load_id)
-            .groupBy("question_id")
-            .agg(F.sum("total_votos").alias("added"))
+        new_votes, _ = run_concurrently(
+            staged.sparkSession,
+            lambda: self._count_answers(staged, load_id),
+            lambda: self._edits.append(loadable(decode_questions(staged)), load_id),
         )
-
-        current = merge_questions(questions, loadable(decode_questions(staged)))
+        current = merge_questions(questions, self._edits.read())
         accuracy = accuracy_of_votes(current, self._totals.read()).drop("question_text")
+        added = new_votes.groupBy("question_id").agg(F.sum("total_votos").alias("added"))
         report = accuracy.join(added, "question_id", "left").fillna(0, ["added"])
         return self._folder.save("accuracy_report", report)
 
+    def _count_answers(self, staged: DataFrame, load_id: str) -> DataFrame:
+        new_answers = not_yet_in(self._counted, loadable(decode_answers(staged)), staged)
+        return self._totals.append(count_votes(self._counted.append(new_answers, load_id)), load_id)
+
 
 def run_refresh_question_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -85,11 +85,11 @@ def regrade_after_upsert(questions: DataFrame, answers: DataFrame, staged: DataF
 
     The answers are read once and scored against the old and the new correct option together.
     """
-    old_keys = questions.selectExpr("question_id", "alternativa_correta AS old_key", "true AS known")
+    old = questions.selectExpr("question_id", "alternativa_correta AS old_key", "true AS known")
     keys = (
         merge_questions(questions, loadable(decode_questions(staged)))
         .selectExpr("question_id", "alternativa_correta AS new_key")
-        .join(old_keys, "question_id", "left")
+        .join(old, "question_id", "left")
     )
     students = (
         lookup(answers, materialize(keys), QUESTION.key, "inner")
@@ -106,7 +106,8 @@ def regrade_after_upsert(questions: DataFrame, answers: DataFrame, staged: DataF
         students, [unranked_last, *by_accuracy("acertos_before", "total_before")], "rank_before"
     )
     ranked = number_rows(ranked, by_accuracy("acertos_after", "total_after"), "rank_after")
-    return ranked.where("total_before != total_after OR acertos_before != acertos_after").selectExpr(
+    changed = ranked.where("total_before != total_after OR acertos_before != acertos_after")
+    return changed.selectExpr(
         "usuario",
         "total_before",
         "acertos_before",

@@ -217,15 +217,16 @@ WITH changes AS (
 SELECT question_id, (row_number() OVER history)::INT AS version_no, seq AS from_seq,
     lead(seq) OVER history AS to_seq, {ATTRIBUTES},
     row_number() OVER history > 1
-        AND alternativa_correta IS DISTINCT FROM lag(alternativa_correta) OVER history AS key_changed
+        AND alternativa_correta IS DISTINCT FROM lag(alternativa_correta) OVER history
+        AS key_changed
 FROM changes WINDOW history AS (PARTITION BY question_id ORDER BY seq NULLS FIRST)
 """
 
 GRADE_AS_OF_ARRIVAL = f"""
 WITH keys AS (
     SELECT a.seq, question_id, alternativa_escolhida AS chosen,
-        coalesce(arg_max(e.alternativa_correta, e.seq) FILTER (e.seq < a.seq), q.alternativa_correta)
-            AS key_then,
+        coalesce(arg_max(e.alternativa_correta, e.seq) FILTER (e.seq < a.seq),
+            q.alternativa_correta) AS key_then,
         coalesce(arg_max(e.alternativa_correta, e.seq), q.alternativa_correta) AS key_now
     FROM ({DECODE_ANSWERS}) a
     LEFT JOIN ({DECODE_QUESTIONS}) e USING (question_id) LEFT JOIN questions q USING (question_id)

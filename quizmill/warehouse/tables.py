@@ -1,4 +1,4 @@
-"""The warehouse: an append-only table of answers, a table of current questions, and a quarantine."""
+"""The warehouse: all loaded answers, the current version of each question, and a quarantine."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -18,6 +18,10 @@ from quizmill.sources.tables import read_table
 _ORIGIN = [StructField("seq", LongType()), StructField("poll_no", IntegerType())]
 _VERDICT = [StructField("kind", StringType()), StructField("reason", StringType())]
 
+_ANSWERS = StructType([*TABLES["answers"], *_ORIGIN])
+_QUESTIONS = StructType([*TABLES["questions"], *_ORIGIN])
+_QUARANTINE = StructType([*TABLES["staged_records"], *_VERDICT])
+
 
 def without_origin(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` as not coming from the feed of staged records."""
@@ -41,13 +45,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = OutputFolder(spark, path)
-        self.answers = self.folder.table("answers", StructType([*TABLES["answers"], *_ORIGIN]))
-        self.questions = self.folder.table(
-            "questions", StructType([*TABLES["questions"], *_ORIGIN]), QUESTION.key
-        )
-        self.quarantine = self.folder.table(
-            "quarantine", StructType([*TABLES["staged_records"], *_VERDICT])
-        )
+        self.answers = self.folder.table("answers", _ANSWERS)
+        self.questions = self.folder.table("questions", _QUESTIONS, QUESTION.key, keep_compact=True)
+        self.quarantine = self.folder.table("quarantine", _QUARANTINE)
+        self.drained_records = self.folder.table("drained_records", "seq bigint")
 
     def create_tables(self) -> None:
         """Create the tables that do not exist yet, empty."""
@@ -71,7 +72,7 @@ class Warehouse:
         return self.answers.read().select(*TABLES["answers"].names)
 
     def rows_to_rewrite(self, name: str, data_dir: str) -> DataFrame:
-        """The stored rows of ``questions`` or ``answers``; those of ``data_dir`` if there is no table.
+        """The stored ``questions`` or ``answers``; those of ``data_dir`` if there is no table yet.
 
         A job that replaces the whole table starts from these and saves making a copy first.
         """
@@ -80,6 +81,13 @@ class Warehouse:
             return table.read()
         return without_origin(read_table(self.spark, data_dir, name))
 
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace ``questions`` or ``answers``; return the stored rows without their origin.
+
+        Extra columns of ``rows`` are stored and returned, but do not become part of the table.
+        """
+        return self.folder.save(name, rows).drop(*(column.name for column in _ORIGIN))
+
     def append_answers(
         self,
         answers: DataFrame,
@@ -87,8 +95,8 @@ class Warehouse:
         load_id: str | None = None,
         order: Sequence[str] = ("seq",),
     ) -> None:
-        """Append typed answers, repeats included, with consecutive new ids that follow ``order``."""
-        if load_id is None or not self.answers.has_load(load_id):
+        """Append typed answers, repeats included, with consecutive new ids in ``order``."""
+        if not self.answers.has_load(load_id):
             stamped = stamp_rows(answers, order, self._last_answer_id(), load_time)
             self.answers.append(stamped, load_id)
 
@@ -100,7 +108,7 @@ class Warehouse:
         A known question keeps its ``id`` and ``criado_em``; a new one is stamped. Only the changed
         rows are written.
         """
-        if load_id is not None and self.questions.has_load(load_id):
+        if self.questions.has_load(load_id):
             return
         current = self.questions.read().selectExpr(
             "question_id", "id AS old_id", "criado_em AS old_time", "seq AS old_seq"

@@ -11,8 +11,7 @@ from tests.support.tables import write_data_dir
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    log_file = tmp_path_factory.mktemp("derby") / "derby.log"
+def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
@@ -20,7 +19,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # A zone with daylight saving exposes any step that leaves wall-clock time.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={log_file}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

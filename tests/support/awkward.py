@@ -12,7 +12,10 @@ from quizmill.schemas import OPTION_TEXTS
 GUEST = "convidado"
 HOT_QUESTION = 7
 
-NAMES = ["ana", "Ana", "ana ", "", "bia", "a:b", "a:7", "zé", "zé", "Zoe", 'c,"d"', "￿", "😀"]
+NAMES = [
+    *("ana", "Ana", "ana ", "", "bia", "a:b", "a:7"),
+    *("zé", "ze\N{COMBINING ACUTE ACCENT}", "Zoe", 'c,"d"', "￿", "😀"),
+]
 TEXTS = [
     "plain",
     "",
@@ -88,8 +91,8 @@ class _Builder:
 
     def sent_question(self) -> dict:
         if self.chance(1 / 3):
-            constant = dict.fromkeys(self.attributes(), "same")
-            return {"question_id": HOT_QUESTION, **constant, "alternativa_correta": self.pick("aab")}
+            same = dict.fromkeys(self.attributes(), "same")
+            return {"question_id": HOT_QUESTION, **same, "alternativa_correta": self.pick("aab")}
         return {"question_id": self.pick(ALL_IDS[8:-2]), **self.attributes()}
 
     def answer_key(self) -> dict:
@@ -151,6 +154,9 @@ class _Builder:
         text = json.dumps(elements, ensure_ascii=self.chance(0.5), indent=self.pick([None, 1]))
         return text.replace("{", '{"question_id": "overridden", ', 1) if self.chance(0.2) else text
 
+    def post(self, make_record) -> dict:
+        return {"body": self.body(make_record)}
+
     def staged_record(self) -> dict:
         if self.chance(0.05):
             key = self.pick(["Answer:a:1:1", "answers:1", "question", "sessao:7"])
@@ -176,7 +182,8 @@ class _Builder:
             verb = self.pick(["delete_all", "GET"])
         path = path_shape.format(**make_record())
         if self.chance(0.1):
-            path = self.pick([None, "", f"0{path}", f"{path} ", f"{path}\n", path.replace("7", "+7")])
+            signed = path.replace("7", "+7")
+            path = self.pick([None, "", f"0{path}", f"{path} ", f"{path}\n", signed])
         payload = None if self.chance(0.05) else self.with_nulls(make_record(), 0.01)
         return {"verb": verb, "path_key": path, "payload": payload}
 
@@ -197,12 +204,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "questions": build.questions(),
         "answers": build.answers(2500),
-        "question_posts": build.feed([{"body": build.body(build.sent_question)} for _ in range(150)]),
-        "answer_posts": build.feed([{"body": build.body(build.sent_answer)} for _ in range(400)]),
+        "question_posts": build.feed([build.post(build.sent_question) for _ in range(150)]),
+        "answer_posts": build.feed([build.post(build.sent_answer) for _ in range(400)]),
         "staged_records": build.feed([build.staged_record() for _ in range(900)]),
         "question_calls": build.feed(
             [build.call(build.sent_question, "{question_id}") for _ in range(600)]
         ),
-        "answer_calls": build.feed([build.call(build.sent_answer, answer_path) for _ in range(900)]),
+        "answer_calls": build.feed(
+            [build.call(build.sent_answer, answer_path) for _ in range(900)]
+        ),
         "key_changes": changes + changes[::7],
     }

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -65,7 +67,7 @@ def _same(left: object, right: object) -> bool:
 def assert_same_rows(
     actual: Sequence[tuple], expected: Sequence[tuple], *, ordered: bool = False
 ) -> None:
-    """Compare rows as bags, or as lists if ``ordered``. Only floats may differ, and only slightly."""
+    """Compare rows as bags, or as lists if ``ordered``. Floats may differ very slightly."""
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
@@ -80,3 +82,11 @@ def assert_matches_sql(
     names, expected = query(data_dir, sql)
     assert [name for name in result.columns if name not in ignore] == names
     assert_same_rows(rows(result, *names), expected, ordered=ordered)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
