@@ -1,6 +1,8 @@
 """The staging store: records as a text key and a map of text fields, waiting to be loaded."""
 
 import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +13,13 @@ from quizmill.functions.parsing import parse_answer_time, parse_integer
 from quizmill.operators.keyed import has_valid_payload
 from quizmill.plans.joins import latest_per_key
 from quizmill.plans.projection import compute_once
+from quizmill.plans.scratch import cached
 from quizmill.schemas import ANSWER, ANSWER_FIELDS, QUESTION, QUESTION_ATTRIBUTES, RecordKind
 from quizmill.sources.store import OutputFolder
 from quizmill.sources.tables import read_table
 
+_STAGED_FORM = ("record_key", "record_fields")
+
 
 def field(name: str) -> Column:
     """One field of a staged record; null if the record lacks it."""
@@ -85,13 +90,21 @@ def decode_questions(staged: DataFrame) -> DataFrame:
 
 def loadable(decoded: DataFrame) -> DataFrame:
     """The decoded records that can be loaded, without their staged form."""
-    return decoded.where("reason IS NULL").drop("record_key", "record_fields", "kind", "reason")
+    return decoded.where("reason IS NULL").drop(*_STAGED_FORM, "kind", "reason")
 
 
 def held(decoded: DataFrame) -> DataFrame:
     """The decoded records that cannot be loaded, as they were staged and with the reason."""
     failed = decoded.where("reason IS NOT NULL")
-    return failed.select("seq", "poll_no", "record_key", "record_fields", "kind", "reason")
+    return failed.select("seq", "poll_no", *_STAGED_FORM, "kind", "reason")
+
+
+@contextmanager
+def triage(decoded: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The :func:`loadable` and :func:`held` records, decoded only once within a ``with`` block."""
+    if_held = {name: F.expr(f"IF(reason IS NULL, NULL, {name})") for name in _STAGED_FORM}
+    with cached(decoded.withColumns(if_held)) as kept:
+        yield loadable(kept), held(kept)
 
 
 def current_records(staged: DataFrame) -> DataFrame:

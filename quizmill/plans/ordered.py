@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quizmill.plans.joins import lookup
-from quizmill.plans.projection import compute_once
 from quizmill.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.quizmill.minSliceRows"
@@ -98,7 +97,8 @@ def with_count_below(
     rows = rows.withColumns({"_sought": value, name: F.lit(0)})
     for step in (1 << bit for bit in reversed(range(size.bit_length()))):
         is_beyond = F.col("_sought") > F.get(sorted_values, found + (step - 1))
-        rows = compute_once(rows, {name: F.when(is_beyond, found + step).otherwise(found)})
+        # The optimiser expands these steps; a third mention of `found` would make that very slow.
+        rows = rows.withColumn(name, found + F.when(is_beyond, step).otherwise(0))
     return rows.drop("_sought")
 
 

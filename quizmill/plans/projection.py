@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for columns that are costly to compute and that later steps depend on.
+    """Add new columns that are costly to compute and that later filters depend on.
 
     Spark looks through a projection by copying its expressions, for example into a filter, so a
     parse would run once per mention. It does not look through a generator.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.array(values)))

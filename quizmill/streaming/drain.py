@@ -1,17 +1,16 @@
 """Draining staged records into the warehouse as they arrive."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.operators.staging import decode_answers, decode_questions, loadable
+from quizmill.operators.staging import decode_answers, decode_questions, triage
 from quizmill.plans.concurrent import run_concurrently
 from quizmill.schemas import ANSWER, QUESTION, TABLES, RecordKind
 from quizmill.sources.tables import deliver, read_stream, read_table
 from quizmill.streaming.job import StreamJob
-from quizmill.warehouse.drain import failing_records
 from quizmill.warehouse.tables import Warehouse
 
 
@@ -31,8 +30,8 @@ class DrainJob(StreamJob):
         kinds: Collection[RecordKind] = (ANSWER, QUESTION),
     ):
         super().__init__(spark, output_dir)
-        self._kinds = sorted(kind.name for kind in kinds)
-        self.name = "_".join(["drain", *self._kinds])
+        self._kinds = kinds
+        self.name = "_".join(["drain", *sorted(kind.name for kind in kinds)])
         self.warehouse = Warehouse(spark, self.output.path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -40,18 +39,18 @@ class DrainJob(StreamJob):
         return stream
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        failures = failing_records(batch).where(F.col("kind").isin(self._kinds))
-        run_concurrently(
-            self.spark,
-            lambda: self._load(batch, load_id),
-            lambda: self.warehouse.quarantine.append(failures, load_id),
-        )
-
-    def _load(self, batch: DataFrame, load_id: str) -> None:
-        if ANSWER.name in self._kinds:
-            self.warehouse.append_answers(loadable(decode_answers(batch)), load_id=load_id)
-        if QUESTION.name in self._kinds:
-            self.warehouse.upsert_questions(loadable(decode_questions(batch)), load_id=load_id)
+        if ANSWER in self._kinds:
+            self._drain(decode_answers(batch), self.warehouse.append_answers, f"{load_id}-a")
+        if QUESTION in self._kinds:
+            self._drain(decode_questions(batch), self.warehouse.upsert_questions, f"{load_id}-q")
+
+    def _drain(self, decoded: DataFrame, load: Callable[..., None], load_id: str) -> None:
+        with triage(decoded) as (good, bad):
+            run_concurrently(
+                self.spark,
+                lambda: load(good, load_id=load_id),
+                lambda: self.warehouse.quarantine.append(bad, load_id),
+            )
 
     def result(self) -> DataFrame:
         """Per poll, how many stored answers, current questions and held records came from it."""

@@ -6,21 +6,16 @@ finds the rows it did store by their ``seq``. So a drain can be run again at any
 more records were staged or loaded rows were deleted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.operators.staging import (
-    decode_answers,
-    decode_questions,
-    held,
-    loadable,
-    scan_keyspace,
-)
+from quizmill.operators.staging import decode_answers, decode_questions, held, loadable, triage
 from quizmill.plans.concurrent import run_concurrently
-from quizmill.schemas import ANSWER, ANSWER_FIELDS, QUESTION
+from quizmill.schemas import ANSWER_FIELDS
 from quizmill.sources.store import StoredTable
 from quizmill.sources.tables import read_table
 from quizmill.warehouse.tables import Warehouse
@@ -42,6 +37,21 @@ def _pending(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return not_yet_in(warehouse.drained_records, staged, staged)
 
 
+def _drain(
+    staged: DataFrame,
+    warehouse: Warehouse,
+    decode: Callable[[DataFrame], DataFrame],
+    load: Callable[[DataFrame], None],
+) -> None:
+    with triage(decode(_pending(staged, warehouse))) as (good, bad):
+        run_concurrently(
+            warehouse.spark,
+            lambda: load(good),
+            lambda: warehouse.quarantine.append(not_yet_in(warehouse.quarantine, bad, staged)),
+        )
+        warehouse.drained_records.append(good.select("seq").union(bad.select("seq")))
+
+
 def drain_answers(
     staged: DataFrame,
     warehouse: Warehouse,
@@ -49,17 +59,13 @@ def drain_answers(
     order: Sequence[str] = ("seq",),
 ) -> None:
     """Append the loadable staged answers with ids in ``order``, and quarantine the others."""
+
+    def load(answers: DataFrame) -> None:
+        new_answers = not_yet_in(warehouse.answers, answers, staged)
+        warehouse.append_answers(new_answers, load_time, order=order)
+
     warehouse.answers.create()
-    pending = _pending(scan_keyspace(staged, ANSWER.prefix), warehouse)
-    decoded = decode_answers(pending)
-    answers = not_yet_in(warehouse.answers, loadable(decoded), staged)
-    failures = not_yet_in(warehouse.quarantine, held(decoded), staged)
-    run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.append_answers(answers, load_time, order=order),
-        lambda: warehouse.quarantine.append(failures),
-    )
-    warehouse.drained_records.append(pending)
+    _drain(staged, warehouse, decode_answers, load)
 
 
 def drain_questions(
@@ -67,25 +73,14 @@ def drain_questions(
 ) -> None:
     """Upsert the loadable staged questions and quarantine the others."""
     warehouse.questions.create()
-    pending = _pending(scan_keyspace(staged, QUESTION.prefix), warehouse)
-    decoded = decode_questions(pending)
-    failures = not_yet_in(warehouse.quarantine, held(decoded), staged)
-    run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.upsert_questions(loadable(decoded), load_time),
-        lambda: warehouse.quarantine.append(failures),
-    )
-    warehouse.drained_records.append(pending)
-
-
-def failing_records(staged: DataFrame) -> DataFrame:
-    """The staged answers and questions that cannot be loaded, with ``kind`` and ``reason``."""
-    return held(decode_answers(staged)).unionByName(held(decode_questions(staged)))
+    load = partial(warehouse.upsert_questions, load_time=load_time)
+    _drain(staged, warehouse, decode_questions, load)
 
 
 def quarantine_records(staged: DataFrame, warehouse: Warehouse) -> None:
-    """Drain only the :func:`failing_records`, into the quarantine."""
-    failures = failing_records(_pending(staged, warehouse))
+    """Drain only the answers and questions that cannot be loaded, into the quarantine."""
+    pending = _pending(staged, warehouse)
+    failures = held(decode_answers(pending)).unionByName(held(decode_questions(pending)))
     stored = warehouse.quarantine.append(not_yet_in(warehouse.quarantine, failures, staged))
     warehouse.drained_records.append(stored)
 
