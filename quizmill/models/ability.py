@@ -17,8 +17,11 @@ from quizmill.plans.joins import lookup
 from quizmill.plans.scratch import materialize
 from quizmill.sources.tables import read_quiz
 
-# A Newton step on a logistic loss always goes downhill if it is no longer than this.
+# Beyond this distance, the curvature of a logistic loss is no guide to its shape.
 _MAX_STEP = 1.0
+# Steps overshoot more and more, by half at this iteration. Classes that share few questions would
+# otherwise take hundreds of iterations to settle on a common scale.
+_HALF_OVERSHOOT_AT = 12
 
 
 class _Side(NamedTuple):
@@ -41,7 +44,7 @@ def _starting_point(attempts: DataFrame, key: str) -> _Side:
     return _Side(key, materialize(totals.withColumn("value", value)))
 
 
-def _newton_step(attempts: DataFrame, moving: _Side, fixed: _Side) -> _Side:
+def _newton_step(attempts: DataFrame, moving: _Side, fixed: _Side, stretch: float) -> _Side:
     own = moving.table.select(moving.key, "value")
     other = fixed.table.selectExpr(fixed.key, "value AS other_value")
     stepped = (
@@ -54,14 +57,14 @@ def _newton_step(attempts: DataFrame, moving: _Side, fixed: _Side) -> _Side:
             F.expr("sum(score - chance) - max(value) AS slope"),
             F.expr("sum(chance * (1 - chance)) + 1 AS curvature"),
         )
-        .withColumn("step", clamp(F.expr("slope / curvature"), _MAX_STEP))
+        .withColumn("step", clamp(F.expr("slope / curvature") * stretch, _MAX_STEP))
         .withColumn("value", F.expr("value + step"))
     )
     return _Side(moving.key, materialize(stepped))
 
 
 def fit_rasch(
-    attempts: DataFrame, tolerance: float = 0.009, max_iterations: int = 500
+    attempts: DataFrame, tolerance: float = 0.005, max_iterations: int = 500
 ) -> tuple[DataFrame, DataFrame]:
     """Fit ``(usuario, question_id, score)`` rows; return the abilities and the easinesses.
 
@@ -73,13 +76,15 @@ def fit_rasch(
     """
     students = _starting_point(attempts, "usuario")
     questions = _starting_point(attempts, "question_id")
-    for _ in range(max_iterations):
-        questions = _newton_step(attempts, questions, students)
-        students = _newton_step(attempts, students, questions)
-        # Between the two steps, a question's slope was at most its old slope times its step.
+    for iteration in range(max_iterations):
+        stretch = 1 + iteration / (iteration + _HALF_OVERSHOOT_AT)
+        questions = _newton_step(attempts, questions, students, stretch)
+        students = _newton_step(attempts, students, questions, stretch)
+        # The students' slopes were measured after the questions' step, which left at most this.
+        remaining_slope = "abs(slope - curvature * step) + curvature * step * step"
         largest_slope, imbalance = (
             students.table.select("slope", "value")
-            .union(questions.table.selectExpr("slope * step", "-value"))
+            .union(questions.table.selectExpr(remaining_slope, "-value"))
             .agg(F.max(F.abs("slope")), F.avg("value"))
             .first()
         )

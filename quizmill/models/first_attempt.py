@@ -27,8 +27,7 @@ def predict_first_attempt(
     A new question is thus predicted by its label, and a new student as an average one.
     """
     attempts = materialize(
-        first_attempts(questions, answers, "dificuldade")
-        .where("datahora IS NOT NULL")
+        first_attempts(questions, answers, "dificuldade", dated=True)
         .withColumn("is_past", F.col("datahora") < wall_clock(cutoff))
         .select("id", *_EFFECTS, "correct", "is_past")
     ).withColumn("log_odds", F.lit(0.0))

@@ -77,7 +77,7 @@ def outcome_blocks(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
     A block covers at most ``BLOCK_SIZE`` of a student's attempts, and most students have only one.
     """
-    attempts = first_attempts(questions, answers, "assunto").dropna(subset=["datahora", "assunto"])
+    attempts = first_attempts(questions, answers, "assunto", dated=True).dropna(subset="assunto")
     timelines = OrderedGroups(answers, ["usuario"], ["datahora", "id"])
     in_order = F.sort_array(F.collect_list(F.struct("position", "correct")))
     return (

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quizmill.functions.times import seconds_between
 from quizmill.operators.grading import score_answers
-from quizmill.plans.joins import first_per_key
 from quizmill.plans.ordered import OrderedGroups, previous
 from quizmill.schemas import ANSWER_KEY
 from quizmill.sources.tables import read_table
@@ -49,12 +48,19 @@ def distinct_attempts(answers: DataFrame, runs: OrderedGroups) -> DataFrame:
     return scanned.where("number_before IS DISTINCT FROM nro_tentativa").drop("number_before")
 
 
-def first_attempts(questions: DataFrame, answers: DataFrame, *labels: str) -> DataFrame:
+def first_attempts(
+    questions: DataFrame, answers: DataFrame, *labels: str, dated: bool = False
+) -> DataFrame:
     """Each named student's first answer to each known question, scored by ``score_answers``.
 
-    Models use these because a retry says more about elimination than about knowledge.
+    Models use these because a retry says more about elimination than about knowledge. A row has the
+    answer's ``id`` and choice. With ``dated`` it has ``datahora`` too, and is left out without one.
     """
-    firsts = first_per_key(answers.where("usuario IS NOT NULL"), RUN_KEY, attempt_order())
+    number, answer_id = attempt_order()
+    time = ["datahora"] if dated else []
+    first = F.min(F.struct(number.alias("number"), answer_id, "alternativa_escolhida", *time))
+    runs = answers.where("usuario IS NOT NULL").groupBy(*RUN_KEY).agg(first.alias("first"))
+    firsts = runs.select(*RUN_KEY, "first.*").drop("number").dropna(subset=time)
     return score_answers(questions, firsts, *labels)
 
 

@@ -62,6 +62,11 @@ class RecordKind:
         """The start of every staging key of this kind."""
         return f"{self.name}:"
 
+    @property
+    def table(self) -> str:
+        """The name of the warehouse table for this kind."""
+        return f"{self.name}s"
+
     @property
     def fields(self) -> list[str]:
         """The names of the fields a client must send."""

@@ -7,9 +7,9 @@ Every write goes to a new folder and counts only once an empty marker file of th
     answers/part=00000000.replace.initial.5f0c9a1e/*.parquet
     answers/part=00000001.append.drain-7.b41d77c2/*.parquet
 
-A table consists of its last ``replace`` and the ``append`` folders after it. Files are never
-changed or deleted, so a job may rewrite a table from its own contents while others are reading it.
-Each table must have one writer at a time.
+A table consists of its last ``replace`` (or ``clear``, which has no folder) and later appends.
+Files are never changed or deleted, so a job may rewrite a table from its own contents while others
+are reading it. Each table must have one writer at a time.
 """
 
 import re

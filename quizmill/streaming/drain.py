@@ -35,7 +35,7 @@ class DrainJob(StreamJob):
         self.warehouse = Warehouse(spark, self.output.path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        self.warehouse.create_tables()
+        self.warehouse.create_tables(self._kinds)
         return stream
 
     def store(self, batch: DataFrame, load_id: str) -> None:

@@ -1,4 +1,4 @@
-"""Live counts over the stream of answers. A batch costs in proportion to its own size."""
+"""Live counts over the stream of answers. A batch updates only the groups that it touches."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

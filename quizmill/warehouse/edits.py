@@ -29,8 +29,8 @@ def run_get_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_get_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the answer that each read call asks for, and count its copies."""
-    answers = read_table(spark, data_dir, "answers")
-    return get_records(answers, ANSWER, _read_calls(spark, data_dir, ANSWER)).drop("criado_em")
+    answers = read_table(spark, data_dir, "answers").drop("criado_em")
+    return get_records(answers, ANSWER, _read_calls(spark, data_dir, ANSWER))
 
 
 def run_insert_questions(
@@ -61,12 +61,11 @@ def run_insert_answers(
 
 
 def _update(warehouse: Warehouse, data_dir: str, kind: RecordKind) -> DataFrame:
-    name = f"{kind.name}s"
     calls = _read_calls(warehouse.spark, data_dir, kind)
-    rows, outcomes = update_records(warehouse.rows_to_rewrite(name, data_dir), kind, calls)
+    rows, outcomes = update_records(warehouse.rows_to_rewrite(kind, data_dir), kind, calls)
     stored, _ = run_concurrently(
         warehouse.spark,
-        lambda: warehouse.rewrite(name, rows),
+        lambda: warehouse.rewrite(kind, rows),
         lambda: warehouse.folder.save(f"{kind.name}_update_outcomes", outcomes),
     )
     return stored
@@ -87,10 +86,9 @@ def run_update_answer_choice(
 
 
 def _delete(warehouse: Warehouse, data_dir: str, kind: RecordKind) -> DataFrame:
-    name = f"{kind.name}s"
     calls = _read_calls(warehouse.spark, data_dir, kind)
-    rows, outcomes = delete_records(warehouse.rows_to_rewrite(name, data_dir), kind, calls)
-    warehouse.rewrite(name, rows)
+    rows, outcomes = delete_records(warehouse.rows_to_rewrite(kind, data_dir), kind, calls)
+    warehouse.rewrite(kind, rows)
     return outcomes
 
 

@@ -7,7 +7,7 @@ from quizmill.functions.keys import all_present
 from quizmill.operators.staging import decode_answers, decode_questions, loadable
 from quizmill.plans.joins import lookup
 from quizmill.plans.scratch import materialize
-from quizmill.schemas import ANSWER_FIELDS, ANSWER_KEY, OPTIONS
+from quizmill.schemas import ANSWER, ANSWER_FIELDS, ANSWER_KEY, OPTIONS
 from quizmill.sources.tables import read_quiz, read_table
 from quizmill.warehouse.tables import Warehouse
 
@@ -118,8 +118,8 @@ def run_compact_answers(
 ) -> DataFrame:
     """Rewrite the answers table with one row per attempt."""
     warehouse = Warehouse(spark, output_dir)
-    compacted = compact_answers(warehouse.rows_to_rewrite("answers", data_dir))
-    return warehouse.rewrite("answers", compacted)
+    compacted = compact_answers(warehouse.rows_to_rewrite(ANSWER, data_dir))
+    return warehouse.rewrite(ANSWER, compacted)
 
 
 def run_answer_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def _insert(kind: RecordKind) -> str:
     FROM (
         SELECT seq, payload.*, {valid_payload(kind)} AS is_valid
         FROM {kind.name}_calls WHERE verb = 'create'
-    ) LEFT JOIN (SELECT DISTINCT {key}, true AS is_stored FROM {kind.name}s) USING ({key})
+    ) LEFT JOIN (SELECT DISTINCT {key}, true AS is_stored FROM {kind.table}) USING ({key})
     """
 
 
@@ -132,7 +132,7 @@ def _update(kind: RecordKind) -> str:
     return f"""
     SELECT t.* REPLACE (coalesce(payload.{field}, t.{field}) AS {field}),
         count(seq) OVER (PARTITION BY id) AS updates
-    FROM {kind.name}s t LEFT JOIN {kind.name}_calls
+    FROM {kind.table} t LEFT JOIN {kind.name}_calls
         ON path_key = {path_key(*kind.key)} AND verb = 'update' AND {valid_payload(kind)}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
     """
@@ -146,7 +146,7 @@ def _deletions(kind: RecordKind) -> str:
     return f"""
     (SELECT *, seq = min(seq) OVER (PARTITION BY path_key) AS is_first
         FROM {kind.name}_calls WHERE verb = 'delete')
-    LEFT JOIN {kind.name}s ON IF(is_first, path_key, NULL) = {path_key(*kind.key)}
+    LEFT JOIN {kind.table} ON IF(is_first, path_key, NULL) = {path_key(*kind.key)}
     """
 
 

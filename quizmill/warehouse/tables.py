@@ -1,6 +1,6 @@
 """The warehouse: all loaded answers, the current version of each question, and a quarantine."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from quizmill.functions.times import wall_clock
 from quizmill.plans.joins import latest_per_key
 from quizmill.plans.numbering import number_rows
-from quizmill.schemas import QUESTION, TABLES
-from quizmill.sources.store import OutputFolder
+from quizmill.schemas import ANSWER, QUESTION, TABLES, RecordKind
+from quizmill.sources.store import OutputFolder, StoredTable
 from quizmill.sources.tables import read_table
 
 # Where in the feed a row came from. Both are null for rows that came another way.
@@ -50,9 +50,13 @@ class Warehouse:
         self.quarantine = self.folder.table("quarantine", _QUARANTINE)
         self.drained_records = self.folder.table("drained_records", "seq bigint")
 
-    def create_tables(self) -> None:
-        """Create the tables that do not exist yet, empty."""
-        for table in (self.questions, self.answers, self.quarantine):
+    def table_of(self, kind: RecordKind) -> StoredTable:
+        """The table that holds the records of one kind."""
+        return self.questions if kind is QUESTION else self.answers
+
+    def create_tables(self, kinds: Collection[RecordKind] = (QUESTION, ANSWER)) -> None:
+        """Create the quarantine and the tables of ``kinds``, empty, unless they exist."""
+        for table in (*map(self.table_of, kinds), self.quarantine):
             table.create()
 
     def create_questions(self, questions: DataFrame) -> None:
@@ -71,22 +75,22 @@ class Warehouse:
         """The answers without their origin in the feed."""
         return self.answers.read().select(*TABLES["answers"].names)
 
-    def rows_to_rewrite(self, name: str, data_dir: str) -> DataFrame:
-        """The stored ``questions`` or ``answers``; those of ``data_dir`` if there is no table yet.
+    def rows_to_rewrite(self, kind: RecordKind, data_dir: str) -> DataFrame:
+        """The stored records of one kind; those of ``data_dir`` if there is no table yet.
 
         A job that replaces the whole table starts from these and saves making a copy first.
         """
-        table = {"questions": self.questions, "answers": self.answers}[name]
+        table = self.table_of(kind)
         if table.exists():
             return table.read()
-        return without_origin(read_table(self.spark, data_dir, name))
+        return without_origin(read_table(self.spark, data_dir, kind.table))
 
-    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace ``questions`` or ``answers``; return the stored rows without their origin.
+    def rewrite(self, kind: RecordKind, rows: DataFrame) -> DataFrame:
+        """Replace the table of one kind; return the stored rows without their origin.
 
         Extra columns of ``rows`` are stored and returned, but do not become part of the table.
         """
-        return self.folder.save(name, rows).drop(*(column.name for column in _ORIGIN))
+        return self.folder.save(kind.table, rows).drop(*(column.name for column in _ORIGIN))
 
     def append_answers(
         self,

@@ -88,7 +88,7 @@ def test_replay_jobs_save_the_final_store(spark, awkward_dir, tmp_path):
 
 
 def table_and_calls(spark, data_dir, kind):
-    table = read_table(spark, data_dir, f"{kind.name}s")
+    table = read_table(spark, data_dir, kind.table)
     return table, kind, read_table(spark, data_dir, f"{kind.name}_calls")
 
 
@@ -96,14 +96,14 @@ def table_and_calls(spark, data_dir, kind):
 def test_delete_leaves_exactly_the_rows_that_no_call_names(spark, awkward_dir, kind):
     calls = calls_in_order(awkward_dir, kind)
     named = {call["path_key"] for call in calls if call["verb"] == "delete"} - {None}
-    stored = read_records(awkward_dir, f"{kind.name}s")
+    stored = read_records(awkward_dir, kind.table)
     remaining = keyed.delete_records(*table_and_calls(spark, awkward_dir, kind)).rows
     assert bag_of_rows(remaining) == bag(row for row in stored if path_of(row, kind) not in named)
 
 
 @both_kinds
 def test_every_update_gets_an_outcome(spark, awkward_dir, kind):
-    paths = {path_of(row, kind) for row in read_records(awkward_dir, f"{kind.name}s")} - {None}
+    paths = {path_of(row, kind) for row in read_records(awkward_dir, kind.table)} - {None}
     expected = [
         (call["seq"], apply_call({path: {} for path in paths}, call, kind)[0])
         for call in calls_in_order(awkward_dir, kind)
@@ -115,7 +115,7 @@ def test_every_update_gets_an_outcome(spark, awkward_dir, kind):
 
 @both_kinds
 def test_insert_returns_the_first_payload_of_each_new_key(spark, awkward_dir, kind):
-    store = {path_of(row, kind): row for row in read_records(awkward_dir, f"{kind.name}s")}
+    store = {path_of(row, kind): row for row in read_records(awkward_dir, kind.table)}
     expected = [
         {"seq": call["seq"], **call["payload"]}
         for call in calls_in_order(awkward_dir, kind)

@@ -43,7 +43,7 @@ def solve_rasch(attempts):
     return {entity: (tries[n], successes[n], math.exp(values[n])) for entity, n in index.items()}
 
 
-def test_abilities_are_within_a_percent_of_the_optimum(spark, data_dir):
+def check_abilities(spark, data_dir):
     expected = solve_rasch(first_attempts(data_dir, "usuario, question_id, correct"))
     result = ability.run_ability_and_difficulty(spark, data_dir).collect()
     assert len(result) == len(expected)
@@ -52,6 +52,23 @@ def test_abilities_are_within_a_percent_of_the_optimum(spark, data_dir):
         assert fitted == [attempts, successes, approx(odds, rel=0.01)]
 
 
+def test_abilities_are_within_a_percent_of_the_optimum(spark, data_dir):
+    check_abilities(spark, data_dir)
+
+
+def test_abilities_of_two_classes_that_share_no_question(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    attempts = [
+        (f"s{first + student}", first + question, 1, "a" if chance.random() < rate else "b", 0)
+        for first, rate in [(0, 0.8), (100, 0.3)]
+        for student in range(60)
+        for question in range(40)
+    ]
+    questions = stored_questions(dict.fromkeys(range(200), "a"))
+    data_dir = write_data_dir(tmp_path, questions=questions, answers=stored_answers(*attempts))
+    check_abilities(spark, data_dir)
+
+
 def test_an_unfinished_ability_fit_is_an_error(spark):
     attempts = spark.range(40).selectExpr("id % 4 usuario", "id DIV 4 question_id", "1 score")
     with pytest.raises(RuntimeError, match="did not converge"):

@@ -13,7 +13,7 @@ from quizmill.sources.tables import read_stream, read_table
 from quizmill.streaming import hot_keys, sql
 from quizmill.streaming.attempts import AnswerBursts, AttemptProgress
 from quizmill.streaming.changes import ChangeHistory, KeyChangeList, LatestKeyValues
-from quizmill.streaming.drain import DrainJob
+from quizmill.streaming.drain import DrainJob, run_stream_answers, run_stream_questions
 from quizmill.streaming.late_questions import LateQuestionGrader
 from quizmill.streaming.tallies import HourlyActivity, Leaderboard, VoteTally
 from quizmill.streaming.uploads import AnswerDeduplication
@@ -109,6 +109,12 @@ def test_a_failing_drain_stamps_each_record_once(spark, awkward_dir, tmp_path, m
     assert questions.select("id").distinct().count() == questions.count()
 
 
+def test_the_two_single_kind_drains_can_fill_one_warehouse(spark, awkward_dir, tmp_path):
+    run_stream_answers(spark, awkward_dir, str(tmp_path))
+    questions = run_stream_questions(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(questions, awkward_dir, sql.STREAM_QUESTIONS, ignore=["id", "criado_em"])
+
+
 def test_cleared_history_stays_cleared_when_its_batch_comes_again(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
