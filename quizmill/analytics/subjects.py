@@ -44,7 +44,7 @@ def subject_difficulty_rollup(questions: DataFrame, answers: DataFrame) -> DataF
 
 def leaderboard_order() -> list[Column]:
     """Most questions ``solved`` first, then fewest answers given."""
-    return [F.desc("solved"), F.col("total_respostas"), *student_sort_keys()]
+    return [-F.col("solved"), F.col("total_respostas"), *student_sort_keys()]
 
 
 def subject_leaderboards(questions: DataFrame, answers: DataFrame, size: int = 10) -> DataFrame:

@@ -51,4 +51,4 @@ def split_path_key(kind: RecordKind, path: Column) -> Column:
 
 def student_sort_keys() -> list[Column]:
     """The tie-break of every ranking: the name ignoring case, then exactly, with null last."""
-    return [F.lower("usuario").asc_nulls_last(), F.col("usuario")]
+    return [F.isnull("usuario"), F.lower("usuario"), F.col("usuario")]

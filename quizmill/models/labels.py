@@ -12,6 +12,7 @@ from quizmill.plans.scratch import materialize
 from quizmill.schemas import OPTION_TEXTS, OPTIONS
 from quizmill.sources.tables import read_quiz, read_table
 
+# The labels that authors use: low, medium and high.
 DIFFICULTIES = ["baixa", "média", "alta"]
 
 _WORD = r"[\p{L}\p{M}]+"

@@ -30,7 +30,7 @@ def _shelve(history: DataFrame) -> DataFrame:
         .withColumn("is_general", F.explode(F.lit([True, False])))
         .withColumn("assunto", F.expr("IF(is_general, NULL, assunto)"))
     )
-    slots = number_rows(copies, [*_SHELF, F.desc("students"), "question_id"], "slot")
+    slots = number_rows(copies, [*_SHELF, -F.col("students"), "question_id"], "slot")
     shelves = slots.groupBy(*_SHELF).agg(
         F.min("slot").alias("first_slot"),
         F.max("slot").alias("last_slot"),

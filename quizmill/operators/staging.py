@@ -166,7 +166,7 @@ def run_encode_records(
         return encode_records(records, kind)
 
     encoded = encode_creates(QUESTION).unionByName(encode_creates(ANSWER))
-    stored = OutputFolder(spark, output_dir).save("staged_records", encoded)
+    stored = OutputFolder(spark, output_dir).save("encoded_records", encoded)
     fields = F.explode("record_fields").alias("field_name", "field_value")
     return stored.select("kind", "seq", "record_key", fields)
 

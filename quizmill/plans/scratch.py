@@ -10,11 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether the session runs all its tasks in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``checkpoint()``.
 
@@ -23,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not is_single_machine(spark):
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="quizmill-")
     if context.getCheckpointDir() is None:

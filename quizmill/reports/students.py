@@ -42,7 +42,7 @@ def final_rank_of_gaps(scored_gaps: DataFrame) -> DataFrame:
     report = students.select("usuario", "total_respostas", "acertos", accuracy(), seconds)
     return number_rows(
         report.withColumn("tempo_medio_minutos", minutes_of_rounded_seconds),
-        [F.desc("taxa_acerto"), "tempo_medio_segundos", *student_sort_keys()],
+        [-F.col("taxa_acerto"), "tempo_medio_segundos", *student_sort_keys()],
         "rank_final",
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# The four options and the field names, as clients send them.
 OPTIONS = ("a", "b", "c", "d")
 OPTION_TEXTS = ("alternativa_a", "alternativa_b", "alternativa_c", "alternativa_d")
 QUESTION_ATTRIBUTES = (

@@ -14,9 +14,10 @@ from quizmill.plans.joins import first_per_key, lookup
 from quizmill.plans.scratch import cached
 from quizmill.schemas import ANSWER_KEY
 from quizmill.sources.tables import read_stream
+from quizmill.streaming.history import touched_by
 from quizmill.streaming.job import StreamJob
 
-_MAX_LISTED_DAYS = 1000
+_MOMENT = ("day", "usuario", "minute")
 
 
 def _summarise_runs(attempts: DataFrame) -> DataFrame:
@@ -62,8 +63,8 @@ class AttemptProgress(StreamJob):
     def store(self, batch: DataFrame, load_id: str) -> None:
         earlier = self._attempts.read(without=load_id)
         new = self._attempts.append(first_per_key(batch, ANSWER_KEY, ["id"]), load_id)
-        touched = lookup(earlier, new.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
-        with cached(touched):
+        # Spark would not split a hot key in a join that is the last step before a cache.
+        with cached(touched_by(earlier, new, RUN_KEY).repartition("id")) as touched:
             self._progress.append(_summarise_runs(new.unionByName(touched)), load_id)
 
     def result(self) -> DataFrame:
@@ -122,28 +123,17 @@ class AnswerBursts(StreamJob):
     def store(self, batch: DataFrame, load_id: str) -> None:
         earlier = self._activity.read(without=load_id)
         new = self._activity.append(batch, load_id)
-        activity = new.withColumn("is_new", F.lit(True))
-        if not earlier.isEmpty():
-            neighbours = self._sharing_a_window(self._on_days_near(earlier, new), new)
-            activity = activity.unionByName(neighbours.withColumn("is_new", F.lit(False)))
+        neighbours = touched_by(earlier, self._nearby(new), _MOMENT)
+        activity = new.withColumn("is_new", F.lit(True)).unionByName(
+            neighbours.withColumn("is_new", F.lit(False))
+        )
         self._alerts.append(self._changed_alerts(activity), load_id)
 
     def _nearby(self, moments: DataFrame) -> DataFrame:
         """Each student's minutes that lie in a window with one of their ``moments``."""
         reach = self._window_minutes - 1
-        return moments.select("usuario", _minutes_around(reach, reach).alias("minute"))
-
-    def _on_days_near(self, activity: DataFrame, moments: DataFrame) -> DataFrame:
-        """Let the Parquet scan skip the files of other days, unless there are too many to list."""
-        days = self._nearby(moments).select(_day_number("minute")).distinct()
-        listed = [row.day for row in days.take(_MAX_LISTED_DAYS + 1)]
-        if len(listed) > _MAX_LISTED_DAYS:
-            return activity
-        return activity.where(F.col("day").isin(listed))
-
-    def _sharing_a_window(self, activity: DataFrame, moments: DataFrame) -> DataFrame:
-        nearby = self._nearby(moments).distinct()
-        return lookup(activity, nearby, ["usuario", "minute"], "left_semi")
+        minutes = moments.select("usuario", _minutes_around(reach, reach).alias("minute"))
+        return minutes.select(_day_number("minute"), "usuario", "minute")
 
     def _busy_minutes(self, activity: DataFrame) -> DataFrame:
         """The minutes from which a student gave enough answers, distinct or not, for an alert.
@@ -159,8 +149,9 @@ class AnswerBursts(StreamJob):
         return totals.where(F.col("in_span") >= self._min_questions)
 
     def _changed_alerts(self, activity: DataFrame) -> DataFrame:
+        suspicious = self._nearby(self._busy_minutes(activity)).distinct()
         return (
-            self._sharing_a_window(activity, self._busy_minutes(activity))
+            lookup(activity, suspicious, _MOMENT, "left_semi")
             .withColumn("window_start", _minutes_around(self._window_minutes - 1, 0))
             .groupBy("usuario", "window_start")
             .agg(

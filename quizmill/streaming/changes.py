@@ -11,9 +11,11 @@ from quizmill.sources.tables import deliver, read_stream, read_table
 from quizmill.streaming.hot_keys import first_occurrences
 from quizmill.streaming.job import AggregatingJob, StreamJob
 
+# The keys of people in the store, and the number of five-second polls in a day.
 PERSON_PREFIX = "pessoa:"
 POLLS_PER_DAY = 17_280
 
+# The events after which a key no longer exists.
 _REMOVALS = ("del", "expired")
 
 

@@ -8,6 +8,7 @@ from quizmill.plans.concurrent import run_concurrently
 from quizmill.plans.joins import first_per_key, lookup
 from quizmill.schemas import QUESTION
 from quizmill.sources.tables import read_stream, read_table
+from quizmill.streaming.history import touched_by
 from quizmill.streaming.job import StreamJob
 
 
@@ -47,7 +48,7 @@ class LateQuestionGrader(StreamJob):
 
         earliest = _earliest(self._arrivals.read())
         changed = earliest.join(new_arrivals.select("question_seq"), "question_seq", "left_semi")
-        to_regrade = lookup(earlier_answers, changed, QUESTION.key, "left_semi")
+        to_regrade = touched_by(earlier_answers, changed, QUESTION.key)
         graded = lookup(new_answers.unionByName(to_regrade), earliest, QUESTION.key, "inner")
         self._grades.append(graded.withColumn("is_correct", earns_mark()), load_id)
 

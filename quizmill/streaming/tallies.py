@@ -1,11 +1,12 @@
 """Live counts over the stream of answers. A batch updates only the groups that it touches."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.analytics.subjects import leaderboard_order
 from quizmill.functions.times import start_of_hour
 from quizmill.operators.grading import matches_key
+from quizmill.plans.numbering import number_rows
 from quizmill.schemas import OPTIONS
 from quizmill.sources.tables import read_stream, read_table
 from quizmill.streaming.hot_keys import first_occurrences, join_questions
@@ -61,8 +62,7 @@ class Leaderboard(AggregatingJob):
     def store(self, batch: DataFrame, load_id: str) -> None:
         super().store(batch, load_id)
         best = self.table.read().where("solved > 0").orderBy(*leaderboard_order()).limit(self._size)
-        place = F.row_number().over(Window.orderBy(*leaderboard_order()))
-        self._board.replace(best.withColumn("place", place), load_id)
+        self._board.replace(number_rows(best, leaderboard_order(), "place"), load_id)
 
     def result(self) -> DataFrame:
         return self._board.read()

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quizmill.operators.submission import ELEMENT_KEY, answer_outcomes_per_poll
 from quizmill.operators.uploads import accepted_elements, parse_uploads
 from quizmill.plans.concurrent import run_concurrently
-from quizmill.plans.joins import first_per_key, lookup
+from quizmill.plans.joins import first_per_key
 from quizmill.plans.scratch import cached
 from quizmill.schemas import ANSWER, ANSWER_KEY
 from quizmill.sources.tables import read_stream
+from quizmill.streaming.history import touched_by
 from quizmill.streaming.job import StreamJob
 
 
@@ -33,8 +34,7 @@ class AnswerDeduplication(StreamJob):
         with cached(parse_uploads(batch, ANSWER)) as parsed:
             elements = accepted_elements(parsed).select(*earlier.columns)
             firsts = first_per_key(elements, [*ANSWER_KEY, "poll_no"], ELEMENT_KEY)
-            keys = elements.select(*ANSWER_KEY).distinct()
-            rivals = lookup(earlier, keys, ANSWER_KEY, "left_semi")
+            rivals = touched_by(earlier, elements, ANSWER_KEY)
             outcomes = answer_outcomes_per_poll(elements.unionByName(rivals))
             run_concurrently(
                 self.spark,

@@ -86,7 +86,7 @@ def test_lookup_of_an_aggregate_splits_a_hot_key(spark, skewed):
 
 def test_rows_are_numbered_in_order_across_partitions(spark, skewed):
     with scoped_settings(spark, KEEP_PARTITIONS):
-        numbered = number_rows(skewed, [F.desc("id")], "number", start=2**40)
+        numbered = number_rows(skewed, [-F.col("id")], "number", start=2**40)
     assert numbered.rdd.getNumPartitions() == 8
     assert rows(numbered, "id", "number") == [(11_999 - n, 2**40 + n) for n in range(12_000)]
 

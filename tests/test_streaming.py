@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from quizmill.sources import store
 from quizmill.sources.tables import read_stream, read_table
-from quizmill.streaming import hot_keys, sql
+from quizmill.streaming import history, hot_keys, sql
 from quizmill.streaming.attempts import AnswerBursts, AttemptProgress
 from quizmill.streaming.changes import ChangeHistory, KeyChangeList, LatestKeyValues
 from quizmill.streaming.drain import DrainJob, run_stream_answers, run_stream_questions
 from quizmill.streaming.late_questions import LateQuestionGrader
 from quizmill.streaming.tallies import HourlyActivity, Leaderboard, VoteTally
 from quizmill.streaming.uploads import AnswerDeduplication
-from tests.support.tables import arrow_table, assert_matches_sql, read_records, rows
+from tests.support.tables import arrow_table, assert_matches_sql, final_plan, read_records, rows
 
 NEEDS_QUESTIONS = (Leaderboard, HourlyActivity, LateQuestionGrader)
 
@@ -118,14 +118,14 @@ def test_the_two_single_kind_drains_can_fill_one_warehouse(spark, awkward_dir, t
 def test_cleared_history_stays_cleared_when_its_batch_comes_again(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    history = ChangeHistory(spark, str(tmp_path / "out"))
-    history.table.create()
+    job = ChangeHistory(spark, str(tmp_path / "out"))
+    job.table.create()
     feed = Feed(spark, awkward_dir, "key_changes", tmp_path / "in")
     feed.land()
-    run_and_fail(history, feed, monkeypatch)
-    assert history.result().where("criado_em IS NOT NULL").count() > 0
-    history.clear()
-    assert history.run(feed.stream).isEmpty()
+    run_and_fail(job, feed, monkeypatch)
+    assert job.result().where("criado_em IS NOT NULL").count() > 0
+    job.clear()
+    assert job.run(feed.stream).isEmpty()
 
 
 def test_a_continuous_job_picks_up_new_files_and_applies_a_transform(spark, awkward_dir, tmp_path):
@@ -146,6 +146,15 @@ def test_a_continuous_job_picks_up_new_files_and_applies_a_transform(spark, awkw
     assert rows(job.result(), "record_value") == [("hidden",)] * events
 
 
+@pytest.mark.parametrize(("limit", "is_pushed"), [(3, True), (2, False)])
+def test_a_small_batch_narrows_the_scan_of_the_history(spark, monkeypatch, limit, is_pushed):
+    monkeypatch.setattr(history, "MAX_PUSHED_VALUES", limit)
+    stored = store.OutputFolder(spark).save("history", spark.range(100))
+    touched = history.touched_by(stored, spark.range(98, 101), ["id"])
+    assert sorted(rows(touched)) == [(98,), (99,)]
+    assert ("In(id" in final_plan(touched)) is is_pushed
+
+
 def test_questions_too_large_to_broadcast_are_joined_with_a_salt(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(hot_keys, "MAX_BROADCAST_BYTES", 0)
     job = HourlyActivity(read_table(spark, awkward_dir, "questions"))

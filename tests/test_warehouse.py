@@ -132,10 +132,11 @@ def test_a_refresh_regrades_old_answers_and_counts_each_record_once(spark, tmp_p
     assert refresh(load[0], *next_load) == [(7, 3, 2, 1), (8, 1, 1, 0)]
 
 
-def test_the_database_returns_each_row_once_and_unchanged(spark, awkward_dir):
+def test_the_database_returns_the_latest_version_of_each_row_once(spark, awkward_dir):
     questions, answers = read_quiz(spark, awkward_dir)
     database = embedded_database(spark)
-    publish_tables(database, questions, answers.where("id < 1000"))
+    drafts = questions.replace("plain", "draft")
+    publish_tables(database, drafts, answers.where("id < 1000"))
     publish_tables(database, questions, answers)
     assert spark.read.jdbc(database.url, "answers").count() == answers.count()
 
