@@ -5,6 +5,7 @@ No job sets a watermark. Answers can arrive weeks late or with a wrong clock and
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings when it starts, so starts must not overlap.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -66,7 +69,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        with scoped_settings(self.spark, settings):
+        with _STARTING, scoped_settings(self.spark, settings):
             return writer.start()
 
     def run(self, stream: DataFrame, *, continuous: bool = False) -> DataFrame:

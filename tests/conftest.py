@@ -4,9 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from quizmill.plans.ordered import MIN_SLICE_ROWS_SETTING
 from quizmill.session import build_session, scoped_settings
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import AS_IF_LARGE, awkward_tables
 from tests.support.tables import write_data_dir
 
 
@@ -29,9 +28,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, and hot groups in slices."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "5"}
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -7,8 +7,12 @@ import json
 import random
 from datetime import datetime, timedelta
 
+from quizmill.plans.ordered import MIN_SLICE_ROWS_SETTING
 from quizmill.schemas import OPTION_TEXTS
 
+# With these settings small tables take the paths of large ones: no broadcasts, and sliced groups.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "5"}
+
 GUEST = "convidado"
 HOT_QUESTION = 7
 
