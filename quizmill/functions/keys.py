@@ -39,11 +39,10 @@ def split_path_key(kind: RecordKind, path: Column) -> Column:
     So ``07`` and ``+7`` address nothing. Fields are taken from the right, because a student's name
     may itself contain ``:``.
     """
-    first, *others = kind.key
-    pattern = r"(?s)\A(.*)" + ":([^:]*)" * len(others) + r"\z"
+    pattern = r"(?s)\A(.*)" + ":([^:]*)" * (len(kind.key) - 1) + r"\z"
     fields = {
         name: F.regexp_extract(path, pattern, group).try_cast(kind.schema[name].dataType)
-        for group, name in enumerate([first, *others], start=1)
+        for group, name in enumerate(kind.key, start=1)
     }
     key = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.when(_joined(fields.values()) == path, key)

@@ -7,12 +7,15 @@ from quizmill.plans.numbering import number_rows
 
 
 def read_json_uploads(
-    spark: SparkSession, path: str, poll_no: int = 1, first_seq: int = 1
+    spark: SparkSession, path: str, *, first_seq: int, poll_no: int = 1
 ) -> DataFrame:
     """Read each file under ``path`` as the body of one request, arriving in file name order.
 
     The result has the columns of ``question_posts`` and ``answer_posts``. A file is one JSON array
     and is parsed by one task, so a large export should be many files.
+
+    The requests are numbered from ``first_seq``. A warehouse takes a number that it has seen before
+    for a repeated delivery and skips it, so new files need new numbers.
     """
     files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
     return number_rows(files, ["file_path"], "seq", start=first_seq).select(

@@ -16,7 +16,7 @@ from tests.support.records import (
     stored_answers,
     stored_questions,
 )
-from tests.support.tables import frame, rows, write_data_dir
+from tests.support.tables import final_plan, frame, rows, write_data_dir
 
 DESCRIPTIONS = ("question_text", "dificuldade", "assunto")
 
@@ -133,6 +133,12 @@ def test_participation_is_null_without_any_student(spark):
     assert rows(report.drop(*DESCRIPTIONS)) == [(1, 0, 0, None)]
 
 
+def test_a_report_reads_only_the_answer_columns_it_needs(spark, sample_dir):
+    plan = final_plan(on_questions.run_question_accuracy(spark, sample_dir))
+    assert "ReadSchema: struct<question_id:bigint,alternativa_escolhida:string>" in plan
+    assert "usuario" not in plan
+
+
 def test_csv_keeps_any_text_and_the_row_order_and_replaces_an_earlier_export(spark, tmp_path):
     numbered = list(enumerate([*TEXTS, "\r", "\n", " ", "nul\x00byte", None]))
     report = spark.createDataFrame(numbered, "n int, text string").orderBy("n")

@@ -124,7 +124,7 @@ def test_a_key_is_free_after_its_poll_unless_it_is_held(spark):
 def test_json_files_arrive_in_name_order(spark, tmp_path):
     for name, ids in {"b.json": [1], "a.json": [3, 2]}.items():
         (tmp_path / name).write_text(json.dumps([sent_question(n) for n in ids], indent=2))
-    parsed = parse_uploads(read_json_uploads(spark, str(tmp_path)), QUESTION)
+    parsed = parse_uploads(read_json_uploads(spark, str(tmp_path), first_seq=1), QUESTION)
     assert sorted(rows(parsed, "seq", "pos", "question_id")) == [(1, 1, 3), (1, 2, 2), (2, 1, 1)]
 
 

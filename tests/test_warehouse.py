@@ -57,6 +57,23 @@ def test_a_second_drain_loads_only_what_was_staged_since(spark, warehouse):
     ]
 
 
+@pytest.mark.parametrize("failing_table", ["answers", "quarantine", "drained_records"])
+def test_a_drain_that_stops_at_any_write_can_be_rerun(spark, warehouse, monkeypatch, failing_table):
+    append = StoredTable.append
+
+    def append_or_stop(table, *arguments):
+        if table.path.endswith(f"/{failing_table}"):
+            raise InterruptedError
+        return append(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "append", append_or_stop)
+        drain.drain_answers(feed(spark, *STAGED_ANSWERS), warehouse)
+    drain.drain_answers(feed(spark, *STAGED_ANSWERS), warehouse)
+    assert sorted(rows(warehouse.answers.read(), "id", "seq")) == [(1, 10), (2, 20)]
+    assert sorted(rows(warehouse.quarantine.read(), "seq")) == [(30,), (40,)]
+
+
 def test_an_upsert_keeps_id_and_load_time_and_ignores_older_edits(spark, warehouse):
     warehouse.create_questions(frame(spark, "questions", stored_questions({7: "a", 8: "a"})))
     first = [staged(20, sent_question(7, "b")), staged(21, sent_question(9, "b"))]
