@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,10 @@ _JOB_PACKAGES = (operators, warehouse, reports, streaming, analytics, models)
 _CONVERTERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(packages: Sequence[ModuleType] = _JOB_PACKAGES) -> dict[str, Job]:
     """All jobs by name. A job is a function ``run_<name>(spark, data_dir, ...)``."""
     jobs = {}
-    for package in _JOB_PACKAGES:
+    for package in packages:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():
                 if name.startswith("run_") and member.__module__ == found.name:
@@ -41,11 +42,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = _JOB_PACKAGES) -> argparse.ArgumentParser:
     """A parser whose options for each job are the optional parameters of its function."""
     parser = argparse.ArgumentParser(prog="quizmill", description="Run a quiz data job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -57,9 +58,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = _JOB_PACKAGES
+) -> None:
     """Run the job that the command line names, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save_as = options.pop("job"), options.pop("save_as")
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if save_as is None:

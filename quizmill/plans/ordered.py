@@ -76,16 +76,21 @@ def last_known(value: Column) -> Scan:
     )
 
 
-def count_before(condition: Column) -> Scan:
-    """The number of earlier rows of the group that meet ``condition``."""
+def sum_before(value: Column) -> Scan:
+    """The sum of ``value`` over the earlier rows of the group; 0 if there are none."""
     return Scan(
-        condition.cast("bigint"),
+        value,
         over=lambda column, window: F.coalesce(F.sum(column).over(_earlier_rows(window)), F.lit(0)),
         summarise=lambda column, _: F.sum(column),
         merge=lambda within, carried, _: within + F.coalesce(carried, F.lit(0)),
     )
 
 
+def count_before(condition: Column) -> Scan:
+    """The number of earlier rows of the group that meet ``condition``."""
+    return sum_before(condition.cast("bigint"))
+
+
 def with_count_below(
     rows: DataFrame, name: str, sorted_values: Column, size: int, value: Column
 ) -> DataFrame:
