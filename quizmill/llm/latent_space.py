@@ -22,6 +22,8 @@ PASSAGE_WORDS = 32
 
 # Beyond this many words, several share a column. That bounds the basis to 32 MB at rank 128.
 _MAX_COLUMNS = 1 << 16
+# Without these, a word would look common in a small corpus just because it was leaked.
+_UNSEEN_PASSAGES = 1000
 _KEPT_WEIGHT = 0.9
 _OVERSAMPLING = 16
 _VALUES_PER_PIECE = 4096
@@ -170,7 +172,7 @@ def _weigh_words(texts: DataFrame, queries: Passages) -> Vocabulary:
         return np.append(found, len(passages.starts))
 
     counts = _sum_over_corpus(texts, count, (len(words) + 1,)) + count(queries)
-    weights = np.log((counts[-1] + 1) / counts[:-1])
+    weights = np.log((counts[-1] + _UNSEEN_PASSAGES) / counts[:-1])
 
     rows, numbers = unweighted.occurrences(queries)
     numbers = numbers[np.lexsort((-weights[numbers], rows))]
