@@ -9,11 +9,8 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quizmill.plans.scratch import materialize
-
-_MAX_BROADCAST_IDS = 1_000_000
+from quizmill.llm.side_tables import side_table
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -28,9 +25,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The ids are counted first. A short list is broadcast, so that no text is shuffled."""
-    listed = materialize(ids.select("doc_id").distinct())
-    side = F.broadcast(listed) if listed.count() <= _MAX_BROADCAST_IDS else listed
-    return docs.join(side, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
+    listed = side_table(ids.select("doc_id"))
+    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

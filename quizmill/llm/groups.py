@@ -17,6 +17,8 @@ from quizmill.plans.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 
+_COMPONENTS = "node bigint, component bigint"
+
 
 def merge_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The linked ids in ascending order, and the smallest id that each can reach."""
@@ -46,12 +48,12 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     links, even if they all share one end. ``links`` is read several times, so it should be stored.
     """
     links = links.toDF("a", "b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
-    tasks = max(1, math.ceil(links.count() / links_per_task))
-    spread = links.distinct().repartitionByRange(tasks, "low", "high")
-    local = materialize(spread.mapInArrow(_merge_partition, "node bigint, component bigint"))
-    if tasks == 1:
-        return local
+    tasks = math.ceil(links.count() / links_per_task)
+    if tasks <= 1:
+        return materialize(links.coalesce(1).mapInArrow(_merge_partition, _COMPONENTS))
 
+    spread = links.distinct().repartitionByRange(tasks, "low", "high")
+    local = materialize(spread.mapInArrow(_merge_partition, _COMPONENTS))
     leaders = materialize(local.groupBy("node").agg(F.min("component").alias("leader")))
     ends = lookup(local, leaders.toDF("node", "a"), ["node"])
     ends = lookup(ends, leaders.toDF("component", "b"), ["component"])

@@ -2,116 +2,63 @@
 
 1. Documents with the same set of shingles collapse into the one with the smallest id.
 2. The others fall into one bucket per band of their sketch.
-3. A bucket proposes a star: its centre against each other member. That is as many pairs as it has
-   members, where all pairs would be their square. Every proposal is checked on the full sets.
-4. A star misses the link between two members that are not both close to the centre. So a bucket
-   that still holds several groups gets further stars, from centres outside its largest group,
-   until any two of its members are connected, compared or provably too far apart.
+3. A bucket proposes a star: its most typical member against each other one. A document follows the
+   centre that proposes it most often, and that one pair is checked on the full sets.
+4. Stars miss the link between two members that are not both close to a centre. So the members of
+   buckets that still hold several groups are settled by an exact filter.
 
-The groups are therefore exactly those that comparing all pairs of every bucket would give.
+No link between two documents that share a bucket is therefore lost, however large the bucket is.
 """
 
 from collections.abc import Iterator
-from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.llm.arrays import owners_of
 from quizmill.llm.corpus import ids_and_texts, only_ids, read_corpus, without_ids
 from quizmill.llm.groups import smallest_reachable
 from quizmill.llm.minhash import SKETCH_SCHEMA, MinHash
-from quizmill.llm.words import in_chunks
+from quizmill.llm.prefix_filter import possible_links
+from quizmill.llm.side_tables import broadcast_if_small, side_table
 from quizmill.plans.joins import lookup
 from quizmill.plans.scratch import materialize
 
-_CENTRE_GROWTH = 32
 
-
-def _shared_buckets(originals: DataFrame) -> DataFrame:
-    entries = originals.select(F.col("node").alias("doc_id"), F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    return lookup(entries, shared.select("bucket"), ["bucket"], "left_semi")
-
-
-def _shingle_counts(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The number of each text's shingles that are ``private``: no other of ``texts`` has them."""
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            sets = list(minhash.shingle_sets(chunk["text"]))
-            owners = chunk["doc_id"].take(owners_of([len(shingles) for shingles in sets]))
-            shingles = np.concatenate(sets).view(np.int64)
-            yield pa.record_batch({"doc_id": owners, "shingle": shingles})
-
-    return (
-        texts.mapInArrow(list_shingles, "doc_id bigint, shingle bigint")
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
-        .where("doc_id = last_id")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("private"))
-    )
-
-
-def _may_reach(size: Column, private: Column, other_size: Column, percent: int) -> Column:
-    """Whether a text would be similar enough to another if they shared all that it can share."""
-    return 100 * (size - private) >= percent * (other_size + private)
-
-
-def _viable_members(members: DataFrame, percent: int) -> DataFrame:
-    """Leave out the members that provably link to nobody in their bucket.
-
-    That empties the large buckets in which documents meet only because of shared boilerplate.
-    """
-    size, private = F.col("n_shingles"), F.col("private")
-    extremes = members.groupBy("bucket").agg(
-        F.min(size).alias("least_size"), F.min(private).alias("least_private")
-    )
-    best_partner = F.greatest("least_size", size - private + F.col("least_private"))
-    viable = lookup(members, extremes, ["bucket"], "inner").where(
-        _may_reach(size, private, best_partner, percent)
+def _with_originals(sketches: DataFrame) -> DataFrame:
+    """Add ``original``, the smallest id with the same set; null where a row cannot link."""
+    can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
+    repeated = (
+        sketches.where(can_link)
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
-    return viable.select(*members.columns)
+    marked = lookup(sketches, side_table(repeated), ["fingerprint"])
+    return marked.withColumn("original", F.when(can_link, F.coalesce("original", "doc_id")))
 
 
-def _choose_centres(members: DataFrame, extra_centres: int) -> DataFrame:
-    """The members of the buckets that hold several components, with a column ``is_centre``.
+def _candidates(originals: DataFrame) -> DataFrame:
+    """The documents with the ``buckets`` that they share, and how much ``company`` they have there.
 
-    The most typical member of the smallest component is a centre. So are about ``extra_centres``
-    more, or all, of those outside the largest component.
+    The nearer a document is to the middle of its group, the more of the large buckets it is in.
     """
-    components = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.min(F.struct("private", "doc_id")).alias("typical")
-    )
-    buckets = components.groupBy("bucket").agg(
-        F.min(F.struct("size", "typical"))["typical"]["doc_id"].alias("first_centre"),
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
-        (F.sum("size") - F.max("size")).alias("outsiders"),
+    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    shared = side_table(entries.groupBy("bucket").count().where("count > 1"))
+    return (
+        lookup(entries, shared, ["bucket"], "inner")
+        .groupBy("doc_id")
+        .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("company"))
     )
-    is_drawn = F.pmod(F.xxhash64("doc_id"), "outsiders") < extra_centres
-    is_centre = F.expr("doc_id = first_centre") | (F.expr("component != largest") & is_drawn)
-    open_members = lookup(members, buckets.where("outsiders > 0"), ["bucket"], "inner")
-    return open_members.select(*members.columns, is_centre.alias("is_centre"))
 
 
-def _star_edges(members: DataFrame, percent: int) -> DataFrame:
-    def may_reach(one: str, other: str) -> Column:
-        names = f"{one}.n_shingles", f"{one}.private", f"{other}.n_shingles"
-        return _may_reach(*map(F.col, names), percent)
-
-    return (
-        members.where("is_centre")
-        .alias("centre")
-        .join(members.alias("member"), "bucket")
-        .where("centre.component != member.component")
-        .where("NOT member.is_centre OR centre.doc_id < member.doc_id")
-        .where(may_reach("centre", "member") & may_reach("member", "centre"))
-        .selectExpr("centre.doc_id AS centre_id", "member.doc_id AS member_id")
-        .distinct()
-    )
+def _star_edges(members: DataFrame) -> DataFrame:
+    most_typical = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("centre_id")
+    centres = side_table(members.groupBy("bucket").agg(most_typical))
+    edges = lookup(members, centres, ["bucket"], "inner").where("doc_id != centre_id")
+    favourite = F.mode("centre_id", deterministic=True).alias("centre_id")
+    return edges.groupBy("doc_id").agg(favourite).select("centre_id", "doc_id")
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -126,26 +73,35 @@ def _confirm(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
             yield batch.select(["centre_id", "member_id"]).filter(close)
 
     # A centre may have very many edges, so its text is attached last and never shuffled with them.
-    pairs = lookup(edges, texts.toDF("member_id", "member_text"), ["member_id"], "inner")
+    pairs = edges.toDF("centre_id", "member_id")
+    pairs = lookup(pairs, texts.toDF("member_id", "member_text"), ["member_id"], "inner")
     pairs = lookup(pairs, texts.toDF("centre_id", "centre_text"), ["centre_id"], "inner")
-    return pairs.mapInArrow(keep_close, "centre_id bigint, member_id bigint")
-
-
-def _connect(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(node, component)`` for the members that link to another."""
-    links = members.selectExpr("doc_id AS node", "doc_id AS component").limit(0)
-    components = links
-    # The number of centres grows fast, so even a bucket without any link needs only a few steps.
-    for extra_centres in chain([0], (_CENTRE_GROWTH**step for step in count(1))):
-        placed = lookup(members, components.toDF("doc_id", "component"), ["doc_id"])
-        placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-        stars = materialize(_choose_centres(placed, extra_centres))
-        if stars.isEmpty():
-            return components
-        edges = _star_edges(stars, minhash.threshold_percent)
-        links = links.union(materialize(_confirm(edges, texts, minhash)))
-        components = smallest_reachable(links)
-        members = stars.where("NOT is_centre").drop("is_centre", "component")
+    return materialize(pairs.mapInArrow(keep_close, "centre_id bigint, member_id bigint"))
+
+
+def _with_components(rows: DataFrame, components: DataFrame, key: str = "doc_id") -> DataFrame:
+    placed = lookup(rows, broadcast_if_small(components.toDF(key, "component")), [key])
+    return placed.withColumn("component", F.coalesce("component", key))
+
+
+def _connect(candidates: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """``(node, component)`` for the candidates that link to another."""
+    members = candidates.select("doc_id", "company", F.explode("buckets").alias("bucket"))
+    components = smallest_reachable(_confirm(_star_edges(members), texts, minhash))
+
+    mixed_buckets = side_table(
+        _with_components(members, components)
+        .groupBy("bucket")
+        .agg((F.min("component") < F.max("component")).alias("is_mixed"))
+        .where("is_mixed")
+        .select("bucket")
+    )
+    if mixed_buckets.isEmpty():
+        return components
+    unsettled_ids = lookup(members, mixed_buckets, ["bucket"], "left_semi").select("doc_id")
+    unsettled = only_ids(texts, unsettled_ids.distinct())
+    edges = possible_links(_with_components(unsettled, components), minhash)
+    return smallest_reachable(components.union(_confirm(edges, unsettled, minhash)))
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -158,28 +114,14 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     should name one text; a repeated row gives a repeated result. Other columns are ignored.
     """
     texts = ids_and_texts(docs)
-    sketches = materialize(texts.mapInArrow(minhash.sketch, SKETCH_SCHEMA))
-    can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = (
-        sketches.where(can_link)
-        .groupBy("fingerprint", "n_shingles")
-        .agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
-    )
-
-    members = materialize(_shared_buckets(originals))
-    candidates = materialize(only_ids(texts, members))
-    sizes = originals.selectExpr("node AS doc_id", "n_shingles")
-    sizes = sizes.join(_shingle_counts(candidates, minhash), "doc_id", "left").fillna(0, "private")
-    viable = _viable_members(lookup(members, sizes, ["doc_id"], "inner"), minhash.threshold_percent)
-    components = _connect(materialize(viable), candidates, minhash)
-
-    of_set = originals.join(components, "node", "left").select("fingerprint", "node", "component")
-    component = F.when(can_link, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
-    return lookup(sketches, of_set, ["fingerprint"]).select(
+    sketches = _with_originals(materialize(texts.mapInArrow(minhash.sketch, SKETCH_SCHEMA)))
+    candidates = materialize(_candidates(sketches.where("doc_id = original")))
+    components = _connect(candidates, materialize(only_ids(texts, candidates)), minhash)
+    return _with_components(sketches, components, "original").selectExpr(
         "doc_id",
         "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "coalesce(component, doc_id) AS component_id",
+        "coalesce(component, doc_id) <=> doc_id AS kept",
     )
 
 
