@@ -19,14 +19,17 @@ def number_rows(
 ) -> DataFrame:
     """Sort ``rows`` by a total, ascending ``order`` and number them from ``start``.
 
+    With an empty ``order``, the rows are numbered as they come and nothing is shuffled.
+
     ``row_number`` over a whole table runs in one task. Here the rows are range-partitioned and
     numbered within each partition, and only the sizes of the partitions are collected to shift
     those numbers. The checkpoint makes the count and the result see the same partitions.
     """
     # A sort evaluates its expressions in every comparison, so they are made columns first.
     keys = [f"_key_{index}" for index in range(len(order))]
-    in_order = rows.select("*", *order).toDF(*rows.columns, *keys).orderBy(*keys).drop(*keys)
-    tagged = checkpoint(in_order.withColumn(name, F.monotonically_increasing_id()))
+    if keys:
+        rows = rows.select("*", *order).toDF(*rows.columns, *keys).orderBy(*keys).drop(*keys)
+    tagged = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
 

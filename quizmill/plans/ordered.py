@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quizmill.plans.joins import lookup
+from quizmill.plans.scratch import materialize
 from quizmill.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.quizmill.minSliceRows"
@@ -176,7 +177,8 @@ class OrderedGroups:
             name: scan.merge(scan.over(scan.value, window), F.col(f"_carried.{name}"), window)
             for name, scan in scans.items()
         }
-        carried = F.broadcast(self._carried_into_slices(rows, scans))
+        # There are few summaries, but they may hold long texts. Once stored, their size is known.
+        carried = materialize(self._carried_into_slices(rows, scans))
         sliced = lookup(rows.repartition(*slice_key), carried, slice_key)
         return sliced.withColumns(columns).drop("_carried")
 

@@ -20,6 +20,8 @@ def vote_distribution(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
 def distribution_of_votes(questions: DataFrame, votes: DataFrame) -> DataFrame:
     """:func:`vote_distribution` from the result of ``count_votes``."""
+    # With the same filter on both of their uses, Spark counts the votes only once.
+    votes = votes.where("question_id IS NOT NULL")
     # Choices are free text, so one question can have too many of them for a window.
     totals = votes.groupBy("question_id").agg(F.sum("total_votos").alias("question_votes"))
     known = totals.join(questions.select("question_id", "question_text"), "question_id")
