@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.llm.corpus import ids_and_texts
+from quizmill.plans.scratch import materialize
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -16,14 +17,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
 
     Labels other than 0 and 1 are ignored, and an id that has both counts as 1.
     """
-    chosen = (
+    present = materialize(
         labels.where(F.col(column).cast("double").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(column).cast("int").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    # Every task sends its lowest rows to one task, so most must be ruled out before that.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = present.where(draw * present.count() <= 2 * max_rows + 100)
+    chosen = likely.orderBy(draw, "doc_id").limit(max_rows)
     return ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
 
 
