@@ -1,8 +1,8 @@
 """Binary files on shared storage, written and read by tasks.
 
 Spark has no writer for them, so they go through Arrow's file systems: local or mounted folders,
-``hdfs://``, ``s3://``, ``gs://`` and ``abfs://``. A job lists its files in a Parquet *manifest* that
-Spark commits, and only listed files count. That hides whatever a lost task left behind.
+``hdfs://``, ``s3://``, ``gs://`` and ``abfs://``. A job lists its files in a Parquet *manifest*
+that Spark commits, and only listed files count. That hides whatever a lost task left behind.
 """
 
 import os
@@ -52,7 +52,7 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 def write_manifest(files: DataFrame, folder: str) -> DataFrame:
-    """Run the job that yields ``files`` and list them. It fails at once if ``folder`` has a list."""
+    """Run the job that yields ``files`` and list them. A ``folder`` with a list is refused."""
     files.write.parquet(f"{folder}/manifest", mode="errorifexists")
     return read_manifest(files.sparkSession, folder)
 

@@ -75,7 +75,8 @@ def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
         is_new = earlier[left] != earlier[right]
         left, right = left[is_new], right[is_new]
 
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    links = np.bincount(left, copies[right], len(tile))
+    links += np.bincount(right, copies[left], len(tile))
     linked, roots = merge_links(left, right)
     return pa.table(
         {"node": nodes[linked], "root": nodes[roots], "links": links[linked].astype(np.int64)}

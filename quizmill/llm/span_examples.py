@@ -78,7 +78,8 @@ def generated_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     )
     rule, kind, setting = F.col("rule"), F.col("kind"), F.col("setting")
     cues = F.coalesce(*(F.when(kind == name, F.lit(list(CUES[name]))) for name in KINDS))
-    words = F.when(setting == "announced", cues).when(setting == "denied", F.lit(list(COUNTER_CUES)))
+    counter_cues = F.lit(list(COUNTER_CUES))
+    words = F.when(setting == "announced", cues).when(setting == "denied", counter_cues)
     cue = F.concat(_pick(words, "cue"), _pick(F.lit(["", ":", " no.", " is"]), "link"))
     phrases = compute_once(
         drawn,

@@ -65,7 +65,7 @@ class Words(NamedTuple):
 
 
 def text_chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of about ``size`` bytes of whole texts, which bound the memory of a vectorised step."""
+    """Slices of about ``size`` bytes of whole texts, which bound the memory of a step."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     return slices_within(sizes.astype(np.int64) + 256, size)
 

@@ -24,7 +24,9 @@ CLASHING_COLUMNS = (
 _COMMON_WORDS = ("the", "of", "and", "to", "a", "in", "is", "it")
 _LETTERS = random.Random(0)
 VOCABULARY = [
-    "".join(_LETTERS.choices(string.ascii_lowercase, k=_LETTERS.randint(4, 11))) for _ in range(5000)
+    "".join(
+        _LETTERS.choices(string.ascii_lowercase, k=_LETTERS.randint(4, 11))
+    ) for _ in range(5000)
 ]
 
 

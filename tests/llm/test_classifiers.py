@@ -36,11 +36,12 @@ def corpus():
     """Documents and their labels. Every seventh is junk and every sixth is toxic."""
     chance, docs, labels = random.Random(0), [], []
     for doc_id in range(500):
-        text, is_good, is_toxic = prose(chance, chance.randint(40, 300)), doc_id % 7, doc_id % 6 == 0
+        text = prose(chance, chance.randint(40, 300))
+        is_good, is_toxic = doc_id % 7 > 0, doc_id % 6 == 0
         if not is_good:
             text = chance.choice([text.upper().replace(" ", "!! "), text[:30] * 30])
         docs.append((doc_id, insulting(chance, text) if is_toxic else text))
-        labels.append((doc_id, int(bool(is_good)), int(is_toxic)))
+        labels.append((doc_id, int(is_good), int(is_toxic)))
     return docs, labels
 
 
@@ -97,10 +98,14 @@ def test_without_labels_the_odds_are_even(spark, classify, folds, fold):
 
 def test_abuse_at_the_end_of_a_long_text_is_found(spark, corpus):
     chance = random.Random(2)
-    model = toxicity.fit_toxicity_model(documents(spark, corpus[0]), table(spark, LABELS, corpus[1]))
+    model = toxicity.fit_toxicity_model(
+        documents(spark, corpus[0]), table(spark, LABELS, corpus[1])
+    )
     harmless = prose(chance, 20_000)
     texts = [harmless, f"{harmless} {insulting(chance, prose(chance, 300), 12).upper()}"]
-    scored = documents(spark, list(enumerate(texts))).select("doc_id", toxicity.toxicity_score(model))
+    scored = documents(spark, list(enumerate(texts))).select(
+        "doc_id", toxicity.toxicity_score(model)
+    )
     assert [score >= toxicity.MIN_SCORE for _, score in sorted(rows(scored))] == [False, True]
     assert b"blorft" in model.dictionaries.toxic and b"blorft" not in model.dictionaries.ordinary
 

@@ -39,7 +39,9 @@ def test_the_sample_corpus_leaks_exactly_the_items_it_contains(spark, sample_dir
     assert all(n == expected[doc_id] or (n > 0 and overlap == 1) for doc_id, n, overlap in found)
 
 
-@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(block_bytes=30_000)], ids=["one", "blocks"])
+@pytest.mark.parametrize(
+    "rules", [LeakRules(), LeakRules(block_bytes=30_000)], ids=["one", "blocks"]
+)
 def test_copies_and_paraphrases_are_found_and_near_misses_are_not(spark, rules):
     chance = random.Random(0)
     items = [words(chance, chance.randint(14, 70)) for _ in range(199)] + [words(chance, 400)]
@@ -53,12 +55,15 @@ def test_copies_and_paraphrases_are_found_and_near_misses_are_not(spark, rules):
     def shouted(item):
         return [f"“{word.upper()}”,\n" for word in item]
 
-    leaking = [(n, change(items[n])) for n in range(50) for change in (list, reworded, padded, shouted)]
+    leaking = [
+        (n, change(items[n])) for n in range(50) for change in (list, reworded, padded, shouted)
+    ]
     leaking += [(199, items[199][100:160]), (199, reworded(items[199]))]
     harmless = [items[n][3:9] for n in range(50)] + [items[n][::-1] for n in range(50)]
     passages = [passage for _, passage in leaking] + harmless + [[]] * 100
     texts = [
-        f"{prose(chance, chance.randrange(150))} {' '.join(passage)} {prose(chance, chance.randrange(150))}"
+        f"{prose(chance, chance.randrange(150))} {' '.join(passage)} "
+        f"{prose(chance, chance.randrange(150))}"
         for passage in passages
     ]
     benchmark = table(spark, BENCHMARK, list(enumerate(map(" ".join, items))))
@@ -70,7 +75,9 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     chance = random.Random(1)
     question = [f"term{n}" for n in range(40)]
     loose = " ".join("else" if place % 5 < 2 else word for place, word in enumerate(question))
-    texts = [f"{prose(chance, 50)} {loose}? {ending}" for ending in ("It is Blue Whale.", "Who knows")]
+    texts = [
+        f"{prose(chance, 50)} {loose}? {ending}" for ending in ("It is Blue Whale.", "Who knows")
+    ]
     benchmark = table(spark, BENCHMARK, [(1, " ".join(question), "blue whale")])
     leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark, answer_column="answer")
     assert rows(leaks, "doc_id", "overlap", "answer_found", "quoted") == [(0, 0.6, True, False)]
@@ -79,7 +86,9 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
 def test_odd_documents_and_items(spark):
     chance = random.Random(2)
     item, common = prose(chance, 30), "it is in a to and of the it is in a to and of the"
-    benchmark = table(spark, BENCHMARK, [(1, item), (1, item), (None, common), (3, None), (4, "the")])
+    benchmark = table(
+        spark, BENCHMARK, [(1, item), (1, item), (None, common), (3, None), (4, "the")]
+    )
     leaking = [(1, f"{prose(chance, 200_000)} {item}"), (2, item), (2, item), (None, common)]
     docs = documents(spark, [*leaking, (5, None), (6, ""), (7, "the"), (7, "the")])
     clean = decontamination.drop_contaminated(docs, benchmark)

@@ -49,7 +49,9 @@ def hard_corpus():
     boilerplate = words(chance, 60)
     texts += family + [boilerplate + words(chance, chance.randint(2, 30)) for _ in range(120)]
     texts += [list("abcdefg"), list("abcdefgh"), list("klmnop"), list("klmnopq")]
-    odd = [None, None, "", " \n", "Hi there", "hi\tTHERE ", "hi", "É", "é", "a\xa0b", "a b", "x " * 9]
+    odd = [
+        None, None, "", " \n", "Hi there", "hi\tTHERE ", "hi", "É", "é", "a\xa0b", "a b", "x " * 9
+    ]
     texts = [" ".join(text) for text in texts] + odd + ["x " * 5, "x " * 4]
     chance.shuffle(texts)
     return texts

@@ -50,8 +50,12 @@ def model(spark):
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, model, sample_dir):
     chance = random.Random(0)
-    pieces = ["a", "b.c", "@", "@x.y", ".", "1", "255", "256", "007", "1.2.3.4", "+", "+1", " ", "-"]
-    pieces += ["(", ")", "_", "😀", "é", "\n", "4111111111111111", "5555 5555 5555 4444", "123456789"]
+    pieces = [
+        "a", "b.c", "@", "@x.y", ".", "1", "255", "256", "007", "1.2.3.4", "+", "+1", " ", "-"
+    ]
+    pieces += [
+        "(", ")", "_", "😀", "é", "\n", "4111111111111111", "5555 5555 5555 4444", "123456789"
+    ]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(3000)]
     texts += [doc["text"] for doc in read_records(sample_dir, "documents")]
     records = [*enumerate(texts), (1, "other@text.org"), (2, texts[2]), (None, "a@b.c"), (-1, None)]
@@ -74,7 +78,9 @@ def test_the_model_adds_spans_by_format_and_context(spark, model):
         "my card 4111 1111 1111 1112": "my card <CARD>",
     }
     harmless = ["order 2025550143", "count 4111111111111112 stars", "on 2024-05-17 at 12:30:45"]
-    harmless += ["look at example.com", "ssh root@localhost", "pi is 3.14159", "1914-1918", "", None]
+    harmless += [
+        "look at example.com", "ssh root@localhost", "pi is 3.14159", "1914-1918", "", None
+    ]
     docs = documents(spark, list(enumerate([*redactions, *harmless])))
     redacted = personal_data.redact_personal_data(docs, model)
     assert redacted.columns == docs.columns
@@ -86,7 +92,9 @@ def test_unseen_examples_are_found_precisely(spark, model):
     unseen = generated_examples(spark, 15_000).where("doc_id >= 12000")
 
     def spans(docs):
-        return set(rows(docs.selectExpr("doc_id", "inline(spans)"), "doc_id", "kind", "start", "end"))
+        return set(
+            rows(docs.selectExpr("doc_id", "inline(spans)"), "doc_id", "kind", "start", "end")
+        )
 
     found = personal_data.find_personal_data(unseen, model)
     base = spans(found.selectExpr("doc_id", "filter(spans, span -> span.is_base) AS spans"))

@@ -58,7 +58,9 @@ def test_the_files_hold_the_sample_corpus(spark, sample_dir):
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path):
     chance, tokenizer = random.Random(0), Tokenizer.from_file(encoding.default_vocabulary())
     ordinary = [(n, prose(chance, 30)) for n in range(200)]
-    in_order = [(-9, None), (-8, ""), *ordinary, *[(300, "twice")] * 2, (2**62, prose(chance, 50_000))]
+    in_order = [
+        (-9, None), (-8, ""), *ordinary, *[(300, "twice")] * 2, (2**62, prose(chance, 50_000))
+    ]
     in_order.append((None, "no id"))
     docs = documents(spark, chance.sample(in_order, len(in_order)))
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -101,7 +103,9 @@ def test_the_index_serves_shuffled_reads(record_path):
         assert file[-3].ids.tolist() == [0, 40_000, 80_000]
 
 
-@pytest.mark.parametrize(("suffix", "place"), [(".rec", 0), (".rec", 14), (".rec", -1), (".idx", 9)])
+@pytest.mark.parametrize(
+    ("suffix", "place"), [(".rec", 0), (".rec", 14), (".rec", -1), (".idx", 9)]
+)
 def test_a_changed_byte_is_noticed(record_path, suffix, place):
     data = bytearray(record_path.with_suffix(suffix).read_bytes())
     data[place] ^= 1

@@ -40,15 +40,23 @@ def convert(spark, folder, files):
 def test_header_lines_of_both_versions(version):
     data = arc(version, ("http://a/b c 1", 199611041421, TRICKY), ("dns:a", 20000229235959, b""))
     _, first, second = ArcReader(io.BytesIO(data), "test")
-    assert first[1:] == ("http://a/b c 1", "192.0.2.7", "1996-11-04T14:21:00Z", "text/html", TRICKY, False)
+    assert first[1:] == (
+        "http://a/b c 1", "192.0.2.7", "1996-11-04T14:21:00Z", "text/html", TRICKY, False
+    )
     assert data[second.offset :].startswith(b"dns:a ") and second.content == b""
 
 
 def test_reading_resumes_after_damage_and_marks_a_cut_off_record():
-    data = arc(1, ("http://a/", 19961399000000, b"bad date"), ("http://b/", 19970101000000, b"whole"))
-    reader = ArcReader(io.BytesIO(data + b"http://c/ - 19970101000000 a/b 999999999999\ncut"), "test")
+    data = arc(
+        1, ("http://a/", 19961399000000, b"bad date"), ("http://b/", 19970101000000, b"whole")
+    )
+    reader = ArcReader(
+        io.BytesIO(data + b"http://c/ - 19970101000000 a/b 999999999999\ncut"), "test"
+    )
     assert [record[-2:] for record in reader][1:] == [(b"whole", False), (b"cut", True)]
-    assert reader.skipped_bytes == len(b"http://a/ 192.0.2.7 19961399000000 text/html 8\nbad date\n")
+    assert reader.skipped_bytes == len(
+        b"http://a/ 192.0.2.7 19961399000000 text/html 8\nbad date\n"
+    )
 
 
 @pytest.mark.parametrize("data", [b"<html>\n", arc(3)])
@@ -68,7 +76,9 @@ def test_a_conversion_keeps_every_payload_and_stores_repeats_once(spark, tmp_pat
     ]
     files = {"a.arc": arc(1, *first), "b.arc.gz": gzip.compress(arc(2, *second)), "none.arc": b""}
     manifest = convert(spark, tmp_path, files)
-    assert sorted(rows(manifest, "records", "revisits", "skipped_bytes")) == [(0, 0, 0), (5, 1, 0), (5, 1, 0)]
+    assert sorted(rows(manifest, "records", "revisits", "skipped_bytes")) == [
+        (0, 0, 0), (5, 1, 0), (5, 1, 0)
+    ]
 
     records = read_warc_files(manifest).collect()
     by_id, by_url = ({record[key]: record for record in records} for key in ("record_id", "url"))
@@ -80,7 +90,9 @@ def test_a_conversion_keeps_every_payload_and_stores_repeats_once(spark, tmp_pat
     revisits = [record for record in records if record.record_type == "revisit"]
     assert {record.url for record in revisits} == {"http://a/late", "http://b/tied"}
     assert {by_id[record.refers_to].url for record in revisits} == {"http://b/ear%20ly"}
-    assert all(not record.payload and record.http_headers == {"server": "old"} for record in revisits)
+    assert all(
+        not record.payload and record.http_headers == {"server": "old"} for record in revisits
+    )
     assert by_url["ftp://b/file"].record_type == "resource"
     assert by_url["ftp://b/file"].date == "1997-01-01T00:00:00Z"
 

@@ -22,7 +22,9 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_every_byte_of_a_long_word_and_their_order_count():
-    variants = ["x" * 999 + "a", "x" * 999 + "b", "x" * 8 + "a" * 8 + "b" * 8, "x" * 8 + "b" * 8 + "a" * 8]
+    variants = [
+        "x" * 999 + "a", "x" * 999 + "b", "x" * 8 + "a" * 8 + "b" * 8, "x" * 8 + "b" * 8 + "a" * 8
+    ]
     assert len(set(split_at_whitespace(pa.array(variants)).hashes())) == len(variants)
 
 
@@ -33,7 +35,9 @@ def test_case_and_punctuation_of_any_script_can_be_ignored():
 
 
 def test_empty_segments_sum_to_zero():
-    assert segment_sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
+    assert segment_sums(
+        np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])
+    ).tolist() == [0, 3, 0, 3, 0]
 
 
 def test_an_element_above_the_limit_gets_a_slice_of_its_own():
