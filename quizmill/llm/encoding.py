@@ -2,6 +2,7 @@
 
 import os
 from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from quizmill.llm.arrays import bounds_of
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _IDS = pa.large_list(pa.uint32())
-_MEMORY_BYTES = 64 << 20
-_WORDS_PER_CALL = 1000
+_MEMORY_BYTES = 96 << 20
+_WORDS_PER_CALL = 500
 _PROBE = " It's 12\t34 , ok!  (A\nb)\r\n\n'd -\v́e\fΟΔΟΣ 世界 of the "
 
 
@@ -48,7 +49,7 @@ class Encoder:
     @cached_property
     def _words_are_independent(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        by_word = self._encode_words(pa.array(_PROBE.split())).flatten().to_pylist()
+        by_word = [token for word in _PROBE.split() for token in self._encode_text(word)]
         return by_word == self._encode_text(_PROBE) and all(
             token.content.split() == [token.content] for token in added
         )
@@ -87,11 +88,13 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Many words are encoded as one text, and the offsets of the tokens tell them apart."""
         parts = [pa.array([], _IDS)]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-            ids = np.array(encoded.ids, np.uint32)
-            parts.append(pa.LargeListArray.from_arrays(bounds_of(sizes), ids))
+            some = words[first : first + _WORDS_PER_CALL]
+            encoded = self._tokenizer.encode(" ".join(np.asarray(some)), add_special_tokens=False)
+            word_starts = bounds_of(pc.utf8_length(some).to_numpy() + 1)
+            token_ends = np.fromiter(map(itemgetter(1), encoded.offsets), np.int64)
+            bounds = np.searchsorted(token_ends, word_starts, "right")
+            parts.append(pa.LargeListArray.from_arrays(bounds, np.array(encoded.ids, np.uint32)))
         return pa.concat_arrays(parts)

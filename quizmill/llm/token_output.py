@@ -26,7 +26,7 @@ from quizmill.plans.scratch import new_folder
 END_ID = 2
 MAX_FILE_BYTES = 256 << 20
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 8 << 20
 
 
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Record]:
