@@ -1,20 +1,27 @@
-"""Learning each subject's knowledge-tracing rates from the students' answer sequences.
+"""Learning each subject's knowledge-tracing rates from the students' whole answer sequences.
 
-A subject's sequences are dealt into shards of a fixed size. Every shard is fitted on its own and
-the results are averaged (Zhang, Duchi and Wainwright, JMLR 2013). That uses all the data in one
-pass, and a large subject is fitted by many tasks.
+The likelihood of a sequence is a product of 2x2 matrices, so a long one is multiplied out in blocks
+by many tasks, and then the blocks are. Each pass over the data sums the log-likelihood of every
+subject at a *stencil* of points around its trial rates, and a Newton step follows from those sums.
 """
 
 import sys
+from collections.abc import Iterator
 from dataclasses import astuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.models.mastery import DEFAULT_RATES, RATE_NAMES, outcome_blocks, rates_table
+from quizmill.models.mastery import (
+    BLOCK_SIZE,
+    DEFAULT_RATES,
+    RATE_NAMES,
+    outcome_blocks,
+    rates_table,
+)
 from quizmill.plans.joins import lookup
 from quizmill.plans.scratch import materialize
 from quizmill.session import shuffle_partitions
@@ -30,88 +37,179 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CEILINGS = np.array([1.0, 1.0, 1.0, 0.5, 0.5])
 _PRIOR_MEAN = -np.log(_CEILINGS / astuple(DEFAULT_RATES) - 1)
 
-_ESTIMATES = [*RATE_NAMES, "log_loss", "default_log_loss"]
-_MAX_ITERATIONS = 50
-_MIN_GAIN = 0.01
-_NUDGE = 1e-5
-_STEP_SIZES = 0.5 ** np.arange(5)
-
-
-def _to_rates(parameters: np.ndarray) -> np.ndarray:
-    return _CEILINGS / (1 + np.exp(-parameters))
-
-
-def _by_position(sequences: list[np.ndarray]) -> list[np.ndarray]:
-    """All first outcomes, then all second outcomes and so on, longest sequences first."""
-    longest_first = sorted(sequences, key=len, reverse=True)
-    positions = np.concatenate([np.arange(len(sequence)) for sequence in longest_first])
-    outcomes = np.concatenate(longest_first).astype(bool)[np.argsort(positions, kind="stable")]
-    return np.split(outcomes, np.cumsum(np.bincount(positions))[:-1])
-
-
-def _surprises(parameter_sets: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
-    """The negative log-likelihood of every outcome, with one row per set of parameters."""
-    mastery, learn, forget, guess, slip = _to_rates(parameter_sets).T[:, :, None]
-    chances = []
-    for correct in columns:
-        mastery = mastery[:, : len(correct)]
-        if_mastered = mastery * np.where(correct, 1 - slip, slip)
-        chance = if_mastered + (1 - mastery) * np.where(correct, guess, 1 - guess)
-        mastery = learn + (1 - forget - learn) * if_mastered / chance
-        chances.append(chance)
-    return -np.log(np.hstack(chances))
-
-
-def _fit_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    """Maximise the posterior by Newton steps that take the squared scores for the Hessian."""
-    columns = _by_position(list(shard["outcomes"]))
-    unit = np.eye(len(_PRIOR_MEAN))
-    parameters = _PRIOR_MEAN
-    for _ in range(_MAX_ITERATIONS):
-        here, *nudged = _surprises(np.vstack([parameters, parameters + _NUDGE * unit]), columns)
-        scores = (np.array(nudged) - here) / _NUDGE
-        slope = scores.sum(axis=1) + parameters - _PRIOR_MEAN
-        step = -np.linalg.solve(scores @ scores.T + unit, slope)
-        trials = np.vstack([parameters, parameters + np.outer(_STEP_SIZES, step)])
-        penalties = ((trials - _PRIOR_MEAN) ** 2).sum(axis=1) / 2
-        losses = _surprises(trials, columns).sum(axis=1) + penalties
-        parameters = trials[np.nanargmin(losses)]
-        if losses[0] - np.nanmin(losses) < _MIN_GAIN:
-            break
-    surprises = _surprises(np.vstack([parameters, _PRIOR_MEAN]), columns)
-    estimates = dict(zip(_ESTIMATES, [*_to_rates(parameters), *surprises.mean(axis=1)]))
-    return pd.DataFrame(
-        [{"assunto": shard["assunto"].iloc[0], "attempts": surprises.shape[1], **estimates}]
+_NUDGE = 1e-3
+_UNIT = np.eye(len(_CEILINGS))
+_PAIRS = np.triu_indices(len(_UNIT), 1)
+_STENCIL = _NUDGE * np.vstack([0 * _UNIT[0], _UNIT, -_UNIT, _UNIT[_PAIRS[0]] + _UNIT[_PAIRS[1]]])
+
+_LONGEST_STEP = 2.0
+_TOLERANCE = 1e-3
+_ATTEMPTS_PER_CHUNK = 10_000
+
+
+def _multiply(factors: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Multiply out consecutive runs of factors in time order, neighbour by neighbour.
+
+    A factor has five rows with a value per stencil point: the log of a scale and the matrix
+    ``(a, b, c, d)``, whose entries add up to 1.
+    """
+    while len(factors) > len(sizes):
+        place = np.arange(len(factors)) - np.repeat(sizes.cumsum() - sizes, sizes)
+        later = np.flatnonzero(place % 2)
+        scale, a, b, c, d = factors[later].swapaxes(0, 1)
+        earlier_scale, e, f, g, h = factors[later - 1].swapaxes(0, 1)
+        product = [a * e + b * g, a * f + b * h, c * e + d * g, c * f + d * h]
+        factors[later - 1] = _as_factors(product, scale + earlier_scale)
+        factors, sizes = factors[place % 2 == 0], (sizes + 1) // 2
+    return factors
+
+
+def _as_factors(entries: list[np.ndarray], log_scale: np.ndarray | float = 0.0) -> np.ndarray:
+    total = sum(entries)
+    return np.stack([log_scale + np.log(total), *(entry / total for entry in entries)], axis=1)
+
+
+def _as_lists(factors: np.ndarray) -> pa.ListArray:
+    bounds = np.arange(len(factors) + 1, dtype=np.int32) * 5 * len(_STENCIL)
+    return pa.ListArray.from_arrays(bounds, factors.ravel())
+
+
+def _attempt_factors(
+    correct: np.ndarray, is_first: np.ndarray, rates: np.ndarray
+) -> np.ndarray:
+    """The factor of each attempt. That of a sequence's first also applies the starting mastery.
+
+    So the scale of a whole sequence's product is its likelihood.
+    """
+    prior, learn, forget, guess, slip = np.moveaxis(rates, -1, 0)
+    correct, is_first = correct[:, None], is_first[:, None]
+    knows = np.where(correct, 1 - slip, slip) * np.where(is_first, prior, 1)
+    lacks = np.where(correct, guess, 1 - guess) * np.where(is_first, 1 - prior, 1)
+    return _as_factors([(1 - forget) * knows, learn * lacks, forget * knows, (1 - learn) * lacks])
+
+
+def _block_products(outcomes: pa.Array, opens: pa.Array, trials: pa.Array) -> pa.Array:
+    all_sizes = outcomes.value_lengths().to_numpy()
+    firsts = np.unique(all_sizes.cumsum() // _ATTEMPTS_PER_CHUNK, return_index=True)[1]
+    products = []
+    for chunk in map(slice, firsts, [*firsts[1:], None]):
+        sizes = all_sizes[chunk]
+        points = trials[chunk].flatten().to_numpy().reshape(len(sizes), 1, -1) + _STENCIL
+        rates = np.repeat(_CEILINGS / (1 + np.exp(-points)), sizes, axis=0)
+        is_first = np.zeros(sizes.sum(), bool)
+        is_first[sizes.cumsum() - sizes] = opens[chunk]
+        factors = _attempt_factors(np.array(outcomes[chunk].flatten()), is_first, rates)
+        products.append(_multiply(factors, sizes))
+    return _as_lists(np.concatenate(products))
+
+
+def _joint_products(runs: pa.Array) -> pa.Array:
+    factors = runs.flatten().flatten().to_numpy().reshape(-1, 5, len(_STENCIL))
+    return _as_lists(_multiply(factors.copy(), runs.value_lengths().to_numpy()))
+
+
+def _join_blocks(blocks: DataFrame, parent: str) -> DataFrame:
+    """Multiply out, in order, the blocks of a sequence for which ``parent`` is equal."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "product")))["product"]
+    runs = blocks.groupBy("usuario", "assunto", F.expr(parent).alias("parent"))
+    product = F.arrow_udf(_joint_products, "array<double>")("run")
+    return runs.agg(in_order.alias("run")).select(
+        "usuario", "assunto", F.col("parent").alias("block"), product.alias("product")
     )
 
 
+def _stencil_losses(blocks: DataFrame, trials: DataFrame, has_long_sequences: bool) -> DataFrame:
+    """Per subject, the negative log-likelihood at each point of the stencil around its trial."""
+    product = F.arrow_udf(_block_products, "array<double>")("outcomes", "opens", "trial")
+    products = lookup(blocks, trials, ["assunto"], "inner").withColumn("product", product)
+    sequences = products.where("is_whole").select("assunto", "product")
+    if has_long_sequences:
+        stretches = _join_blocks(products.where("NOT is_whole"), f"block DIV {BLOCK_SIZE}")
+        sequences = sequences.union(_join_blocks(stretches, "0L").select("assunto", "product"))
+    losses = F.array(*(-F.sum(F.get("product", point)) for point in range(len(_STENCIL))))
+    return sequences.groupBy("assunto").agg(losses.alias("losses"))
+
+
+def _newton_step(losses: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """From finite differences. Negative curvature is mirrored, so the step always leads down."""
+    here, ahead, behind, diagonal = np.split(losses, np.cumsum([1, len(_UNIT), len(_UNIT)]))
+    slope = (ahead - behind) / (2 * _NUDGE) + parameters - _PRIOR_MEAN
+    bends = np.diag(ahead + behind - 2 * here)
+    bends[_PAIRS] = diagonal - ahead[_PAIRS[0]] - ahead[_PAIRS[1]] + here
+    curvatures, axes = np.linalg.eigh(bends / _NUDGE**2 + _UNIT, UPLO="U")
+    step = -axes @ (axes.T @ slope / np.maximum(np.abs(curvatures), 0.1))
+    return step * _LONGEST_STEP / max(np.linalg.norm(step), _LONGEST_STEP)
+
+
+def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Accept each trial that is better than the ``best`` so far; else go back half the way."""
+    for batch in batches:
+        fits = batch.to_pylist()
+        for fit in (fit for fit in fits if fit["losses"]):
+            trial, losses = np.array(fit["trial"]), np.array(fit["losses"])
+            penalised = losses[0] + ((trial - _PRIOR_MEAN) ** 2).sum() / 2
+            step = (trial - fit["best"]) / 2
+            if penalised <= fit["penalised"]:
+                fit.update(best=trial, loss=losses[0], penalised=penalised)
+                step = _newton_step(losses, trial)
+            fit["default_loss"] = fit["default_loss"] or losses[0]
+            fit["trial"] = fit["best"] + step if np.abs(step).max() > _TOLERANCE else None
+        yield pa.RecordBatch.from_pylist(fits, batch.schema)
+
+
+def _sequence_blocks(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """The blocks of outcomes, with whether each ``opens`` its sequence and ``is_whole``."""
+    blocks = materialize(outcome_blocks(questions, answers))
+    extents = blocks.groupBy("usuario", "assunto").agg(
+        F.min("block").alias("first_block"), (F.count("*") == 1).alias("is_whole")
+    )
+    placed = lookup(blocks, extents, ["usuario", "assunto"])
+    # A block is few bytes but much work, so the partitions must not be merged by their size.
+    spread = placed.repartition(shuffle_partitions(blocks.sparkSession), "usuario", "block")
+    return materialize(spread.withColumn("opens", F.expr("block = first_block")))
+
+
 def fit_mastery_model(
-    questions: DataFrame, answers: DataFrame, shard_attempts: int = 100_000
+    questions: DataFrame, answers: DataFrame, max_passes: int = 200
 ) -> DataFrame:
     """One row per subject with its ``attempts`` and the five rates of ``MasteryRates``.
 
-    ``log_loss`` is the mean loss of predicting each answer from the earlier ones in the shards' own
-    fits, and ``default_log_loss`` the same with the default rates.
+    The rates maximise one posterior over all of the subject's sequences. ``log_loss`` is their mean
+    loss in predicting each answer from the earlier ones, and ``default_log_loss`` that of the
+    default rates. A fit that has not converged after ``max_passes`` raises ``RuntimeError``.
     """
-    blocks = materialize(outcome_blocks(questions, answers))
-    shard_count = F.ceil(F.sum(F.size("outcomes")) / shard_attempts).alias("shards")
-    estimates = ", ".join(f"{name} double" for name in _ESTIMATES)
-    shards = (
-        lookup(blocks, blocks.groupBy("assunto").agg(shard_count), ["assunto"])
-        .select("assunto", F.expr("pmod(xxhash64(usuario, block), shards) AS shard"), "outcomes")
-        # A shard is few bytes but much work, so the partitions must not be merged by their size.
-        .repartition(shuffle_partitions(blocks.sparkSession), "assunto", "shard")
-        .groupBy("assunto", "shard")
-        .applyInPandas(_fit_shard, f"assunto string, attempts bigint, {estimates}")
+    blocks = _sequence_blocks(questions, answers)
+    has_long_sequences = not blocks.where("NOT is_whole").isEmpty()
+    start = F.lit(_PRIOR_MEAN.tolist())
+    fits = blocks.groupBy("assunto").agg(F.sum(F.size("outcomes")).alias("attempts"))
+    fits = fits.withColumns({"trial": start, "best": start, "penalised": F.lit(float("inf"))})
+    fits = materialize(fits.withColumns({"loss": F.lit(0.0), "default_loss": F.lit(0.0)}))
+    for _ in range(max_passes):
+        trials = fits.select("assunto", "trial").dropna()
+        measured = fits.join(_stencil_losses(blocks, trials, has_long_sequences), "assunto", "left")
+        fits = materialize(measured.mapInArrow(_advance, measured.schema).drop("losses"))
+        if fits.dropna(subset="trial").isEmpty():
+            break
+    else:
+        raise RuntimeError(f"the mastery rates did not converge in {max_passes} passes")
+
+    rates = (
+        (ceiling / (1 + F.exp(-F.get("best", place)))).alias(name)
+        for place, (name, ceiling) in enumerate(zip(RATE_NAMES, _CEILINGS.tolist()))
+    )
+    return fits.select(
+        "assunto",
+        "attempts",
+        *rates,
+        F.expr("loss / attempts AS log_loss"),
+        F.expr("default_loss / attempts AS default_log_loss"),
     )
-    means = (F.expr(f"sum({name} * attempts) / sum(attempts) AS {name}") for name in _ESTIMATES)
-    return shards.groupBy("assunto").agg(F.sum("attempts").alias("attempts"), *means)
 
 
 def run_fit_mastery_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn each subject's rates of learning, forgetting, guessing and slipping, and save them."""
-    fitted = materialize(fit_mastery_model(*read_quiz(spark, data_dir)))
+    fitted = fit_mastery_model(*read_quiz(spark, data_dir))
     rates_table(OutputFolder(spark, output_dir)).replace(fitted)
     return fitted

@@ -17,6 +17,7 @@ from quizmill.models.holdout import DEFAULT_CUTOFF
 from quizmill.models.recommendations import run_recommend_questions
 from quizmill.operators.sql import FIRST_ATTEMPTS, SCORED_ANSWERS
 from quizmill.schemas import OPTIONS
+from quizmill.session import scoped_settings
 from quizmill.sources.tables import read_quiz
 from tests.support.records import stored_answers, stored_questions
 from tests.support.tables import assert_same_rows, frame, query, rows, write_data_dir
@@ -136,16 +137,54 @@ def test_fitting_recovers_the_rates_that_made_the_answers_and_tracing_uses_them(
     questions = stored_questions(dict.fromkeys(range(20), "a"))
     data_dir = write_data_dir(tmp_path, questions=questions, answers=stored_answers(*attempts))
 
-    in_shards = mastery_fit.fit_mastery_model(*read_quiz(spark, data_dir), shard_attempts=20_000)
-    whole = mastery_fit.run_fit_mastery_model(spark, data_dir, str(tmp_path / "rates"))
-    for fit in (in_shards.first(), whole.first()):
-        rates = {name: fit[name] for name in mastery.RATE_NAMES}
-        assert fit.attempts == len(attempts)
-        assert rates == approx(asdict(truth), abs=0.04)
+    fit = mastery_fit.run_fit_mastery_model(spark, data_dir, str(tmp_path / "rates")).first()
+    rates = {name: fit[name] for name in mastery.RATE_NAMES}
+    assert fit.attempts == len(attempts)
+    assert rates == approx(asdict(truth), abs=0.04)
     traced = mastery.run_subject_mastery(spark, data_dir, rates_dir=str(tmp_path / "rates"))
     assert_same_rows(rows(traced), trace_mastery(data_dir, mastery.MasteryRates(**rates)))
 
 
+def mean_surprise(histories, rates):
+    surprises = []
+    for history in histories:
+        known = rates.prior
+        for correct in history:
+            knew = known * (1 - rates.slip if correct else rates.slip)
+            chance = knew + (1 - known) * (rates.guess if correct else 1 - rates.guess)
+            known = knew / chance * (1 - rates.forget) + (1 - knew / chance) * rates.learn
+            surprises.append(-math.log(chance))
+    return fmean(surprises)
+
+
+def test_a_long_history_is_fitted_as_one_sequence_whatever_the_blocks(spark, tmp_path, monkeypatch):
+    chance, histories = np.random.default_rng(1), []
+    for length in (20_000, 30, 7, 1):
+        knows = np.cumsum(chance.random(length) < 0.05) % 2
+        histories.append(chance.random(length) < np.where(knows, 0.9, 0.3))
+    attempts = [
+        (f"s{student}", step, 1, "a" if correct else "b", step)
+        for student, history in enumerate(histories)
+        for step, correct in enumerate(history)
+    ]
+    questions = stored_questions(dict.fromkeys(range(20_000), "a"))
+    data_dir = write_data_dir(tmp_path, questions=questions, answers=stored_answers(*attempts))
+
+    fit = mastery_fit.run_fit_mastery_model(spark, data_dir).first()
+    assert fit.log_loss == approx(mean_surprise(histories, fit), rel=1e-9)
+    assert fit.default_log_loss == approx(mean_surprise(histories, mastery.DEFAULT_RATES), rel=1e-9)
+    assert fit.prior < mastery.DEFAULT_RATES.prior
+
+    monkeypatch.setattr(mastery, "BLOCK_SIZE", 2)
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert mastery_fit.run_fit_mastery_model(spark, data_dir).first()[1:] == approx(fit[1:])
+
+
+def test_an_unfinished_mastery_fit_is_an_error(spark, awkward_dir):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        mastery_fit.fit_mastery_model(*read_quiz(spark, awkward_dir), max_passes=1)
+
+
 def test_fitted_rates_explain_the_answers_better_than_the_defaults(spark, data_dir):
     attempts = Counter()
     for _, subject, count, _ in trace_mastery(data_dir):
