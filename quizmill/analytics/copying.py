@@ -1,10 +1,14 @@
 """Students who keep making the same mistakes at the same time, a sign of copying.
 
-Pairing everyone who shares a mistake would be quadratic when a whole class makes it. The search
-uses prefix filtering instead (Chaudhuri, Ganti and Kaushik, ICDE 2006). If two students share
-mistakes on three questions, their rarest shared mistake is, for both, no more common than their
-mistakes on two other questions. So only such mistakes have to propose pairs, and each student's
-most common mistakes are merely looked up afterwards. No pair is missed.
+Pairing everyone who shares a mistake would be quadratic when a whole class makes it. Two exact
+filters avoid that, and no pair is missed.
+
+*Prefixes* (Chaudhuri, Ganti and Kaushik, ICDE 2006). If two students share mistakes on three
+questions, their rarest shared mistake is, for both, no more common than their mistakes on two other
+questions. So only such mistakes have to propose pairs.
+
+*Splitting.* Those two students also share a second, more common mistake on another question. So a
+large crowd is first split by its members' second mistakes, and only the smaller crowds are paired.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +23,7 @@ from quizmill.sources.tables import read_quiz
 
 _MISTAKE = ["question_id", "alternativa_escolhida", "datahora"]
 STUDENTS_PER_BLOCK = 500
+SMALL_CROWD = 8
 
 
 def _shared_mistakes(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -31,40 +36,76 @@ def _shared_mistakes(questions: DataFrame, answers: DataFrame) -> DataFrame:
     return lookup(mistakes, crowds, _MISTAKE, "inner")
 
 
-def _with_cutoffs(mistakes: DataFrame, min_shared: int) -> DataFrame:
-    """Add each student's ``cutoff``, and whether the mistake ``proposes`` pairs: is not above it.
+def _ranked(mistakes: DataFrame, min_shared: int) -> DataFrame:
+    """``(usuario, total, mistake, proposes)``, where ``mistake`` sorts from rare to common.
 
-    Students with mistakes on too few questions have no cutoff and drop out.
+    ``total`` counts the student's mistakes. Those with mistakes on too few questions drop out.
     """
-    commonness = F.struct("crowd", *_MISTAKE)
-    per_question = mistakes.groupBy("usuario", "question_id").agg(F.max(commonness).alias("cutoff"))
+    mistakes = mistakes.select("usuario", F.struct("crowd", *_MISTAKE).alias("mistake"))
+    per_question = mistakes.groupBy("usuario", "mistake.question_id").agg(
+        F.max("mistake").alias("cutoff")
+    )
     # Spark applies a limit on `row_number` in every task before the shuffle by student.
     place = F.row_number().over(Window.partitionBy("usuario").orderBy(F.desc("cutoff")))
     cutoffs = per_question.withColumn("place", place).where(F.col("place") == min_shared)
-    marked = lookup(mistakes, cutoffs.select("usuario", "cutoff"), ["usuario"], "inner")
-    return marked.withColumn("proposes", commonness <= F.col("cutoff"))
+    totals = mistakes.groupBy("usuario").agg(F.count("*").alias("total"))
+    marked = lookup(mistakes, cutoffs.join(totals, "usuario"), ["usuario"], "inner")
+    return marked.selectExpr("usuario", "total", "mistake", "mistake <= cutoff AS proposes")
+
 
+def _in_crowds(members: DataFrame, keys: list[str]) -> DataFrame:
+    """The members who are not alone with their ``keys``, and the ``size`` of their crowd."""
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("size")).where("size > 1")
+    return materialize(lookup(members.select("usuario", "total", *keys), sizes, keys, "inner"))
 
-def _proposals(proposing: DataFrame) -> DataFrame:
-    """``(usuario, partner)`` and a mistake that both propose; ``usuario`` has the lower cutoff.
 
-    The proposers of one mistake are split into blocks, so that no task has to pair many of them.
+def _pair_up(some: DataFrame, everyone: DataFrame, keys: list[str]) -> DataFrame:
+    """``some`` members with all others of their crowd; ``usuario`` has the fewer mistakes.
+
+    A crowd is split into blocks, so that no task has to pair many of its members.
     """
-    sizes = proposing.groupBy(*_MISTAKE).count().where("count > 1")
-    sized = lookup(proposing, sizes, _MISTAKE, "inner")
-    blocks = F.ceil(F.col("count") / STUDENTS_PER_BLOCK)
+    blocks = F.ceil(F.col("size") / STUDENTS_PER_BLOCK)
     one_block = F.pmod(F.xxhash64("usuario"), blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    student = F.struct("cutoff", "usuario")
-    lower = sized.select(*_MISTAKE, student.alias("lower"), one_block)
-    higher = sized.select(*_MISTAKE, student.alias("higher"), every_block)
+    student = F.struct("total", "usuario")
+    others = everyone.select(*keys, student.alias("other"), one_block)
     return (
-        lower.join(higher.hint("merge"), [*_MISTAKE, "block"])
-        .where("lower < higher")
-        .selectExpr("lower.usuario", "higher.usuario AS partner", *_MISTAKE)
+        some.select(*keys, student.alias("one"), every_block)
+        .join(others.hint("merge"), [*keys, "block"])
+        .where("one != other")
+        .selectExpr(
+            "least(one, other).usuario AS usuario", "greatest(one, other).usuario AS partner"
+        )
     )
 
 
+def _proposals(ranked: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs that may qualify, some of them several times.
+
+    Splitting is used only where it saves work: not for a small crowd, not for a member with more
+    mistakes than the crowd has members, such as a shared account, and not where the smaller crowds
+    would together hold more pairs than the whole.
+    """
+    members = _in_crowds(ranked.where("proposes"), ["mistake"])
+    may_split = F.expr(f"{min_shared} > 1 AND size > {SMALL_CROWD} AND total < size")
+    seconds = (
+        members.where(may_split)
+        .join(ranked.selectExpr("usuario", "mistake AS second"), "usuario")
+        .where("second > mistake AND second.question_id != mistake.question_id")
+    )
+    split = _in_crowds(seconds, ["mistake", "second"])
+    costs = split.groupBy("mistake").agg(F.sum("size").alias("split_pairs"))
+    tight_crowds = (
+        costs.join(members.select("mistake", "size").distinct(), "mistake")
+        .where("split_pairs >= size * size")
+        .selectExpr("mistake", "true AS is_tight")
+    )
+    whole = lookup(members, tight_crowds, ["mistake"]).where(~may_split | F.col("is_tight"))
+    loose = lookup(split, tight_crowds, ["mistake"], "left_anti")
+    unsplit_pairs = _pair_up(whole, members, ["mistake"])
+    return unsplit_pairs.union(_pair_up(loose, split, ["mistake", "second"]))
+
+
 def shared_wrong_answer_pairs(
     questions: DataFrame, answers: DataFrame, min_shared: int = 3
 ) -> DataFrame:
@@ -73,18 +114,14 @@ def shared_wrong_answer_pairs(
     A shared mistake is the same wrong option at the same time. Only choices and correct options
     that are exactly one of the four options count.
     """
-    mistakes = materialize(_shared_mistakes(questions, answers))
-    marked = materialize(_with_cutoffs(mistakes, min_shared))
-    proposals = _proposals(marked.where("proposes"))
-    # Whatever else a pair shares lies above the lower cutoff, so on very few questions.
-    looked_up = (
-        proposals.select("usuario", "partner")
-        .distinct()
-        .join(marked.where("NOT proposes").select("usuario", *_MISTAKE), "usuario")
-        .join(marked.withColumnRenamed("usuario", "partner"), ["partner", *_MISTAKE], "left_semi")
-    )
+    ranked = materialize(_ranked(materialize(_shared_mistakes(questions, answers)), min_shared))
+    candidates = materialize(_proposals(ranked, min_shared).distinct())
+    made = ranked.select("usuario", "mistake")
+    # Only the shorter list of mistakes is expanded; those of a shared account are just looked up.
     return (
-        proposals.unionByName(looked_up)
+        candidates.join(made, "usuario")
+        .join(made.toDF("partner", "mistake"), ["partner", "mistake"], "left_semi")
+        .select("usuario", "partner", "mistake.*")
         .groupBy(
             F.least("usuario", "partner").alias("usuario_a"),
             F.greatest("usuario", "partner").alias("usuario_b"),

@@ -1,11 +1,15 @@
 import random
 
+import pytest
+
 from quizmill.analytics import copying, sql
 from tests.support.records import stored_answers, stored_questions
 from tests.support.tables import assert_matches_sql, frame, rows, write_data_dir
 
 
-def test_no_pair_is_missed_among_crowds_of_all_sizes(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("small_crowd", [1, 8])
+def test_no_pair_is_missed_among_crowds_of_all_sizes(spark, tmp_path, monkeypatch, small_crowd):
+    monkeypatch.setattr(copying, "SMALL_CROWD", small_crowd)
     monkeypatch.setattr(copying, "STUDENTS_PER_BLOCK", 4)
     chance = random.Random(0)
     attempts = [
@@ -31,3 +35,29 @@ def test_mistakes_that_everyone_makes_count_without_pairing_everyone(spark):
     questions = frame(spark, "questions", stored_questions({1: "a", 2: "a", 3: "a"}))
     pairs = copying.shared_wrong_answer_pairs(questions, answers)
     assert rows(pairs, "usuario_a", "usuario_b", "shared_questions") == [("s1", "s2", 3)]
+
+
+@pytest.mark.parametrize("side", [20, 60])
+def test_proposals_grow_with_the_rows_and_not_with_the_crowds(spark, tmp_path, monkeypatch, side):
+    proposed, propose = [], copying._proposals
+
+    def counting(*arguments):
+        proposals = propose(*arguments)
+        proposed.append(proposals.count())
+        return proposals
+
+    monkeypatch.setattr(copying, "_proposals", counting)
+    # Any two of these students share at most one mistake, though each mistake has a whole crowd.
+    grid = [
+        (f"s{n}", question, 1, "b", minute % side)
+        for n in range(side**2)
+        for question, minute in enumerate((n, n // side, n + n // side))
+    ]
+    guest = [("guest", question, 1, "b", minute) for question in range(3) for minute in range(side)]
+    ring = [(f"r{n}", question, 1, "c", 0) for n in range(12) for question in range(5)]
+    questions = stored_questions(dict.fromkeys(range(5), "a"))
+    answers = stored_answers(*grid, *guest, *ring, *(("copier", *rest) for _, *rest in grid[:3]))
+    data_dir = write_data_dir(tmp_path, questions=questions, answers=answers)
+    pairs = copying.run_shared_wrong_answer_pairs(spark, data_dir)
+    assert_matches_sql(pairs, data_dir, sql.SHARED_WRONG_ANSWER_PAIRS)
+    assert proposed[0] < len(answers)
