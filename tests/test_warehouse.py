@@ -3,9 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quizmill.reports.questions import run_question_accuracy
-from quizmill.sources.jdbc import embedded_database
+from quizmill.sources.jdbc import Database, embedded_database
 from quizmill.sources.store import StoredTable
 from quizmill.sources.tables import read_quiz
 from quizmill.warehouse import drain, edits, quality, sql
@@ -149,7 +150,7 @@ def test_a_refresh_regrades_old_answers_and_counts_each_record_once(spark, tmp_p
     assert refresh(load[0], *next_load) == [(7, 3, 2, 1), (8, 1, 1, 0)]
 
 
-def test_the_database_returns_the_latest_version_of_each_row_once(spark, awkward_dir):
+def test_the_database_returns_the_latest_version_of_each_row_once(spark, awkward_dir, monkeypatch):
     questions, answers = read_quiz(spark, awkward_dir)
     database = embedded_database(spark)
     drafts = questions.replace("plain", "draft")
@@ -157,7 +158,13 @@ def test_the_database_returns_the_latest_version_of_each_row_once(spark, awkward
     publish_tables(database, questions, answers)
     assert spark.read.jdbc(database.url, "answers").count() == answers.count()
 
-    repeated_by_a_retried_task = answers.where("id < 100")
-    repeated_by_a_retried_task.write.jdbc(database.url, "answers", "append")
+    def insert_as_a_retried_task_would(self, name, sent):
+        monkeypatch.undo()
+        self._insert(name, sent.union(sent.where("id < 100")))
+
+    monkeypatch.setattr(Database, "_insert", insert_as_a_retried_task_would)
+    database.upsert("answers", answers)
+    with pytest.raises(Exception, match="duplicate key"):
+        database.upsert("questions", questions.withColumn("question_id", F.lit(1)))
     assert_same_rows(rows(database.read("answers")), rows(answers))
     assert_same_rows(rows(database.read("questions")), rows(questions))
