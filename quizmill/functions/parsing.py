@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
 # Day/month/year hour:minute. Numbers may be unpadded, and a one-digit day may follow a space.
 _ANSWER_TIME = r"\A(?: (?=\d/))?(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\s+(\d{1,2}):(\d{1,2})\z"
@@ -21,7 +21,7 @@ def parse_integer(text: Column, data_type: DataType | str) -> Column:
 
 
 def parse_json_array(text: Column) -> Column:
-    """The elements of a JSON array as ``array<variant>``; null for any other text.
+    """The elements of a JSON array as ``array<variant>``; null for other or very large text.
 
     Spark stops reading after the first JSON value and would accept ``[1] junk``. The text is
     therefore parsed as the first half of the pair ``[<text>, <its hash>]``, and it was exactly one
@@ -38,19 +38,24 @@ def parse_json_array(text: Column) -> Column:
     return F.transform(F.array(pair), sealed_elements)[0]
 
 
+def has_rounded_number(elements: Column, fields: StructType) -> Column:
+    """Whether Spark read an integer field of any element as a double, which may have changed it."""
+    names = [field.name for field in fields if not isinstance(field.dataType, StringType)]
+
+    def is_rounded(element: Column) -> Column:
+        values = (F.try_variant_get(element, f"$.{name}", "variant") for name in names)
+        return F.lit("DOUBLE").isin(*map(F.schema_of_variant, values))
+
+    return F.exists(elements, is_rounded)
+
+
 def json_value(value: Column, data_type: DataType) -> Column:
     """A ``variant`` as text or as an integer; null if its JSON type does not allow that.
 
-    Text must be a JSON string. An integer may be a whole number (``2``, ``2.0``, ``2e0``) or a
-    string of digits.
+    Text must be a JSON string. An integer may be a whole number (``2``, ``2.0``) or a string of
+    digits. See :func:`has_rounded_number` for the numbers that this cannot judge.
     """
-    json_type = F.schema_of_variant(value)
     text = value.try_cast("string")
     if isinstance(data_type, StringType):
-        return F.when(json_type == "STRING", text)
-    number = value.try_cast("double")
-    is_whole_double = (json_type == "DOUBLE") & (number == F.rint(number))
-    return F.coalesce(
-        parse_integer(text, data_type),
-        F.when(is_whole_double, number.try_cast("decimal(38,0)").try_cast(data_type)),
-    )
+        return F.when(F.schema_of_variant(value) == "STRING", text)
+    return parse_integer(text, data_type)

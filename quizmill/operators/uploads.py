@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.functions.parsing import json_value, parse_json_array
+from quizmill.functions.exact_json import judge_exactly
+from quizmill.functions.parsing import has_rounded_number, json_value, parse_json_array
 from quizmill.plans.projection import compute_once
 from quizmill.schemas import ANSWER, QUESTION, RecordKind
 from quizmill.sources.tables import read_table
@@ -36,28 +37,33 @@ def parse_uploads(posts: DataFrame, kind: RecordKind) -> DataFrame:
     """One row per array element: ``seq``, ``poll_no``, ``pos``, the typed fields and ``faults``.
 
     ``pos`` counts from 1, and a body that is no JSON array gives a single row with ``pos`` 0.
-    ``faults`` lists ``(field_name, problem)`` and is empty for a valid element.
+    ``faults`` lists ``(field_name, problem)`` and is empty for a valid element. Spark parses
+    the bodies. Only those that it refuses, or in which it rounds an integer field, go to Python.
 
     If an object repeats a name, its last value counts. Spark offers that only as a session setting,
     which is read when the plan runs, so this function turns it on and leaves it on.
     """
     posts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     untyped = ", ".join(f"{name}: variant" for name in kind.fields)
+    bodies = compute_once(_spread(posts), {"elements": parse_json_array(F.col("body"))})
+    is_doubtful = F.col("elements").isNull() | has_rounded_number(F.col("elements"), kind.schema)
+    both_readings = F.arrays_zip(
+        F.coalesce("elements", F.array()).alias("element"),
+        F.coalesce("judged", F.array()).alias("exact"),
+    )
     elements = (
-        _spread(posts)
-        .select("seq", "poll_no", parse_json_array(F.col("body")).alias("elements"))
-        .withColumn("bad_body", F.col("elements").isNull())
-        .selectExpr("seq", "poll_no", "bad_body", "posexplode_outer(elements) AS (index, element)")
+        bodies.withColumn("judged", judge_exactly(F.when(is_doubtful, F.col("body")), kind.schema))
+        .withColumn("bad_body", F.expr("elements IS NULL AND judged IS NULL"))
+        .select(
+            "seq", "poll_no", "bad_body", F.posexplode_outer(both_readings).alias("index", "read")
+        )
         .where("bad_body OR index IS NOT NULL")
-        .withColumn("sent", F.col("element").try_cast(f"struct<{untyped}>"))
+        .withColumn("sent", F.col("read.element").try_cast(f"struct<{untyped}>"))
     )
     typed = {c.name: json_value(F.col(f"sent.{c.name}"), c.dataType) for c in kind.schema}
+    verdict = F.coalesce("read.exact", F.struct(*kind.fields, _faults(kind).alias("faults")))
     return compute_once(elements, typed).select(
-        "seq",
-        "poll_no",
-        F.expr("coalesce(index + 1, 0) AS pos"),
-        *kind.fields,
-        _faults(kind).alias("faults"),
+        "seq", "poll_no", F.expr("coalesce(index + 1, 0) AS pos"), F.inline(F.array(verdict))
     )
 
 
