@@ -16,7 +16,7 @@ from quizmill.session import build_session
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = (operators, warehouse, reports, streaming, analytics, models)
-_CONVERTERS = {int: int, float: float, datetime: datetime.fromisoformat}
+_CONVERTERS = {int: int, int | None: int, float: float, datetime: datetime.fromisoformat}
 
 
 def find_jobs(packages: Sequence[ModuleType] = _JOB_PACKAGES) -> dict[str, Job]:

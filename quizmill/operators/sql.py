@@ -118,6 +118,11 @@ def _is_first(kind: RecordKind) -> str:
     return f"row_number() OVER (PARTITION BY {', '.join(kind.key)} ORDER BY seq, pos) = 1"
 
 
+def created_elements(kind: RecordKind) -> str:
+    """The first accepted element of each key."""
+    return f"SELECT * FROM ({accepted_elements(kind)}) QUALIFY {_is_first(kind)}"
+
+
 def _submit(kind: RecordKind) -> str:
     return f"""
     SELECT seq, pos, {", ".join(kind.key)},
@@ -140,9 +145,7 @@ UNION ALL SELECT 'answer', * FROM ({_faults(ANSWER)})
 SUBMIT_AND_GRADE_ANSWERS = f"""
 SELECT 'answer:' || {path_key(*ANSWER_KEY)} AS record_key, {KEY}, alternativa_escolhida, datahora,
     {MARK} AS is_correct
-FROM (SELECT * FROM ({accepted_elements(ANSWER)}) QUALIFY {_is_first(ANSWER)})
-LEFT JOIN (SELECT * FROM ({accepted_elements(QUESTION)}) QUALIFY {_is_first(QUESTION)})
-    USING (question_id)
+FROM ({created_elements(ANSWER)}) LEFT JOIN ({created_elements(QUESTION)}) USING (question_id)
 """
 
 ANSWER_OUTCOMES_PER_POLL = f"""

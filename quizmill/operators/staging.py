@@ -14,7 +14,14 @@ from quizmill.operators.keyed import has_valid_payload
 from quizmill.plans.joins import latest_per_key
 from quizmill.plans.projection import compute_once
 from quizmill.plans.scratch import cached
-from quizmill.schemas import ANSWER, ANSWER_FIELDS, QUESTION, QUESTION_ATTRIBUTES, RecordKind
+from quizmill.schemas import (
+    ANSWER,
+    ANSWER_FIELDS,
+    QUESTION,
+    QUESTION_ATTRIBUTES,
+    TABLES,
+    RecordKind,
+)
 from quizmill.sources.store import OutputFolder
 from quizmill.sources.tables import read_table
 
@@ -126,8 +133,14 @@ def delete_all(staged: DataFrame, *kinds: RecordKind) -> DataFrame:
 
 
 def reset_store(staged: DataFrame, output: OutputFolder, *kinds: RecordKind) -> DataFrame:
-    """Write what :func:`delete_all` leaves; count ``deleted`` and ``remaining`` keys per kind."""
-    after = output.save("staged_records", delete_all(staged, *kinds))
+    """Write what :func:`delete_all` leaves; count ``deleted`` and ``remaining`` keys per kind.
+
+    The store in ``output`` starts as ``staged``. A later reset works on what the last one left.
+    """
+    store = output.table("staged_records", TABLES["staged_records"])
+    if store.exists():
+        staged = store.read()
+    after = store.replace(delete_all(staged, *kinds))
     before = (
         staged.groupBy("record_key")
         .agg(F.expr("max_by(size(record_fields), seq) AS field_count"))

@@ -4,17 +4,25 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quizmill.functions.parsing import parse_answer_time
 from quizmill.operators.grading import grade_answers
-from quizmill.operators.staging import decode_answers, decode_questions, encode_records, field
+from quizmill.operators.staging import (
+    decode_answers,
+    decode_questions,
+    encode_records,
+    field,
+    scan_keyspace,
+)
 from quizmill.operators.uploads import accepted_elements, list_faults, parse_uploads
 from quizmill.plans.concurrent import run_concurrently
 from quizmill.plans.joins import first_per_key, lookup
+from quizmill.plans.numbering import number_rows
 from quizmill.plans.scratch import materialize
-from quizmill.schemas import ANSWER, ANSWER_KEY, QUESTION, RecordKind
+from quizmill.schemas import ANSWER, ANSWER_KEY, QUESTION, TABLES, RecordKind
 from quizmill.sources.store import OutputFolder
-from quizmill.sources.tables import read_table
+from quizmill.sources.tables import Feed, read_table
 
 ELEMENT_KEY = ("seq", "pos")
 
@@ -27,18 +35,31 @@ class Submission(NamedTuple):
     faults: DataFrame
 
 
+def _stage(created: DataFrame, kind: RecordKind, output: OutputFolder) -> DataFrame:
+    """Land the ``created`` elements that staging lacks; return all its records of this kind."""
+    origin = StructType.fromDDL("request_seq bigint, pos int")
+    schema = StructType([*TABLES["staged_records"], *origin])
+    staging = Feed(output.spark, output.path, "staged_records", schema)
+    earlier = staging.read()
+    records = encode_records(created.withColumnRenamed("seq", "request_seq"), kind)
+    new = records.join(scan_keyspace(earlier, kind.prefix), origin.names, "left_anti")
+    last_seq = earlier.agg(F.max("seq")).first()[0] or 0
+    staging.land(number_rows(new, origin.names, "seq", start=last_seq + 1))
+    return scan_keyspace(staging.read(), kind.prefix)
+
+
 def stage_uploads(posts: DataFrame, kind: RecordKind, output: OutputFolder) -> Submission:
-    """Apply uploads in arrival order to an empty staging area.
+    """Stage the first element of each key among ``posts``, where drains and streams can load it.
 
-    For answers this writes ``staged_answers``, and the faults as ``refused_answer_posts``. The
-    tables for questions are named alike.
+    The records land in ``staged_records.parquet``. Each gets a new ``seq`` in arrival order and
+    names its element by ``request_seq`` and ``pos``, so that no element is ever staged twice. The
+    faults are saved as ``refused_answer_posts`` or ``refused_question_posts``.
     """
     parsed = materialize(parse_uploads(posts, kind))
     elements = accepted_elements(parsed)
-    created = encode_records(first_per_key(elements, kind.key, ELEMENT_KEY), kind)
     staged, faults = run_concurrently(
         output.spark,
-        lambda: output.save(f"staged_{kind.name}s", created),
+        lambda: _stage(first_per_key(elements, kind.key, ELEMENT_KEY), kind, output),
         lambda: output.save(f"refused_{kind.name}_posts", list_faults(parsed)),
     )
     return Submission(elements, staged, faults)
@@ -68,7 +89,7 @@ def submit(posts: DataFrame, kind: RecordKind, output: OutputFolder) -> DataFram
     request with any fault has the single outcome ``invalid`` at ``pos`` 0.
     """
     elements, staged, faults = stage_uploads(posts, kind, output)
-    winners = staged.select(*ELEMENT_KEY, F.lit("created").alias("status"))
+    winners = staged.selectExpr("request_seq AS seq", "pos", "'created' AS status")
     outcomes = _with_status(elements.select(*ELEMENT_KEY, *kind.key), winners)
     accepted = posts.select("seq").join(faults, "seq", "left_anti")
     output.save(f"{kind.name}_replies", request_replies(accepted, outcomes, kind))
@@ -122,11 +143,8 @@ def run_submit_and_grade_answers(
 ) -> DataFrame:
     """Stage both kinds of upload, then mark the staged answers against the staged questions."""
     output = OutputFolder(spark, output_dir)
-    questions, answers = run_concurrently(
-        spark,
-        lambda: stage_uploads(read_table(spark, data_dir, "question_posts"), QUESTION, output),
-        lambda: stage_uploads(read_table(spark, data_dir, "answer_posts"), ANSWER, output),
-    )
+    questions = stage_uploads(read_table(spark, data_dir, "question_posts"), QUESTION, output)
+    answers = stage_uploads(read_table(spark, data_dir, "answer_posts"), ANSWER, output)
     graded = grade_answers(decode_questions(questions.staged), decode_answers(answers.staged))
     time_as_sent = field("datahora").alias("datahora")
     return graded.select(

@@ -1,30 +1,43 @@
 """The few file operations Spark has no API for, on any file system that Spark can reach."""
 
-from py4j.java_gateway import JavaObject
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class Folder:
+    """The entries of the folder at ``path``, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._as_path(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._file_system.exists(self._as_path(self._path, name))
 
+    def names(self) -> list[str]:
+        """The names of all entries, sorted."""
+        if not self._file_system.exists(self._path):
+            return []
+        entries = self._file_system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries)
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the entries of ``folder``; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    if len(paths) == 0:
-        return []
-    # Fetching all paths as the text "{a,b}" takes one call into the JVM instead of three per entry.
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")
-    return sorted(names)
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._file_system.getContentSummary(self._as_path(self._path, name)).getLength()
 
+    def read_text(self, name: str) -> str:
+        """The contents of a small file."""
+        with closing(self._file_system.open(self._as_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its parent folders; fail if it exists."""
-    file_system, location = _resolve(spark, path)
-    overwrite = False
-    file_system.create(location, overwrite).close()
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all; fail if it exists."""
+        draft = self._as_path(self._path, f".{uuid.uuid4().hex}")
+        with closing(self._file_system.create(draft)) as stream:
+            stream.write(text.encode())
+        if self.has(name) or not self._file_system.rename(draft, self._as_path(self._path, name)):
+            raise FileExistsError(f"{self._path.toString()}/{name}")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.plans.numbering import number_rows
+from quizmill.schemas import RecordKind
+from quizmill.sources.tables import read_table
 
 
 def read_json_uploads(
@@ -21,3 +23,14 @@ def read_json_uploads(
     return number_rows(files, ["file_path"], "seq", start=first_seq).select(
         "seq", F.lit(poll_no).alias("poll_no"), F.col("value").alias("body")
     )
+
+
+def read_posts(
+    spark: SparkSession, data_dir: str, kind: RecordKind, files: str | None, first_seq: int | None
+) -> DataFrame:
+    """The uploads of one kind: the JSON ``files`` if given, or else the table in ``data_dir``."""
+    if files is None:
+        return read_table(spark, data_dir, f"{kind.name}_posts")
+    if first_seq is None:
+        raise ValueError("JSON files need first_seq, a request number that has not been used yet")
+    return read_json_uploads(spark, files, first_seq=first_seq)

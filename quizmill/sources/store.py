@@ -1,50 +1,80 @@
 """Output tables that a stopped or repeated job cannot corrupt.
 
-Every write goes to a new folder and counts only once an empty marker file of the same name exists::
+Every write goes to a new folder, a *part*, and counts only once a new manifest lists it::
 
-    answers/_commits/00000000.replace.initial.5f0c9a1e
-    answers/_commits/00000001.append.drain-7.b41d77c2
-    answers/part=00000000.replace.initial.5f0c9a1e/*.parquet
-    answers/part=00000001.append.drain-7.b41d77c2/*.parquet
+    answers/_commits/00000000.json
+    answers/_commits/00000001.json
+    answers/part=0000000000.5f0c9a1e/*.parquet
+    answers/part=0000000001.b41d77c2/*.parquet
 
-A table consists of its last ``replace`` (or ``clear``, which has no folder) and later appends.
-Files are never changed or deleted, so a job may rewrite a table from its own contents while others
-are reading it. Each table must have one writer at a time.
+The newest manifest describes the whole table, and small parts are merged as they pile up, so a read
+or a write costs about the same at any age. Files are never changed or deleted, so a job may rewrite
+a table from its own contents while others are reading it. A table must have one writer at a time.
 """
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quizmill.plans.joins import latest_per_key, lookup
 from quizmill.plans.scratch import new_folder
-from quizmill.sources.files import create_empty_file, list_names
+from quizmill.sources.files import Folder
 
-MAX_APPENDS = 100
+MAX_APPENDS = 30
 
 
 class _Part(NamedTuple):
-    number: str
-    mode: str
-    load_id: str
-    attempt: str
+    name: str
+    size: int
+    load_id: str | None
 
-    @property
-    def name(self) -> str:
-        return ".".join(self)
+
+class _Manifest(NamedTuple):
+    """The number of ``commits``, the live ``parts`` from old to new, and the finished ``loads``.
+
+    Of each series of loads it keeps only the last number and the parts that this load wrote.
+    """
+
+    commits: int
+    parts: list[_Part]
+    loads: dict[str, tuple[int, list[str]]]
+
+    def written_by(self, load_id: str | None) -> list[str] | None:
+        """The parts of a finished load, as far as they are known; ``None`` for a new load."""
+        if load_id is None:
+            return None
+        series, number = _series_and_number(load_id)
+        last_number, names = self.loads.get(series, (-1, []))
+        if number > last_number:
+            return None
+        return names if number == last_number else []
+
+
+def _series_and_number(load_id: str) -> tuple[str, int]:
+    if not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
+        raise ValueError(f"a load id may hold only letters, digits, '_' and '-': {load_id!r}")
+    numbered = re.fullmatch(r"(.*-)(\d+)", load_id)
+    return (numbered[1], int(numbered[2])) if numbered else (load_id, 0)
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:08d}.json"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table in a folder.
 
-    A write that names a ``load_id`` happens once: repeating it changes nothing.
+    A write that names a ``load_id`` happens once: repeating it changes nothing. Ids such as
+    ``drain-7`` form a series, whose numbers must rise.
 
     Attributes:
         spark: The session to read with.
@@ -52,8 +82,7 @@ class StoredTable:
         schema: Its columns. A write stores exactly these.
         key: If given, an appended row supersedes the earlier row with the same key, which makes
             :meth:`append` an upsert. The rows of one write must then have distinct keys.
-        keep_compact: Whether to :meth:`compact` the table after every ``MAX_APPENDS`` appends. That
-            pays off for a table that is read as a whole before each write.
+        sorted_by: A column by which the files are kept in order, so that filters on it skip most.
         file_format: The format of the data files.
         write_options: Spark's options for writing that format.
         read_options: Spark's options for reading it.
@@ -63,106 +92,144 @@ class StoredTable:
     path: str
     schema: StructType
     key: Sequence[str] = ()
-    keep_compact: bool = False
+    sorted_by: str | None = None
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether anything was ever written, even no rows."""
-        return bool(self._parts())
+        return self._commits().has(_manifest_name(0))
 
     def has_load(self, load_id: str | None) -> bool:
         """Whether a write with this ``load_id`` was completed."""
-        return any(part.load_id == load_id for part in self._parts())
+        return self._manifest().written_by(load_id) is not None
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with ``rows``, unless it exists."""
         if not self.exists():
-            self._write(rows, "replace", "initial")
+            self._write(self._manifest(), [], rows)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
-        is_due = self.keep_compact and len(self._live_parts()) > MAX_APPENDS
-        # The latest load is never folded in, so that it can still be told apart if it is repeated.
-        if is_due and not self.has_load(load_id):
-            self.compact()
-        return self._scan([self._write(rows, "append", load_id)])
+        manifest = self._manifest()
+        # The latest load is never merged, so that it can still be told apart if it is repeated.
+        if len(manifest.parts) > MAX_APPENDS and manifest.written_by(load_id) is None:
+            self._merge_small_parts(manifest)
+            manifest = self._manifest()
+        return self._scan(self._write(manifest, manifest.parts, rows, load_id))
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._scan([self._write(rows, "replace", load_id)])
+        return self._scan(self._write(self._manifest(), [], rows, load_id))
 
-    def clear(self) -> None:
+    def clear(self, load_id: str | None = None) -> None:
         """Remove all rows. The table still remembers which loads it has seen."""
-        self._write(None, "replace", None)
+        self._write(self._manifest(), [], None, load_id)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, which is faster to read after many small writes."""
+        """Rewrite the whole table as one folder."""
         self.replace(self.read())
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows as of now, leaving out the load ``without``. Later writes do not change them."""
-        parts = [part for part in self._live_parts() if part.load_id != without]
-        if not self.key or len(parts) < 2:
-            return self._scan(parts)
-        # The oldest part is normally the largest, and this way it need not be shuffled.
-        changes = latest_per_key(self._scan(parts[1:], basePath=self.path), self.key, "part")
-        unchanged = lookup(self._scan(parts[:1]), changes.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(changes.drop("part"))
+        parts = [part for part in self._manifest().parts if not without or part.load_id != without]
+        return self._current([part.name for part in parts])
 
     def read_writes(self) -> Iterator[DataFrame]:
-        """The rows of each write that is still part of the table, newest first."""
-        return (self._scan([part]) for part in reversed(self._live_parts()))
+        """The rows of each part of the table, newest first."""
+        return (self._scan([part.name]) for part in reversed(self._manifest().parts))
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced or unfinished writes, for a retention job to expire."""
-        live = {self._folder(part) for part in self._live_parts()}
-        names = list_names(self.spark, self.path)
-        folders = [f"{self.path}/{name}" for name in names if name.startswith("part=")]
-        return [folder for folder in folders if folder not in live]
-
-    def _folder(self, part: _Part) -> str:
-        return f"{self.path}/part={part.name}"
-
-    def _parts(self) -> list[_Part]:
-        return [_Part(*name.split(".")) for name in list_names(self.spark, f"{self.path}/_commits")]
-
-    def _live_parts(self) -> list[_Part]:
-        live: list[_Part] = []
-        for part in self._parts():
-            if part.mode != "append":
-                live.clear()
-            if part.mode != "clear":
-                live.append(part)
-        return live
-
-    def _write(self, rows: DataFrame | None, mode: str, load_id: str | None) -> _Part:
-        if load_id is not None and not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
-            raise ValueError(f"a load id may hold only letters, digits, '_' and '-': {load_id!r}")
-        parts = self._parts()
-        for part in parts:
-            if part.load_id == load_id:
-                return part
-        part = _Part(
-            number=f"{len(parts):08d}",
-            mode="clear" if rows is None else mode,
-            load_id=load_id or uuid.uuid4().hex,
-            attempt=uuid.uuid4().hex[:8],
-        )
-        if rows is not None:
-            columns = [f"CAST({c.name} AS {c.dataType.simpleString()})" for c in self.schema]
-            writer = rows.selectExpr(*columns).write.options(**self.write_options)
-            writer.save(self._folder(part), self.file_format)
-        create_empty_file(self.spark, f"{self.path}/_commits/{part.name}")
-        return part
-
-    def _scan(self, parts: Sequence[_Part], **options: str) -> DataFrame:
-        if not parts:
+        """The folders of replaced, merged or unfinished writes, for a retention job to expire."""
+        live = {part.name for part in self._manifest().parts}
+        names = set(Folder(self.spark, self.path).names()) - live
+        return [f"{self.path}/{name}" for name in sorted(names) if name.startswith("part=")]
+
+    def _commits(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_commits")
+
+    def _manifest(self) -> _Manifest:
+        """Manifests are numbered without gaps, so the newest is found without listing them."""
+        folder = self._commits()
+
+        def is_free(number: int) -> bool:
+            return not folder.has(_manifest_name(number))
+
+        low = high = 0
+        while not is_free(high):
+            low, high = high + 1, 2 * high + 1
+        commits = bisect_left(range(high), True, low, key=is_free)
+        if not commits:
+            return _Manifest(0, [], {})
+        stored = json.loads(folder.read_text(_manifest_name(commits - 1)))
+        return _Manifest(commits, [_Part(*part) for part in stored["parts"]], stored["loads"])
+
+    def _merge_small_parts(self, manifest: _Manifest) -> None:
+        """Merge the newest parts, back to one that is larger than they are together.
+
+        A row is then rewritten only each time that the part holding it can double in size.
+        """
+        kept, merged = manifest.parts[:-2], manifest.parts[-2:]
+        while kept and (
+            len(kept) > MAX_APPENDS * 2 // 3 or kept[-1].size <= sum(part.size for part in merged)
+        ):
+            merged.insert(0, kept.pop())
+        rows = self._current([part.name for part in merged])
+        if self.sorted_by is None:
+            rows = rows.hint("rebalance")
+        else:
+            rows = rows.repartitionByRange(self.sorted_by, F.xxhash64(*rows.columns))
+        self._write(manifest, kept, rows)
+
+    def _write(
+        self,
+        manifest: _Manifest,
+        kept: list[_Part],
+        rows: DataFrame | None,
+        load_id: str | None = None,
+    ) -> list[str]:
+        """Commit ``kept`` plus ``rows`` as the table, and name the parts that hold ``rows``."""
+        if (names := manifest.written_by(load_id)) is not None:
+            return names
+        names = [] if rows is None else [self._write_part(rows, manifest.commits)]
+        folder = Folder(self.spark, self.path)
+        parts = [*kept, *(_Part(name, folder.size_of(name), load_id) for name in names)]
+        loads = dict(manifest.loads)
+        if load_id is not None:
+            series, number = _series_and_number(load_id)
+            loads[series] = number, names
+        text = json.dumps({"parts": parts, "loads": loads})
+        self._commits().create_text(_manifest_name(manifest.commits), text)
+        return names
+
+    def _write_part(self, rows: DataFrame, number: int) -> str:
+        name = f"part={number:010d}.{uuid.uuid4().hex[:8]}"
+        columns = [f"CAST({c.name} AS {c.dataType.simpleString()})" for c in self.schema]
+        rows = rows.selectExpr(*columns)
+        if self.sorted_by is not None:
+            rows = rows.sortWithinPartitions(self.sorted_by)
+        rows.write.options(**self.write_options).save(f"{self.path}/{name}", self.file_format)
+        return name
+
+    def _current(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some parts, without those that a later one of them supersedes."""
+        if not self.key or len(names) < 2:
+            return self._scan(names)
+        # The oldest part is normally the largest, and this way it need not be shuffled.
+        changes = latest_per_key(self._scan(names[1:], with_part=True), self.key, "part")
+        unchanged = lookup(self._scan(names[:1]), changes.select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(changes.drop("part"))
+
+    def _scan(self, names: Sequence[str], *, with_part: bool = False) -> DataFrame:
+        if not names:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.options(**self.read_options, **options)
-        return reader.load([self._folder(part) for part in parts], self.file_format, self.schema)
+        reader, schema = self.spark.read.options(**self.read_options), self.schema
+        if with_part:
+            reader = reader.option("basePath", self.path)
+            schema = StructType([*schema, StructField("part", StringType())])
+        return reader.load([f"{self.path}/{name}" for name in names], self.file_format, schema)
 
 
 class OutputFolder:
@@ -172,18 +239,11 @@ class OutputFolder:
         self.spark = spark
         self.path = path or new_folder(spark)
 
-    def table(
-        self,
-        name: str,
-        schema: StructType | str,
-        key: Sequence[str] = (),
-        *,
-        keep_compact: bool = False,
-    ) -> StoredTable:
+    def table(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> StoredTable:
         """The table ``name`` in this folder, whether or not it exists yet."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        return StoredTable(self.spark, f"{self.path}/{name}", schema, key, keep_compact)
+        return StoredTable(self.spark, f"{self.path}/{name}", schema, key)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table ``name`` and return them as stored."""

@@ -1,21 +1,41 @@
 """Input tables of a data folder, read as a batch or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quizmill.schemas import QUESTION, TABLES
+from quizmill.sources.files import Folder
 from quizmill.sources.store import StoredTable
 
 _DEFAULT_FILES_PER_BATCH = 1000
 _UPSERT_KEYS = {"questions": QUESTION.key}
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    return StoredTable(spark, f"{data_dir}/{name}", TABLES[name], _UPSERT_KEYS.get(name, ()))
+
+
+def _has_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
+def _require_plain_files(spark: SparkSession, data_dir: str, name: str) -> None:
+    if _stored(spark, data_dir, name).exists():
+        raise ValueError(f"{data_dir}/{name} is a stored table, but a feed must be plain files")
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether :func:`read_table` would find the table."""
+    return _has_files(spark, data_dir, name) or _stored(spark, data_dir, name).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of :data:`quizmill.schemas.TABLES` with its declared schema.
 
     The table is the Parquet file or folder ``<name>.parquet``, or the stored table ``<name>``
     that another job left there. So the output folder of a load is a data folder for the reports.
     """
-    stored = StoredTable(spark, f"{data_dir}/{name}", TABLES[name], _UPSERT_KEYS.get(name, ()))
+    stored = _stored(spark, data_dir, name)
     if stored.exists():
         return stored.read()
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -27,17 +47,62 @@ def read_quiz(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = _DEFAULT_FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int = _DEFAULT_FILES_PER_BATCH,
+    *,
+    continuous: bool = False,
 ) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream: one file, or a folder where new files land."""
+    """Read ``<name>.parquet`` as a stream: one file, or a folder where new files land.
+
+    Only a ``continuous`` job can wait for it to appear; for any other its absence is an error.
+    """
+    _require_plain_files(spark, data_dir, name)
+    if not continuous and not _has_files(spark, data_dir, name):
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts the path of a single file only in the form of a glob pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def deliver(rows: DataFrame, data_dir: str, name: str, *, first: bool = False) -> None:
-    """Land ``rows`` as new files for a stream that reads the table ``name`` of ``data_dir``.
+class Feed:
+    """The folder ``<name>.parquet``, in which a job lands files for batch jobs and streams.
 
-    A ``first`` delivery fails if there has been another, so that a feed is not sent twice.
+    ``schema`` may add columns to those of the table ``name``; readers of the table ignore them.
     """
-    rows.write.parquet(f"{data_dir}/{name}.parquet", mode="errorifexists" if first else "append")
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+    ):
+        _require_plain_files(spark, data_dir, name)
+        self._spark = spark
+        self._data_dir = data_dir
+        self._name = name
+        self._schema = schema or TABLES[name]
+        self._path = f"{data_dir}/{name}.parquet"
+
+    def read(self) -> DataFrame:
+        """The rows that have landed so far."""
+        paths = [self._path] if self._exists() else []
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def stream(self) -> DataFrame:
+        """Those rows as a stream."""
+        return read_stream(self._spark, self._data_dir, self._name)
+
+    def land(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files. Without rows, this only makes sure that the folder exists."""
+        if not (self._exists() and rows.isEmpty()):
+            rows.select(*self._schema.names).write.parquet(self._path, mode="append")
+
+    def land_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose ``seq`` has not landed, which completes an interrupted delivery.
+
+        Rows that share a ``seq`` go into one file, so they land together or not at all.
+        """
+        self.land(rows.join(self.read(), "seq", "left_anti").repartition("seq"))
+
+    def _exists(self) -> bool:
+        return _has_files(self._spark, self._data_dir, self._name)

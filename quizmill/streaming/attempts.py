@@ -8,16 +8,15 @@ table instead, and each batch recomputes only the results that it touches.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.functions.times import start_of_minute
+from quizmill.functions.times import start_of_hour, start_of_minute
 from quizmill.operators.attempts import RUN_KEY, attempt_gaps, attempt_runs, distinct_attempts
 from quizmill.plans.joins import first_per_key, lookup
 from quizmill.plans.scratch import cached
 from quizmill.schemas import ANSWER_KEY
-from quizmill.sources.tables import read_stream
-from quizmill.streaming.history import touched_by
+from quizmill.streaming.history import History
 from quizmill.streaming.job import StreamJob
 
-_MOMENT = ("day", "usuario", "minute")
+_MOMENT = ("hour", "usuario", "minute")
 
 
 def _summarise_runs(attempts: DataFrame) -> DataFrame:
@@ -45,12 +44,14 @@ class AttemptProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._attempts = self.open_table(
+        self._attempts = History(
+            self.output,
             "seen_attempts",
             "usuario string, question_id bigint, nro_tentativa int, id bigint, "
             "alternativa_escolhida string, datahora timestamp_ntz",
+            RUN_KEY,
         )
-        self._progress = self.open_table(
+        self._progress = self.output.table(
             self.name,
             "usuario string, question_id bigint, attempts bigint, last_attempt int, "
             "last_choice string, shortest_gap bigint, longest_gap bigint",
@@ -61,18 +62,18 @@ class AttemptProgress(StreamJob):
         return stream.dropna(subset=[*ANSWER_KEY, "datahora"]).drop("criado_em")
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        earlier = self._attempts.read(without=load_id)
         new = self._attempts.append(first_per_key(batch, ANSWER_KEY, ["id"]), load_id)
+        earlier = self._attempts.touched_by(new, without=load_id)
         # Spark would not split a hot key in a join that is the last step before a cache.
-        with cached(touched_by(earlier, new, RUN_KEY).repartition("id")) as touched:
+        with cached(earlier.repartition("id")) as touched:
             self._progress.append(_summarise_runs(new.unionByName(touched)), load_id)
 
     def result(self) -> DataFrame:
         return self._progress.read()
 
 
-def _day_number(time: str) -> Column:
-    return F.unix_date(F.col(time).cast("date")).alias("day")
+def _hour_of(time: str) -> Column:
+    return start_of_hour(F.col(time)).alias("hour")
 
 
 def _minutes_around(before: int, after: int) -> Column:
@@ -106,10 +107,13 @@ class AnswerBursts(StreamJob):
         super().__init__(spark, output_dir)
         self._window_minutes = window_minutes
         self._min_questions = min_questions
-        self._activity = self.open_table(
-            "minute_activity", "usuario string, day int, minute timestamp_ntz, question_id bigint"
+        self._activity = History(
+            self.output,
+            "minute_activity",
+            "usuario string, hour timestamp_ntz, minute timestamp_ntz, question_id bigint",
+            ["usuario", "hour"],
         )
-        self._alerts = self.open_table(
+        self._alerts = self.output.table(
             self.name,
             "usuario string, window_start timestamp_ntz, total_questoes bigint, "
             "total_respostas bigint",
@@ -118,12 +122,13 @@ class AnswerBursts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         minute = start_of_minute(F.col("datahora")).alias("minute")
-        return stream.select("usuario", _day_number("datahora"), minute, "question_id").dropna()
+        return stream.select("usuario", _hour_of("datahora"), minute, "question_id").dropna()
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        earlier = self._activity.read(without=load_id)
         new = self._activity.append(batch, load_id)
-        neighbours = touched_by(earlier, self._nearby(new), _MOMENT)
+        nearby = self._nearby(new).distinct()
+        earlier = self._activity.touched_by(nearby, without=load_id)
+        neighbours = lookup(earlier, nearby, _MOMENT, "left_semi")
         activity = new.withColumn("is_new", F.lit(True)).unionByName(
             neighbours.withColumn("is_new", F.lit(False))
         )
@@ -133,7 +138,7 @@ class AnswerBursts(StreamJob):
         """Each student's minutes that lie in a window with one of their ``moments``."""
         reach = self._window_minutes - 1
         minutes = moments.select("usuario", _minutes_around(reach, reach).alias("minute"))
-        return minutes.select(_day_number("minute"), "usuario", "minute")
+        return minutes.select(_hour_of("minute"), "usuario", "minute")
 
     def _busy_minutes(self, activity: DataFrame) -> DataFrame:
         """The minutes from which a student gave enough answers, distinct or not, for an alert.
@@ -170,8 +175,7 @@ def run_stream_attempt_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Keep each student's progress on each question current, in whatever order attempts arrive."""
-    stream = read_stream(spark, data_dir, "answers")
-    return AttemptProgress(spark, output_dir).run(stream, continuous=continuous)
+    return AttemptProgress(spark, output_dir).follow(data_dir, "answers", continuous=continuous)
 
 
 def run_stream_answer_bursts(
@@ -185,4 +189,4 @@ def run_stream_answer_bursts(
 ) -> DataFrame:
     """Flag students who rush through many questions, a sign of guessing or of a script."""
     job = AnswerBursts(spark, output_dir, window_minutes, min_questions)
-    return job.run(read_stream(spark, data_dir, "answers"), continuous=continuous)
+    return job.follow(data_dir, "answers", continuous=continuous)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from quizmill.functions.times import wall_clock
 from quizmill.operators.staging import scan_keyspace
-from quizmill.sources.tables import deliver, read_stream, read_table
-from quizmill.streaming.hot_keys import first_occurrences
+from quizmill.sources.tables import Feed, read_table
 from quizmill.streaming.job import AggregatingJob, StreamJob
 
 # The keys of people in the store, and the number of five-second polls in a day.
@@ -66,9 +65,9 @@ class ChangeHistory(KeyChangeList):
     def store(self, batch: DataFrame, load_id: str) -> None:
         super().store(batch.withColumn("criado_em", wall_clock()), load_id)
 
-    def clear(self) -> None:
-        """Remove all rows. They stay away even if their batch is delivered again."""
-        self.table.clear()
+    def clear(self, load_id: str | None = None) -> None:
+        """Remove all rows, once per ``load_id``. They stay away if their batch comes again."""
+        self.table.clear(load_id)
 
 
 class LatestKeyValues(AggregatingJob):
@@ -91,7 +90,7 @@ class LatestKeyValues(AggregatingJob):
         self._prefix = prefix
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = first_occurrences(scan_keyspace(stream, self._prefix), identity=["seq"])
+        events = scan_keyspace(stream, self._prefix).dropDuplicates(["seq"])
         return events.groupBy("record_key").agg(
             F.max_by("record_value", "seq").alias("record_value"),
             F.max("seq").alias("last_seq"),
@@ -112,16 +111,21 @@ def run_stream_key_changes(
     continuous: bool = False,
 ) -> DataFrame:
     """Append the value of every change to a person's key to a stored list."""
-    stream = read_stream(spark, data_dir, "key_changes")
-    return KeyChangeList(spark, output_dir, prefix).run(stream, continuous=continuous)
+    job = KeyChangeList(spark, output_dir, prefix)
+    return job.follow(data_dir, "key_changes", continuous=continuous)
 
 
 def run_stream_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    prefix: str = PERSON_PREFIX,
+    continuous: bool = False,
 ) -> DataFrame:
     """Load every change to a person's key into the history table, with its load time."""
-    stream = read_stream(spark, data_dir, "key_changes")
-    return ChangeHistory(spark, output_dir).run(stream, continuous=continuous)
+    job = ChangeHistory(spark, output_dir, prefix)
+    return job.follow(data_dir, "key_changes", continuous=continuous)
 
 
 def run_change_history(
@@ -131,21 +135,23 @@ def run_change_history(
     *,
     clear_after_poll: int = POLLS_PER_DAY,
 ) -> DataFrame:
-    """Load the history up to a poll, read and clear it, load the rest, and return both readings."""
+    """Load the history up to a poll, read and clear it, load the rest, and return both readings.
+
+    The first reading is saved, and each step happens once, so a stopped run can be continued.
+    """
     changes = read_table(spark, data_dir, "key_changes")
     history = ChangeHistory(spark, output_dir)
-    landing = f"{history.output.path}/landing"
+    landing = Feed(spark, f"{history.output.path}/landing", "key_changes")
+    first_reading = history.output.table("history_before_clear", history.columns)
     is_early = F.col("poll_no") <= clear_after_poll
 
-    def load_and_read(reading: str) -> DataFrame:
-        rows = history.run(read_stream(spark, landing, "key_changes"))
-        return rows.select(F.lit(reading).alias("reading"), "*")
-
-    deliver(changes.where(is_early), landing, "key_changes", first=True)
-    before = load_and_read("before_clear")
-    history.clear()
-    deliver(changes.where(~is_early), landing, "key_changes")
-    return before.unionByName(load_and_read("after_clear"))
+    if not first_reading.exists():
+        landing.land_missing(changes.where(is_early))
+        first_reading.create(history.run(landing.stream()))
+    history.clear("after_first_reading")
+    landing.land_missing(changes)
+    after = history.run(landing.stream()).selectExpr("'after_clear' AS reading", "*")
+    return first_reading.read().selectExpr("'before_clear' AS reading", "*").union(after)
 
 
 def run_stream_latest_key_values(
@@ -157,5 +163,5 @@ def run_stream_latest_key_values(
     continuous: bool = False,
 ) -> DataFrame:
     """Mirror the people in the key-value store from its change events, deletions included."""
-    stream = read_stream(spark, data_dir, "key_changes")
-    return LatestKeyValues(spark, output_dir, prefix).run(stream, continuous=continuous)
+    job = LatestKeyValues(spark, output_dir, prefix)
+    return job.follow(data_dir, "key_changes", continuous=continuous)

@@ -1,6 +1,7 @@
 """Draining staged records into the warehouse as they arrive."""
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from quizmill.operators.staging import decode_answers, decode_questions, triage
 from quizmill.plans.concurrent import run_concurrently
 from quizmill.schemas import ANSWER, QUESTION, TABLES, RecordKind
-from quizmill.sources.tables import deliver, read_stream, read_table
+from quizmill.sources.tables import Feed, read_table
 from quizmill.streaming.job import StreamJob
 from quizmill.warehouse.tables import Warehouse
 
@@ -40,9 +41,11 @@ class DrainJob(StreamJob):
 
     def store(self, batch: DataFrame, load_id: str) -> None:
         if ANSWER in self._kinds:
-            self._drain(decode_answers(batch), self.warehouse.append_answers, f"{load_id}-a")
+            # Ids need only rise from batch to batch, so a batch is numbered without sorting it.
+            append = partial(self.warehouse.append_answers, order=())
+            self._drain(decode_answers(batch), append, f"a-{load_id}")
         if QUESTION in self._kinds:
-            self._drain(decode_questions(batch), self.warehouse.upsert_questions, f"{load_id}-q")
+            self._drain(decode_questions(batch), self.warehouse.upsert_questions, f"q-{load_id}")
 
     def _drain(self, decoded: DataFrame, load: Callable[..., None], load_id: str) -> None:
         with triage(decoded) as (good, bad):
@@ -80,25 +83,25 @@ class _InterruptedDrain(DrainJob):
 
 
 def restart_drill(staged: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Drain ``staged`` into a new warehouse with a forced stop halfway, and account for its rows.
+    """Drain ``staged`` into a warehouse with a forced stop halfway, and account for its rows.
 
     The restart delivers the last batch again. The result equals that of an undisturbed
-    :class:`DrainJob` only if recovery works on the storage that holds ``output_dir``.
+    :class:`DrainJob` only if recovery works on the storage that holds ``output_dir``. A drill
+    that is itself stopped can be run again on the same folder.
     """
     spark = staged.sparkSession
     interrupted = _InterruptedDrain(spark, output_dir)
-    landing = f"{interrupted.output.path}/landing"
+    landing = Feed(spark, f"{interrupted.output.path}/landing", "staged_records")
     middle = staged.agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
 
-    deliver(staged.where(F.col("seq") <= middle), landing, "staged_records", first=True)
+    landing.land_missing(staged.where(F.col("seq") <= middle))
     try:
-        interrupted.run(read_stream(spark, landing, "staged_records"))
+        interrupted.run(landing.stream())
     except StreamingQueryException:
         if not interrupted.stopped_as_planned:
             raise
-    deliver(staged.where(F.col("seq") > middle), landing, "staged_records")
-    restarted = DrainJob(spark, interrupted.output.path)
-    return restarted.run(read_stream(spark, landing, "staged_records"))
+    landing.land_missing(staged.where(F.col("seq") > middle))
+    return DrainJob(spark, interrupted.output.path).run(landing.stream())
 
 
 def run_stream_answers(
@@ -106,7 +109,7 @@ def run_stream_answers(
 ) -> DataFrame:
     """Append staged answers to the warehouse as they arrive, and return the answers table."""
     job = DrainJob(spark, output_dir, [ANSWER])
-    job.run(read_stream(spark, data_dir, "staged_records"), continuous=continuous)
+    job.follow(data_dir, "staged_records", continuous=continuous)
     return job.warehouse.answers.read().select("seq", *TABLES["answers"].names)
 
 
@@ -116,7 +119,7 @@ def run_stream_questions(
     """Upsert staged questions into a copy of ``questions`` as they arrive, and return it."""
     job = DrainJob(spark, output_dir, [QUESTION])
     job.warehouse.create_questions(read_table(spark, data_dir, "questions"))
-    job.run(read_stream(spark, data_dir, "staged_records"), continuous=continuous)
+    job.follow(data_dir, "staged_records", continuous=continuous)
     questions = job.warehouse.questions.read()
     return questions.selectExpr(*TABLES["questions"].names, "seq AS source_seq")
 
@@ -125,12 +128,11 @@ def run_stream_drain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Load staged answers and questions as they arrive, and count the stored rows per poll."""
-    stream = read_stream(spark, data_dir, "staged_records")
-    return DrainJob(spark, output_dir).run(stream, continuous=continuous)
+    return DrainJob(spark, output_dir).follow(data_dir, "staged_records", continuous=continuous)
 
 
 def run_stream_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse a failure and restart of the streaming drain in a new output folder."""
+    """Rehearse a failure and restart of the streaming drain."""
     return restart_drill(read_table(spark, data_dir, "staged_records"), output_dir)

@@ -1,25 +1,61 @@
-"""Reading back the part of a job's stored history that a batch touches."""
+"""What a stream must remember, laid out so that a batch reads back only the part it touches."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.plans.joins import lookup
+from quizmill.sources.store import OutputFolder
 
-MAX_PUSHED_VALUES = 1000
+MAX_PUSHED_VALUES = 2000
 
+_ROWS_PER_PAGE = 256
+# Of a longer IN list, Parquet uses only the lowest and the highest value to skip pages.
+_VALUES_PER_LIST = 10
 
-def touched_by(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the stored table ``history`` whose non-null ``keys`` occur in ``batch``.
 
-    If the batch has few values of the first key, they are also handed to the Parquet scan, which
-    then skips the files without them. A larger batch scans the whole history once.
+def _any_of(conditions: Sequence[str]) -> str:
+    """The conditions joined by OR as a balanced tree, which stays shallow."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})"
+
+
+class History:
+    """An append-only table whose files are sorted by a hash of ``key`` and cut into small pages.
+
+    Parquet indexes the range of every page, so looking up a key reads about one page of each part.
     """
-    if not history.inputFiles():
-        return history
-    touched = batch.select(*keys)
-    values = touched.select(keys[0]).distinct().take(MAX_PUSHED_VALUES + 1)
-    if len(values) <= MAX_PUSHED_VALUES:
-        history = history.where(F.col(keys[0]).isin([value for (value,) in values]))
-    return lookup(history, touched.distinct(), keys, "left_semi")
+
+    def __init__(self, output: OutputFolder, name: str, columns: str, key: Sequence[str]):
+        self._key = key
+        self._key_hash = F.xxhash64(*key).alias("key_hash")
+        self.table = replace(
+            output.table(name, f"{columns}, key_hash bigint"),
+            sorted_by="key_hash",
+            write_options={"parquet.page.row.count.limit": str(_ROWS_PER_PAGE)},
+        )
+        self.columns = self.table.schema.names[:-1]
+
+    def append(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Add the rows of a batch and return them as stored."""
+        return self.table.append(rows.select("*", self._key_hash), load_id).drop("key_hash")
+
+    def touched_by(self, batch: DataFrame, without: str | None = None) -> DataFrame:
+        """The stored rows whose key occurs in ``batch``, leaving out the load ``without``.
+
+        A batch with more than ``MAX_PUSHED_VALUES`` keys scans the whole history once instead.
+        """
+        rows = self.table.read(without)
+        if not rows.inputFiles():
+            return rows.drop("key_hash")
+        touched = batch.select(*self._key).distinct()
+        found = touched.select(self._key_hash).take(MAX_PUSHED_VALUES + 1)
+        if len(found) <= MAX_PUSHED_VALUES:
+            lists = batched((str(row.key_hash) for row in found), _VALUES_PER_LIST)
+            rows = rows.where(_any_of([f"key_hash IN ({', '.join(some)})" for some in lists]))
+        return lookup(rows.drop("key_hash"), touched, self._key, "left_semi")

@@ -28,12 +28,11 @@ def join_questions(answers: DataFrame, questions: DataFrame, how: str) -> DataFr
     return salted.join(copies.hint("merge"), ["question_id", "salt"], how).drop("salt")
 
 
-def first_occurrences(stream: DataFrame, identity: list[str] | None = None) -> DataFrame:
+def first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once over all batches and restarts.
 
     A streaming ``dropDuplicates`` shuffles every copy of a row to one task. Copies are therefore
-    first dropped within each Arrow batch, where they are read. If some ``identity`` columns
-    determine the others, only they are kept in the state.
+    first dropped within each Arrow batch, where they are read.
     """
 
     def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,4 +40,4 @@ def first_occurrences(stream: DataFrame, identity: list[str] | None = None) -> D
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(identity)
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates()

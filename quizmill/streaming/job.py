@@ -4,7 +4,6 @@ No job sets a watermark. Answers can arrive weeks late or with a wrong clock and
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quizmill.session import scoped_settings
 from quizmill.sources.store import OutputFolder, StoredTable
+from quizmill.sources.tables import read_stream
 
 POLL_INTERVAL = "5 seconds"
 
@@ -42,10 +42,6 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = OutputFolder(spark, output_dir)
 
-    def open_table(self, name: str, columns: str, key: Sequence[str] = ()) -> StoredTable:
-        """A table of this job that stays quick to read however many batches are written to it."""
-        return self.output.table(name, columns, key, keep_compact=True)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose output arrives in :meth:`store`."""
         return stream
@@ -77,6 +73,11 @@ class StreamJob(ABC):
         self.start(stream, continuous=continuous).awaitTermination()
         return self.result()
 
+    def follow(self, data_dir: str, table: str, *, continuous: bool = False) -> DataFrame:
+        """:meth:`run` the job on the files of an input table."""
+        stream = read_stream(self.spark, data_dir, table, continuous=continuous)
+        return self.run(stream, continuous=continuous)
+
 
 class AggregatingJob(StreamJob):
     """A job that aggregates in Spark's state store and upserts the changed groups into a table."""
@@ -88,14 +89,17 @@ class AggregatingJob(StreamJob):
     @property
     def table(self) -> StoredTable:
         """The table of the groups that :meth:`prepare` emits."""
-        return self.open_table(self.name, self.columns, self.key)
+        return self.output.table(self.name, self.columns, self.key)
 
-    def store(self, batch: DataFrame, load_id: str) -> None:
+    def upsert_groups(self, batch: DataFrame, load_id: str) -> DataFrame:
+        """Store the groups that a batch changed, and return them as stored."""
         if self.table.has_load(load_id):
             # The rows are stored already, but the state only advances if the batch is computed.
             batch.count()
-        else:
-            self.table.append(batch, load_id)
+        return self.table.append(batch, load_id)
+
+    def store(self, batch: DataFrame, load_id: str) -> None:
+        self.upsert_groups(batch, load_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

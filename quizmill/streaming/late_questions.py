@@ -7,8 +7,8 @@ from quizmill.operators.staging import decode_answers, decode_questions, loadabl
 from quizmill.plans.concurrent import run_concurrently
 from quizmill.plans.joins import first_per_key, lookup
 from quizmill.schemas import QUESTION
-from quizmill.sources.tables import read_stream, read_table
-from quizmill.streaming.history import touched_by
+from quizmill.sources.tables import read_table
+from quizmill.streaming.history import History
 from quizmill.streaming.job import StreamJob
 
 
@@ -24,13 +24,11 @@ class LateQuestionGrader(StreamJob):
     def __init__(self, questions: DataFrame, output_dir: str | None = None):
         super().__init__(questions.sparkSession, output_dir)
         self._known = questions.select("question_id")
-        self._answers = self.open_table(
-            "early_answers", "seq bigint, question_id bigint, alternativa_escolhida string"
-        )
-        self._arrivals = self.open_table(
-            "late_questions", "question_id bigint, question_seq bigint, alternativa_correta string"
-        )
-        self._grades = self.open_table(
+        answer = "seq bigint, question_id bigint, alternativa_escolhida string"
+        arrival = "question_id bigint, question_seq bigint, alternativa_correta string"
+        self._answers = History(self.output, "early_answers", answer, QUESTION.key)
+        self._arrivals = History(self.output, "late_questions", arrival, QUESTION.key)
+        self._grades = self.output.table(
             self.name, "seq bigint, question_seq bigint, is_correct boolean", key=["seq"]
         )
 
@@ -38,7 +36,6 @@ class LateQuestionGrader(StreamJob):
         return lookup(loadable(decoded), self._known, QUESTION.key, "left_anti")
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        earlier_answers = self._answers.read(without=load_id)
         versions = self._unknown(decode_questions(batch)).withColumnRenamed("seq", "question_seq")
         new_answers, new_arrivals = run_concurrently(
             self.spark,
@@ -46,14 +43,15 @@ class LateQuestionGrader(StreamJob):
             lambda: self._arrivals.append(_earliest(versions), load_id),
         )
 
-        earliest = _earliest(self._arrivals.read())
+        touched = new_answers.select(*QUESTION.key).union(new_arrivals.select(*QUESTION.key))
+        earliest = _earliest(self._arrivals.touched_by(touched))
         changed = earliest.join(new_arrivals.select("question_seq"), "question_seq", "left_semi")
-        to_regrade = touched_by(earlier_answers, changed, QUESTION.key)
+        to_regrade = self._answers.touched_by(changed, without=load_id)
         graded = lookup(new_answers.unionByName(to_regrade), earliest, QUESTION.key, "inner")
         self._grades.append(graded.withColumn("is_correct", earns_mark()), load_id)
 
     def result(self) -> DataFrame:
-        answers = self._answers.read().join(self._grades.read(), "seq", "left")
+        answers = self._answers.table.read().join(self._grades.read(), "seq", "left")
         status = "IF(question_seq IS NULL, 'waiting', 'graded') AS status"
         return answers.selectExpr("seq", "question_id", status, "question_seq", "is_correct")
 
@@ -68,4 +66,4 @@ def run_stream_grade_late_questions(
 ) -> DataFrame:
     """Mark answers to questions that the warehouse lacks, as soon as the question is staged."""
     job = LateQuestionGrader(read_table(spark, data_dir, "questions"), output_dir)
-    return job.run(read_stream(spark, data_dir, "staged_records"), continuous=continuous)
+    return job.follow(data_dir, "staged_records", continuous=continuous)

@@ -1,14 +1,13 @@
 """Live counts over the stream of answers. A batch updates only the groups that it touches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quizmill.analytics.subjects import leaderboard_order
 from quizmill.functions.times import start_of_hour
 from quizmill.operators.grading import matches_key
-from quizmill.plans.numbering import number_rows
 from quizmill.schemas import OPTIONS
-from quizmill.sources.tables import read_stream, read_table
+from quizmill.sources.tables import read_table
 from quizmill.streaming.hot_keys import first_occurrences, join_questions
 from quizmill.streaming.job import AggregatingJob
 
@@ -37,7 +36,11 @@ class VoteTally(AggregatingJob):
 
 
 class Leaderboard(AggregatingJob):
-    """Count every student's answers and solved questions, and publish the best ``size``."""
+    """Count every student's answers and solved questions, and publish the best ``size``.
+
+    ``solved`` never falls. So only the students who have solved as much as the last one on the
+    board, and those whom a batch changes, can be on the next board. No others are read.
+    """
 
     name = "student_totals"
     columns = "usuario string, solved bigint, total_respostas bigint"
@@ -47,6 +50,7 @@ class Leaderboard(AggregatingJob):
         super().__init__(questions.sparkSession, output_dir)
         self._keys = questions.select("question_id", "alternativa_correta")
         self._size = size
+        self._contenders = self.output.table("contenders", self.columns)
         self._board = self.output.table("leaderboard", f"{self.columns}, place int")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -60,9 +64,16 @@ class Leaderboard(AggregatingJob):
         )
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        super().store(batch, load_id)
-        best = self.table.read().where("solved > 0").orderBy(*leaderboard_order()).limit(self._size)
-        self._board.replace(number_rows(best, leaderboard_order(), "place"), load_id)
+        changed = self.upsert_groups(batch, load_id).where("solved > 0")
+        unchanged = self._contenders.read().join(changed, "usuario", "left_anti")
+        students = unchanged.unionByName(changed)
+        leaders = students.orderBy(F.desc("solved")).limit(self._size)
+        bar = leaders.agg(F.min("solved")).scalar()
+        contenders = self._contenders.replace(students.where(F.col("solved") >= bar), load_id)
+
+        best = contenders.orderBy(*leaderboard_order()).limit(self._size)
+        place = F.row_number().over(Window.orderBy(*leaderboard_order()))
+        self._board.replace(best.withColumn("place", place), load_id)
 
     def result(self) -> DataFrame:
         return self._board.read()
@@ -105,8 +116,7 @@ def run_stream_vote_tally(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Keep a live count of the votes for each option of each question."""
-    stream = read_stream(spark, data_dir, "answers")
-    return VoteTally(spark, output_dir).run(stream, continuous=continuous)
+    return VoteTally(spark, output_dir).follow(data_dir, "answers", continuous=continuous)
 
 
 def run_stream_leaderboard(
@@ -119,7 +129,7 @@ def run_stream_leaderboard(
 ) -> DataFrame:
     """Keep a live list of the students who solved the most questions."""
     job = Leaderboard(read_table(spark, data_dir, "questions"), output_dir, size)
-    return job.run(read_stream(spark, data_dir, "answers"), continuous=continuous)
+    return job.follow(data_dir, "answers", continuous=continuous)
 
 
 def run_stream_hourly_activity(
@@ -127,4 +137,4 @@ def run_stream_hourly_activity(
 ) -> DataFrame:
     """Keep hourly activity per subject, correcting past hours when late answers arrive."""
     job = HourlyActivity(read_table(spark, data_dir, "questions"), output_dir)
-    return job.run(read_stream(spark, data_dir, "answers"), continuous=continuous)
+    return job.follow(data_dir, "answers", continuous=continuous)

@@ -8,8 +8,7 @@ from quizmill.plans.concurrent import run_concurrently
 from quizmill.plans.joins import first_per_key
 from quizmill.plans.scratch import cached
 from quizmill.schemas import ANSWER, ANSWER_KEY
-from quizmill.sources.tables import read_stream
-from quizmill.streaming.history import touched_by
+from quizmill.streaming.history import History
 from quizmill.streaming.job import StreamJob
 
 
@@ -26,15 +25,16 @@ class AnswerDeduplication(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         element = "seq bigint, pos int, usuario string, question_id bigint, nro_tentativa int"
-        self._firsts = self.open_table("first_in_poll", f"{element}, poll_no int, datahora string")
-        self._outcomes = self.open_table(self.name, f"{element}, status string", key=ELEMENT_KEY)
+        self._firsts = History(
+            self.output, "first_in_poll", f"{element}, poll_no int, datahora string", ANSWER_KEY
+        )
+        self._outcomes = self.output.table(self.name, f"{element}, status string", key=ELEMENT_KEY)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        earlier = self._firsts.read(without=load_id)
         with cached(parse_uploads(batch, ANSWER)) as parsed:
-            elements = accepted_elements(parsed).select(*earlier.columns)
+            elements = accepted_elements(parsed).select(*self._firsts.columns)
             firsts = first_per_key(elements, [*ANSWER_KEY, "poll_no"], ELEMENT_KEY)
-            rivals = touched_by(earlier, elements, ANSWER_KEY)
+            rivals = self._firsts.touched_by(elements, without=load_id)
             outcomes = answer_outcomes_per_poll(elements.unionByName(rivals))
             run_concurrently(
                 self.spark,
@@ -50,5 +50,5 @@ def run_stream_dedup_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Reject an uploaded answer while an earlier copy of it is still waiting in staging."""
-    stream = read_stream(spark, data_dir, "answer_posts")
-    return AnswerDeduplication(spark, output_dir).run(stream, continuous=continuous)
+    job = AnswerDeduplication(spark, output_dir)
+    return job.follow(data_dir, "answer_posts", continuous=continuous)

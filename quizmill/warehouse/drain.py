@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quizmill.operators.staging import decode_answers, decode_questions, held, loadable, triage
 from quizmill.plans.concurrent import run_concurrently
-from quizmill.schemas import ANSWER_FIELDS
+from quizmill.schemas import ANSWER, ANSWER_FIELDS, QUESTION
 from quizmill.sources.store import StoredTable
 from quizmill.sources.tables import read_table
 from quizmill.warehouse.tables import Warehouse
@@ -111,7 +111,7 @@ def run_drain_answers(
 ) -> DataFrame:
     """Append the staged answers to the warehouse, which starts as a copy of ``answers``."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.create_answers(read_table(spark, data_dir, "answers"))
+    warehouse.start_from(data_dir, [ANSWER])
     drain_answers(read_table(spark, data_dir, "staged_records"), warehouse, load_time)
     return warehouse.read_answers()
 
@@ -125,7 +125,7 @@ def run_drain_questions(
 ) -> DataFrame:
     """Upsert the staged questions into the warehouse, which starts as a copy of ``questions``."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.create_questions(read_table(spark, data_dir, "questions"))
+    warehouse.start_from(data_dir, [QUESTION])
     drain_questions(read_table(spark, data_dir, "staged_records"), warehouse, load_time)
     return warehouse.read_questions()
 
@@ -144,5 +144,6 @@ def run_retry_quarantined(
 ) -> DataFrame:
     """Bring the quarantine up to date, then load the records in it that can be repaired."""
     warehouse = Warehouse(spark, output_dir)
+    warehouse.start_from(data_dir, [ANSWER])
     quarantine_records(read_table(spark, data_dir, "staged_records"), warehouse)
     return retry_quarantined(warehouse)

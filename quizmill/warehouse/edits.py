@@ -4,14 +4,16 @@ A job that changes a table works on the warehouse in its output folder, which st
 the input table. The input is never changed.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quizmill.operators.keyed import delete_records, get_records, insert_records, update_records
 from quizmill.plans.concurrent import run_concurrently
 from quizmill.plans.joins import lookup
 from quizmill.schemas import ANSWER, QUESTION, QUESTION_ATTRIBUTES, RecordKind
-from quizmill.sources.store import OutputFolder
 from quizmill.sources.tables import read_table
 from quizmill.warehouse.tables import Warehouse, stamp_rows, without_origin
 
@@ -53,10 +55,18 @@ def run_insert_questions(
 def run_insert_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the answers of the create calls whose key is new, so that no attempt is loaded twice."""
-    answers = read_table(spark, data_dir, "answers")
-    created, outcomes = insert_records(answers, ANSWER, _read_calls(spark, data_dir, ANSWER))
-    OutputFolder(spark, output_dir).save("created_answers", created)
+    """Save the answers of the create calls whose key is new, so that no attempt is loaded twice.
+
+    They are added to ``created_answers``. A key is new if neither that table, nor ``answers``, nor
+    the warehouse in the output folder has it.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    schema = StructType([StructField("seq", LongType()), *ANSWER.schema])
+    accepted = warehouse.folder.table("created_answers", schema)
+    tables = read_table(spark, data_dir, "answers"), warehouse.answers.read(), accepted.read()
+    taken = reduce(DataFrame.union, (table.select(*ANSWER.key) for table in tables))
+    created, outcomes = insert_records(taken, ANSWER, _read_calls(spark, data_dir, ANSWER))
+    accepted.append(created)
     return outcomes
 
 

@@ -1,20 +1,20 @@
-"""From raw uploads to saved reports in one run."""
+"""From raw uploads to the warehouse, and on to saved reports, in one run."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.operators.staging import encode_records
-from quizmill.operators.submission import ELEMENT_KEY, stage_answers_per_poll
+from quizmill.operators.staging import decode_questions, encode_records
+from quizmill.operators.submission import ELEMENT_KEY, stage_answers_per_poll, stage_uploads
 from quizmill.operators.uploads import accepted_elements, list_faults, parse_uploads
 from quizmill.plans.concurrent import run_concurrently
-from quizmill.plans.joins import first_per_key
+from quizmill.plans.joins import first_per_key, lookup
 from quizmill.plans.scratch import materialize
 from quizmill.reports.export import export_reports
 from quizmill.schemas import ANSWER, QUESTION, RecordKind
-from quizmill.sources.tables import read_table
-from quizmill.warehouse.drain import drain_answers
+from quizmill.sources.json_files import read_posts
+from quizmill.warehouse.drain import DEFAULT_LOAD_TIME, drain_answers, drain_questions, not_yet_in
 from quizmill.warehouse.tables import Warehouse
 
 
@@ -49,16 +49,93 @@ def load_answer_posts(
     drain_answers(staged, warehouse, load_time, order=["poll_no", *ELEMENT_KEY])
 
 
+def _question_statuses(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Whether a staged question is new shows only before its drain, so that is kept in a table."""
+    table = warehouse.folder.table(
+        "question_statuses", "seq bigint, question_id bigint, status string"
+    )
+    known = warehouse.questions.read().selectExpr("question_id", "'overwritten' AS status")
+    pending = not_yet_in(table, decode_questions(staged), staged)
+    table.append(pending.join(known, "question_id", "left").fillna("inserted", ["status"]))
+    return table.read()
+
+
+def submit_and_drain(
+    question_posts: DataFrame,
+    answer_posts: DataFrame,
+    warehouse: Warehouse,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Stage uploads in the folder of the warehouse, drain them, and tell where each record went.
+
+    A question is ``inserted`` or ``overwritten``, and an answer ``appended`` or ``held``. ``seq``
+    and ``pos`` name its element, and the other columns are read from the warehouse.
+    """
+    questions = stage_uploads(question_posts, QUESTION, warehouse.folder).staged
+    answers = stage_uploads(answer_posts, ANSWER, warehouse.folder).staged
+    statuses = _question_statuses(questions, warehouse)
+    drain_answers(answers, warehouse, load_time)
+    drain_questions(questions, warehouse, load_time)
+
+    stored_questions = lookup(statuses, warehouse.read_questions().drop("id"), QUESTION.key)
+    stored_answers = warehouse.answers.read().withColumn("status", F.lit("appended"))
+    stored = stored_questions.unionByName(stored_answers, allowMissingColumns=True)
+    return questions.union(answers).join(stored, "seq", "left").selectExpr(
+        "record_key",
+        "request_seq AS seq",
+        "pos",
+        "coalesce(status, 'held') AS status",
+        "id AS answer_id",
+        "alternativa_escolhida",
+        "datahora",
+        "question_text",
+        "alternativa_correta",
+        "criado_em",
+    )
+
+
+def run_submit_and_drain(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+    question_files: str | None = None,
+    answer_files: str | None = None,
+    first_seq: int | None = None,
+) -> DataFrame:
+    """Stage the uploads and drain them into a copy of the warehouse; tell where each record went.
+
+    JSON array files can stand in for either table of uploads, as requests from ``first_seq`` on.
+    """
+    question_posts = read_posts(spark, data_dir, QUESTION, question_files, first_seq)
+    answer_posts = read_posts(spark, data_dir, ANSWER, answer_files, first_seq)
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.start_from(data_dir)
+    return submit_and_drain(question_posts, answer_posts, warehouse, load_time)
+
+
 def run_posts_to_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    question_files: str | None = None,
+    answer_files: str | None = None,
+    first_seq: int | None = None,
 ) -> DataFrame:
-    """Load all uploads into a warehouse, save the seven reports and return the final ranking."""
+    """Load all uploads into a warehouse, save the seven reports and return the final ranking.
+
+    JSON array files can stand in for either table of uploads, as requests from ``first_seq`` on.
+    """
+    question_posts = read_posts(spark, data_dir, QUESTION, question_files, first_seq)
+    answer_posts = read_posts(spark, data_dir, ANSWER, answer_files, first_seq)
     warehouse = Warehouse(spark, output_dir)
     warehouse.create_tables()
     run_concurrently(
         spark,
-        lambda: load_question_posts(read_table(spark, data_dir, "question_posts"), warehouse),
-        lambda: load_answer_posts(read_table(spark, data_dir, "answer_posts"), warehouse),
+        lambda: load_question_posts(question_posts, warehouse),
+        lambda: load_answer_posts(answer_posts, warehouse),
     )
     reports = export_reports(
         warehouse.read_questions(), warehouse.read_answers(), f"{warehouse.folder.path}/reports"

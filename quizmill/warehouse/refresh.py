@@ -42,7 +42,7 @@ class AccuracyTotals:
         answers that this load contributed, and repeating a load gives the same report again.
         """
         size, fingerprint = staged.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("seq")))).first()
-        load_id = f"{size}-{fingerprint}"
+        load_id = f"{size}_{fingerprint}"
         new_votes, _ = run_concurrently(
             staged.sparkSession,
             lambda: self._count_answers(staged, load_id),

@@ -1,6 +1,6 @@
 """What the warehouse jobs return, stated in DuckDB SQL."""
 
-from quizmill.functions.sql import CORRECT, OPTIONS, count_where, path_key
+from quizmill.functions.sql import CORRECT, OPTIONS, count_where, parse_answer_time, path_key
 from quizmill.operators.sql import (
     ANSWER_OUTCOMES_PER_POLL,
     ATTRIBUTES,
@@ -10,6 +10,7 @@ from quizmill.operators.sql import (
     FIELDS,
     KEY,
     accepted_elements,
+    created_elements,
     decoded_answers,
     valid_payload,
 )
@@ -77,6 +78,25 @@ WITH questions AS (
 SELECT * FROM ({STUDENT_FINAL_RANK}) ORDER BY rank_final
 """
 
+SUBMIT_AND_DRAIN = f"""
+WITH sent AS (
+    SELECT * REPLACE ({parse_answer_time("datahora")} AS datahora),
+        'answer:' || {_ANSWER_PATH} AS record_key
+    FROM ({created_elements(ANSWER)})
+)
+SELECT record_key, seq, pos, 'appended' AS status,
+    (SELECT coalesce(max(id), 0) FROM answers) + row_number() OVER (ORDER BY seq, pos) AS answer_id,
+    alternativa_escolhida, datahora, NULL AS question_text, NULL AS alternativa_correta,
+    {_LOAD_TIME} AS criado_em
+FROM sent WHERE datahora IS NOT NULL
+UNION ALL BY NAME SELECT record_key, seq, pos, 'held' AS status FROM sent WHERE datahora IS NULL
+UNION ALL BY NAME
+SELECT 'question:' || question_id AS record_key, seq, pos,
+    IF(id IS NULL, 'inserted', 'overwritten') AS status, e.question_text, e.alternativa_correta,
+    IF(id IS NULL, {_LOAD_TIME}, criado_em) AS criado_em
+FROM ({created_elements(QUESTION)}) e LEFT JOIN questions USING (question_id)
+"""
+
 JDBC_WAREHOUSE = f"""
 SELECT question_id, question_text, count(a.id) AS total_respostas,
     {count_where(CORRECT)} AS acertos, count(DISTINCT usuario) AS students,

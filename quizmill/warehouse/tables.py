@@ -12,7 +12,7 @@ from quizmill.plans.joins import latest_per_key
 from quizmill.plans.numbering import number_rows
 from quizmill.schemas import ANSWER, QUESTION, TABLES, RecordKind
 from quizmill.sources.store import OutputFolder, StoredTable
-from quizmill.sources.tables import read_table
+from quizmill.sources.tables import has_table, read_table
 
 # Where in the feed a row came from. Both are null for rows that came another way.
 _ORIGIN = [StructField("seq", LongType()), StructField("poll_no", IntegerType())]
@@ -46,7 +46,7 @@ class Warehouse:
         self.spark = spark
         self.folder = OutputFolder(spark, path)
         self.answers = self.folder.table("answers", _ANSWERS)
-        self.questions = self.folder.table("questions", _QUESTIONS, QUESTION.key, keep_compact=True)
+        self.questions = self.folder.table("questions", _QUESTIONS, QUESTION.key)
         self.quarantine = self.folder.table("quarantine", _QUARANTINE)
         self.drained_records = self.folder.table("drained_records", "seq bigint")
 
@@ -67,6 +67,13 @@ class Warehouse:
         """Create the answers table as a copy of an existing one, unless it exists."""
         self.answers.create(without_origin(answers))
 
+    def start_from(self, data_dir: str, kinds: Collection[RecordKind] = (QUESTION, ANSWER)) -> None:
+        """Copy those tables of ``kinds`` that ``data_dir`` has and the warehouse lacks."""
+        for kind in kinds:
+            if has_table(self.spark, data_dir, kind.table):
+                existing = read_table(self.spark, data_dir, kind.table)
+                self.table_of(kind).create(without_origin(existing))
+
     def read_questions(self) -> DataFrame:
         """The questions without their origin in the feed."""
         return self.questions.read().select(*TABLES["questions"].names)
@@ -105,9 +112,13 @@ class Warehouse:
             self.answers.append(stamped, load_id)
 
     def upsert_questions(
-        self, edits: DataFrame, load_time: datetime | None = None, load_id: str | None = None
+        self,
+        edits: DataFrame,
+        load_time: datetime | None = None,
+        load_id: str | None = None,
+        version: str = "seq",
     ) -> None:
-        """Apply the edit with the highest ``seq`` to each question, unless a later one is stored.
+        """Apply each question's highest ``version`` of ``edits``, unless a later ``seq`` is stored.
 
         A known question keeps its ``id`` and ``criado_em``; a new one is stamped. Only the changed
         rows are written.
@@ -118,9 +129,9 @@ class Warehouse:
             "question_id", "id AS old_id", "criado_em AS old_time", "seq AS old_seq"
         )
         changes = (
-            latest_per_key(edits, QUESTION.key)
+            latest_per_key(edits, QUESTION.key, version)
             .join(current, "question_id", "left")
-            .where("old_seq IS NULL OR seq > old_seq")
+            .where("old_seq IS NULL OR seq IS NULL OR seq > old_seq")
         )
         last_id = current.agg(F.max("old_id")).first()[0] or 0
         # Nulls sort first, so the new questions take the ids right after the last one.

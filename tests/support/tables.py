@@ -84,6 +84,14 @@ def assert_matches_sql(
     assert_same_rows(rows(result, *names), expected, ordered=ordered)
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query that was planned without adaptive execution, and count what its scans read."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     result.collect()

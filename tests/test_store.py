@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from quizmill.sources.files import Folder
 from quizmill.sources.store import OutputFolder
 from tests.support.tables import rows
 
@@ -51,9 +54,9 @@ def test_later_rows_supersede_earlier_ones_with_the_same_key(spark, folder):
     assert len(table.unused_folders()) == 3
 
 
-def test_a_compact_table_can_still_tell_its_latest_load_apart(spark, folder, monkeypatch):
+def test_a_merged_table_can_still_tell_its_latest_load_apart(spark, folder, monkeypatch):
     monkeypatch.setattr("quizmill.sources.store.MAX_APPENDS", 1)
-    table = folder.table("t", SCHEMA, keep_compact=True)
+    table = folder.table("t", SCHEMA)
     for load in "abcdd":
         table.append(values(spark, (load, 1)), load)
     assert len(list(table.read_writes())) == 2
@@ -71,13 +74,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
     assert rows(table.read()) == [("a", 2)]
 
 
-def test_files_without_a_marker_are_not_part_of_the_table(spark, folder, monkeypatch):
+def test_files_without_a_manifest_are_not_part_of_the_table(spark, folder, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     table = folder.table("t", SCHEMA)
     table.create()
-    monkeypatch.setattr("quizmill.sources.store.create_empty_file", stop)
+    monkeypatch.setattr(Folder, "create_text", stop)
     with pytest.raises(InterruptedError):
         table.append(values(spark, ("a", 1)))
     assert rows(table.read()) == []
@@ -87,3 +90,31 @@ def test_files_without_a_marker_are_not_part_of_the_table(spark, folder, monkeyp
 def test_a_load_id_cannot_escape_its_folder(spark, folder):
     with pytest.raises(ValueError, match="load id"):
         folder.table("t", SCHEMA).append(values(spark, ("a", 1)), "../elsewhere")
+
+
+def test_small_parts_are_merged_and_a_large_one_is_left_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr("quizmill.sources.store.MAX_APPENDS", 3)
+    table = folder.table("t", SCHEMA, key=["key"])
+    table.create(spark.range(20_000).selectExpr("string(id) AS key", "-1 AS value"))
+    large_part = set(table.read().inputFiles())
+    for batch in range(8):
+        table.append(values(spark, (str(batch % 3), batch)), f"poll-{batch}")
+        assert len(list(table.read_writes())) <= 4
+    assert large_part < set(table.read().inputFiles()) and table.read().count() == 20_000
+    assert sorted(rows(table.read().where("value >= 0"))) == [("0", 6), ("1", 7), ("2", 5)]
+    assert table.has_load("poll-2") and not table.has_load("poll-8")
+
+
+def test_a_write_after_a_day_of_polls_lists_nothing_and_probes_little(spark, folder, monkeypatch):
+    table = folder.table("t", SCHEMA)
+    table.append(values(spark, ("a", 1)), "poll-17279")
+    first = Path(table.path, "_commits", "00000000.json")
+    for number in range(1, 17_280):
+        first.with_name(f"{number:08d}.json").hardlink_to(first)
+
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda self, name: probes.append(name) or has(self, name))
+    monkeypatch.delattr(Folder, "names")
+    table.append(values(spark, ("b", 2)), "poll-17280")
+    assert len(probes) < 40 and first.with_name("00017280.json").stat().st_size < 300
+    assert sorted(rows(table.read())) == [("a", 1), ("b", 2)]

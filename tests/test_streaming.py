@@ -1,6 +1,7 @@
 """Results must not depend on arrival order, batch boundaries, failures or restarts."""
 
 import random
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,16 +9,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quizmill.session import scoped_settings
 from quizmill.sources import store
+from quizmill.sources.files import Folder
 from quizmill.sources.tables import read_stream, read_table
 from quizmill.streaming import history, hot_keys, sql
 from quizmill.streaming.attempts import AnswerBursts, AttemptProgress
-from quizmill.streaming.changes import ChangeHistory, KeyChangeList, LatestKeyValues
-from quizmill.streaming.drain import DrainJob, run_stream_answers, run_stream_questions
+from quizmill.streaming.changes import (
+    ChangeHistory,
+    KeyChangeList,
+    LatestKeyValues,
+    run_change_history,
+)
+from quizmill.streaming.drain import (
+    DrainJob,
+    run_stream_answers,
+    run_stream_questions,
+    run_stream_resume,
+)
 from quizmill.streaming.late_questions import LateQuestionGrader
 from quizmill.streaming.tallies import HourlyActivity, Leaderboard, VoteTally
 from quizmill.streaming.uploads import AnswerDeduplication
-from tests.support.tables import arrow_table, assert_matches_sql, final_plan, read_records, rows
+from tests.support.tables import arrow_table, assert_matches_sql, read_records, rows, rows_scanned
 
 NEEDS_QUESTIONS = (Leaderboard, HourlyActivity, LateQuestionGrader)
 
@@ -39,14 +52,14 @@ class Feed:
 
 def run_and_fail(job, feed: Feed, monkeypatch) -> None:
     """Run a job so that it stops just after the first write of its next batch is complete."""
-    mark = store.create_empty_file
+    mark = Folder.create_text
 
-    def mark_and_stop(spark, path):
-        mark(spark, path)
+    def mark_and_stop(*arguments):
+        mark(*arguments)
         raise InterruptedError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(store, "create_empty_file", mark_and_stop)
+        patch.setattr(Folder, "create_text", mark_and_stop)
         job.run(feed.stream)
 
 
@@ -146,13 +159,70 @@ def test_a_continuous_job_picks_up_new_files_and_applies_a_transform(spark, awkw
     assert rows(job.result(), "record_value") == [("hidden",)] * events
 
 
-@pytest.mark.parametrize(("limit", "is_pushed"), [(3, True), (2, False)])
-def test_a_small_batch_narrows_the_scan_of_the_history(spark, monkeypatch, limit, is_pushed):
+@pytest.mark.parametrize(("limit", "is_pushed"), [(21, True), (20, False)])
+def test_a_small_batch_reads_a_small_share_of_the_history(spark, monkeypatch, limit, is_pushed):
     monkeypatch.setattr(history, "MAX_PUSHED_VALUES", limit)
-    stored = store.OutputFolder(spark).save("history", spark.range(100))
-    touched = history.touched_by(stored, spark.range(98, 101), ["id"])
-    assert sorted(rows(touched)) == [(98,), (99,)]
-    assert ("In(id" in final_plan(touched)) is is_pushed
+    monkeypatch.setattr(store, "MAX_APPENDS", 1)
+    remembered = history.History(store.OutputFolder(spark), "seen", "id bigint", ["id"])
+    batch = spark.range(0, 100_001, 5000)
+    for load in range(3):
+        remembered.append(spark.range(100_000, numPartitions=1), f"poll-{load}")
+        with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            touched = remembered.touched_by(batch)
+            assert (rows_scanned(touched) < 0.1 * 100_000 * (load + 1)) is is_pushed
+        assert sorted(rows(touched)) == sorted(rows(batch)[:20] * (load + 1))
+    assert len(list(remembered.table.read_writes())) == 2
+
+
+def test_the_leaderboard_follows_newcomers_without_reading_all_students(spark, awkward_dir):
+    job = Leaderboard(read_table(spark, awkward_dir, "questions"), size=2)
+
+    def after(batch, *totals):
+        job.store(spark.createDataFrame(list(totals), job.columns), f"poll-{batch}")
+        contenders = job.output.table("contenders", job.columns).read()
+        board = [row.usuario for row in job.result().orderBy("place").collect()]
+        return board, contenders.count()
+
+    at_first = [("ana", 5, 5), ("bia", 3, 3), ("caio", 3, 4), ("davi", 1, 1)]
+    assert after(0, *at_first) == (["ana", "bia"], 3)
+    assert after(1, ("bia", 3, 9)) == (["ana", "caio"], 3)
+    assert after(2, ("davi", 6, 6)) == (["davi", "ana"], 2)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(run_change_history, sql.CHANGE_HISTORY), (run_stream_resume, sql.STORED_ROWS_PER_POLL)],
+    ids=["change_history", "stream_resume"],
+)
+def test_a_job_in_phases_continues_after_a_stop_at_every_write(
+    spark, awkward_dir, tmp_path, monkeypatch, job, statement
+):
+    mark, stops = Folder.create_text, []
+
+    def mark_and_stop(*arguments):
+        stops.append(mark(*arguments))
+        raise InterruptedError("made-up failure")
+
+    monkeypatch.setattr(Folder, "create_text", mark_and_stop)
+    result = None
+    while result is None and len(stops) < 20:
+        before = len(stops)
+        with suppress(InterruptedError, StreamingQueryException):
+            result = job(spark, awkward_dir, str(tmp_path))
+        assert result is not None or len(stops) > before
+    assert len(stops) >= 5
+    assert_matches_sql(result, awkward_dir, statement, ignore=["criado_em"])
+
+
+def test_a_stream_refuses_an_input_that_it_could_not_see(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run_stream_answers(spark, str(tmp_path))
+    assert read_stream(spark, str(tmp_path), "answers", continuous=True).isStreaming
+    store.OutputFolder(spark, str(tmp_path)).save(
+        "answers", read_table(spark, awkward_dir, "answers")
+    )
+    with pytest.raises(ValueError, match="stored table"):
+        read_stream(spark, str(tmp_path), "answers", continuous=True)
 
 
 def test_questions_too_large_to_broadcast_are_joined_with_a_salt(spark, awkward_dir, monkeypatch):

@@ -1,4 +1,7 @@
 import json
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from quizmill.operators.staging import decode_answers, decode_questions, loadable, scan_keyspace
 from quizmill.operators.submission import answer_outcomes_per_poll, submit
@@ -13,7 +16,7 @@ from quizmill.sources.json_files import read_json_uploads
 from quizmill.sources.store import OutputFolder
 from quizmill.sources.tables import read_table
 from tests.support.records import MORNING, post, sent_answer, sent_question
-from tests.support.tables import final_plan, frame, rows
+from tests.support.tables import assert_same_rows, final_plan, frame, rows
 
 
 def parse(spark, bodies):
@@ -56,6 +59,40 @@ def test_integers_may_be_whole_numbers_or_strings_of_digits(spark):
     assert faults == [("question_id", "bad_value")] * len(refused)
 
 
+def test_numbers_are_judged_by_their_text_and_never_rounded(spark):
+    numbers = ["9007199254740993e0", "1234567890123456789e0", "9.223372036854775807e18", "1e-400"]
+    numbers += [
+        "1.00000000000000000001e0", "-9.223372036854775809e18", "1200e-2", "0e400", "-0.0e1"
+    ]
+    numbers += ["7." + "0" * 2000, "7." + "0" * 50 + "1", "1" + "0" * 45 + "e-40"]
+    whole = [
+        (seq, int(value))
+        for seq, value in enumerate(map(Decimal, numbers))
+        if value == int(value) and -(2**63) <= value < 2**63
+    ]
+    beyond_decimal = ["0e" + "9" * 30, "1e" + "9" * 30]
+    parsed = parse(spark, map(with_question_id, numbers + beyond_decimal))
+    assert sorted(rows(valid_elements(parsed), "seq", "question_id")) == [*whole, (len(numbers), 0)]
+    assert set(rows(list_faults(parsed), "field_name", "problem")) == {("question_id", "bad_value")}
+
+
+def test_large_texts_names_and_nestings_do_not_spoil_a_body(spark):
+    good, huge = sent_answer("ana", 1, 1), "x" * 21_000_000
+    nested = json.dumps([{**good, "extra": "deep"}]).replace('"deep"', "[" * 1500 + "]" * 1500)
+    bodies = [
+        [{**good, "extra": huge}], [{**good, "usuario": huge}], [{**good, huge[:60_000]: 1}], nested
+    ]
+    loaded = valid_elements(parse(spark, bodies)).selectExpr("seq", "length(usuario)")
+    assert sorted(rows(loaded)) == [(0, 3), (1, len(huge)), (2, 3), (3, 3)]
+
+
+def test_both_parsers_agree_on_ordinary_bodies(spark, awkward_dir, monkeypatch):
+    posts = read_table(spark, awkward_dir, "answer_posts")
+    by_spark = rows(parse_uploads(posts, ANSWER))
+    monkeypatch.setattr("quizmill.operators.uploads.has_rounded_number", lambda *_: F.lit(True))
+    assert_same_rows(rows(parse_uploads(posts, ANSWER)), by_spark)
+
+
 def test_faults_name_the_element_and_the_field(spark):
     good = sent_answer("ana", 1, 1)
     renamed = {name.replace("usuario", "Usuario"): value for name, value in good.items()}
@@ -89,7 +126,7 @@ def test_submit_writes_staged_records_refusals_and_replies(spark, tmp_path):
         (40, [], []),
     ]
     assert rows(saved("refused_question_posts")) == [(10, 2, "", "not_object")]
-    decoded = loadable(decode_questions(saved("staged_questions"))).select(*QUESTION.fields)
+    decoded = loadable(decode_questions(saved("staged_records.parquet"))).select(*QUESTION.fields)
     assert [row.asDict() for row in sorted(decoded.collect())] == [
         sent_question(1),
         sent_question(2, "b"),
@@ -102,7 +139,7 @@ def test_a_staged_answer_decodes_to_what_was_sent(spark, tmp_path):
     answer = sent_answer(" a:b ", -7, 0, choice="")
     posts = frame(spark, "answer_posts", [post(1, [answer])])
     submit(posts, ANSWER, OutputFolder(spark, str(tmp_path)))
-    decoded = decode_answers(spark.read.parquet(str(tmp_path / "staged_answers"))).first()
+    decoded = decode_answers(read_table(spark, str(tmp_path), "staged_records")).first()
     assert decoded.record_key == "answer: a:b :-7:0"
     assert {name: decoded[name] for name in answer} == {**answer, "datahora": MORNING}
 
