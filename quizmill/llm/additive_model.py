@@ -68,23 +68,40 @@ def _empty_term(columns: tuple[int, ...], borders: list[np.ndarray]) -> Term:
     return Term(columns, own, np.zeros([len(values) + 1 for values in own]))
 
 
+def _middle_of_best(gains: np.ndarray) -> int:
+    """Cuts through empty bins tie. The middle one leaves a margin to both classes."""
+    tied = np.flatnonzero(gains == gains.max())
+    return tied[len(tied) // 2]
+
+
 def _tree(gradient: np.ndarray, hessian: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of a greedy tree over a grid of sums, as a value for each cell."""
-    step = gradient.sum() / (hessian.sum() + _LEAF_PENALTY)
-    best_gain, best_cut = gradient.sum() * step + 1e-9, None
-    for axis in range(gradient.ndim if depth else 0):
-        others = tuple(other for other in range(gradient.ndim) if other != axis)
-        g, h = gradient.sum(others).cumsum(), hessian.sum(others).cumsum()
-        gains = g**2 / (h + _LEAF_PENALTY) + (g[-1] - g) ** 2 / (h[-1] - h + _LEAF_PENALTY)
-        if gains.max() > best_gain:
-            # Cuts through empty bins tie. The middle one leaves a margin to both classes.
-            tied = np.flatnonzero(gains == gains.max())
-            best_gain, best_cut = gains.max(), (tied[len(tied) // 2] + 1, axis)
-    if best_cut is None:
-        return np.full(gradient.shape, step)
-    place, axis = best_cut
-    halves = zip(np.split(gradient, [place], axis), np.split(hessian, [place], axis))
-    return np.concatenate([_tree(g, h, depth - 1) for g, h in halves], axis)
+    """The Newton step of a greedy tree over the sums in one feature's bins, for each bin."""
+    g, h = gradient.cumsum(), hessian.cumsum()
+    gains = g**2 / (h + _LEAF_PENALTY) + (g[-1] - g) ** 2 / (h[-1] - h + _LEAF_PENALTY)
+    if not depth or gains.max() <= gains[-1]:
+        return np.full(len(gradient), g[-1] / (h[-1] + _LEAF_PENALTY))
+    cut = [_middle_of_best(gains) + 1]
+    halves = zip(np.split(gradient, cut), np.split(hessian, cut))
+    return np.concatenate([_tree(*half, depth - 1) for half in halves])
+
+
+def _quadrant_sums(grid: np.ndarray) -> np.ndarray:
+    """For a cut after every row and column, the sums of the two by two quadrants."""
+    low_low = grid.cumsum(axis=0).cumsum(axis=1)
+    low_high, high_low = low_low[:, -1:] - low_low, low_low[-1:] - low_low
+    return np.array([[low_low, low_high], [high_low, high_low[:, -1:] - high_low]])
+
+
+def _pair_tree(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """The Newton step of the best tree with one cut on each feature.
+
+    Both cuts are chosen together, because in a pure interaction neither helps by itself.
+    """
+    sums = _quadrant_sums(gradient)
+    steps = sums / (_quadrant_sums(hessian) + _LEAF_PENALTY)
+    row, column = np.unravel_index(_middle_of_best((sums * steps).sum(axis=(0, 1))), gradient.shape)
+    rows, columns = np.indices(gradient.shape)
+    return steps[1 * (rows > row), 1 * (columns > column), row, column]
 
 
 def _fit_tree(term: Term, cells: np.ndarray, labels: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -92,6 +109,8 @@ def _fit_tree(term: Term, cells: np.ndarray, labels: np.ndarray, chance: np.ndar
         np.bincount(cells, weights, term.table.size).reshape(term.table.shape)
         for weights in (labels - chance, chance * (1 - chance))
     )
+    if len(term.columns) == 2:
+        return _pair_tree(gradient, hessian)
     return _tree(gradient, hessian, _TREE_DEPTH)
 
 
