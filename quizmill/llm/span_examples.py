@@ -16,6 +16,7 @@ _FORMATS = {
         "email": (
             "*****@*****.com", "**ü**.##@****#.******.de", "é****@ñ****.es", "****@****.**.uk",
             "***** [at] ***** [dot] org", "****(at)******.net", "***.**** at ***** dot com",
+            "*ø@**.no", "** at ** dot io",
         ),
         "ip": (
             "2001:db8:%%%%:%%%%:%%%%:%%%:%%%%:%%%%", "2a0#:%%%%:%%::%%%", "fe80::%%%%:%%%%:%%%%",
@@ -36,7 +37,10 @@ _FORMATS = {
         ),
     },
     "never": {
-        "email": ("***** at *******.com", "*****@#.#.#", "****@****", "##@#.##", "**** @ ##.##"),
+        "email": (
+            "***** at *******.com", "** at ***.org", "*****@#.#.#", "****@****", "******@*********",
+            "********@********-**##", "##@#.##", "**** @ ##.##",
+        ),
         "ip": ("1#:##:##", "::", "%%%::%%%", "#:#:#", "9##.3##.#.7##", "##:##:##:##"),
         "phone": (
             "20##-0#-1#", "1#.0#.19##", "0#-1#-20##", "19##-20##", "##.##", "###.##", "## ###",
