@@ -159,7 +159,7 @@ class OrderedGroups:
         self._cuts = F.sort_array(F.from_json(as_json, ArrayType(positions.schema[0].dataType)))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per named scan.
+        """Add one column per named scan. The summaries of any hot groups are computed at once.
 
         The result may also hold a helper column, which lets another scan of it reuse the shuffle.
         """

@@ -14,6 +14,11 @@ class Folder:
         self._path = self._as_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The path with its file system spelled out, for readers that lack Spark's default one."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._file_system.exists(self._as_path(self._path, name))
@@ -40,4 +45,4 @@ class Folder:
         with closing(self._file_system.create(draft)) as stream:
             stream.write(text.encode())
         if self.has(name) or not self._file_system.rename(draft, self._as_path(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+            raise FileExistsError(f"{self.address}/{name}")

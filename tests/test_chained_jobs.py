@@ -191,7 +191,7 @@ def test_a_stuck_record_can_be_sent_again_and_a_stop_loads_it_once(
     commit = Folder.create_text
 
     def stop_before_the_quarantine_is_replaced(folder, name, text):
-        if "resolved-" in text and "/quarantine/" in str(folder._path):
+        if "resolved-" in text and "/quarantine/" in folder.address:
             raise InterruptedError
         commit(folder, name, text)
 

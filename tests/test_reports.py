@@ -139,6 +139,11 @@ def test_a_report_reads_only_the_answer_columns_it_needs(spark, sample_dir):
     assert "usuario" not in plan
 
 
+def test_vote_shares_scan_the_answers_once(spark, sample_dir):
+    plan = final_plan(on_questions.run_vote_distribution(spark, sample_dir))
+    assert plan.count("ReadSchema: struct<question_id:bigint,alternativa_escolhida:string>") == 1
+
+
 def test_csv_keeps_any_text_and_the_row_order_and_replaces_an_earlier_export(spark, tmp_path):
     numbered = list(enumerate([*TEXTS, "\r", "\n", " ", "nul\x00byte", None]))
     report = spark.createDataFrame(numbered, "n int, text string").orderBy("n")
