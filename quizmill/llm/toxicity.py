@@ -6,12 +6,12 @@ few abusive ones. Here each dictionary keeps the segments that are *typical* of
 common there than in the other class, beyond chance.
 
 Every text is cut into short, overlapping windows, and each window is compressed with both
-dictionaries. The saving from which a window counts as toxic, and the curve that turns the number of
-such windows into a probability, are calibrated on labelled texts.
+dictionaries. Three things are calibrated on the labels: how much more common a segment must be, the
+saving from which a window counts as toxic, and the curve from such windows to a probability.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -34,7 +34,7 @@ MAX_TRAINING_ROWS = 20_000
 MIN_SCORE = 0.7
 
 _SEGMENT_BYTES = 6
-_MIN_CONTRAST = 8
+_CONTRASTS = (4, 8, 16)
 _DICTIONARY_BYTES = 1 << 15
 _NOT_UTF8 = b"\xff"
 
@@ -146,14 +146,17 @@ def _count_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"segment": keys // 2, "toxic": toxic, "ordinary": counts - toxic})
 
 
-def train_dictionaries(sample: DataFrame) -> Dictionaries:
-    """Fill a dictionary for each ``label`` with the most typical segments of its ``text``."""
+def train_dictionaries(sample: DataFrame, contrasts: Sequence[float]) -> list[Dictionaries]:
+    """Fill a dictionary for each ``label`` with the most typical segments of its ``text``.
+
+    There is one pair for each of ``contrasts``: how many times commoner a typical segment must be.
+    """
     counted = sample.mapInArrow(_count_segments, "segment bigint, toxic bigint, ordinary bigint")
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "ordinary")]
     segments = materialize(counted.groupBy("segment").agg(*sums))
     totals = segments.agg(*sums, F.count_if(F.col("toxic") > 0).alias("tested")).first()
 
-    def dictionary(own: str, other: str) -> bytes:
+    def dictionary(own: str, other: str, contrast: float) -> bytes:
         share = (totals[own] + 1) / (totals[own] + totals[other] + 2)
         here, there = F.col(own), F.col(other)
 
@@ -163,7 +166,7 @@ def train_dictionaries(sample: DataFrame) -> Dictionaries:
         # A log-likelihood ratio. Among n segments, chance alone seldom takes one above log n.
         evidence = surprise(here, share) + surprise(there, 1 - share)
         typical = (
-            segments.where(here / share > _MIN_CONTRAST * there / (1 - share))
+            segments.where(here / share > contrast * there / (1 - share))
             .where(evidence >= math.log(totals.tested + 1))
             .orderBy(evidence.desc(), "segment")
             .limit(_DICTIONARY_BYTES // (_SEGMENT_BYTES + 1))
@@ -172,7 +175,10 @@ def train_dictionaries(sample: DataFrame) -> Dictionaries:
         # Zstandard does not index the last bytes of a dictionary.
         return content.rjust(_DICTIONARY_BYTES, _NOT_UTF8) + _NOT_UTF8 * 16
 
-    return Dictionaries(dictionary("toxic", "ordinary"), dictionary("ordinary", "toxic"))
+    return [
+        Dictionaries(dictionary("toxic", "ordinary", times), dictionary("ordinary", "toxic", times))
+        for times in contrasts
+    ]
 
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
@@ -186,20 +192,25 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndar
     return np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)).sum(), weights
 
 
-def _calibrate(dictionaries: Dictionaries, sample: DataFrame) -> ToxicityModel:
+def _calibrate(candidates: Sequence[Dictionaries], sample: DataFrame) -> ToxicityModel:
+    """The dictionaries, saving and curve that together explain the labels best."""
+
     @F.arrow_udf("array<bigint>")
     def savings_of(texts: pa.Array) -> pa.Array:
-        return as_lists(dictionaries.savings(texts))
+        return as_lists(np.hstack([dictionaries.savings(texts) for dictionaries in candidates]))
 
     measured = sample.select("doc_id", "label", savings_of("text").alias("savings")).toArrow()
     measured = measured.sort_by("doc_id")
-    savings = measured["savings"].combine_chunks().flatten().to_numpy().reshape(-1, _SAVING_LEVELS)
+    savings = measured["savings"].combine_chunks().flatten().to_numpy()
+    savings = savings.reshape(-1, len(candidates), _SAVING_LEVELS)
+    labels = measured["label"].to_numpy()
     curves = {
-        level: _fit_curve(_evidence(savings, level), measured["label"].to_numpy())
+        (dictionaries, level): _fit_curve(_evidence(savings[:, number], level), labels)
+        for number, dictionaries in enumerate(candidates)
         for level in range(1, _SAVING_LEVELS)
     }
-    best = min(curves, key=lambda level: curves[level][0])
-    return ToxicityModel(dictionaries, best, curves[best][1])
+    best = min(curves, key=lambda choice: curves[choice][0])
+    return ToxicityModel(*best, curves[best][1])
 
 
 def fit_toxicity_model(
@@ -220,7 +231,7 @@ def fit_toxicity_model(
     sample = labelled_sample(docs, labels, "toxic", max_training_rows)
     families = sample.withColumn("family", family_of("text"))
     sample = materialize(first_per_key(families, ["family", "label"], ["doc_id"]).drop("family"))
-    return _calibrate(train_dictionaries(sample), sample)
+    return _calibrate(train_dictionaries(sample, _CONTRASTS), sample)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
