@@ -218,10 +218,13 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    answer_column: str | None = None,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id leaks no item."""
-    return without_ids(docs, find_leaks(docs, benchmark, rules))
+    return without_ids(docs, find_leaks(docs, benchmark, rules, answer_column))
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from quizmill.llm.record_files import Record, RecordFile, write_record_file
 from quizmill.llm.words import in_chunks
 from quizmill.plans.ordered import OrderedGroups, sum_before
 from quizmill.plans.scratch import new_folder
+from quizmill.sources.files import Folder
 
 END_ID = 2
 MAX_FILE_BYTES = 256 << 20
@@ -59,13 +60,14 @@ def write_token_files(
     Returns:
         The manifest: ``(name, records, tokens)`` for each file; no rows for an empty corpus.
     """
+    output_dir = Folder(docs.sparkSession, output_dir).address
     definition = Path(vocabulary_file or default_vocabulary()).read_text(encoding="utf-8")
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    encoder = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = encoder.value
-        records = _encode(batches, kept.setdefault("encoder", Encoder(kept["definition"])), end_id)
+        encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
+        records = _encode(batches, encoder, end_id)
         for number, first in enumerate(records):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.rec"
             rest = chain([first], records)
@@ -84,6 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all earlier records. ``ids`` holds little-endian 32-bit integers.
     """
+    folder = Folder(spark, folder).address
 
     def read_file(name: str, start: int) -> Iterator[pa.RecordBatch]:
         with RecordFile(f"{folder}/{name}") as file:

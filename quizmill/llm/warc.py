@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from quizmill.llm.arc import ArcReader, ArcRecord, open_archive, parse_fields, split_http
 from quizmill.llm.binary_files import create_file, spread_files, write_manifest
 from quizmill.plans.joins import lookup
-from quizmill.plans.scratch import materialize
+from quizmill.plans.scratch import materialize, new_folder
+from quizmill.sources.files import Folder
 
 MIN_REVISIT_BYTES = 100
 
@@ -172,6 +173,7 @@ def convert_arc_files(
     Returns:
         The manifest: ``(path, arc_path, records, revisits, skipped_bytes)`` for each new file.
     """
+    output_dir = Folder(arc_files.sparkSession, output_dir).address
 
     def convert(path: str, revisits: list[dict] | None) -> Iterator[dict]:
         originals = {revisit["offset"]: revisit for revisit in revisits or []}
@@ -236,3 +238,13 @@ def read_warc_files(warc_files: DataFrame) -> DataFrame:
     it. A record that is shorter than declared or fails its SHA-256 digest raises ``ValueError``.
     """
     return _map_files(_paths(warc_files), _read_records, _RECORDS)
+
+
+def run_convert_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Convert every ``.arc`` and ``.arc.gz`` file below a folder and list the new WARC files."""
+    found = spark.read.load(
+        data_dir, "binaryFile", pathGlobFilter="*.{arc,arc.gz}", recursiveFileLookup=True
+    )
+    return convert_arc_files(found, output_dir or new_folder(spark))

@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
+from quizmill import cli, llm
 from quizmill.llm.arc import ArcReader
+from quizmill.llm.binary_files import read_manifest
 from quizmill.llm.warc import convert_arc_files, read_warc_files
 from tests.llm.support import table, with_clashing_columns
 from tests.support.tables import rows
@@ -99,7 +101,7 @@ def test_a_conversion_keeps_every_payload_and_stores_repeats_once(spark, tmp_pat
 
 def test_a_changed_byte_is_noticed(spark, tmp_path):
     manifest = convert(spark, tmp_path, {"a.arc": arc(1, ("http://a/", 19990101000000, b"hello"))})
-    path = Path(manifest.first().path.removeprefix("file://"))
+    path = Path(manifest.first().path.removeprefix("file:"))
     path.write_bytes(gzip.decompress(path.read_bytes()).replace(b"hello", b"jello"))
     with pytest.raises(PythonException, match="is damaged"):
         read_warc_files(manifest).collect()
@@ -109,3 +111,13 @@ def test_no_files_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
     assert read_warc_files(convert(spark, tmp_path, {})).isEmpty()
     with pytest.raises(AnalysisException, match="already exists"):
         convert(spark, tmp_path, {})
+
+
+def test_the_command_line_converts_the_archives_below_a_folder(spark, tmp_path):
+    (tmp_path / "in" / "old crawl").mkdir(parents=True)
+    (tmp_path / "in" / "old crawl" / "a.arc").write_bytes(arc(2, ("dns:a", 19990101000000, b"")))
+    (tmp_path / "in" / "notes.txt").write_text("no archive")
+    output = str(tmp_path / "out")
+    cli.main(["convert_archives", str(tmp_path / "in"), "--output-dir", output], [llm])
+    records = read_warc_files(read_manifest(spark, output))
+    assert rows(records, "record_type") == [("warcinfo",), ("response",)]
