@@ -50,6 +50,19 @@ def test_sliced_scans_equal_plain_windows(skewed, as_if_large):
     assert sorted(actual) == sorted(rows(expected))
 
 
+def test_slice_summaries_are_broadcast_only_if_they_are_small(spark, skewed, as_if_large):
+    def plan(length):
+        texts = skewed.withColumn("text", F.expr(f"randstr({length}, 1)"))
+        groups = OrderedGroups(skewed, ["key"], ["id"])
+        return final_plan(
+            groups.scan(texts, before=previous(F.col("text"))).select(F.hash("before"))
+        )
+
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert "BroadcastHashJoin" in plan(1)
+        assert "BroadcastHashJoin" not in plan(4000)
+
+
 def test_a_single_group_is_scanned_by_many_tasks(spark, as_if_large):
     one_group = spark.range(12_000).withColumn("key", F.expr("id DIV 100000"))
     with scoped_settings(spark, KEEP_PARTITIONS):
