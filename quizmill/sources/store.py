@@ -199,7 +199,7 @@ class StoredTable:
         if load_id is not None:
             series, number = _series_and_number(load_id)
             loads[series] = number, names
-        text = json.dumps({"parts": parts, "loads": loads})
+        text = json.dumps({"schema": self.schema.simpleString(), "parts": parts, "loads": loads})
         self._commits().create_text(_manifest_name(manifest.commits), text)
         return names
 
