@@ -20,5 +20,9 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def side_table(rows: DataFrame) -> DataFrame:
-    """Store ``rows``, whose columns have a fixed width, and :func:`broadcast_if_small`."""
-    return broadcast_if_small(materialize(rows))
+    """Store ``rows``, whose columns have a fixed width, and :func:`broadcast_if_small`.
+
+    Shuffles are as wide as the text needs, which is far too many files for so narrow a table.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return broadcast_if_small(materialize(rows.coalesce(cores)))
