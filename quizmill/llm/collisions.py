@@ -13,6 +13,8 @@ import numpy as np
 
 # Half the width of a window, in standard deviations of a pair that is just close enough.
 _WINDOW_DEVIATIONS = 1.5
+_FEWEST_NEIGHBOURS = 8
+_ROUNDING_MARGIN = 1e-9
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -21,6 +23,12 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """The rows in double precision and of length 1."""
+    vectors = rescaled(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def directions(dimensions: int, count: int, purpose: int) -> np.ndarray:
     """Gaussian directions that are the same in every task, and independent for each ``purpose``."""
     return np.random.default_rng([purpose, dimensions]).standard_normal((dimensions, count))
@@ -68,6 +76,23 @@ class CollisionSearch:
         together = (1 - math.acos(self.min_cosine) / math.pi) ** signs
         return math.ceil(math.log((1 - self.recall) / 2) / math.log(1 - together)), signs
 
+    @property
+    def core_cosine(self) -> float:
+        """The cosine of half the linking angle. Vectors this close to a pivot all link."""
+        return math.sqrt((1 + self.min_cosine) / 2) + _ROUNDING_MARGIN
+
+    def find_pivots(self, sample: np.ndarray) -> np.ndarray:
+        """The mean direction of each crowd of neighbours in a sample, the largest first."""
+        sample = unit_length(sample)
+        is_near = sample @ sample.T >= self.min_cosine
+        is_free = np.ones(len(sample), bool)
+        means = [sample[:0]]
+        for neighbours in is_near[np.argsort(-is_near.sum(axis=1), kind="stable")]:
+            if (neighbours & is_free).sum() >= _FEWEST_NEIGHBOURS:
+                means.append(sample[neighbours & is_free].mean(axis=0))
+                is_free &= ~neighbours
+        return unit_length(np.vstack(means))
+
     def count_collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each pair of unit vectors, in how many projections the other is in the window."""
         lines = directions(queries.shape[1], self.projections, purpose=0)

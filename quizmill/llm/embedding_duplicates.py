@@ -3,8 +3,14 @@
 Equal vectors collapse first. The rest are dealt into cells, and a crowded cell is cut into blocks
 whose pairs, the *tiles*, are searched by different tasks. A tile returns one row per linked vector,
 with its number of links and the smallest id they lead to, so pairs never leave a task.
+
+A huge group of almost equal vectors would still need quadratically many tiles. A sample reveals
+such groups, and all vectors close enough to a group's middle form a *core*. They provably link to
+each other, so they are only counted, and searched only against vectors outside their core.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,52 +18,98 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.llm.arrays import as_lists
-from quizmill.llm.collisions import CollisionSearch, directions, rescaled
+from quizmill.llm.collisions import CollisionSearch, directions, rescaled, unit_length
 from quizmill.llm.corpus import read_corpus
 from quizmill.llm.groups import merge_links, smallest_reachable
 from quizmill.plans.joins import lookup
 from quizmill.plans.scratch import materialize
 
 _TILE = ["deal", "cell", "low_block", "high_block"]
+_PIVOT_SAMPLE_ROWS = 2000
 
 
 def _as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
+def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, which vectors have it and their matrix."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        yield lengths == length, _as_matrix(vectors.filter(lengths == length))
+
+
 def _cells(deals: int, signs: int) -> Column:
     """A vector's cell in each deal. Vectors of different lengths never share one."""
 
     @F.arrow_udf("array<bigint>")
     def cells_of(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
         cells = np.zeros((len(vectors), deals), np.int64)
-        for length in np.unique(lengths).tolist():
-            matrix = rescaled(_as_matrix(vectors.filter(lengths == length)))
-            sides = matrix @ directions(length, deals * signs, purpose=1) > 0
-            numbers = sides.reshape(len(matrix), deals, signs) @ (1 << np.arange(signs))
-            cells[lengths == length] = (length << signs) + numbers
+        for chosen, matrix in _by_length(vectors):
+            count, length = matrix.shape
+            sides = rescaled(matrix) @ directions(length, deals * signs, purpose=1) > 0
+            numbers = sides.reshape(count, deals, signs) @ (1 << np.arange(signs))
+            cells[chosen] = (length << signs) + numbers
         return as_lists(cells)
 
     return cells_of("embedding")
 
 
+def _core(sample: DataFrame, search: CollisionSearch) -> Column:
+    """The number of a vector's core, if any. The sample only decides what work is saved."""
+    sampled = _by_length(sample.select("embedding").limit(_PIVOT_SAMPLE_ROWS).toArrow()[0])
+    pivots = {matrix.shape[1]: search.find_pivots(matrix) for _, matrix in sampled}
+
+    @F.arrow_udf("bigint")
+    def core_of(vectors: pa.Array) -> pa.Array:
+        cores = np.full(len(vectors), -1)
+        for chosen, matrix in _by_length(vectors):
+            length = matrix.shape[1]
+            if len(pivots.get(length, ())):
+                inside = unit_length(matrix) @ pivots[length].T >= search.core_cosine
+                numbers = length * _PIVOT_SAMPLE_ROWS + inside.argmax(axis=1)
+                cores[chosen] = np.where(inside.any(axis=1), numbers, -1)
+        return pa.array(cores, mask=cores < 0)
+
+    return core_of("embedding")
+
+
+def _links_within_cores(nodes: DataFrame) -> DataFrame:
+    members = nodes.select("node", "copies", "core").dropna()
+    cores = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    return lookup(members, cores, ["core"]).selectExpr("node", "root", "size - copies AS links")
+
+
 def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once for every tile that its block is part of."""
+    """Each vector once for every tile that its block is part of.
+
+    The largest core of a crowded cell has blocks of its own, which are not paired with each other.
+    """
     entries = nodes.select("*", F.posexplode("cells").alias("deal", "cell"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    core_size = F.coalesce(largest["count"], F.lit(0))
     crowded = (
-        entries.groupBy("deal", "cell")
-        .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-        .where("blocks > 1")
+        entries.groupBy("deal", "cell", "core")
+        .count()
+        .groupBy("deal", "cell")
+        .agg(
+            largest["core"].alias("main_core"),
+            F.ceil(core_size / block_size).alias("core_blocks"),
+            F.ceil((F.sum("count") - core_size) / block_size).alias("other_blocks"),
+            F.sum("count").alias("size"),
+        )
+        .where(F.col("size") > block_size)
     )
+    block = """IF(core = main_core, other_blocks + pmod(xxhash64(node), core_blocks),
+        pmod(xxhash64(node), other_blocks))"""
+    partners = "sequence(0, other_blocks + IF(core = main_core, 0, core_blocks) - 1)"
     return (
         lookup(entries, materialize(crowded), ["deal", "cell"])
-        .fillna(1, "blocks")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .fillna({"core_blocks": 0, "other_blocks": 1})
+        .where("other_blocks > 0")
+        .selectExpr(*entries.columns, f"{block} AS block", f"explode({partners}) AS partner")
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
-        .drop("blocks", "partner")
     )
 
 
@@ -67,7 +119,9 @@ def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     vectors, cells = _as_matrix(tile["embedding"]), _as_matrix(tile["cells"])
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
+    cores = tile["core"].fill_null(-1).to_numpy()
     wanted = (nodes[left, None] < nodes[right]) | (low != high)
+    wanted &= (cores[left, None] != cores[right]) | (cores[right] < 0)
     rows, columns = np.nonzero(search.close_pairs(vectors[left], vectors[right], wanted))
     left, right = left[rows], right[columns]
     # A pair belongs to the first deal that brings it together, so it is counted once.
@@ -113,23 +167,24 @@ def embedding_groups(
     copies. Other columns are ignored.
     """
     vectors = _fingerprinted(embeddings)
-    deals, signs = search.layout(embeddings.count())
+    usable, total = vectors.where("fingerprint IS NOT NULL"), embeddings.count()
+    sample = usable.sample(_PIVOT_SAMPLE_ROWS / max(total, _PIVOT_SAMPLE_ROWS), seed=0)
     nodes = materialize(
-        vectors.where("fingerprint IS NOT NULL")
-        .groupBy("fingerprint")
+        usable.groupBy("fingerprint")
         .agg(
             F.min("vec_id").alias("node"),
             F.count("*").alias("copies"),
             F.first("embedding").alias("embedding"),
         )
-        .withColumn("cells", _cells(deals, signs))
+        .withColumns({"cells": _cells(*search.layout(total)), "core": _core(sample, search)})
     )
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, search)
 
     tiles = _tiles(nodes.drop("fingerprint"), 2 * search.cell_size).groupBy(*_TILE)
-    found = materialize(tiles.applyInArrow(search_tile, "node bigint, root bigint, links bigint"))
+    searched = tiles.applyInArrow(search_tile, "node bigint, root bigint, links bigint")
+    found = materialize(searched.union(_links_within_cores(nodes)))
     components = smallest_reachable(found.where("node != root").select("node", "root"))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
 

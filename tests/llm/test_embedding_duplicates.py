@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from quizmill.llm import embedding_duplicates
 from quizmill.llm.collisions import CollisionSearch
 from quizmill.llm.embedding_duplicates import embedding_groups
 from tests.llm.support import table, with_clashing_columns
@@ -34,8 +35,9 @@ def test_links_and_groups_equal_those_of_all_pairs_even_in_a_crowded_cell(spark,
         chain.append(turned(chance, chain[-1], 0.96))
     crowd = turned(chance, np.tile(lonely[1], (200, 1)), 0.975)
     just_outside = turned(chance, lonely[2:50], 0.9499)
-    vectors = np.vstack([lonely, *chain, crowd, crowd[:30], 7 * crowd[:5], just_outside])
-    vectors = chance.permutation(vectors)
+    tight = turned(chance, np.repeat([lonely[1], crowd[0]], 90, axis=0), 0.998)
+    copies = [crowd[:30], 7 * crowd[:5], tight[:9]]
+    vectors = chance.permutation(np.vstack([lonely, *chain, crowd, tight, *copies, just_outside]))
 
     linked = unit(vectors) @ unit(vectors).T >= 0.95
     component = np.arange(len(vectors))
@@ -53,6 +55,23 @@ def test_pairs_just_inside_the_threshold_reach_the_promised_recall(spark):
     assert max(links) == 1 and np.mean(links) >= 0.997
 
 
+def test_a_third_of_all_vectors_in_one_tight_group_needs_no_extra_tiles(spark, monkeypatch):
+    chance, sizes, make_tiles = np.random.default_rng(3), [], embedding_duplicates._tiles
+
+    def counting(*arguments):
+        tiles = make_tiles(*arguments)
+        sizes.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_duplicates, "_tiles", counting)
+    lonely = unit(chance.standard_normal((8000, 64)))
+    vectors = np.vstack([lonely, turned(chance, np.tile(lonely[0], (4000, 1)), 0.995)])
+    search = CollisionSearch(recall=0.9, cell_size=128)
+    groups = groups_of(spark, vectors, search)
+    assert {row[1:] for row in groups[8000:]} == {(4000, 0, False)}
+    assert sizes[0] < 1.5 * search.layout(len(vectors))[0] * len(vectors)
+
+
 def test_unrelated_vectors_hardly_ever_pass_the_count():
     search, vectors = CollisionSearch(), unit(np.random.default_rng(2).standard_normal((1256, 64)))
     counts = search.count_collisions(vectors[:1000], vectors[1000:])
