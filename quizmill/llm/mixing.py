@@ -3,13 +3,14 @@
 A source whose target exceeds its size is first taken whole, as many times as fit. The rest of its
 target is a weighted sample without replacement (Efraimidis and Spirakis, IPL 2006): each document
 draws an exponential key divided by its quality, and the lowest keys are taken until their words add
-up to what is missing.
+up to what is missing. That sum runs over narrow bands of keys first, so that only the documents of
+one band per source have to be sorted.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quizmill.llm.corpus import read_corpus
@@ -20,7 +21,8 @@ from quizmill.plans.scratch import materialize
 MAX_EPOCHS = 3
 WEIGHT_CYCLE = (1, 2, 3)
 
-_LEAST_QUALITY = 1e-3
+_QUALITY_RANGE = (1e-3, 1e100)
+_BANDS_PER_DOUBLING = 16
 
 
 def word_count(text: str = "text") -> Column:
@@ -74,6 +76,40 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
     return sources.withColumn("target", F.least("capacity", words * F.col("weight") / weight))
 
 
+def _draw(quality: Column, seed: int) -> Column:
+    """The ``key`` of a document, after its ``band`` and before the id that breaks ties."""
+    lowest, highest = map(F.lit, _QUALITY_RANGE)
+    weight = F.least(F.greatest(F.nanvl(quality.cast("double"), lowest), lowest), highest)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
+
+    def with_band(key: Column) -> Column:
+        band = F.floor(F.log2(key) * _BANDS_PER_DOUBLING)
+        return F.struct(band.alias("band"), key.alias("key"), "doc_id")
+
+    # Binding the key to a lambda variable computes the quality once, although it is read twice.
+    return F.transform(F.array(-F.log(uniform) / weight), with_band)[0]
+
+
+def _last_draws(measured: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source, the highest draw that the fractional epoch takes."""
+    banded = measured.withColumn("band", F.col("draw.band"))
+    bands = banded.groupBy("source", "band").agg(F.sum("size").alias("words"))
+    # The range of the keys bounds the number of bands, however large a source is.
+    so_far = F.sum("words").over(Window.partitionBy("source").orderBy("band"))
+    final_bands = materialize(
+        lookup(bands.withColumn("earlier", so_far - F.col("words")), targets, ["source"], "inner")
+        .withColumn("missing", F.expr("target - epochs * source_size - earlier"))
+        .where("missing > 0 AND missing <= words")
+        .select("source", "band", "missing")
+    )
+    undecided = materialize(lookup(banded, final_bands, ["source", "band"], "inner"))
+    in_order = OrderedGroups(undecided, ["source"], ["draw.key", "doc_id"])
+    summed = in_order.scan(undecided, before=sum_before(F.col("size")))
+    start_of_band = F.col("draw").withField("key", F.lit(0.0))
+    reached = F.when(F.expr("before + size / 2 < missing"), F.col("draw")).otherwise(start_of_band)
+    return summed.groupBy("source").agg(F.max(reached).alias("last_draw"))
+
+
 def _copies() -> Column:
     is_sampled = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False))
     return F.col("epochs") + is_sampled.cast("bigint")
@@ -135,10 +171,7 @@ def plan_mix(
         max_epochs: The most that a target may be, as a multiple of its source's size.
         seed: Selects another sample.
     """
-    quality = (prose_quality() if quality is None else quality).cast("double")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
-    key = -F.log(uniform) / F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LEAST_QUALITY))
-    draw = F.struct(key.alias("key"), "doc_id")
+    draw = _draw(prose_quality() if quality is None else quality, seed)
     measured = materialize(
         docs.select("doc_id", "source", word_count().alias("size"), draw.alias("draw"))
     )
@@ -147,18 +180,9 @@ def plan_mix(
     given = weights.where("weight > 0").groupBy("source").agg(F.max("weight").alias("weight"))
     sources = materialize(lookup(sizes, given, ["source"]).fillna(0, "weight"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    targets = _with_targets(sources, total_share, max_epochs).select(
-        "source", "source_size", "target", epochs.alias("epochs")
-    )
-
-    in_order = OrderedGroups(measured, ["source"], ["draw.key", "doc_id"])
-    summed = in_order.scan(measured, before=sum_before(F.col("size")))
-    last_draws = (
-        lookup(summed, targets, ["source"], "inner")
-        .where("before + size / 2 < target - epochs * source_size")
-        .groupBy("source")
-        .agg(F.max("draw").alias("last_draw"))
-    )
+    targets = _with_targets(sources, total_share, max_epochs)
+    targets = targets.select("source", "source_size", "target", epochs.alias("epochs"))
+    last_draws = _last_draws(measured, targets)
     return Mix(draw, measured, materialize(lookup(targets, last_draws, ["source"])))
 
 
