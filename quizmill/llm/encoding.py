@@ -2,6 +2,7 @@
 
 import os
 from functools import cached_property
+from itertools import batched
 from operator import itemgetter
 
 import numpy as np
@@ -13,9 +14,10 @@ from quizmill.llm.arrays import bounds_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_IDS = pa.large_list(pa.uint32())
-_MEMORY_BYTES = 96 << 20
-_WORDS_PER_CALL = 500
+_IDS = pa.list_(pa.uint32())
+_MEMORY = pa.schema({"word": pa.string(), "ids": _IDS})
+_MEMORY_BYTES = 64 << 20
+_WORDS_PER_CALL = 100
 _PROBE = " It's 12\t34 , ok!  (A\nb)\r\n\n'd -\v́e\fΟΔΟΣ 世界 of the "
 
 
@@ -37,7 +39,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._forget()
+        self._memory: list[pa.RecordBatch] = []
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -54,47 +56,43 @@ class Encoder:
             token.content.split() == [token.content] for token in added
         )
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text. A null has none."""
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = texts.cast(pa.string()).fill_null("")
         if not self._words_are_independent:
             return pa.array(map(self._encode_text, texts.to_pylist()), _IDS)
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
         ids = self._look_up(numbered.dictionary).take(numbered.indices)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
-    def _forget(self) -> None:
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], _IDS)
-
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words; those not seen before are encoded and remembered."""
-        if self._known_words.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
-            self._forget()
+        if sum(known.nbytes for known in self._memory) > _MEMORY_BYTES:
+            self._memory.clear()
         # Arrow builds a hash table of the second argument, so that must be the smaller one.
-        asked_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        self._known_words, self._known_ids = (
-            pa.concat_arrays([self._known_words, new]),
-            pa.concat_arrays([self._known_ids, self._encode_words(new)]),
-        )
-        return self._known_ids.take(places)
+        known = pa.Table.from_batches(self._memory, _MEMORY)
+        places = pc.index_in(known["word"], words)
+        found = known["ids"].filter(places.is_valid())
+        places = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), places)
+        new_words = words.take(missing)
+        new = pa.record_batch([new_words, self._encode_words(new_words)], schema=_MEMORY)
+        self._memory.append(new)
+        ids = pa.concat_arrays([*found.chunks, new["ids"]])
+        return ids.take(np.argsort(np.concatenate([places, missing])))
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Many words are encoded as one text, and the offsets of the tokens tell them apart."""
-        parts = [pa.array([], _IDS)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(" ".join(np.asarray(some)), add_special_tokens=False)
-            word_starts = bounds_of(pc.utf8_length(some).to_numpy() + 1)
-            token_ends = np.fromiter(map(itemgetter(1), encoded.offsets), np.int64)
-            bounds = np.searchsorted(token_ends, word_starts, "right")
-            parts.append(pa.LargeListArray.from_arrays(bounds, np.array(encoded.ids, np.uint32)))
-        return pa.concat_arrays(parts)
+        word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        ids, token_ends = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        calls = batched(np.asarray(words), _WORDS_PER_CALL)
+        for start, some in zip(word_starts[::_WORDS_PER_CALL], calls):
+            encoded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.uint32))
+            token_ends.append(start + np.fromiter(map(itemgetter(1), encoded.offsets), np.int64))
+        bounds = np.searchsorted(np.concatenate(token_ends), word_starts, "right")
+        return pa.ListArray.from_arrays(bounds, np.concatenate(ids))

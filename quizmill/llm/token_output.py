@@ -33,6 +33,8 @@ _BATCH_BYTES = 8 << 20
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Record]:
     for chunk in in_chunks(batches, _BATCH_BYTES):
         encoded = encoder.encode(chunk["text"])
+        # Arrow would keep the working memory of its largest step for the life of the worker.
+        pa.default_memory_pool().release_unused()
         ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_pylist()
         for doc_id, (start, end) in zip(chunk["doc_id"].to_pylist(), pairwise(bounds)):
             yield Record(doc_id, np.append(ids[start:end], np.uint32(end_id)))
