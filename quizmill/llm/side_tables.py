@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizmill.plans.scratch import materialize
+from quizmill.session import shuffle_partitions
 
 MAX_BROADCAST_VALUES = 1_000_000
 
+_NARROWING = 4
+
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Count a stored table of ids and hashes, and mark it for broadcast only if it is small.
@@ -24,5 +27,6 @@ def side_table(rows: DataFrame) -> DataFrame:
 
     Shuffles are as wide as the text needs, which is far too many files for so narrow a table.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return broadcast_if_small(materialize(rows.coalesce(cores)))
+    spark = rows.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // _NARROWING)
+    return broadcast_if_small(materialize(rows.coalesce(files)))
