@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quizmill.llm.side_tables import side_table
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SIZE = "6m"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` with all its columns."""
@@ -19,7 +22,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, in the types that task code expects; a null text is empty."""
+    """Just ``doc_id`` and ``text``, in the types that task code expects; a null text is empty.
+
+    Spark's default Arrow batch of 64 MB is held several times over, outside the heap, by each task.
+    So unless the session has chosen a size, this sets a smaller one and leaves it set.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SIZE_SETTING, settings.get(_BATCH_SIZE_SETTING, _BATCH_SIZE))
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
