@@ -29,7 +29,7 @@ from quizmill.llm.latent_space import (
     LatentSpace,
     Passages,
     cut_passages,
-    fit_latent_space,
+    fit_latent_spaces,
 )
 from quizmill.llm.words import in_chunks, ngram_hashes
 from quizmill.plans.joins import lookup
@@ -37,6 +37,8 @@ from quizmill.plans.scratch import materialize
 
 # An item's passage is no longer than a document's, so a copy lies wholly within one window.
 _ITEM_PASSAGE_WORDS = 24
+# With more passages than this for each dimension, a space would give mostly false candidates.
+_PASSAGES_PER_DIMENSION = 4
 _SCORES_PER_STEP = 1 << 22
 _CLOSING_WORDS = 4
 _FEWEST_PARAPHRASE_WORDS = 10
@@ -58,7 +60,7 @@ class LeakRules:
     """How leaks are searched for and what counts as one.
 
     Attributes:
-        rank: The dimensions of the latent space. More give fewer false candidates.
+        rank: The dimensions of a latent space. A large benchmark is spread over several spaces.
         min_cosine: The least cosine between a candidate window and an item's passage.
         min_reach: How far the window must extend along that passage; a whole copy reaches about 1.
             One rare word alone can have a high cosine, but not much reach.
@@ -76,7 +78,7 @@ class LeakRules:
     min_overlap_with_answer: float = 0.45
     quote_words: int = 13
     min_item_words: int = 5
-    block_bytes: int = 4 << 20
+    block_bytes: int = 512 << 10
 
 
 def common_subsequence_length(item: Sequence[int], text: Sequence[int]) -> int:
@@ -98,25 +100,27 @@ def _shares_run(one: np.ndarray, other: np.ndarray, length: int) -> bool:
 
 @dataclass(frozen=True)
 class _Search:
-    """A block of benchmark items, ready to be compared with documents."""
+    """A block of benchmark items, with their passages in ``groups`` and a space for each group."""
 
     rules: LeakRules
     item_ids: list[int | None]
     items: Passages
     answers: Passages
-    space: LatentSpace
+    groups: Sequence[Passages]
+    spaces: Sequence[LatentSpace]
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn ``(doc_id, text)`` into one row for each item that a document leaks."""
-        targets = self.space.project(self.items)
-        item_offsets = self.items.offsets()
+        targets = [space.project(group) for space, group in zip(self.spaces, self.groups)]
         for chunk in in_chunks(batches):
             docs = cut_passages(chunk["text"])
             doc_offsets = docs.offsets()
             hints = defaultdict(list)
-            for window, passage, cosine in self._candidates(docs, targets):
-                pair = docs.owners[window], self.items.owners[passage]
-                hints[pair].append((doc_offsets[window] - item_offsets[passage], cosine))
+            for group, space, vectors in zip(self.groups, self.spaces, targets):
+                item_offsets = group.offsets()
+                for window, passage, cosine in self._candidates(docs, space, vectors):
+                    pair = docs.owners[window], group.owners[passage]
+                    hints[pair].append((doc_offsets[window] - item_offsets[passage], cosine))
             found = []
             for (doc, item), places in hints.items():
                 shifts, cosines = zip(*places)
@@ -125,9 +129,11 @@ class _Search:
                     found.append(dict(zip(_LEAKS.names, (*ids, max(cosines), *evidence))))
             yield pa.RecordBatch.from_pylist(found, _LEAKS)
 
-    def _candidates(self, docs: Passages, targets: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    def _candidates(
+        self, docs: Passages, space: LatentSpace, targets: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
         """All close pairs of a window, named by its first passage, and a passage of an item."""
-        windows = self.space.project(docs)
+        windows = space.project(docs)
         windows[:-1] += windows[1:] * (docs.owners[:-1] == docs.owners[1:])[:, None]
         lengths = np.maximum(np.linalg.norm(targets, axis=1), 1e-6)
         rulers = (targets / lengths[:, None] ** 2).T
@@ -173,16 +179,16 @@ class _Search:
         return best
 
 
-def _search_block(texts: DataFrame, block: pa.Table, rules: LeakRules) -> DataFrame | None:
+def _prepare_search(texts: DataFrame, block: pa.Table, rules: LeakRules) -> _Search | None:
     lengths = np.diff(cut_passages(block["text"].combine_chunks()).text_bounds)
     block = block.filter(lengths >= max(rules.min_item_words, 1))
     if not len(block):
         return None
     items = cut_passages(block["text"].combine_chunks(), _ITEM_PASSAGE_WORDS, evenly=True)
     answers = cut_passages(block["answer"].combine_chunks())
-    space = fit_latent_space(texts, items, rules.rank)
-    search = _Search(rules, block["item_id"].to_pylist(), items, answers, space)
-    return materialize(texts.mapInArrow(search.leaks, from_arrow_schema(_LEAKS)))
+    groups = list(items.in_groups(_PASSAGES_PER_DIMENSION * rules.rank))
+    spaces = fit_latent_spaces(texts, groups, rules.rank)
+    return _Search(rules, block["item_id"].to_pylist(), items, answers, groups, spaces)
 
 
 def find_leaks(
@@ -212,8 +218,8 @@ def find_leaks(
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow()
         block = block.sort_by([(name, "ascending") for name in items.columns])
-        if (leaks := _search_block(texts, block, rules)) is not None:
-            found.append(leaks)
+        if search := _prepare_search(texts, block, rules):
+            found.append(materialize(texts.mapInArrow(search.leaks, from_arrow_schema(_LEAKS))))
     return reduce(DataFrame.union, found)
 
 

@@ -1,13 +1,18 @@
-"""Latent semantic analysis of a corpus and a set of query passages.
+"""Latent semantic analysis of a corpus and groups of query passages.
 
 Passages are TF-IDF vectors over the words of the queries; no other word can add to a match. The
 leading right singular vectors of the matrix of all passages come from a randomised range finder
 with a Nyström finish (Halko, Martinsson and Tropp, SIAM Review 2011). Each task multiplies its own
 passages, and only sums whose size does not depend on the corpus are collected.
+
+A space of a given rank can tell only so many queries apart. So each group of queries gets a space
+of its own, and all of them are fitted in the same passes over the corpus.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +25,6 @@ from quizmill.llm.words import in_chunks, split_at_punctuation
 
 PASSAGE_WORDS = 32
 
-# Beyond this many words, several share a column. That bounds the basis to 32 MB at rank 128.
-_MAX_COLUMNS = 1 << 16
 # Without these, a word would look common in a small corpus just because it was leaked.
 _UNSEEN_PASSAGES = 1000
 _KEPT_WEIGHT = 0.9
@@ -52,6 +55,20 @@ class Passages(NamedTuple):
         """Where each passage starts within its text."""
         return self.starts - self.text_bounds[self.owners]
 
+    def in_groups(self, max_passages: int) -> Iterator["Passages"]:
+        """Runs of about equally many passages, which keep their ``owners`` and their offsets."""
+        count = len(self.starts)
+        groups = -(-count // max_passages)
+        bounds = np.append(self.starts, len(self.hashes))
+        for first, end in pairwise(np.linspace(0, count, groups + 1, dtype=int)):
+            skipped = bounds[first]
+            yield Passages(
+                self.hashes[skipped : bounds[end]],
+                self.text_bounds - skipped,
+                self.owners[first:end],
+                self.starts[first:end] - skipped,
+            )
+
 
 def cut_passages(texts: pa.Array, size: int = PASSAGE_WORDS, *, evenly: bool = False) -> Passages:
     """Cut each text after every ``size`` words, or ``evenly`` into as many passages."""
@@ -109,13 +126,13 @@ class Vocabulary:
     def vectors(self, passages: Passages) -> SparseMatrix:
         """A TF-IDF row for each passage. A word counts once, however often a passage repeats it."""
         rows, numbers = self.occurrences(passages)
-        shape = len(passages.starts), min(len(self.words), _MAX_COLUMNS)
-        return SparseMatrix(rows, numbers % _MAX_COLUMNS, self.weights[numbers], shape)
+        shape = len(passages.starts), len(self.words)
+        return SparseMatrix(rows, numbers, self.weights[numbers], shape)
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """A ``vocabulary`` and an orthonormal ``basis`` with one row for each of its columns."""
+    """A ``vocabulary`` and an orthonormal ``basis`` with one row for each of its words."""
 
     vocabulary: Vocabulary
     basis: np.ndarray
@@ -126,19 +143,26 @@ class LatentSpace:
 
 
 def _sum_over_corpus(
-    texts: DataFrame, measure: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """Add up ``measure`` over all passages: first within each task, then piece by piece."""
+    texts: DataFrame, measures: Sequence[Callable[[Passages], np.ndarray]], sizes: Sequence[int]
+) -> tuple[list[np.ndarray], float]:
+    """The flat sum of each measure over all passages, and the number of those passages.
+
+    The sums are formed within each task first, and then piece by piece.
+    """
     schema = "piece bigint, total binary"
+    ends = np.cumsum(sizes)
 
     def as_batch(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
         totals = [values.tobytes() for values in pieces.values()]
         return pa.record_batch({"piece": list(pieces), "total": totals})
 
     def sum_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape).ravel()
+        total = np.zeros(ends[-1] + 1)
         for chunk in in_chunks(batches):
-            total += measure(cut_passages(chunk["text"])).ravel()
+            passages = cut_passages(chunk["text"])
+            for part, measure in zip(np.split(total, ends), measures):
+                part += measure(passages).ravel()
+            total[-1] += len(passages.starts)
         if total.any():
             starts = range(0, len(total), _VALUES_PER_PIECE)
             yield as_batch({start: total[start : start + _VALUES_PER_PIECE] for start in starts})
@@ -151,72 +175,103 @@ def _sum_over_corpus(
         if pieces:
             yield as_batch(pieces)
 
-    partial = texts.select("text").mapInArrow(sum_texts, schema)
-    total = np.zeros(shape).ravel()
-    for start, values in partial.repartition("piece").mapInArrow(sum_pieces, schema).collect():
+    per_task = texts.select("text").mapInArrow(sum_texts, schema)
+    total = np.zeros(ends[-1] + 1)
+    for start, values in per_task.repartition("piece").mapInArrow(sum_pieces, schema).collect():
         total[start : start + _VALUES_PER_PIECE] = np.frombuffer(values)
-    return total.reshape(shape)
-
+    return np.split(total, ends)[:-1], total[-1]
 
-def _weigh_words(texts: DataFrame, queries: Passages) -> Vocabulary:
-    """Weigh the words of the queries by their rarity among all passages of the corpus.
 
-    Each query keeps its rarest words up to nine tenths of its weight. Words that no query keeps are
-    too common to tell anything, and they are most of the corpus.
-    """
-    words = distinct(queries.hashes)
-    unweighted = Vocabulary(words, np.ones(len(words), np.float32))
+def _count_words(vocabulary: Vocabulary, passages: Passages) -> np.ndarray:
+    """In how many passages each word occurs."""
+    return np.bincount(vocabulary.occurrences(passages)[1], minlength=len(vocabulary.words))
 
-    def count(passages: Passages) -> np.ndarray:
-        found = np.bincount(unweighted.occurrences(passages)[1], minlength=len(words))
-        return np.append(found, len(passages.starts))
 
-    counts = _sum_over_corpus(texts, count, (len(words) + 1,)) + count(queries)
-    weights = np.log((counts[-1] + _UNSEEN_PASSAGES) / counts[:-1])
+def _telling_words(vocabulary: Vocabulary, queries: Passages) -> Vocabulary:
+    """Each query keeps its rarest words up to nine tenths of its weight.
 
-    rows, numbers = unweighted.occurrences(queries)
-    numbers = numbers[np.lexsort((-weights[numbers], rows))]
-    squares = weights[numbers] ** 2
+    Words that no query keeps are too common to tell anything, and they are most of the corpus.
+    """
+    rows, numbers = vocabulary.occurrences(queries)
+    numbers = numbers[np.lexsort((-vocabulary.weights[numbers], rows))]
+    squares = vocabulary.weights[numbers] ** 2
     before = np.cumsum(squares) - squares
     before -= before[np.searchsorted(rows, rows)]
     kept = distinct(numbers[before < _KEPT_WEIGHT * np.bincount(rows, squares)[rows]])
-    return replace(unweighted, words=words[kept], weights=weights[kept].astype(np.float32))
+    return Vocabulary(vocabulary.words[kept], vocabulary.weights[kept].astype(np.float32))
+
+
+def _weigh_words(texts: DataFrame, groups: Sequence[Passages]) -> Iterator[Vocabulary]:
+    """Weigh the words of each group by their rarity among all passages of the corpus."""
+    word_lists = [distinct(queries.hashes) for queries in groups]
+    counters = [partial(_count_words, Vocabulary(each, np.ones(len(each)))) for each in word_lists]
+    counts, passages = _sum_over_corpus(texts, counters, [len(each) for each in word_lists])
+    for queries, words, count, in_corpus in zip(groups, word_lists, counters, counts):
+        rarity = (passages + len(queries.starts) + _UNSEEN_PASSAGES) / (in_corpus + count(queries))
+        yield _telling_words(Vocabulary(words, np.log(rarity)), queries)
 
 
-def fit_latent_space(
-    texts: DataFrame, queries: Passages, rank: int, corpus_passes: int = 1
-) -> LatentSpace:
-    """The ``rank`` leading directions of all passages of ``texts`` and of the ``queries``.
+@dataclass(frozen=True)
+class _RangeFinder:
+    """Orthonormal ``probes`` for the leading directions of the corpus and of some ``queries``."""
+
+    vocabulary: Vocabulary
+    queries: Passages
+    probes: np.ndarray
+
+    @classmethod
+    def at_random(cls, vocabulary: Vocabulary, queries: Passages, width: int) -> "_RangeFinder":
+        """Random probes that lean towards the queries, which costs no pass over the corpus."""
+        columns = len(vocabulary.words)
+        noise = np.random.default_rng(0).standard_normal((columns, min(width, columns)), np.float32)
+        blind = cls(vocabulary, queries, noise)
+        return blind.turned_to(blind.multiply(queries) + 0.01 * noise)
+
+    def multiply(self, passages: Passages) -> np.ndarray:
+        """The Gram matrix of some passages times the probes."""
+        return self.vocabulary.vectors(passages).gram_times(self.probes)
+
+    def sketch(self, corpus_product: np.ndarray, corpus_passages: float) -> np.ndarray:
+        """The product over the corpus and the queries, of which the corpus weighs at most half."""
+        share = len(self.queries.starts) / max(corpus_passages, len(self.queries.starts))
+        return share * corpus_product.reshape(self.probes.shape) + self.multiply(self.queries)
+
+    def turned_to(self, sketch: np.ndarray) -> "_RangeFinder":
+        """The same search with probes that span ``sketch``."""
+        probes = np.ascontiguousarray(np.linalg.qr(sketch).Q, np.float32)
+        return _RangeFinder(self.vocabulary, self.queries, probes)
+
+    def finish(self, sketch: np.ndarray, rank: int) -> LatentSpace:
+        """The leading directions of the Nyström approximation that ``sketch`` gives."""
+        strengths, turn = np.linalg.eigh(self.probes.T @ sketch)
+        is_real = strengths > 1e-6 * strengths.max()
+        factor = sketch @ (turn[:, is_real] / np.sqrt(strengths[is_real]))
+        basis = np.linalg.svd(factor, full_matrices=False).U[:, :rank]
+        return LatentSpace(self.vocabulary, np.ascontiguousarray(basis, np.float32))
+
+
+def _sketches(texts: DataFrame, finders: Sequence[_RangeFinder]) -> list[np.ndarray]:
+    products, passages = _sum_over_corpus(
+        texts, [finder.multiply for finder in finders], [finder.probes.size for finder in finders]
+    )
+    return [finder.sketch(product, passages) for finder, product in zip(finders, products)]
+
+
+def fit_latent_spaces(
+    texts: DataFrame, groups: Sequence[Passages], rank: int, corpus_passes: int = 1
+) -> list[LatentSpace]:
+    """For each group of queries, the ``rank`` leading directions of it and of all of ``texts``.
 
     Both sides get the same total weight, so that a large corpus cannot push the queries out of the
-    space. The corpus is read once for the word weights and ``corpus_passes`` times for the basis.
+    space. The corpus is read once for the word weights and ``corpus_passes`` times for the bases,
+    however many groups there are.
     """
-    vocabulary = _weigh_words(texts, queries)
-    query_vectors = vocabulary.vectors(queries)
-    query_count, columns = query_vectors.shape
-
-    def gram_times(probes: np.ndarray) -> np.ndarray:
-        def multiply(passages: Passages) -> np.ndarray:
-            product = vocabulary.vectors(passages).gram_times(probes)
-            return np.append(product, np.float32(len(passages.starts)))
-
-        sums = _sum_over_corpus(texts, multiply, (probes.size + 1,))
-        corpus = sums[:-1].reshape(probes.shape) * query_count / max(sums[-1], query_count)
-        return corpus + query_vectors.gram_times(probes)
-
-    def orthonormal(matrix: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(np.linalg.qr(matrix).Q, np.float32)
-
-    width = min(rank + _OVERSAMPLING, columns)
-    noise = np.random.default_rng(0).standard_normal((columns, width), np.float32)
-    # Leaning the random probes towards the queries costs no pass over the corpus.
-    sketch = query_vectors.gram_times(noise) + 0.01 * noise
-    for _ in range(corpus_passes):
-        probes = orthonormal(sketch)
-        sketch = gram_times(probes)
-
-    strengths, turn = np.linalg.eigh(probes.T @ sketch)
-    is_real = strengths > 1e-6 * strengths.max()
-    factor = sketch @ (turn[:, is_real] / np.sqrt(strengths[is_real]))
-    basis = np.linalg.svd(factor, full_matrices=False).U[:, :rank]
-    return LatentSpace(vocabulary, np.ascontiguousarray(basis, np.float32))
+    finders = [
+        _RangeFinder.at_random(vocabulary, queries, rank + _OVERSAMPLING)
+        for vocabulary, queries in zip(_weigh_words(texts, groups), groups)
+    ]
+    sketches = _sketches(texts, finders)
+    for _ in range(corpus_passes - 1):
+        finders = [finder.turned_to(sketch) for finder, sketch in zip(finders, sketches)]
+        sketches = _sketches(texts, finders)
+    return [finder.finish(sketch, rank) for finder, sketch in zip(finders, sketches)]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from quizmill.llm import decontamination
 from quizmill.llm.decontamination import LeakRules, find_leaks
-from quizmill.llm.latent_space import cut_passages, fit_latent_space
+from quizmill.llm.latent_space import cut_passages, fit_latent_spaces
 from tests.llm.support import documents, prose, table, words
 from tests.support.tables import assert_same_rows, read_records, rows
 
@@ -71,6 +71,34 @@ def test_copies_and_paraphrases_are_found_and_near_misses_are_not(spark, rules):
     assert sorted(rows(leaks, "doc_id", "item_id")) == list(enumerate(n for n, _ in leaking))
 
 
+def test_a_large_benchmark_loses_no_leak_and_gives_few_false_candidates(spark, monkeypatch):
+    chance, verified, verify = random.Random(4), [], decontamination._Search._verify
+
+    def counting(search, text, item, shifts):
+        verified.append(item)
+        return verify(search, text, item, shifts)
+
+    items = [prose(chance, chance.randint(14, 60)) for _ in range(1500)]
+    leaked = range(0, len(items), 15)
+    texts = [(n, f"{prose(chance, 150)} {items[n]} {prose(chance, 150)}") for n in leaked]
+    docs = documents(spark, texts).select("doc_id", "text")
+    block = pa.table({"item_id": range(len(items)), "text": items, "answer": [""] * len(items)})
+    search = decontamination._prepare_search(docs, block, LeakRules())
+
+    monkeypatch.setattr(decontamination._Search, "_verify", counting)
+    leaks = pa.Table.from_batches(search.leaks(docs.toArrow().to_batches())).sort_by("doc_id")
+    assert leaks["doc_id"].to_pylist() == leaks["item_id"].to_pylist() == list(leaked)
+    assert len(verified) < 0.05 * len(texts) * len(items)
+
+
+def test_groups_of_passages_keep_their_words_owners_and_offsets():
+    passages = cut_passages(pa.array(["a b c d e f g", None, "h", "i j k"]), size=2)
+    groups = list(passages.in_groups(3))
+    assert [group.owners.tolist() for group in groups] == [[0, 0], [0, 0], [2, 3, 3]]
+    assert [group.offsets().tolist() for group in groups] == [[0, 2], [4, 6], [0, 0, 2]]
+    assert np.array_equal(np.concatenate([group.hashes for group in groups]), passages.hashes)
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     chance = random.Random(1)
     question = [f"term{n}" for n in range(40)]
@@ -109,7 +137,7 @@ def test_the_randomised_basis_is_nearly_as_good_as_the_exact_one(spark):
     topics = [words(chance, 40) for _ in range(6)]
     texts = [" ".join(chance.sample(topics[n % 6], 20)) for n in range(330)]
     queries, corpus = cut_passages(pa.array(texts[:30])), cut_passages(pa.array(texts[30:]))
-    space = fit_latent_space(documents(spark, list(enumerate(texts[30:]))), queries, rank=6)
+    (space,) = fit_latent_spaces(documents(spark, list(enumerate(texts[30:]))), [queries], rank=6)
 
     def unit_rows(passages):
         dense = space.vocabulary.vectors(passages).times(np.eye(len(space.basis)))
