@@ -22,7 +22,7 @@ from quizmill.llm.groups import smallest_reachable
 from quizmill.llm.minhash import SKETCH_SCHEMA, MinHash
 from quizmill.llm.prefix_filter import possible_links
 from quizmill.llm.side_tables import broadcast_if_small, side_table
-from quizmill.plans.joins import lookup
+from quizmill.plans.joins import first_per_key, lookup
 from quizmill.plans.scratch import materialize
 
 
@@ -125,9 +125,29 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     )
 
 
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """One row for each id and text. A hash of the other columns decides which, so reruns agree."""
+    rows = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    return first_per_key(rows, ["doc_id", "digest"], [F.xxhash64(F.to_json("row"))]).select("row.*")
+
+
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`near_duplicate_groups` keeps."""
-    return without_ids(docs, near_duplicate_groups(docs, minhash).where("NOT kept"))
+    """The rows of ``docs``, with all their columns, that :func:`near_duplicate_groups` keeps.
+
+    Rows that repeat the id and text of a kept document are copies too, so only one of them stays.
+    Those that link with nothing, for want of an id or of words, all stay.
+    """
+    groups = near_duplicate_groups(docs, minhash)
+    surplus = materialize(
+        groups.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("NOT kept OR rows > 1")
+    )
+    single, repeated = without_ids(docs, surplus), surplus.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(_without_repeats(only_ids(docs, repeated)))
 
 
 def run_near_duplicates(

@@ -95,7 +95,18 @@ def test_dropping_keeps_columns_and_reads_long_texts_to_their_end(spark):
     docs = documents(spark, [*records, (8, "twice"), (9, None)])
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(rows(kept, "doc_id"), [(0,), (2,), (None,), (None,), (7,), (7,), (9,)])
+    assert_same_rows(rows(kept, "doc_id"), [(0,), (2,), (None,), (None,), (7,), (9,)])
+
+
+def test_one_row_of_a_repeated_document_stays_whatever_their_order(spark):
+    records = [(1, "loaded many times", f"crawl {n % 7}") for n in range(300)]
+    records += [(2, "one text", "a"), (2, "another text", "a"), (3, "", "a"), (3, "", "a")]
+    forward, backward = (
+        sorted(rows(near_duplicates.drop_near_duplicates(documents(spark, given))))
+        for given in (records, records[::-1])
+    )
+    assert forward == backward
+    assert [row[0] for row in forward] == [1, 2, 2, 3, 3]
 
 
 def test_an_empty_corpus_has_no_groups(spark):

@@ -32,11 +32,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         docs = materialize(stage(spark, docs, folder))
         ids[name] = Counter(doc_id for (doc_id,) in rows(docs, "doc_id"))
 
-    assert set(ids["quality"]) == {*range(200), 300, 301, 400}
-    assert set(ids["near_duplicates"]) == {*range(200), 400}
-    assert ids["decontamination"] == Counter([*range(200), 5])
+    assert ids["quality"] == Counter([*range(200), 5, 300, 301, 400])
+    assert ids["near_duplicates"] == Counter([*range(200), 400])
+    assert ids["decontamination"] == Counter(range(200))
     assert {ids["mixing"][n] for n in range(160, 200)} == {3}
-    assert abs(sum(ids["mixing"][n] for n in range(160)) - 81) <= 1
+    assert abs(sum(ids["mixing"][n] for n in range(160)) - 80) <= 1
     assert ids["tokens"] == ids["mixing"]
 
 
