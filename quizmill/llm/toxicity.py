@@ -43,7 +43,7 @@ _WINDOW_BYTES = 56
 _WINDOW_STEP = _WINDOW_BYTES - _SEGMENT_BYTES + 1
 # Without a compressible tail, a window with one short match would be stored uncompressed.
 _PADDED_BYTES = 80
-_SAVING_LEVELS = 8
+_SAVING_LEVELS = 16
 _WINDOWS_PER_CALL = 20_000
 
 
@@ -110,8 +110,14 @@ def _windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _evidence(savings: np.ndarray, min_saving: int) -> np.ndarray:
+    """A constant, and the logarithms of the windows, the toxic ones and the bytes these save.
+
+    The saving matters in short texts, where several insults share one window.
+    """
     toxic_windows, windows = savings[:, min_saving:].sum(axis=1), savings.sum(axis=1)
-    return np.column_stack([np.ones(len(savings)), np.log1p(toxic_windows), np.log(windows)])
+    saved_bytes = savings[:, min_saving:] @ np.arange(min_saving, _SAVING_LEVELS)
+    measures = np.log1p([toxic_windows, saved_bytes])
+    return np.column_stack([np.ones(len(savings)), np.log(windows), *measures])
 
 
 @dataclass(frozen=True)
@@ -121,7 +127,7 @@ class ToxicityModel:
     Attributes:
         dictionaries: What windows are compressed with.
         min_saving: The bytes that the toxic dictionary must save for a window to count as toxic.
-        weights: The log odds per unit of a constant, log toxic windows and log windows.
+        weights: How the log odds follow from a text's length, its toxic windows and their saving.
     """
 
     dictionaries: Dictionaries

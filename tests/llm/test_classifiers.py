@@ -110,6 +110,18 @@ def test_abuse_at_the_end_of_a_long_text_is_found(spark, corpus):
     assert b"blorft" in model.dictionaries.toxic and b"blorft" not in model.dictionaries.ordinary
 
 
+def test_insults_that_share_a_window_all_count(spark, corpus):
+    model = toxicity.fit_toxicity_model(
+        documents(spark, corpus[0]), table(spark, LABELS, corpus[1])
+    )
+    texts = ["a walk in a fine day", "a blorft in a fine day", "a blorft in a gruzzle day"]
+    scored = documents(spark, list(enumerate(texts))).select(
+        "doc_id", toxicity.toxicity_score(model)
+    )
+    none, one, two = (score for _, score in sorted(rows(scored)))
+    assert none < one < two
+
+
 def test_the_training_sample_is_bounded_and_holds_only_present_documents(spark, corpus):
     docs = documents(spark, corpus[0]).where(F.col("doc_id") >= 250)
     assert labelled_sample(docs, table(spark, LABELS, corpus[1]), "toxic", 40).count() == 40
