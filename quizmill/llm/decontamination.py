@@ -1,17 +1,18 @@
 """Finding benchmark items in a corpus, also where they were reworded.
 
-Every window of two neighbouring passages of every document is compared with the passages of the
-benchmark in a latent semantic space. Where the cosine is high, the words decide. A document leaks
-an item if any of these holds:
+An index of the benchmark's words gives every span of a document that could be a leak, and there the
+words decide. A document leaks an item if any of these holds:
 
 * most of the item's words appear in their order, within one and a half times its length;
 * about half of them do, and the item's answer is there word for word;
 * it quotes a long run of the item.
 
-Case, punctuation and white space do not matter. No document text is shuffled.
+Case, punctuation and white space do not matter. Each leak is also scored in a latent semantic
+space, but a low score clears none. No document text is shuffled.
 """
 
 import math
+from bisect import insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quizmill.llm.corpus import ids_and_texts, read_corpus, without_ids
+from quizmill.llm.item_index import AnswerIndex, RunIndex, WordIndex
 from quizmill.llm.latent_space import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -37,12 +39,15 @@ from quizmill.plans.scratch import materialize
 
 # An item's passage is no longer than a document's, so a copy lies wholly within one window.
 _ITEM_PASSAGE_WORDS = 24
-# With more passages than this for each dimension, a space would give mostly false candidates.
+# With more passages than this for each dimension, a space could not tell them apart.
 _PASSAGES_PER_DIMENSION = 4
-_SCORES_PER_STEP = 1 << 22
 _CLOSING_WORDS = 4
 _FEWEST_PARAPHRASE_WORDS = 10
 
+# The overlap, whether the answer was found, and whether a run is quoted.
+_Evidence = tuple[float, bool, bool]
+_Index = WordIndex | AnswerIndex | RunIndex
+
 _LEAKS = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -61,9 +66,6 @@ class LeakRules:
 
     Attributes:
         rank: The dimensions of a latent space. A large benchmark is spread over several spaces.
-        min_cosine: The least cosine between a candidate window and an item's passage.
-        min_reach: How far the window must extend along that passage; a whole copy reaches about 1.
-            One rare word alone can have a high cosine, but not much reach.
         min_overlap: The share of an item's words, in order, that makes a leak.
         min_overlap_with_answer: The share that is enough if the answer is there too.
         quote_words: The length of a word-for-word run that makes a leak.
@@ -72,8 +74,6 @@ class LeakRules:
     """
 
     rank: int = 128
-    min_cosine: float = 0.2
-    min_reach: float = 0.4
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.45
     quote_words: int = 13
@@ -98,6 +98,40 @@ def _shares_run(one: np.ndarray, other: np.ndarray, length: int) -> bool:
     return not runs.isdisjoint(ngram_hashes(other, length).tolist())
 
 
+def _span_words(lengths: np.ndarray | int) -> np.ndarray:
+    """Over how many words of a document the words of an item may be spread."""
+    return lengths + 2 * np.maximum(lengths // 4, 1)
+
+
+def _answer_of(items: Passages, answers: Passages, item: int) -> np.ndarray:
+    answer = answers.words_of(item)
+    return answer if len(answer) else items.words_of(item)[-_CLOSING_WORDS:]
+
+
+def _index_rules(items: Passages, answers: Passages, rules: LeakRules) -> list[_Index]:
+    """For each of the three rules, an index that admits every span that the rule accepts."""
+    lengths = np.diff(items.text_bounds)
+    spans = _span_words(lengths)
+
+    def sharing(share: float, least: int) -> WordIndex:
+        # A product that should be whole can come out slightly higher.
+        shared = np.ceil(share * lengths - 1e-6).astype(np.int64)
+        return WordIndex.of(items, np.maximum(shared, max(least, 1)), spans)
+
+    return [
+        sharing(rules.min_overlap, rules.min_item_words),
+        AnswerIndex.of(
+            sharing(rules.min_overlap_with_answer, _FEWEST_PARAPHRASE_WORDS),
+            [_answer_of(items, answers, item) for item in range(len(lengths))],
+        ),
+        RunIndex.of(items, rules.quote_words, spans),
+    ]
+
+
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+
+
 @dataclass(frozen=True)
 class _Search:
     """A block of benchmark items, with their passages in ``groups`` and a space for each group."""
@@ -108,75 +142,88 @@ class _Search:
     answers: Passages
     groups: Sequence[Passages]
     spaces: Sequence[LatentSpace]
+    indexes: Sequence[_Index]
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn ``(doc_id, text)`` into one row for each item that a document leaks."""
-        targets = [space.project(group) for space, group in zip(self.spaces, self.groups)]
+        targets = [
+            _unit_rows(space.project(group)) for space, group in zip(self.spaces, self.groups)
+        ]
         for chunk in in_chunks(batches):
-            docs = cut_passages(chunk["text"])
-            doc_offsets = docs.offsets()
-            hints = defaultdict(list)
-            for group, space, vectors in zip(self.groups, self.spaces, targets):
-                item_offsets = group.offsets()
-                for window, passage, cosine in self._candidates(docs, space, vectors):
-                    pair = docs.owners[window], group.owners[passage]
-                    hints[pair].append((doc_offsets[window] - item_offsets[passage], cosine))
+            leaks = self._evidence(chunk["text"])
+            cosines = self._cosines(chunk["text"], list(leaks), targets)
             found = []
-            for (doc, item), places in hints.items():
-                shifts, cosines = zip(*places)
-                if evidence := self._verify(docs.words_of(doc), item, shifts):
-                    ids = chunk["doc_id"][doc].as_py(), self.item_ids[item]
-                    found.append(dict(zip(_LEAKS.names, (*ids, max(cosines), *evidence))))
+            for ((doc, item), evidence), cosine in zip(leaks.items(), cosines):
+                ids = chunk["doc_id"][doc].as_py(), self.item_ids[item]
+                found.append(dict(zip(_LEAKS.names, (*ids, cosine, *evidence))))
             yield pa.RecordBatch.from_pylist(found, _LEAKS)
 
-    def _candidates(
-        self, docs: Passages, space: LatentSpace, targets: np.ndarray
-    ) -> Iterator[tuple[int, int, float]]:
-        """All close pairs of a window, named by its first passage, and a passage of an item."""
-        windows = space.project(docs)
-        windows[:-1] += windows[1:] * (docs.owners[:-1] == docs.owners[1:])[:, None]
-        lengths = np.maximum(np.linalg.norm(targets, axis=1), 1e-6)
-        rulers = (targets / lengths[:, None] ** 2).T
-        step = max(1, _SCORES_PER_STEP // len(targets))
-        for first in range(0, len(windows), step):
-            reach = (windows[first : first + step] @ rulers).ravel()
-            hits = np.flatnonzero(reach >= self.rules.min_reach)
-            window, passage = first + hits // len(targets), hits % len(targets)
-            cosine = reach[hits] * lengths[passage] / np.linalg.norm(windows[window], axis=1)
-            is_close = cosine >= self.rules.min_cosine
-            yield from zip(*(column[is_close].tolist() for column in (window, passage, cosine)))
+    def _evidence(self, texts: pa.Array) -> dict[tuple[int, int], _Evidence]:
+        """The evidence for each pair of a text and an item that it leaks."""
+        docs, candidates = cut_passages(texts), defaultdict(list)
+        for index in self.indexes:
+            for doc, item, first, last in index.stretches(docs):
+                candidates[doc, item].append((first, last))
+        return {
+            (doc, item): evidence
+            for (doc, item), stretches in candidates.items()
+            if (evidence := self._verify(docs.words_of(doc), item, stretches))
+        }
+
+    def _cosines(
+        self, texts: pa.Array, pairs: Sequence[tuple[int, int]], targets: Sequence[np.ndarray]
+    ) -> list[float]:
+        """For each text and item, the best cosine of two neighbouring passages and an item's."""
+        numbers, items = np.array(pairs, np.int64).reshape(-1, 2).T
+        leaking, numbers = np.unique(numbers, return_inverse=True)
+        docs, best = cut_passages(texts.take(leaking)), np.zeros(len(pairs))
+        for group, space, vectors in zip(self.groups, self.spaces, targets):
+            windows = space.project(docs)
+            windows[:-1] += windows[1:] * (docs.owners[:-1] == docs.owners[1:])[:, None]
+            windows = _unit_rows(windows)
+            for pair in np.flatnonzero(np.isin(items, group.owners)):
+                passages = vectors[group.owners == items[pair]]
+                cosines = windows[docs.owners == numbers[pair]] @ passages.T
+                best[pair] = max(best[pair], cosines.max())
+        return best.tolist()
 
     def _verify(
-        self, text: np.ndarray, item: int, shifts: Sequence[int]
-    ) -> tuple[float, bool, bool] | None:
-        """``(overlap, answer_found, quoted)`` of the best leak around the candidate windows.
+        self, text: np.ndarray, item: int, stretches: Sequence[tuple[int, int]]
+    ) -> _Evidence | None:
+        """The best leak among the spans that start within ``stretches``.
 
-        Each of ``shifts`` is where the item would start if its passage opened such a window.
+        A span starts after every quarter of the item's length. None holds more than its whole
+        stretch, so the most promising stretch is halved until it is a single span.
         """
-        words, answer = self.items.words_of(item), self.answers.words_of(item)
-        if not len(answer):
-            answer = words[-_CLOSING_WORDS:]
-        step = max(1, len(words) // 4)
-        length = len(words) + 2 * step
-        starts = {
-            max(start, 0)
-            for shift in shifts
-            for start in range((shift // step - 1) * step, shift + 2 * PASSAGE_WORDS, step)
-        }
-        rules, sought, best = self.rules, words.tolist(), None
-        for start in starts:
-            span = text[start : start + length]
-            shared = common_subsequence_length(sought, span.tolist())
-            overlap = shared / len(words)
-            is_copy = overlap >= rules.min_overlap and shared >= rules.min_item_words
-            is_close = overlap >= rules.min_overlap_with_answer
-            quoted = shared >= rules.quote_words and _shares_run(words, span, rules.quote_words)
-            if is_copy or quoted or (is_close and shared >= _FEWEST_PARAPHRASE_WORDS):
-                nearby = text[start : start + length + len(answer) + PASSAGE_WORDS]
-                answer_found = _shares_run(answer, nearby, len(answer))
-                if is_copy or quoted or answer_found:
-                    best = max(best or (), (overlap, answer_found, quoted))
-        return best
+        step, promising = max(1, len(self.items.words_of(item)) // 4), []
+        while True:
+            for first, last in {(low + -low % step, high - high % step) for low, high in stretches}:
+                if first <= last and (evidence := self._judge(text, item, first, last)):
+                    insort(promising, (evidence, first - last, first, last))
+            if not promising:
+                return None
+            evidence, _, first, last = promising.pop()
+            if first == last:
+                return evidence
+            middle = (first + last) // 2
+            stretches = (first, middle), (middle + 1, last)
+
+    def _judge(self, text: np.ndarray, item: int, first: int, last: int) -> _Evidence | None:
+        """Apply the rules to the spans that start from ``first`` to ``last``, taken as one."""
+        words, answer = self.items.words_of(item), _answer_of(self.items, self.answers, item)
+        rules, end = self.rules, last + _span_words(len(words))
+        span = text[first:end]
+        shared = common_subsequence_length(words.tolist(), span.tolist())
+        overlap = shared / len(words)
+        is_copy = overlap >= rules.min_overlap and shared >= rules.min_item_words
+        is_close = overlap >= rules.min_overlap_with_answer
+        quoted = shared >= rules.quote_words and _shares_run(words, span, rules.quote_words)
+        if is_copy or quoted or (is_close and shared >= _FEWEST_PARAPHRASE_WORDS):
+            nearby = text[first : end + len(answer) + PASSAGE_WORDS]
+            answer_found = _shares_run(answer, nearby, len(answer))
+            if is_copy or quoted or answer_found:
+                return overlap, answer_found, quoted
+        return None
 
 
 def _prepare_search(texts: DataFrame, block: pa.Table, rules: LeakRules) -> _Search | None:
@@ -188,7 +235,8 @@ def _prepare_search(texts: DataFrame, block: pa.Table, rules: LeakRules) -> _Sea
     answers = cut_passages(block["answer"].combine_chunks())
     groups = list(items.in_groups(_PASSAGES_PER_DIMENSION * rules.rank))
     spaces = fit_latent_spaces(texts, groups, rules.rank)
-    return _Search(rules, block["item_id"].to_pylist(), items, answers, groups, spaces)
+    indexes = _index_rules(items, answers, rules)
+    return _Search(rules, block["item_id"].to_pylist(), items, answers, groups, spaces, indexes)
 
 
 def find_leaks(

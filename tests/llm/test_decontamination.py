@@ -71,6 +71,62 @@ def test_copies_and_paraphrases_are_found_and_near_misses_are_not(spark, rules):
     assert sorted(rows(leaks, "doc_id", "item_id")) == list(enumerate(n for n, _ in leaking))
 
 
+def test_a_paraphrase_that_replaces_the_rarest_words_is_found(spark):
+    chance, frame = random.Random(5), [f"common{n}" for n in range(40)]
+    items = [
+        [chance.choice(frame) if place % 3 else f"rare{n}x{place}" for place in range(48)]
+        for n in range(20)
+    ]
+    reworded = [[word if word in frame else "other" for word in item] for item in items]
+    texts = [" ".join(chance.choices(frame, k=70) + text) for text in reworded + [[]] * 200]
+    benchmark = table(spark, BENCHMARK, list(enumerate(map(" ".join, items))))
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark)
+    assert sorted(rows(leaks, "doc_id", "item_id")) == [(n, n) for n in range(20)]
+
+
+def leak_overlaps(text, item, answer, rules):
+    """The overlap of every span of ``text`` that is a leak, found by trying each in turn."""
+
+    def holds(span, run):
+        return f" {' '.join(run)} " in f" {' '.join(span)} "
+
+    step = max(len(item) // 4, 1)
+    length = len(item) + 2 * step
+    runs = [item[n : n + rules.quote_words] for n in range(len(item) - rules.quote_words + 1)]
+    for start in range(0, len(text), step):
+        span, nearby = text[start : start + length], text[start : start + length + len(answer) + 32]
+        shared = decontamination.common_subsequence_length(item, span)
+        overlap = shared / len(item)
+        if (
+            (overlap >= rules.min_overlap and shared >= rules.min_item_words)
+            or (overlap >= rules.min_overlap_with_answer and shared >= 10 and holds(nearby, answer))
+            or any(holds(span, run) for run in runs)
+        ):
+            yield overlap
+
+
+@pytest.mark.parametrize("rules", [LeakRules()], ids=["usual"])
+def test_the_search_equals_trying_every_span(spark, rules):
+    chance, pool = random.Random(6), [f"word{n}" for n in range(25)]
+
+    def draw(fewest, most):
+        weights = [1 / (rank + 2) for rank in range(len(pool))]
+        return chance.choices(pool, weights, k=chance.randint(fewest, most))
+
+    items, texts = [(draw(5, 30), draw(1, 2)) for _ in range(25)], [draw(0, 120) for _ in range(50)]
+    expected = [
+        (doc_id, item_id, overlap)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (overlap := max(leak_overlaps(text, *item, rules), default=0))
+    ]
+    assert 50 < len(expected) < len(items) * len(texts) / 2
+    benchmark = table(spark, BENCHMARK, [(n, *map(" ".join, item)) for n, item in enumerate(items)])
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    leaks = find_leaks(docs, benchmark, rules, "answer")
+    assert sorted(rows(leaks, "doc_id", "item_id", "overlap")) == expected
+
+
 def test_a_large_benchmark_loses_no_leak_and_gives_few_false_candidates(spark, monkeypatch):
     chance, verified, verify = random.Random(4), [], decontamination._Search._verify
 
