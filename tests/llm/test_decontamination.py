@@ -84,6 +84,17 @@ def test_a_paraphrase_that_replaces_the_rarest_words_is_found(spark):
     assert sorted(rows(leaks, "doc_id", "item_id")) == [(n, n) for n in range(20)]
 
 
+def test_a_quote_is_found_at_every_offset_of_an_item(spark):
+    chance, frame = random.Random(7), [f"common{n}" for n in range(24)]
+    rare = [f"rare{n}" for n in range(24)]
+    item = rare[:12] + frame + rare[12:]
+    quotes = [item[offset : offset + length] for length in (13, 12) for offset in range(36)]
+    texts = [f"{prose(chance, n)} {' '.join(quote)} end" for n, quote in enumerate(quotes)]
+    benchmark = table(spark, BENCHMARK, [(1, " ".join(item))])
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark)
+    assert sorted(rows(leaks, "doc_id", "quoted")) == [(n, True) for n in range(36)]
+
+
 def leak_overlaps(text, item, answer, rules):
     """The overlap of every span of ``text`` that is a leak, found by trying each in turn."""
 
@@ -105,7 +116,7 @@ def leak_overlaps(text, item, answer, rules):
             yield overlap
 
 
-@pytest.mark.parametrize("rules", [LeakRules()], ids=["usual"])
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(quote_words=4)], ids=["usual", "quotes"])
 def test_the_search_equals_trying_every_span(spark, rules):
     chance, pool = random.Random(6), [f"word{n}" for n in range(25)]
 
