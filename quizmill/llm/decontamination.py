@@ -5,7 +5,8 @@ words decide. A document leaks an item if any of these holds:
 
 * most of the item's words appear in their order, within one and a half times its length;
 * about half of them do, and the item's answer is there word for word;
-* it quotes a long run of the item.
+* it quotes a long run of the item;
+* it holds, letter for letter, an item of a few long words or in a script without spaces.
 
 Case, punctuation and white space do not matter. Each leak is also scored in a latent semantic
 space, but a low score clears none. No document text is shuffled.
@@ -20,12 +21,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quizmill.llm.corpus import ids_and_texts, read_corpus, without_ids
-from quizmill.llm.item_index import AnswerIndex, RunIndex, WordIndex
+from quizmill.llm.item_index import AnswerIndex, RunIndex, SubstringIndex, WordIndex
 from quizmill.llm.latent_space import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -33,7 +35,7 @@ from quizmill.llm.latent_space import (
     cut_passages,
     fit_latent_spaces,
 )
-from quizmill.llm.words import in_chunks, ngram_hashes
+from quizmill.llm.words import in_chunks, letters_and_digits, ngram_hashes
 from quizmill.plans.joins import lookup
 from quizmill.plans.scratch import materialize
 
@@ -43,6 +45,7 @@ _ITEM_PASSAGE_WORDS = 24
 _PASSAGES_PER_DIMENSION = 4
 _CLOSING_WORDS = 4
 _FEWEST_PARAPHRASE_WORDS = 10
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 # The overlap, whether the answer was found, and whether a run is quoted.
 _Evidence = tuple[float, bool, bool]
@@ -69,7 +72,9 @@ class LeakRules:
         min_overlap: The share of an item's words, in order, that makes a leak.
         min_overlap_with_answer: The share that is enough if the answer is there too.
         quote_words: The length of a word-for-word run that makes a leak.
-        min_item_words: Shorter items cannot be told from chance and are not searched for.
+        min_item_words: Fewer words in order cannot be told from chance. A shorter item is searched
+            for letter for letter if it has as many characters of a script without spaces.
+        min_item_letters: So is a shorter item with this many letters and digits; no other is.
         block_bytes: About how much benchmark text is held in memory and searched for at a time.
     """
 
@@ -79,6 +84,7 @@ class LeakRules:
     quote_words: int = 13
     min_item_words: int = 5
     block_bytes: int = 512 << 10
+    min_item_letters: int = 20
 
 
 def common_subsequence_length(item: Sequence[int], text: Sequence[int]) -> int:
@@ -109,7 +115,7 @@ def _answer_of(items: Passages, answers: Passages, item: int) -> np.ndarray:
 
 
 def _index_rules(items: Passages, answers: Passages, rules: LeakRules) -> list[_Index]:
-    """For each of the three rules, an index that admits every span that the rule accepts."""
+    """For each rule on words, an index that admits every span that the rule accepts."""
     lengths = np.diff(items.text_bounds)
     spans = _span_words(lengths)
 
@@ -143,6 +149,7 @@ class _Search:
     groups: Sequence[Passages]
     spaces: Sequence[LatentSpace]
     indexes: Sequence[_Index]
+    substrings: SubstringIndex | None
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn ``(doc_id, text)`` into one row for each item that a document leaks."""
@@ -164,11 +171,16 @@ class _Search:
         for index in self.indexes:
             for doc, item, first, last in index.stretches(docs):
                 candidates[doc, item].append((first, last))
-        return {
+        found = {
             (doc, item): evidence
             for (doc, item), stretches in candidates.items()
             if (evidence := self._verify(docs.words_of(doc), item, stretches))
         }
+        for doc, item in set(self.substrings.copies(texts) if self.substrings else ()):
+            answer = self.answers.words_of(item)
+            answer_found = not len(answer) or _shares_run(answer, docs.words_of(doc), len(answer))
+            found[doc, item] = 1.0, answer_found, True
+        return found
 
     def _cosines(
         self, texts: pa.Array, pairs: Sequence[tuple[int, int]], targets: Sequence[np.ndarray]
@@ -226,17 +238,31 @@ class _Search:
         return None
 
 
+def _sought_by_letters(texts: pa.Array, has_words: np.ndarray, rules: LeakRules) -> np.ndarray:
+    """Which items are long enough to search for, although their words would not find them."""
+    letters = letters_and_digits(texts)
+    unspaced = pc.count_substring_regex(letters, _UNSPACED_SCRIPTS).to_numpy()
+    is_long = pc.utf8_length(letters).to_numpy() >= max(rules.min_item_letters, 1)
+    return np.where(has_words, unspaced > 0, is_long | (unspaced >= max(rules.min_item_words, 1)))
+
+
 def _prepare_search(texts: DataFrame, block: pa.Table, rules: LeakRules) -> _Search | None:
-    lengths = np.diff(cut_passages(block["text"].combine_chunks()).text_bounds)
-    block = block.filter(lengths >= max(rules.min_item_words, 1))
+    questions = block["text"].combine_chunks()
+    has_words = np.diff(cut_passages(questions).text_bounds) >= max(rules.min_item_words, 1)
+    by_letters = _sought_by_letters(questions, has_words, rules)
+    is_sought = has_words | by_letters
+    block, questions = block.filter(is_sought), questions.filter(is_sought)
     if not len(block):
         return None
-    items = cut_passages(block["text"].combine_chunks(), _ITEM_PASSAGE_WORDS, evenly=True)
+    items = cut_passages(questions, _ITEM_PASSAGE_WORDS, evenly=True)
     answers = cut_passages(block["answer"].combine_chunks())
     groups = list(items.in_groups(_PASSAGES_PER_DIMENSION * rules.rank))
-    spaces = fit_latent_spaces(texts, groups, rules.rank)
+    spaces = fit_latent_spaces(texts, groups, rules.rank) if groups else []
     indexes = _index_rules(items, answers, rules)
-    return _Search(rules, block["item_id"].to_pylist(), items, answers, groups, spaces, indexes)
+    spelled = np.flatnonzero(by_letters[is_sought])
+    substrings = SubstringIndex.of(spelled, questions) if len(spelled) else None
+    item_ids = block["item_id"].to_pylist()
+    return _Search(rules, item_ids, items, answers, groups, spaces, indexes, substrings)
 
 
 def find_leaks(

@@ -17,7 +17,7 @@ from quizmill.llm.arrays import (
     slices_within,
 )
 from quizmill.llm.latent_space import Passages
-from quizmill.llm.words import ngram_hashes
+from quizmill.llm.words import joined_bytes, letters_and_digits, ngram_hashes
 
 # A text, an item, and the first and the last word of the text at which a matching span may start.
 Stretch = tuple[int, int, int, int]
@@ -25,6 +25,7 @@ Stretch = tuple[int, int, int, int]
 _MATCHES_PER_STEP = 1 << 19
 _FEWEST_RARE_WORDS = 5
 _OPENING_WORDS = 4
+_OPENING_BYTES = 32
 _LOW_HALF = 0xFFFFFFFF
 
 
@@ -154,3 +155,33 @@ class AnswerIndex:
         for text, item, first, last in self.words.stretches(texts):
             if text << 32 | item in answered:
                 yield text, item, first, last
+
+
+def _byte_runs(data: bytes, width: int) -> np.ndarray:
+    return ngram_hashes(np.frombuffer(data, np.uint8).astype(np.uint64), width)
+
+
+@dataclass(frozen=True)
+class SubstringIndex:
+    """Finds whole items by their :func:`letters_and_digits`, wherever words begin and end."""
+
+    letters: dict[int, bytes]
+    openings: _Postings
+    width: int
+
+    @classmethod
+    def of(cls, items: np.ndarray, texts: pa.Array) -> "SubstringIndex":
+        """Look for the ``texts`` with the numbers ``items``. Each needs a letter or a digit."""
+        letters = letters_and_digits(texts.take(items)).cast(pa.large_binary()).to_pylist()
+        width = min(_OPENING_BYTES, *map(len, letters))
+        openings = _byte_runs(b"".join(each[:width] for each in letters), width)[::width]
+        return cls(dict(zip(items.tolist(), letters)), _Postings.of(items, openings), width)
+
+    def copies(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
+        """The text and the item of each occurrence."""
+        joined, bounds = joined_bytes(letters_and_digits(texts))
+        for items, places in self.openings.matches(_byte_runs(joined, self.width)):
+            owners = np.searchsorted(bounds, places, "right") - 1
+            for text, item, place in zip(owners.tolist(), items.tolist(), places.tolist()):
+                if joined.startswith(self.letters[item], place):
+                    yield text, item

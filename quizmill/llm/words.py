@@ -1,5 +1,6 @@
 """Splitting Arrow columns of text into hashed words, without a Python object per word."""
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -113,6 +114,12 @@ def split_at_punctuation(texts: pa.Array) -> Words:
     return _split(data, text_bounds)
 
 
+def letters_and_digits(texts: pa.Array) -> pa.Array:
+    """Each text without case, width variants, white space, punctuation or symbols of any script."""
+    folded = [unicodedata.normalize("NFKC", text or "").casefold() for text in texts.to_pylist()]
+    return pc.replace_substring_regex(pa.array(folded, pa.large_string()), r"[^\pL\pM\pN]+", "")
+
+
 def ngram_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of ``width`` consecutive words."""
     count = max(len(word_hashes) - width + 1, 0)

@@ -193,6 +193,32 @@ def test_odd_documents_and_items(spark):
     assert_same_rows(leaks, [(1, 1), (2, 1), (2, 1), (None, None)])
 
 
+def test_items_with_few_words_but_many_letters_are_found(spark):
+    # These questions and documents are made up for the test.
+    items = [
+        "下列哪一条河流最长，它流经几个国家？",
+        "日本で2番目に高い山はどれですか。",
+        "已知 x 等于 3 且 y 等于 4 求两数之和",
+        "Define antidisestablishmentarianism",
+        "河流",
+        "who is it",
+    ]
+    texts = [
+        items[0],
+        "请回答下列哪一条河流最长,\n它流经几个国家?谢谢",
+        "問題「日本で２番目に高い山はどれですか」答えは北岳。",
+        "练习已知x等于3且y等于4求两数之和并说明",
+        "Please DEFINE: anti-disestablishmentarianism.",
+        "下列哪一条河流最长，它流经几个城市？",
+        "河流 who is it",
+        None,
+    ]
+    benchmark = table(spark, BENCHMARK, list(enumerate(items)))
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark)
+    expected = [(doc_id, item_id, 1.0) for doc_id, item_id in enumerate([0, 0, 1, 2, 3])]
+    assert sorted(rows(leaks, "doc_id", "item_id", "overlap")) == expected
+
+
 def test_nothing_leaks_if_either_table_is_empty(spark):
     some = [(1, "one two three four five six")]
     assert find_leaks(documents(spark, []), table(spark, BENCHMARK, some)).isEmpty()
