@@ -2,65 +2,56 @@
 
 A first attempt is correct with log-odds ``ability - difficulty``. The fit minimises the negative
 log-likelihood plus half the sum of all squared parameters. There is a parameter per student and per
-question, too many for one machine, so both sides stay in tables and take Newton steps in turn.
+question, too many for one machine, so both sides stay in blocks and take Newton steps in turn.
 Inside, a question has an *easiness*, its negated difficulty, so that the two sides look alike.
 """
 
-from typing import NamedTuple
+import sys
+from functools import partial
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizmill.functions.logistic import clamp, sigmoid, smoothed_log_odds
 from quizmill.operators.attempts import RUN_KEY, first_attempts
-from quizmill.plans.joins import lookup
-from quizmill.plans.scratch import materialize
+from quizmill.plans.bipartite import Block, Side, bipartite
 from quizmill.sources.tables import read_quiz
 
+# Send the fitting code along with the tasks, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Beyond this distance, the curvature of a logistic loss is no guide to its shape.
 _MAX_STEP = 1.0
 # Steps overshoot more and more, by half at this iteration. Classes that share few questions would
 # otherwise take hundreds of iterations to settle on a common scale.
 _HALF_OVERSHOOT_AT = 12
 
+_STEPPED = ("value", "slope", "curvature", "step")
+
 
-class _Side(NamedTuple):
-    """The students or the questions: a table with the column ``key`` and a ``value`` for each."""
+def _starting_point(attempts: Column, acertos: Column) -> Column:
+    return F.log((acertos + 2) / (attempts - acertos + 2))
 
-    key: str
-    table: DataFrame
 
-    def shifted(self, amount: float) -> "_Side":
-        return _Side(self.key, self.table.withColumn("value", F.col("value") + amount))
+def _newton_step(block: Block, stretch: float) -> list[np.ndarray]:
+    chance = 1 / (1 + np.exp(-np.repeat(block.value, block.degree) - block.neighbours))
+    slope = block.total - block.sum(chance) - block.value
+    curvature = block.sum(chance * (1 - chance)) + 1
+    step = np.clip(slope / curvature * stretch, -_MAX_STEP, _MAX_STEP)
+    return [block.value + step, slope, curvature, step]
 
 
-def _counts() -> list[Column]:
-    return [F.count("*").alias("attempts"), F.sum("score").alias("acertos")]
+def _steps(state: DataFrame) -> DataFrame:
+    return state.select(F.inline(F.arrays_zip(*_STEPPED)))
 
 
-def _starting_point(attempts: DataFrame, key: str) -> _Side:
-    totals = attempts.groupBy(key).agg(*_counts())
-    value = smoothed_log_odds("acertos", "attempts")
-    return _Side(key, materialize(totals.withColumn("value", value)))
+def _shifted(state: DataFrame, amount: float) -> DataFrame:
+    return state.withColumn("value", F.transform("value", lambda value: value + amount))
 
 
-def _newton_step(attempts: DataFrame, moving: _Side, fixed: _Side, stretch: float) -> _Side:
-    own = moving.table.select(moving.key, "value")
-    other = fixed.table.selectExpr(fixed.key, "value AS other_value")
-    stepped = (
-        lookup(lookup(attempts, other, [fixed.key], "inner"), own, [moving.key], "inner")
-        .withColumn("chance", sigmoid(F.expr("value + other_value")))
-        .groupBy(moving.key)
-        .agg(
-            *_counts(),
-            F.expr("max(value) AS value"),
-            F.expr("sum(score - chance) - max(value) AS slope"),
-            F.expr("sum(chance * (1 - chance)) + 1 AS curvature"),
-        )
-        .withColumn("step", clamp(F.expr("slope / curvature") * stretch, _MAX_STEP))
-        .withColumn("value", F.expr("value + step"))
-    )
-    return _Side(moving.key, materialize(stepped))
+def _fitted(side: Side, state: DataFrame, key: str) -> DataFrame:
+    return side.table(state).selectExpr(key, "degree attempts", "bigint(total) acertos", "value")
 
 
 def fit_rasch(
@@ -74,31 +65,33 @@ def fit_rasch(
     Raises:
         RuntimeError: If it has not ended after ``max_iterations``.
     """
-    students = _starting_point(attempts, "usuario")
-    questions = _starting_point(attempts, "question_id")
-    for iteration in range(max_iterations):
-        stretch = 1 + iteration / (iteration + _HALF_OVERSHOOT_AT)
-        questions = _newton_step(attempts, questions, students, stretch)
-        students = _newton_step(attempts, students, questions, stretch)
-        # The students' slopes were measured after the questions' step, which left at most this.
-        remaining_slope = "abs(slope - curvature * step) + curvature * step * step"
-        largest_slope, imbalance = (
-            students.table.select("slope", "value")
-            .union(questions.table.selectExpr(remaining_slope, "-value"))
-            .agg(F.max(F.abs("slope")), F.avg("value"))
-            .first()
-        )
-        if largest_slope is None or largest_slope < tolerance:
-            return students.table, questions.table
-        # Trading ability for easiness changes only the penalty; single steps do it very slowly.
-        students, questions = students.shifted(-imbalance), questions.shifted(imbalance)
+    with bipartite(attempts, ["usuario"], ["question_id"], "score") as (students, questions):
+        ability, easiness = students.start(_starting_point), questions.start(_starting_point)
+        for iteration in range(max_iterations):
+            step = partial(_newton_step, stretch=1 + iteration / (iteration + _HALF_OVERSHOOT_AT))
+            easiness = questions.update(easiness, students.send(ability), step, _STEPPED)
+            ability = students.update(ability, questions.send(easiness), step, _STEPPED)
+            # The students' slopes were measured after the questions' step, which left at most this.
+            remaining_slope = "abs(slope - curvature * step) + curvature * step * step"
+            largest_slope, imbalance = (
+                _steps(ability)
+                .select("slope", "value")
+                .union(_steps(easiness).selectExpr(remaining_slope, "-value"))
+                .agg(F.max(F.abs("slope")), F.avg("value"))
+                .first()
+            )
+            if largest_slope is None or largest_slope < tolerance:
+                abilities = _fitted(students, ability, "usuario")
+                return abilities, _fitted(questions, easiness, "question_id")
+            # Trading ability for easiness changes only the penalty; single steps do it very slowly.
+            ability, easiness = _shifted(ability, -imbalance), _shifted(easiness, imbalance)
     raise RuntimeError(f"abilities did not converge in {max_iterations} iterations")
 
 
 def ability_and_difficulty(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per student and question, with ``odds``: exp of the ability or of the difficulty."""
     attempts = first_attempts(questions, answers).selectExpr(*RUN_KEY, "CAST(correct AS INT) score")
-    abilities, easinesses = fit_rasch(materialize(attempts))
+    abilities, easinesses = fit_rasch(attempts)
     counts = ["attempts", "acertos"]
     students = abilities.selectExpr("'student' kind", "usuario entity", *counts, "exp(value) odds")
     items = easinesses.selectExpr("'question'", "string(question_id)", *counts, "exp(-value)")
