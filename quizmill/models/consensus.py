@@ -1,25 +1,37 @@
 """The answer key according to the students, for spotting questions whose stored key is wrong."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.operators.attempts import first_attempts
 from quizmill.operators.grading import score_answers
-from quizmill.plans.joins import lookup
-from quizmill.plans.scratch import materialize
+from quizmill.plans.bipartite import Block, bipartite
 from quizmill.schemas import OPTIONS
 from quizmill.sources.tables import read_quiz
 
+# Send the voting code along with the tasks, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OPTION = ["question_id", "alternativa_escolhida"]
 
 
-def _support(weighted_votes: DataFrame) -> DataFrame:
-    """Each option's ``votes``, and its share of the weight of the question's voters."""
-    options = weighted_votes.groupBy(*_OPTION).agg(
-        F.count("*").alias("votes"), F.sum("weight").alias("weight")
-    )
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("question_id"))
-    return options.select(*_OPTION, "votes", share.alias("support"))
+def _equal(_degree: Column, _total: Column) -> Column:
+    return F.lit(1.0)
+
+
+def _support(options: Block) -> list[np.ndarray]:
+    """Each option's share of the weight of the question's voters."""
+    weight = options.sum(options.neighbours)
+    return [weight / np.bincount(options.group, weight)[options.group]]
+
+
+def _reliability(students: Block) -> list[np.ndarray]:
+    """The mean support of the options that each student chose."""
+    return [students.sum(students.neighbours) / students.degree]
 
 
 def consensus_answer_key(
@@ -31,13 +43,15 @@ def consensus_answer_key(
     they chose, and support is computed again. The stored key only fills the column ``is_key``.
     """
     choices = first_attempts(questions, answers).select("usuario", *_OPTION)
-    votes = materialize(choices.where(F.col("alternativa_escolhida").isin(*OPTIONS)))
-    support = _support(votes.withColumn("weight", F.lit(1.0)))
-    for _ in range(iterations - 1):
-        supported = lookup(votes, materialize(support), _OPTION, "inner")
-        weights = supported.groupBy("usuario").agg(F.avg("support").alias("weight"))
-        support = _support(lookup(votes, materialize(weights), ["usuario"], "inner"))
-    return score_answers(questions, support).withColumnRenamed("correct", "is_key")
+    votes = choices.where(F.col("alternativa_escolhida").isin(*OPTIONS))
+    with bipartite(votes, ["usuario"], _OPTION) as (students, options):
+        weights = students.start(_equal)
+        support = options.update(options.start(_equal), students.send(weights), _support)
+        for _ in range(iterations - 1):
+            weights = students.update(weights, options.send(support), _reliability)
+            support = options.update(support, students.send(weights), _support)
+        tally = options.table(support).selectExpr(*_OPTION, "degree AS votes", "value AS support")
+    return score_answers(questions, tally).withColumnRenamed("correct", "is_key")
 
 
 def run_consensus_answer_key(
