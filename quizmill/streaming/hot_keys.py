@@ -3,29 +3,98 @@
 Adaptive execution, which splits hot keys in batch jobs, is not available in a stateful stream.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quizmill.plans.joins import lookup
+from quizmill.plans.numbering import number_rows
+from quizmill.plans.scratch import materialize
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_QUESTIONS_PER_BUCKET = 64
+# An id and a kind for each question, and the headers of the row and of its two arrays.
+_BUCKET_BYTES = 12 * _QUESTIONS_PER_BUCKET + 128
+
 _SALTS = 32
+# Ids that differ only in these low bits share a salt. Answers that were loaded together, such as
+# retries, then stay together and compress well.
+_NEIGHBOUR_BITS = 16
 
 
-def join_questions(answers: DataFrame, questions: DataFrame, how: str) -> DataFrame:
-    """Join streamed answers to a few columns of a fixed table of questions.
+def _packed(columns: Sequence[str]) -> Column:
+    """The columns as one value, from which Spark prunes nothing."""
+    return F.array(F.struct(*columns))
 
-    The questions are measured first and broadcast if they are small. Otherwise each question's
-    answers are spread over several tasks, which each get a copy of the question.
-    """
-    size = questions.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        return answers.join(F.broadcast(questions), "question_id", how)
-    salted = answers.withColumn("salt", F.pmod(F.hash("id"), F.lit(_SALTS)))
+
+def _size(rows: DataFrame) -> int:
+    return rows.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0] or 0
+
+
+def _join_salted(answers: DataFrame, questions: DataFrame, how: str) -> DataFrame:
+    """Spread each question's answers over several tasks, which each get a copy of the question."""
     copies = questions.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), ["question_id", "salt"], how).drop("salt")
+    return answers.join(copies.hint("merge"), ["question_id", "salt"], how)
+
+
+def _with_kind(answers: DataFrame, kinds: DataFrame, room: int) -> DataFrame:
+    """Add each answer's ``kind`` from a table with one row per question, or else null.
+
+    The table is packed into buckets of arrays. As many as fit in ``room`` bytes are broadcast, and
+    only the answers to the others are shuffled.
+    """
+    buckets = max(1, math.ceil(kinds.count() / _QUESTIONS_PER_BUCKET))
+    bucket = F.pmod(F.xxhash64(F.col("question_id").cast("bigint")), buckets)
+    fits = bucket < room // _BUCKET_BYTES
+    entries = F.collect_list(F.struct("question_id", "kind")).alias("entries")
+    index = kinds.where(fits).groupBy(bucket.alias("bucket")).agg(entries)
+    index = materialize(index.selectExpr("bucket", "entries.question_id ids", "entries.kind kinds"))
+    found = (
+        answers.where(fits)
+        .withColumn("bucket", bucket)
+        .join(F.broadcast(index), "bucket", "left")
+        .selectExpr(*answers.columns, "get(kinds, int(array_position(ids, question_id)) - 1) kind")
+    )
+    if buckets * _BUCKET_BYTES <= room:
+        return found
+    return found.unionByName(_join_salted(answers.where(~fits), kinds.where(~fits), "left"))
+
+
+def join_questions(
+    answers: DataFrame, questions: DataFrame, how: str, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Join streamed answers to a few columns of a fixed table of questions, ``left`` or ``inner``.
+
+    Besides ``question_id``, the answers keep their ``columns``, by default all.
+
+    The questions are measured first and broadcast if they are small. Otherwise those that differ
+    only in their id form a *kind*, and each is reduced to the number of its kind. At any size no
+    more than ``MAX_BROADCAST_BYTES`` are broadcast. The rest is joined with a salt, and packed, so
+    that all branches of a plan share one shuffle, whichever columns each of them uses.
+    """
+    columns = columns or answers.drop("question_id").columns
+    if _size(questions) <= MAX_BROADCAST_BYTES:
+        narrow = answers.select("question_id", *columns)
+        return narrow.join(F.broadcast(questions), "question_id", how)
+
+    salt = F.pmod(F.hash(F.shiftright("id", _NEIGHBOUR_BITS)), F.lit(_SALTS))
+    answers = answers.select("question_id", salt.alias("salt"), _packed(columns).alias("answer"))
+    content = F.sort_array(F.collect_list(F.struct(*questions.drop("question_id").columns)))
+    questions = materialize(questions.groupBy("question_id").agg(content.alias("question")))
+    contents = materialize(number_rows(questions.select("question").distinct(), [], "kind"))
+    room = MAX_BROADCAST_BYTES - _size(contents)
+    if room < _BUCKET_BYTES:
+        joined = _join_salted(answers, questions, how)
+    else:
+        kinds = lookup(questions, F.broadcast(contents), ["question"])
+        kinds = materialize(kinds.selectExpr("question_id", "int(kind) AS kind"))
+        joined = _with_kind(answers, kinds, room).join(F.broadcast(contents), "kind", how)
+    unpacked = joined.select("question_id", F.inline_outer("answer"), "question")
+    return unpacked.select("question_id", *columns, F.inline_outer("question"))
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ class Leaderboard(AggregatingJob):
         self._board = self.output.table("leaderboard", f"{self.columns}, place int")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        answers = join_questions(stream.where("usuario IS NOT NULL"), self._keys, "inner")
+        needed = ["id", "usuario", "alternativa_escolhida"]
+        answers = join_questions(stream.where("usuario IS NOT NULL"), self._keys, "inner", needed)
         solutions = first_occurrences(answers.where(matches_key()).select("usuario", "question_id"))
         return (
             answers.select("usuario", "id")
@@ -97,8 +98,10 @@ class HourlyActivity(AggregatingJob):
         self._keys = questions.select("question_id", "alternativa_correta", "assunto")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        answers = join_questions(stream.where("datahora IS NOT NULL"), self._keys, "left")
-        answers = answers.withColumn("hour_start", start_of_hour(F.col("datahora")))
+        dated = stream.where("datahora IS NOT NULL")
+        dated = dated.withColumn("hour_start", start_of_hour(F.col("datahora")))
+        needed = ["hour_start", "usuario", "alternativa_escolhida"]
+        answers = join_questions(dated, self._keys, "left", needed)
         arrivals = first_occurrences(answers.select(*self.key, "usuario"))
         return (
             answers.select(*self.key, matches_key().alias("correct"))
