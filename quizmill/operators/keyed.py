@@ -5,7 +5,8 @@ Each operator takes a table of questions or answers and a call log with the colu
 applying them one by one in ``seq`` order. For a log of mixed verbs, see ``operators.replay``.
 
 Calls are reduced to one row per key before they meet the table, and matches to one row per key
-before they meet the calls, so a key that is hot on both sides never multiplies rows.
+before they meet the calls, so a key that is hot on both sides never multiplies rows. Only the rows
+that a call may address are joined; the rest of the table is never shuffled.
 """
 
 from collections.abc import Mapping
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizmill.functions.keys import all_present, split_path_key
-from quizmill.plans.joins import lookup
+from quizmill.plans.joins import lookup, split_by_keys
 from quizmill.plans.scratch import materialize
 from quizmill.schemas import TABLES, RecordKind
 
@@ -51,8 +52,9 @@ def _addressed(calls: DataFrame, kind: RecordKind, verb: str) -> DataFrame:
 
 def _matches(table: DataFrame, kind: RecordKind, calls: DataFrame, *measures: Column) -> DataFrame:
     """For each key that both sides have, its number of ``copies`` in the table and ``measures``."""
-    wanted = calls.select(*kind.key).dropna().distinct()
-    matching = lookup(table, wanted, kind.key, "left_semi")
+    wanted = calls.select(*kind.key).dropna()
+    candidates, _ = split_by_keys(table, wanted, kind.key)
+    matching = lookup(candidates, wanted.distinct(), kind.key, "left_semi")
     return matching.groupBy(*kind.key).agg(F.count("*").alias("copies"), *measures)
 
 
@@ -140,4 +142,6 @@ def delete_records(table: DataFrame, kind: RecordKind, calls: DataFrame) -> Edit
             "coalesce(copies, 0) AS removed",
         )
     )
-    return Edit(lookup(table, firsts.drop("seq"), kind.key, "left_anti"), outcomes)
+    candidates, untouched = split_by_keys(table, firsts, kind.key)
+    spared = lookup(candidates, firsts.drop("seq"), kind.key, "left_anti")
+    return Edit(untouched.unionByName(spared), outcomes)

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most this many words of 64 bits. All the bits of a key are in one word.
+FILTER_WORDS = 2**19
+_BITS_PER_KEY = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key. Null keys match each other.
@@ -22,6 +26,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose key may be in ``wanted`` and the rest.
+
+    The first part holds every match and a few other rows, so an exact join must follow, but only
+    on that part. What is broadcast is a Bloom filter of bounded size; more keys only make it let
+    more rows through. Each part reads ``rows`` anew.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 32), FILTER_WORDS)
+    places = (f"int(shiftright(_digest, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    hashed = {"_digest": digest, "_word": word}
+
+    # Equal numbers of different types would hash differently.
+    typed = wanted.select(*(F.col(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys))
+    words = typed.withColumns(hashed).groupBy("_word").agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumns(hashed).join(F.broadcast(words), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    candidates, rest = probed.where(may_match), probed.where(~may_match)
+    return candidates.select(*rows.columns), rest.select(*rows.columns)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first in ascending ``order``.
 
