@@ -1,8 +1,9 @@
 """Learning each subject's knowledge-tracing rates from the students' whole answer sequences.
 
-The likelihood of a sequence is a product of 2x2 matrices, so a long one is multiplied out in blocks
-by many tasks, and then the blocks are. Each pass over the data sums the log-likelihood of every
-subject at a *stencil* of points around its trial rates, and a Newton step follows from those sums.
+Sequences that fit in one block are traced answer by answer, many side by side. The likelihood of a
+sequence is also a product of 2x2 matrices, so a longer one is multiplied out in blocks by many
+tasks, and then the blocks are. Each pass over the data sums the log-likelihood of every subject at
+a *stencil* of points around its trial rates, and a Newton step follows from those sums.
 """
 
 import sys
@@ -88,14 +89,19 @@ def _attempt_factors(
     return _as_factors([(1 - forget) * knows, learn * lacks, forget * knows, (1 - learn) * lacks])
 
 
+def _stencil_rates(trials: pa.Array) -> np.ndarray:
+    """The five rates at each stencil point around each trial."""
+    points = trials.flatten().to_numpy().reshape(len(trials), 1, -1) + _STENCIL
+    return _CEILINGS / (1 + np.exp(-points))
+
+
 def _block_products(outcomes: pa.Array, opens: pa.Array, trials: pa.Array) -> pa.Array:
     all_sizes = outcomes.value_lengths().to_numpy()
     firsts = np.unique(all_sizes.cumsum() // _ATTEMPTS_PER_CHUNK, return_index=True)[1]
     products = []
     for chunk in map(slice, firsts, [*firsts[1:], None]):
         sizes = all_sizes[chunk]
-        points = trials[chunk].flatten().to_numpy().reshape(len(sizes), 1, -1) + _STENCIL
-        rates = np.repeat(_CEILINGS / (1 + np.exp(-points)), sizes, axis=0)
+        rates = np.repeat(_stencil_rates(trials[chunk]), sizes, axis=0)
         is_first = np.zeros(sizes.sum(), bool)
         is_first[sizes.cumsum() - sizes] = opens[chunk]
         factors = _attempt_factors(np.array(outcomes[chunk].flatten()), is_first, rates)
@@ -118,13 +124,48 @@ def _join_blocks(blocks: DataFrame, parent: str) -> DataFrame:
     )
 
 
+def _log_likelihoods(outcomes: pa.Array, subjects: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Sum the log-likelihoods of whole sequences per subject and stencil point.
+
+    ``subjects`` holds each sequence's row of ``rates``. The longest sequences are put first, so
+    those that are still running at any step are the leading rows.
+    """
+    prior, learn, forget, guess, slip = np.moveaxis(rates, -1, 0)
+    if_known, if_lacking = np.vstack([slip, 1 - slip]), np.vstack([1 - guess, guess])
+    sizes = outcomes.value_lengths().to_numpy()
+    cases = np.repeat(subjects, sizes) + len(rates) * np.array(outcomes.flatten())
+    order = np.argsort(-sizes, kind="stable")
+    starts, subjects = (sizes.cumsum() - sizes)[order], subjects[order]
+    known, learn, keep = prior[subjects], learn[subjects], (1 - forget)[subjects]
+    sums = np.zeros_like(known)
+    for step, running in enumerate(np.searchsorted(-sizes[order], -np.arange(sizes.max()))):
+        case, known = cases[starts[:running] + step], known[:running]
+        knew, lacked = known * if_known[case], (1 - known) * if_lacking[case]
+        chance = knew + lacked
+        sums[:running] += np.log(chance)
+        known = (knew * keep[:running] + lacked * learn[:running]) / chance
+    return np.stack([np.bincount(subjects, point) for point in sums.T], axis=1)
+
+
+def _trace_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each batch of whole sequences to one row per subject."""
+    for batch in filter(len, batches):
+        names = batch["assunto"].dictionary_encode()
+        subjects = names.indices.to_numpy()
+        trials = batch["trial"].take(np.unique(subjects, return_index=True)[1])
+        sums = _log_likelihoods(batch["outcomes"], subjects, _stencil_rates(trials))
+        yield pa.record_batch({"assunto": names.dictionary, "product": list(sums)})
+
+
 def _stencil_losses(blocks: DataFrame, trials: DataFrame, has_long_sequences: bool) -> DataFrame:
     """Per subject, the negative log-likelihood at each point of the stencil around its trial."""
-    product = F.arrow_udf(_block_products, "array<double>")("outcomes", "opens", "trial")
-    products = lookup(blocks, trials, ["assunto"], "inner").withColumn("product", product)
-    sequences = products.where("is_whole").select("assunto", "product")
+    tried = lookup(blocks, trials, ["assunto"], "inner")
+    whole = tried.where("is_whole").select("assunto", "outcomes", "trial")
+    sequences = whole.mapInArrow(_trace_sequences, "assunto string, product array<double>")
     if has_long_sequences:
-        stretches = _join_blocks(products.where("NOT is_whole"), f"block DIV {BLOCK_SIZE}")
+        product = F.arrow_udf(_block_products, "array<double>")("outcomes", "opens", "trial")
+        products = tried.where("NOT is_whole").withColumn("product", product)
+        stretches = _join_blocks(products, f"block DIV {BLOCK_SIZE}")
         sequences = sequences.union(_join_blocks(stretches, "0L").select("assunto", "product"))
     losses = F.array(*(-F.sum(F.get("product", point)) for point in range(len(_STENCIL))))
     return sequences.groupBy("assunto").agg(losses.alias("losses"))
