@@ -108,11 +108,13 @@ def update_records(table: DataFrame, kind: RecordKind, calls: DataFrame) -> Edit
             F.count("*").alias("updates"),
         )
     )
-    rows = (
-        lookup(table, patches, kind.key)
+    candidates, untouched = split_by_keys(table, patches, kind.key)
+    patched = (
+        lookup(candidates, patches, kind.key)
         .withColumn(kind.editable_field, F.coalesce("new_value", kind.editable_field))
         .selectExpr(*table.columns, "coalesce(updates, 0) AS updates")
     )
+    rows = untouched.withColumn("updates", F.lit(0).cast("bigint")).unionByName(patched)
     outcomes = lookup(updates, _matches(table, kind, updates), kind.key).selectExpr(
         "seq",
         "path_key",

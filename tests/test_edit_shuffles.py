@@ -46,3 +46,10 @@ def test_deleting_does_not_shuffle_the_table(spark, tmp_path, as_if_large):
     assert left == [(n, "a") for n in range(ANSWERS) if n % 100]
     assert statuses == [("deleted",)] * 100
     assert shuffled < ANSWERS / 4
+
+
+def test_updating_does_not_shuffle_the_table(spark, tmp_path, as_if_large):
+    kept, statuses, shuffled = edit_every_hundredth(spark, tmp_path, keyed.update_records, "update")
+    assert kept == [(n, "a" if n % 100 else "b") for n in range(ANSWERS)]
+    assert statuses == [("updated",)] * 100
+    assert shuffled < ANSWERS / 4
