@@ -1,5 +1,12 @@
 """Predicting the difficulty and subject of questions, to fill in labels and to check them."""
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +14,14 @@ from quizmill.functions.logistic import smoothed_log_odds
 from quizmill.models.classifier import classify
 from quizmill.models.holdout import question_subset
 from quizmill.operators.attempts import RUN_KEY, first_attempts
-from quizmill.plans.joins import first_per_key, lookup
+from quizmill.plans.joins import lookup
 from quizmill.plans.scratch import materialize
 from quizmill.schemas import OPTION_TEXTS, OPTIONS
 from quizmill.sources.tables import read_quiz, read_table
 
+# Send the scoring code along with the tasks, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The labels that authors use: low, medium and high.
 DIFFICULTIES = ["baixa", "média", "alta"]
 
@@ -22,6 +32,8 @@ _MAX_WORD_WEIGHT = 3.0
 # Each subject's word counts are smoothed with this many words of average text.
 _SMOOTHING_WORDS = 4000.0
 
+WORDS_PER_BLOCK = 500_000
+
 
 def _first_attempt_results(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Per question its ``students``, their ``acertos``, and the number ``expected`` of them."""
@@ -72,8 +84,37 @@ def _word_weights(questions: DataFrame) -> DataFrame:
     )
 
 
-def _subject_scores(words: DataFrame, subjects: DataFrame) -> DataFrame:
-    """The naive Bayes ``score`` of every question for each ``subject`` it shares a word with.
+def _score_block(words: pa.Table, model: pa.Table) -> pa.Table:
+    """The best subject for each question of a block, given the model's rows for its words.
+
+    Of subjects with equal scores the first by name wins.
+    """
+    vocabulary, names = pc.unique(model["word"]), pc.unique(model["subject"]).sort()
+    words = words.filter(pc.is_in(words["word"], vocabulary))
+    ids = pc.unique(words["question_id"])
+    question = pc.index_in(words["question_id"], ids).to_numpy()
+    word, weight = pc.index_in(words["word"], vocabulary).to_numpy(), words["weight"].to_numpy()
+    length = np.bincount(question, weight)
+
+    subject = pc.index_in(model["subject"], names).to_numpy()
+    model_word = pc.index_in(model["word"], vocabulary).to_numpy()
+    lift, prior, cost = (model[name].to_numpy() for name in ("lift", "prior", "cost_per_word"))
+    by_subject = np.split(np.argsort(subject), np.bincount(subject).cumsum())[:-1]
+    best, winner = np.full(len(ids), -np.inf), np.zeros(len(ids), int)
+    for number, entries in enumerate(by_subject):
+        lifts = np.bincount(model_word[entries], lift[entries], len(vocabulary))
+        evidence = np.bincount(question, weight * lifts[word])
+        score = prior[entries[0]] + evidence - length * cost[entries[0]]
+        is_better = (evidence > 0) & (score > best)
+        best[is_better], winner[is_better] = score[is_better], number
+    return pa.table({"question_id": ids, "subject": names.take(winner)})
+
+
+def _best_subjects(words: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each question's ``subject`` by naive Bayes, among those that it shares a word with.
+
+    Questions are scored in blocks, and a block fetches the model's rows for each of its words once.
+    Joining every use of a word to the model would multiply the words by the number of subjects.
 
     Smoothing towards the overall word frequencies lets the sum run over only the pairs of word and
     subject that occur in training. It also keeps a rare, misspelt label from attracting questions.
@@ -89,20 +130,16 @@ def _subject_scores(words: DataFrame, subjects: DataFrame) -> DataFrame:
     lifts = materialize(lookup(counts, vocabulary, ["word"]).select("word", "subject", lift))
     cost_per_word = F.log1p(F.sum("uses") / _SMOOTHING_WORDS).alias("cost_per_word")
     costs = counts.groupBy("subject").agg(cost_per_word).join(subjects, "subject")
+    costs = costs.selectExpr("subject", "cost_per_word", "ln(examples) AS prior")
 
-    lengths = (
-        lookup(words, vocabulary, ["word"], "left_semi")
-        .groupBy("question_id")
-        .agg(F.sum("weight").alias("length"))
-    )
-    evidence = (
-        words.join(lifts, "word")
-        .groupBy("question_id", "subject")
-        .agg(F.expr("sum(weight * lift) AS lift"))
-    )
-    return lookup(evidence.join(lengths, "question_id"), costs, ["subject"]).selectExpr(
-        "question_id", "subject", "ln(examples) + lift - length * cost_per_word AS score"
-    )
+    blocks = max(1, math.ceil(words.count() / WORDS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("question_id"), blocks).alias("block")
+    asked = words.where("question_id IS NOT NULL").select(block, "question_id", "word", "weight")
+    # Renaming makes these new columns; Spark refuses to pair two frames that share one.
+    needed = asked.select("block", "word").distinct().toDF("block", "word")
+    model = needed.join(lookup(lifts, costs, ["subject"]), "word")
+    schema = words.selectExpr("question_id", "taught AS subject").schema
+    return asked.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(_score_block, schema)
 
 
 def classify_question_subject(questions: DataFrame) -> DataFrame:
@@ -119,8 +156,7 @@ def classify_question_subject(questions: DataFrame) -> DataFrame:
         .groupBy(F.col("taught").alias("subject"))
         .agg(F.count("*").alias("examples"))
     )
-    scores = _subject_scores(materialize(_word_weights(split)), subjects)
-    best = first_per_key(scores, ["question_id"], [-F.col("score"), "subject"])
+    best = _best_subjects(materialize(_word_weights(split)), subjects)
     commonest = subjects.agg(F.max(F.struct("examples", "subject"))["subject"]).scalar()
     return split.join(best, "question_id", "left").select(
         "question_id", "assunto", "subset", F.coalesce("subject", commonest).alias("predicted")
